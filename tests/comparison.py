@@ -9,7 +9,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillworks.sources.inputs import INPUT_SCHEMAS
+from tillworks.sources.schemas import INPUT_SCHEMAS
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:

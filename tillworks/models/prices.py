@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import utc_midnight
 from tillworks.operators.joins import join_lookup
-from tillworks.reports.sales import sales
+from tillworks.reports.sales import priced
 from tillworks.sources.inputs import Shop
 from tillworks.storage.scratch import materialize
 
@@ -42,12 +42,12 @@ def learn_prices(shop: Shop, cutoff: date, passes: int = 3) -> DataFrame:
 
 def _training_lines(shop: Shop, cutoff: date) -> DataFrame:
     """Units per order and SKU, for paid orders before the cut-off whose SKUs are all known."""
-    paid = sales(shop).where((F.col("amount") > 0) & (F.col("ordered_at") < utc_midnight(cutoff)))
-    by_line = paid.groupBy("order_id", "sku", F.col("amount").cast("double").alias("total"))
-    lines = materialize(by_line.agg(F.count("*").alias("units")))
-    complete = (
-        lines.groupBy("order_id")
-        .agg(F.sum("units").alias("order_units"), F.every(F.col("sku").isNotNull()).alias("known"))
-        .where("known")
+    by_line = shop.items.dropna(subset="order_id").groupBy("order_id", "sku")
+    lines = by_line.agg(F.count("*").alias("units"))
+    sizes = lines.groupBy("order_id").agg(
+        F.sum("units").alias("order_units"), F.every(F.col("sku").isNotNull()).alias("known")
     )
-    return materialize(join_lookup(lines, complete.drop("known"), ["order_id"]))
+    is_paid = (F.col("amount") > 0) & (F.col("ordered_at") < utc_midnight(cutoff))
+    totals = priced(shop.orders).where(is_paid).select("id", F.col("amount").cast("double"))
+    usable = sizes.where("known").drop("known").join(totals.toDF("order_id", "total"), "order_id")
+    return materialize(join_lookup(lines, usable, ["order_id"]))

@@ -1,16 +1,14 @@
 """A few constant rows as a DataFrame."""
 
-import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
-def text_rows(
-    spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[str | None]]
-) -> DataFrame:
-    """Rows of text, built in the JVM. Unlike ``createDataFrame`` this starts no Python workers."""
-    listed = F.from_json(F.lit(json.dumps(list(rows))), "array<array<string>>")
-    exploded = spark.range(1, numPartitions=1).select(F.explode(listed).alias("row"))
-    return exploded.select(*(F.col("row")[at].alias(name) for at, name in enumerate(columns)))
+def literal_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence[object]]) -> DataFrame:
+    """The rows as constants of the plan. Unlike ``createDataFrame`` this starts no Python workers."""
+    row_type = StructType.fromDDL(schema)
+    listed = F.array(*(F.struct(*map(F.lit, row)).cast(row_type) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(listed.cast(ArrayType(row_type))))

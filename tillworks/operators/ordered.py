@@ -1,22 +1,28 @@
 """Window functions over groups of any size.
 
-A Spark window sends each group through one task. Here a group that is too large for that is cut
-into slices of consecutive rows. The window runs within each slice, and a table with one row per
-slice carries over what the slice needs to know about its neighbours. The cut points come from a
-sample, which decides only how evenly the work is spread and never the result.
+A Spark window sends each group through one task. Here the groups that are too large for that are
+range-partitioned into slices of consecutive rows. The window runs within each slice, and a small
+table carries over what each slice needs to know about its neighbours. A sample picks the large
+groups, which decides only how evenly the work is spread and never the result.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+
+from tillworks.storage.scratch import materialize, materialize_measured
 
 SLICE_ROWS_SETTING = "spark.tillworks.sliceRows"
 DEFAULT_SLICE_ROWS = 200_000
-SAMPLES_PER_SLICE = 4
-MAX_CUTS = 2**15 - 1
+SAMPLES_PER_SLICE = 20
+
+# These bound the two broadcast tables. A group that is not among the largest MAX_LARGE_GROUPS holds
+# a negligible share of the rows, and takes the plain window.
+MAX_LARGE_GROUPS = 10_000
+MAX_SLICES = 20_000
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -113,72 +119,59 @@ def in_order(
     descending. Null is a group like any other, and no ``group_by`` makes all rows one group. The
     rows are read several times, so ``materialize`` them if they are costly to compute.
     """
-    place = F.struct(
-        _unnamed_struct(group_by or [F.lit(0)]).alias("group"),
-        _unnamed_struct(order_by).alias("order"),
-    )
-    cuts = _cut_points(rows.select(place.alias("place")))
-    if cuts is None:
-        whole = Window.partitionBy(*group_by).orderBy(*order_by)
-        return rows.withColumns(
-            {name: measure.result(whole, F.lit(None)) for name, measure in measures.items()}
-        )
-
-    sliced = rows.withColumn("_place", place).withColumns(
-        {"_group": F.col("_place.group"), "_slice": _cuts_passed(cuts, F.col("_place"))}
-    )
-    # Each cut borders on two slices, so there are at most 2 * MAX_CUTS carried rows.
-    carried = F.broadcast(_carried(sliced, cuts, measures))
-    within = Window.partitionBy("_group", "_slice").orderBy(*order_by)
-    results = {
-        name: measure.result(within, F.col("_carried")[name]) for name, measure in measures.items()
-    }
-    joined = sliced.drop("_place").join(carried, ["_group", "_slice"], "left")
-    return joined.withColumns(results).drop("_group", "_slice", "_carried")
-
-
-def _unnamed_struct(parts: Sequence[Column | str]) -> Column:
-    columns = (F.col(part) if isinstance(part, str) else part for part in parts)
-    return F.struct(*(column.alias(f"part{number}") for number, column in enumerate(columns)))
-
-
-def _cut_points(places: DataFrame) -> Column | None:
-    """A sorted constant array of places inside large groups; None if every group fits a task."""
-    slice_rows = int(places.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    count = places.count()
+    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    count = rows.count()
     if count <= slice_rows:
-        return None
-    fraction = min(1.0, SAMPLES_PER_SLICE / slice_rows, MAX_CUTS / 2 / count)
-    sample = places.sample(fraction=fraction, seed=0).limit(MAX_CUTS)
-    by_group = sample.groupBy("place.group").agg(F.collect_list("place").alias("places"))
-    large = by_group.where(F.size("places") >= SAMPLES_PER_SLICE)
-    text = large.agg(F.to_json(F.flatten(F.collect_list("places")))).first()[0]
-    if text == "[]":
-        return None
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType)))
+        return _over_groups(rows, group_by, order_by, measures)
 
+    keyed = rows.withColumn("_group", F.struct(*group_by) if group_by else F.lit(0))
+    if not group_by:
+        return _over_slices(keyed, order_by, measures, count / slice_rows)
 
-def _cuts_passed(cuts: Column, place: Column) -> Column:
-    """The number of cut points up to the place, found by bisection."""
-    strides = F.lit([2**power for power in reversed(range(MAX_CUTS.bit_length()))])
+    sample = keyed.select("_group").sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
+    slices = (F.count("*") / min(slice_rows, SAMPLES_PER_SLICE)).alias("slices")
+    large = sample.groupBy("_group").agg(slices).where(F.col("slices") > 1)
+    large, needed = materialize_measured(
+        large.orderBy(F.desc("slices")).limit(MAX_LARGE_GROUPS), F.sum("slices")
+    )
+    if not needed:
+        return _over_groups(rows, group_by, order_by, measures)
+    in_small = keyed.join(F.broadcast(large), "_group", "left_anti").drop("_group")
+    in_large = keyed.join(F.broadcast(large), "_group", "left_semi")
+    return _over_groups(in_small, group_by, order_by, measures).unionByName(
+        _over_slices(in_large, order_by, measures, needed)
+    )
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
 
-    return F.aggregate(strides, F.lit(0), advance)
+def _over_groups(
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[Column | str],
+    measures: Mapping[str, Measure],
+) -> DataFrame:
+    group = Window.partitionBy(*group_by).orderBy(*order_by)
+    return rows.withColumns({name: each.result(group, F.lit(None)) for name, each in measures.items()})
 
 
-def _carried(sliced: DataFrame, cuts: Column, measures: dict[str, Measure]) -> DataFrame:
-    """For each slice of a group that was cut, what every measure takes over from the others."""
-    group, number = F.col("_group"), F.col("_slice")
-    was_cut = (F.get(cuts, number - 1)["group"] == group) | (F.get(cuts, number)["group"] == group)
-    summary = F.struct(
-        *(measure.summary(F.col("_place")).alias(name) for name, measure in measures.items())
-    )
-    summaries = sliced.where(was_cut).groupBy(group, number).agg(summary.alias("summary"))
-    slices = Window.partitionBy(group).orderBy(number)
+def _over_slices(
+    rows: DataFrame, order_by: Sequence[Column | str], measures: Mapping[str, Measure], slices: float
+) -> DataFrame:
+    # Range boundaries are drawn anew on every evaluation, so they are fixed by writing the rows.
+    ranged = rows.repartitionByRange(min(ceil(slices), MAX_SLICES), "_group", *order_by)
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+
+    place, key = F.struct(*order_by), ["_group", "_slice"]
+    summaries = F.struct(*(each.summary(place).alias(name) for name, each in measures.items()))
+    neighbours = Window.partitionBy("_group").orderBy("_slice")
     carries = (
-        measure.carry(F.col("summary")[name], slices).alias(name)
-        for name, measure in measures.items()
+        each.carry(F.col("summary")[name], neighbours).alias(name) for name, each in measures.items()
     )
-    return summaries.select(group, number, F.struct(*carries).alias("_carried"))
+    carried = (
+        sliced.groupBy(*key)
+        .agg(summaries.alias("summary"))
+        .select(*key, F.struct(*carries).alias("_carried"))
+    )
+
+    within = Window.partitionBy(*key).orderBy(*order_by)
+    results = {name: each.result(within, F.col("_carried")[name]) for name, each in measures.items()}
+    return sliced.join(F.broadcast(carried), key).withColumns(results).drop(*key, "_carried")

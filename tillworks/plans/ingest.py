@@ -131,16 +131,24 @@ class _Load:
         if endpoint.discovery is Discovery.NONE:
             return [table.merge(keyed.drop(FIELDS))]
 
-        shape = find_shape(records, nested=endpoint.discovery is Discovery.NESTED)
+        shape, winners = side_by_side(
+            self.dataset.spark,
+            [
+                partial(find_shape, records, nested=endpoint.discovery is Discovery.NESTED),
+                partial(materialize, _outranking(table, keyed)),
+            ],
+        )
         for declared in endpoint.schema.names:
             shape.inner.pop(declared, None)
-        winners = FlatTable(endpoint.name, key, materialize(_outranking(table, keyed)))
-        parent, *children = normalize(winners, shape, lambda name: self.target(name).schema.names)
-        return [table.merge(parent.rows), *self._replace_children(endpoint, winners.rows, children)]
+        parent, *children = normalize(
+            FlatTable(endpoint.name, key, winners), shape, lambda name: self.target(name).schema.names
+        )
+        writes = [partial(table.put, parent.rows), *self._child_writes(endpoint, winners, children)]
+        return side_by_side(self.dataset.spark, writes)
 
-    def _replace_children(
+    def _child_writes(
         self, endpoint: Endpoint, winners: DataFrame, children: list[FlatTable]
-    ) -> list[Table]:
+    ) -> list[Callable[[], Table]]:
         """Swap all child rows of the winners, also in lists that this load does not mention."""
         parents = winners.select(*(F.col(k).alias(f"parent_{k}") for k in endpoint.primary_key))
         lists = {child.name: child for child in children}
@@ -148,7 +156,7 @@ class _Load:
             stored = self.dataset.table(name)
             lists.setdefault(name, FlatTable(name, stored.key, stored.read().limit(0)))
         return [
-            self.target(child.name, child.key).replace_groups(parents, child.rows)
+            partial(self.target(child.name, child.key).replace_groups, parents, child.rows)
             for child in lists.values()
         ]
 

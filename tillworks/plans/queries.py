@@ -10,10 +10,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType
 
 from tillworks.functions.times import utc_midnight
-from tillworks.operators.evolution import conform
 from tillworks.operators.keys import union_all
 from tillworks.plans import feeds, full_run, history, sku_totals
 from tillworks.plans.ingest import RECORDS_PER_FILE, import_tables, ingest, shop_records
@@ -35,15 +34,21 @@ REFUNDS = Endpoint("refunds", primary_key=("refund_no",), key_type=LongType())
 BOOKS_CLOSED_BEFORE = date(2025, 1, 1)
 AUDIT_DAY = date(2025, 1, 16)
 
+# Rows are added up before each join, so a busy order, customer or store is never a hot key.
 PERISHABLE_UNITS_BY_STORE = """
-    SELECT stores.id AS store_id, stores.name AS store_name,
-           count(*) AS units, count(DISTINCT orders.customer_id) AS customers
-    FROM items
-    JOIN orders ON items.order_id = orders.id
-    JOIN customers ON orders.customer_id = customers.id
-    JOIN stores ON orders.store_id = stores.id
-    WHERE items.sku IN (SELECT sku FROM supplies WHERE perishable)
-    GROUP BY stores.id, stores.name
+    WITH lines AS (
+        SELECT order_id, sku, count(*) AS units FROM items GROUP BY order_id, sku),
+    by_order AS (
+        SELECT order_id, sum(units) AS units FROM lines
+        WHERE sku IN (SELECT sku FROM supplies WHERE perishable) GROUP BY order_id),
+    by_customer AS (
+        SELECT store_id, customer_id, sum(units) AS units
+        FROM by_order JOIN orders ON order_id = orders.id GROUP BY store_id, customer_id),
+    by_store AS (
+        SELECT store_id, sum(units) AS units, count(*) AS customers
+        FROM by_customer JOIN customers ON customer_id = customers.id GROUP BY store_id)
+    SELECT store_id, name AS store_name, units, customers
+    FROM by_store JOIN stores ON store_id = stores.id
 """
 
 
@@ -80,27 +85,25 @@ def ingest_added_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refunds table, loaded from nothing but the endpoint's name and key."""
     dataset = Dataset.temporary(spark)
     ingest(dataset, read_input(spark, data_dir, "api_pages"), endpoints=[REFUNDS])
-    return _as_columns(
-        dataset.read(REFUNDS.name),
+    return dataset.table(REFUNDS.name).read_as(
         "refund_no bigint, load_id bigint, order_id string, refunded_at timestamp, "
-        "amount string, approved boolean",
+        "amount string, approved boolean"
     )
 
 
 def flatten_structs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's payment details, from nested objects flattened into columns."""
-    return _as_columns(
-        _normalized_orders(spark, data_dir).read(ORDERS.name),
+    orders = _normalized_orders(spark, data_dir).table(ORDERS.name)
+    return orders.read_as(
         "id string, load_id bigint, payment__method string, payment__card__brand string, "
-        "payment__card__contactless boolean",
+        "payment__card__contactless boolean"
     )
 
 
 def split_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discounts of each order's latest version, from the child table of that list."""
-    dataset, child = _normalized_orders(spark, data_dir), "orders__discounts"
-    discounts = dataset.read(child) if child in dataset.table_names() else spark.range(0)
-    return _as_columns(discounts, "parent_id string, list_index int, code string, amount string")
+    discounts = _normalized_orders(spark, data_dir).table("orders__discounts")
+    return discounts.read_as("parent_id string, list_index int, code string, amount string")
 
 
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +115,8 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     is_early = F.col("load_id") <= F.lit(middle_load)
     for part in (is_early, ~is_early):
         ingest(dataset, pages.where(part), endpoints=endpoints)
-    return _as_columns(
-        dataset.read(ORDERS.name),
-        f"{ORDERS.schema.toDDL()}, channel string, table_no string, tip double, note string",
+    return dataset.table(ORDERS.name).read_as(
+        f"{ORDERS.schema.toDDL()}, channel string, table_no string, tip double, note string"
     )
 
 
@@ -223,8 +225,3 @@ def _pages_and_loads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 def _orders_and_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, data_dir, "shop_orders"), read_input(spark, data_dir, "order_feed")
-
-
-def _as_columns(discovered: DataFrame, columns: str) -> DataFrame:
-    """A table whose columns depend on the records, under a schema that a consumer can rely on."""
-    return conform(discovered, StructType.fromDDL(columns))

@@ -11,7 +11,7 @@ from tillworks.functions import json_values
 from tillworks.functions.money import or_zero
 from tillworks.functions.times import SECOND, micros_between
 from tillworks.operators.keys import union_all
-from tillworks.operators.literals import text_rows
+from tillworks.operators.literals import literal_rows
 from tillworks.session import side_by_side
 from tillworks.sources.endpoints import SHOP_ENDPOINTS, SHOP_TABLES
 from tillworks.sources.inputs import Shop
@@ -51,11 +51,9 @@ def load_stats(shop: Shop, loads: DataFrame, tables: Sequence[str] = SHOP_TABLES
     counts = {name: rows for name, rows in counted if rows is not None}
     counts[TOTAL_ROW] = sum(counts.values())
 
-    stats = text_rows(spark, ["table_name", "row_count"], zip(counts, map(str, counts.values())))
-    row_count = F.col("row_count").cast("bigint")
-    last_duration = loads.agg(F.max_by(_seconds(), "load_id")).scalar()
-    throughput = F.when(F.col("table_name") == TOTAL_ROW, _per_second(row_count, last_duration))
-    return stats.select("table_name", row_count, throughput.alias("records_per_second"))
+    stats = literal_rows(spark, "table_name string, row_count bigint", counts.items())
+    throughput = _per_second(F.col("row_count"), loads.agg(F.max_by(_seconds(), "load_id")).scalar())
+    return stats.withColumn("records_per_second", F.when(F.col("table_name") == TOTAL_ROW, throughput))
 
 
 def load_throughput(loads: DataFrame, pages: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, TimestampType
 from tillworks.functions.money import or_zero, parse_money
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import exact_column, union_all
-from tillworks.operators.literals import text_rows
+from tillworks.operators.literals import literal_rows
 from tillworks.sources.endpoints import SHOP_TABLES
 from tillworks.sources.inputs import Shop
 from tillworks.storage.dataset import Dataset
@@ -46,9 +46,9 @@ def profile(shop: Shop, tables: tuple[str, ...] = SHOP_TABLES) -> DataFrame:
     """
     frames = {name: shop.table(name) for name in tables}
     column = ["table_name", "column_name"]
-    columns = text_rows(
+    columns = literal_rows(
         frames[tables[0]].sparkSession,
-        [*column, "type"],
+        "table_name string, column_name string, type string",
         [(name, f.name, f.dataType.typeName()) for name in tables for f in frames[name].schema],
     )
     cells = union_all(

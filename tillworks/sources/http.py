@@ -17,9 +17,9 @@ from pyspark.sql.types import DataType
 
 from tillworks.operators.joins import join_lookup
 from tillworks.sources.endpoints import SHOP_ENDPOINTS, Endpoint
-from tillworks.sources.inputs import PAGE_SCHEMA
-from tillworks.sources.pages import PAGE_KEY, PageArchive, record_counts
+from tillworks.sources.pages import PAGE_KEY, PageArchive, not_among, record_counts
 from tillworks.sources.scans import BATCH_PAGES, SCAN_KEY, planned_scans, with_end_page
+from tillworks.sources.schemas import PAGE_SCHEMA
 from tillworks.storage.scratch import materialize_measured, scratch_scope
 
 logger = logging.getLogger(__name__)
@@ -60,7 +60,7 @@ def extract(
     with scratch_scope():
         going, offset, size = scans, 0, FIRST_WAVE_PAGES
         while True:
-            wanted = archive.missing(_wave(going, offset, size))
+            wanted = not_among(_wave(going, offset, size), archive.read_loads(going))
             archive.append(fetch_pages(service, wanted, endpoints))
             offset = size = offset + size
             going, count = materialize_measured(_going_past(going, archive, offset), F.count("*"))
@@ -92,7 +92,7 @@ def _wave(scans: DataFrame, offset: int, size: int) -> DataFrame:
 
 
 def _pages_of(scans: DataFrame, archive: PageArchive) -> DataFrame:
-    return join_lookup(archive.read(), scans, SCAN_KEY, "left_semi")
+    return join_lookup(archive.read_loads(scans), scans, SCAN_KEY, "left_semi")
 
 
 def _going_past(scans: DataFrame, archive: PageArchive, offset: int) -> DataFrame:

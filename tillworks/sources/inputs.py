@@ -1,4 +1,4 @@
-"""Input tables exported as ``<data_dir>/<name>.parquet``, and the shop's five tables as a unit."""
+"""Reading the input tables from a folder, and the shop's five tables as a unit."""
 
 from __future__ import annotations
 
@@ -7,33 +7,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.sources.endpoints import SHOP_ENDPOINTS
+from tillworks.sources.pages import PageArchive
+from tillworks.sources.schemas import INPUT_SCHEMAS, PAGES, SHOP_PREFIX
 from tillworks.storage.dataset import Dataset
 
-LOAD_SCHEMA = (
-    "load_id bigint, started_at timestamp, finished_at timestamp, start_page int, max_pages int"
-)
-PAGE_SCHEMA = (
-    "load_id bigint, endpoint string, page int, fetched_at timestamp, http_status int, body string"
-)
-
-# A feed holds decoded records in extraction order: a greater seq or run_id is later.
-_FEED = "seq bigint, run_id bigint, fetched_at timestamp, id string"
-
-INPUT_SCHEMAS = {
-    "api_loads": LOAD_SCHEMA,
-    "api_pages": PAGE_SCHEMA,
-    "item_feed": f"{_FEED}, order_id string, sku string",
-    "order_feed": (
-        f"{_FEED}, customer_id string, store_id string, ordered_at timestamp, order_total string"
-    ),
-    **{f"shop_{endpoint.name}": endpoint.schema for endpoint in SHOP_ENDPOINTS},
-}
-
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the ``INPUT_SCHEMAS`` tables, read with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the ``INPUT_SCHEMAS`` tables, with its declared schema.
+
+    The folder is either a dataset that loads have filled, or an export with a ``<name>.parquet`` for
+    each table.
+    """
+    schema = INPUT_SCHEMAS[name]
+    dataset = Dataset.at(spark, data_dir)
+    if dataset is None:
+        return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    if name == PAGES:
+        return PageArchive.of(dataset).read()
+    table = name.removeprefix(SHOP_PREFIX)
+    if table not in dataset.table_names():
+        raise LookupError(f"dataset {dataset.name} has no table {table}")
+    return dataset.table(table).read_as(schema)
 
 
 @dataclass(frozen=True)
@@ -44,8 +38,8 @@ class Shop:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Shop:
-        """The tables exported as ``shop_<name>.parquet``."""
-        return cls(lambda name: read_input(spark, data_dir, f"shop_{name}"))
+        """The tables in a folder; see ``read_input``."""
+        return cls(lambda name: read_input(spark, data_dir, SHOP_PREFIX + name))
 
     @classmethod
     def from_dataset(cls, dataset: Dataset) -> Shop:

@@ -1,5 +1,7 @@
 """Raw pages: keeping each one once, and telling good ones from empty and failed ones."""
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions import json_values
 from tillworks.operators.ordered import RowNumber, in_order
-from tillworks.sources.inputs import PAGE_SCHEMA
+from tillworks.sources.schemas import PAGE_SCHEMA
 from tillworks.storage.dataset import Dataset
 from tillworks.storage.files import Location
 
@@ -16,6 +18,9 @@ FAILED_PAGES = "failed_pages"
 FAILED_PAGE_COLUMNS = (*PAGE_KEY, "http_status", "body", "reason")
 FIRST_ERROR_STATUS = 400
 
+# The folder column comes last, as Spark puts it there once the first folder exists.
+_LANDED_SCHEMA = PAGE_SCHEMA.replace("endpoint string, ", "") + ", endpoint string"
+
 
 @dataclass(frozen=True)
 class PageArchive:
@@ -31,17 +36,28 @@ class PageArchive:
     def __post_init__(self) -> None:
         Location(self.spark, self.path).make_folder()
 
+    @classmethod
+    def of(cls, dataset: Dataset) -> PageArchive:
+        """The archive that is kept beside a dataset's tables."""
+        return cls(dataset.spark, (dataset.folder / "pages.raw").path)
+
     def read(self) -> DataFrame:
         """All landed pages."""
-        return _with_endpoint_text(self.spark.read.schema(PAGE_SCHEMA).parquet(self.path))
+        return _with_endpoint_text(self.spark.read.schema(_LANDED_SCHEMA).parquet(self.path))
 
-    def missing(self, pages: DataFrame) -> DataFrame:
-        """The rows whose load, endpoint and page have not been landed."""
-        return pages.join(self.read().select(*PAGE_KEY), list(PAGE_KEY), "left_anti")
+    def stream(self, **options: str | int) -> DataFrame:
+        """The pages as a stream, in the order in which they land; options go to the file source."""
+        reader = self.spark.readStream.schema(_LANDED_SCHEMA).options(**options)
+        return _with_endpoint_text(reader.parquet(self.path))
+
+    def read_loads(self, loads: DataFrame) -> DataFrame:
+        """The landed pages in the span of these ``load_id`` values. Other loads' files are skipped."""
+        first, last = loads.agg(F.min("load_id"), F.max("load_id")).first()
+        return self.read().where(F.col("load_id").between(F.lit(first), F.lit(last)))
 
     def land(self, pages: DataFrame) -> None:
         """Add each page once, leaving out copies and pages that are already there."""
-        self.append(self.missing(distinct_pages(pages)))
+        self.append(not_among(distinct_pages(pages), self.read_loads(pages)))
 
     def append(self, pages: DataFrame) -> None:
         """Add pages that are known to be distinct and new."""
@@ -59,6 +75,11 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(list(PAGE_KEY))
 
 
+def not_among(pages: DataFrame, others: DataFrame) -> DataFrame:
+    """The pages whose load, endpoint and page number none of the others has."""
+    return pages.join(others.select(*PAGE_KEY), list(PAGE_KEY), "left_anti")
+
+
 def page_elements() -> Column:
     """The JSON values that a page lists; null unless it is a successful answer with an array."""
     succeeded = F.col("http_status") < FIRST_ERROR_STATUS

@@ -115,10 +115,6 @@ stretches AS (
 SELECT load_id, endpoint, min(page) AS first_page, max(page) AS last_page, reason
 FROM stretches GROUP BY load_id, endpoint, reason, run"""
 
-LISTED_RECORDS = f"""
-WITH {RECORDS}
-SELECT load_id, endpoint, page, pos, json_extract_string(record, '$') AS record FROM records"""
-
 JSON_TO_TABLE = f"""
 WITH {RECORDS}
 SELECT load_id, page, pos,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.keys import union_all
-from tillworks.storage.table import Table
+from tillworks.storage.table import DELETED, Table
 
 WEIGHT = "weight"
 
@@ -32,7 +32,7 @@ def pending_changes(table: Table, rows: DataFrame) -> DataFrame:
 
 def apply_changes(table: Table, changes: DataFrame) -> Table:
     """The table with the changes' new rows merged in."""
-    return table.merge(changes.where(F.col(WEIGHT) > 0).drop(WEIGHT))
+    return table.put(changes.where(F.col(WEIGHT) > 0).drop(WEIGHT))
 
 
 def add_to_totals(totals: Table, increments: DataFrame, count: str) -> Table:
@@ -46,4 +46,4 @@ def add_to_totals(totals: Table, increments: DataFrame, count: str) -> Table:
     sums = increments.groupBy(*totals.key).agg(
         *(F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures)
     )
-    return totals.merge(sums, delete_where=F.col(count) == 0)
+    return totals.put(sums.withColumn(DELETED, F.col(count) == 0))

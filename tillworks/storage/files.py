@@ -28,6 +28,15 @@ class Location:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        """The folder that this is in."""
+        return Location(self.spark, self._system.makeQualified(self._path).getParent().toString())
+
+    def children(self) -> list[Location]:
+        """The files and folders directly inside this folder."""
+        return [self / entry.getPath().getName() for entry in self._system.listStatus(self._path)]
+
     def new_child(self, prefix: str) -> Location:
         """A place inside this folder that no other writer will choose."""
         return self / f"{prefix}-{uuid.uuid4().hex}"

@@ -21,10 +21,14 @@ from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import latest_per_key, union_all
 from tillworks.storage.files import Location
 
+SEGMENT_PREFIX = "segment"
+
+# Beyond this many segments a merge combines the later ones. The first, which holds most rows, is
+# rewritten too once they amount to this share of its size.
 MAX_SEGMENTS = 12
 REWRITE_SHARE = 0.25
 
-_DELETED = "_deleted"
+DELETED = "_deleted"
 _SEGMENT = "_segment"
 
 
@@ -65,6 +69,14 @@ class Table:
         """The table's rows."""
         return _visible(self._resolved())
 
+    def read_as(self, schema: StructType | str) -> DataFrame:
+        """The rows under a fixed schema, for a consumer of a table whose columns are discovered.
+
+        A column that no record has had yet is null, and a table that none has made is empty.
+        """
+        rows = _undeleted(self._resolved()) if self.segments else self.folder.spark.range(0).select()
+        return conform(rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that match ``keys``, whose columns are the table's key or a part of it."""
         matches = _filter_by(union_all(self._segment_rows()), keys.distinct(), "left_semi")
@@ -74,31 +86,32 @@ class Table:
         """A state that holds only these rows, whose keys must be distinct."""
         return replace(self, segments=(self._write(rows),))
 
-    def merge(self, rows: DataFrame, delete_where: Column | None = None) -> Table:
+    def merge(self, rows: DataFrame) -> Table:
         """A state in which each key's winning row replaces or adds a whole row.
 
-        Null is a key like any other. A winner that meets ``delete_where`` removes its key instead.
-        The rows may bring new columns or wider types.
+        Null is a key like any other. A winner whose ``DELETED`` column is true removes its key
+        instead. The rows may bring new columns or wider types.
         """
+        return self.put(self._latest(rows.withColumn(_SEGMENT, F.lit(0))))
+
+    def put(self, rows: DataFrame) -> Table:
+        """``merge`` for rows whose keys are known to be distinct, which saves a shuffle."""
         if not self.key:
             raise ValueError(f"table {self.name} has no key to merge on")
-        if delete_where is not None:
-            rows = rows.withColumn(_DELETED, delete_where)
-        incoming = self._write(self._latest(rows.withColumn(_SEGMENT, F.lit(0))))
-        merged = replace(self, segments=(*self.segments, incoming))
+        merged = replace(self, segments=(*self.segments, self._write(rows)))
         return merged._tidied() if len(merged.segments) > MAX_SEGMENTS else merged
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> Table:
-        """A state in which ``rows`` take the place of all rows of the given groups.
+        """A state in which ``rows``, with distinct keys, take the place of all rows of the groups.
 
         The columns of ``groups`` are a part of the key. The table must have no ``order``.
         """
         if not self.segments:
-            return self.merge(rows)
+            return self.put(rows)
         gone = self.lookup(groups).select(*self.key).withColumn("_kept", F.lit(False))
         both = union_all([rows.withColumn("_kept", F.lit(True)), gone])
         changes = latest_per_key(both, self.key, ["_kept"])
-        return self.merge(changes.withColumn(_DELETED, ~F.col("_kept")).drop("_kept"))
+        return self.put(changes.withColumn(DELETED, ~F.col("_kept")).drop("_kept"))
 
     def compact(self) -> Table:
         """The same rows in a single segment, which reads as plain Parquet with no join."""
@@ -119,11 +132,12 @@ class Table:
         first, *later = self._segment_rows()
         if not later:
             return first
-        contenders = union_all(later)
-        merged_keys = contenders.select(*self.key)
+        merged_keys = union_all(later).select(*self.key)
+        # Rows that were stored without the order columns lose to any later row unseen.
         if self.order and set(self.order) <= set(self.segments[0].schema.names):
-            contenders = contenders.unionByName(_filter_by(first, merged_keys, "left_semi"))
-        return _filter_by(first, merged_keys, "left_anti").unionByName(self._latest(contenders))
+            later.append(_filter_by(first, merged_keys, "left_semi"))
+        winners = self._latest(union_all(later)) if len(later) > 1 else later[0]
+        return _filter_by(first, merged_keys, "left_anti").unionByName(winners)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, (*self.order, _SEGMENT))
@@ -143,7 +157,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> Segment:
         rows = rows.drop(_SEGMENT)
-        target = self.folder.new_child("segment")
+        target = self.folder.new_child(SEGMENT_PREFIX)
         writer = rows.write.partitionBy(*self.partition_by)
         if self.max_records_per_file:
             writer = writer.option("maxRecordsPerFile", self.max_records_per_file)
@@ -156,9 +170,9 @@ def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def _undeleted(rows: DataFrame) -> DataFrame:
-    if _DELETED not in rows.columns:
+    if DELETED not in rows.columns:
         return rows
-    return rows.where(~F.col(_DELETED).eqNullSafe(True)).drop(_DELETED)
+    return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
 
 
 def _visible(rows: DataFrame) -> DataFrame:

@@ -63,12 +63,17 @@ class _Inbox:
         dealt = self.archive.withColumn("delivery", F.pmod(F.xxhash64("fetched_at"), deliveries))
         dealt.write.partitionBy("delivery").parquet(self.waiting.path)
         self.arrived.make_folder()
+        if not any(self._delivery(number).exists() for number in range(deliveries)):
+            # An empty file still makes one batch, in which the job creates its tables.
+            self.archive.write.mode("append").parquet(self.arrived.path)
 
     def stream(self) -> DataFrame:
         reader = self.archive.sparkSession.readStream.schema(self.archive.schema)
         return reader.option("recursiveFileLookup", True).parquet(self.arrived.path)
 
     def deliver(self, number: int) -> None:
-        delivery = self.waiting / f"delivery={number}"
-        if delivery.exists():
-            delivery.move_to(self.arrived / str(number))
+        if self._delivery(number).exists():
+            self._delivery(number).move_to(self.arrived / str(number))
+
+    def _delivery(self, number: int) -> Location:
+        return self.waiting / f"delivery={number}"

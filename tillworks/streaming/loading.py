@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions.times import SECOND, micros_between
+from tillworks.operators.joins import join_lookup
 from tillworks.plans.feeds import KEY, merge_feed
 from tillworks.plans.ingest import ingest
 from tillworks.sources.endpoints import SHOP_ENDPOINTS, Endpoint
 from tillworks.sources.pages import FIRST_ERROR_STATUS, PAGE_KEY
 from tillworks.storage.dataset import Dataset
+from tillworks.storage.table import DELETED
 from tillworks.streaming.batches import each_batch
 
 FETCH_HEALTH = "fetch_health"
@@ -59,7 +61,7 @@ def monitor_fetches(
 
     def save(changed_windows: DataFrame) -> None:
         table = dataset.table(FETCH_HEALTH, ["endpoint", "window_start"])
-        dataset.commit(table.merge(changed_windows))
+        dataset.commit(table.put(changed_windows))
 
     return each_batch(health, save).outputMode("update")
 
@@ -76,9 +78,9 @@ def watch_late_orders(
     is_late = delay > allowed // timedelta(microseconds=1)
 
     def update(batch: DataFrame) -> None:
-        # Narrowing the stored orders to the batch's ids first means they are never shuffled.
-        known = stored.join(batch, KEY, "left_semi")
-        new = batch.dropna(subset=KEY).join(known, KEY, "left_anti")
+        # The stored orders are narrowed first, so a small batch does not make Spark shuffle them.
+        known = stored.join(batch.select(KEY).distinct(), KEY, "left_semi").select(KEY)
+        new = join_lookup(batch.dropna(subset=KEY), known, [KEY], "left_anti")
         sightings = new.select(
             KEY,
             "seq",
@@ -87,8 +89,9 @@ def watch_late_orders(
             "fetched_at",
             F.call_function("div", delay, F.lit(SECOND)).alias("delay_seconds"),
             F.bitwise_not("seq").alias("earliness"),
+            (~is_late.eqNullSafe(True)).alias(DELETED),
         )
         table = dataset.table(LATE_ORDERS, [KEY], order=["earliness"])
-        dataset.commit(table.merge(sightings, delete_where=~is_late.eqNullSafe(True)))
+        dataset.commit(table.merge(sightings))
 
     return each_batch(feed, update)
