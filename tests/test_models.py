@@ -50,7 +50,6 @@ def test_clusters_are_compact_and_settled(spark, data_dir):
     centres = points.groupby(found.cluster).mean()
     distances = ((points.values[:, None] - centres.values[None]) ** 2).sum(axis=2)
     own = distances[np.arange(len(points)), found.cluster]
-    print("METRIC", own.sum() / points.size, (distances.argmin(axis=1) == found.cluster).mean())
     assert list(centres.index) == [0, 1, 2, 3, 4]
     assert (distances.argmin(axis=1) == found.cluster).mean() >= 0.95
     assert own.sum() <= 0.5 * (points.values**2).sum()
@@ -66,7 +65,6 @@ def test_return_probabilities_rank_well_and_are_calibrated(spark, data_dir):
     )
     assert found[facts.columns].values.tolist() == facts.values.tolist()
     by_recency = area_under_roc(found.last_order_at, found.returned)
-    print("METRIC", area_under_roc(found.probability, found.returned), by_recency, ((found.probability - found.returned) ** 2).mean() / found.returned.var(ddof=0))
     assert area_under_roc(found.probability, found.returned) >= by_recency - 0.02
     assert ((found.probability - found.returned) ** 2).mean() <= 0.8 * found.returned.var(ddof=0)
 
@@ -89,7 +87,6 @@ def test_learned_prices_halve_the_error_of_a_flat_price(spark, data_dir):
     training, held_out = orders.loc[True], orders.loc[False].query("size == known")
     flat = held_out["size"] * (training.total / training["size"]).median()
     flat_error = (flat / held_out.total - 1).abs().median()
-    print("METRIC", (held_out.guess / held_out.total - 1).abs().median(), flat_error)
     assert (held_out.guess / held_out.total - 1).abs().median() <= flat_error / 2
 
 
@@ -106,7 +103,6 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir):
     def error(forecast):
         return ((forecast - found.actual_units) ** 2).sum()
 
-    print("METRIC", error(found.forecast_units) / error(found.baseline_units))
     assert error(found.forecast_units) <= 0.9 * error(found.baseline_units)
     assert error(found.forecast_units) < error(0)
 
@@ -119,6 +115,7 @@ def purchases(data_dir, when):
 def assert_full_lists(recommended, history):
     """Every customer has five different new products in rank order, or all that there are."""
     catalog, owned = set(history.sku), history.groupby("customer_id").sku.agg(set)
+    owned = owned[owned.map(len) < len(catalog)]
     lists = recommended.sort_values("rank").groupby("customer_id").agg(list)
     assert list(lists.index) == list(owned.index)
     for ranks, skus, own in zip(lists["rank"], lists.sku, owned):
@@ -139,7 +136,6 @@ def test_recommendations_beat_popularity(spark, data_dir):
         for sku in [sku for sku in popular[: len(own) + 5] if sku not in own][:5]
     ]
     baseline_hits = pd.DataFrame(baseline, columns=later.columns).merge(later).customer_id.nunique()
-    print("METRIC", recommended.merge(later).customer_id.nunique(), baseline_hits)
     assert recommended.merge(later).customer_id.nunique() >= 1.05 * baseline_hits
 
 

@@ -57,7 +57,7 @@ def _run(options: argparse.Namespace) -> int:
     endpoints = [replace(endpoint, discovery=discovery) for endpoint in SHOP_ENDPOINTS]
     result = run_from_service(
         Dataset(_session(), options.dataset, options.root, options.records_per_file),
-        Service(options.url, options.page_size, options.timeout, options.connections),
+        _service(options),
         [*endpoints, *options.add_endpoint],
         load_id=options.load_id,
         start_page=options.start_page,
@@ -97,6 +97,10 @@ def _session() -> SparkSession:
     return session_builder().getOrCreate()
 
 
+def _service(options: argparse.Namespace) -> Service:
+    return Service(options.url, options.page_size, options.timeout, options.connections)
+
+
 def _open(options: argparse.Namespace) -> Dataset:
     return Dataset.open(_session(), options.dataset, options.root)
 

@@ -25,8 +25,9 @@ def customer_clusters(orders: DataFrame, as_of: date, clusters: int = 5, seed: i
         F.log(F.sum("amount").cast("double") / F.count("*")).alias("log_value"),
         F.log1p(F.datediff(F.lit(as_of), utc_date(F.max("ordered_at")))).alias("log_recency"),
     )
-    traits, customers = materialize_measured(traits, F.count("*"))
-    if not customers:
+    point = F.struct(*_TRAITS)
+    traits, any_differ = materialize_measured(traits, F.min(point) < F.max(point))
+    if not any_differ:
         return traits.withColumn("cluster", F.lit(0))
 
     vectors = VectorAssembler(inputCols=_TRAITS, outputCol="traits").transform(traits)

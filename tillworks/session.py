@@ -10,16 +10,21 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these settings. They have Spark split a hot join key even where that costs
-# another shuffle, and keep streaming state on disk instead of on the heap.
+# No result depends on these settings.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even where that costs another shuffle, as it can in a caller's own SQL.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Micro-batches and iterations build the same plans again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Keep streaming state on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
