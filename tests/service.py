@@ -24,7 +24,9 @@ def fake_service(answers: Mapping[tuple[str, int], object], log: Path) -> Servic
     def open_url(request, timeout):
         (log / uuid.uuid4().hex).write_text(f"{request.full_url} {timeout}")
         url = urlsplit(request.full_url)
-        answer = answers.get((url.path.removeprefix("/api/"), int(parse_qs(url.query)["page"][0])), [])
+        answer = answers.get(
+            (url.path.removeprefix("/api/"), int(parse_qs(url.query)["page"][0])), []
+        )
         if isinstance(answer, Exception):
             raise answer
         if isinstance(answer, int):

@@ -61,7 +61,9 @@ def write_inputs(folder: Path, tables: Mapping[str, Iterable[tuple]]) -> str:
 
 def _arrow(schema: StructType | str, rows: Iterable[tuple]) -> pa.Table:
     columns = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-    return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+    return pa.Table.from_pylist(
+        [dict(zip(columns.names, row, strict=True)) for row in rows], columns
+    )
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
@@ -87,7 +89,17 @@ class _AwkwardValues(Random):
     customers = ["c", "", "C", "c ", *(f"c{number}" for number in range(8)), "unknown", None]
     stores = ["s", "", "S", "s1", "unknown", None]
     skus = ["COF-1", "COF-2", "cof-1", "COF-1 ", "", "A", "ÉCL-1", "Ａ-1", "🍵TEA", "TEA-1", None]
-    amounts = ["$10.00", "$0.00", "-$4.87", " 2.985$ ", "$1,125.26", "$.01", "n/a", "$1,000,000,000", None]
+    amounts = [
+        "$10.00",
+        "$0.00",
+        "-$4.87",
+        " 2.985$ ",
+        "$1,125.26",
+        "$.01",
+        "n/a",
+        "$1,000,000,000",
+        None,
+    ]
     moments = [
         at("2024-09-30T23:59:00"),
         at("2024-01-01T00:00:00"),
@@ -127,7 +139,13 @@ class _AwkwardValues(Random):
     def feed(self, ids: list, values) -> list[tuple]:
         start = at("2025-01-15T21:00")
         return [
-            (3 * seq, seq // 40, start + timedelta(minutes=2 * seq), self.skewed([*ids, None]), *values())
+            (
+                3 * seq,
+                seq // 40,
+                start + timedelta(minutes=2 * seq),
+                self.skewed([*ids, None]),
+                *values(),
+            )
             for seq in range(200)
         ]
 
@@ -139,7 +157,13 @@ class _AwkwardValues(Random):
         endpoints = ["orders", "customers", "items", "supplies", "stores", "refunds", "Orders", ""]
         numbers = [1, 2, 3, 4, 5, 6, 7, 20, 21, 50, 60, 61, 63, 80, 81, 100, 101, 141, 2**31 - 1]
         return [
-            (load_id, endpoint, number, FETCHED + timedelta(minutes=5 * self.randrange(30)), *self.answer(endpoint))
+            (
+                load_id,
+                endpoint,
+                number,
+                FETCHED + timedelta(minutes=5 * self.randrange(30)),
+                *self.answer(endpoint),
+            )
             for load_id in range(1, 7)
             for endpoint in endpoints
             for number in self.sample(numbers, self.choice([0, 2, 5, 12]))
@@ -147,7 +171,19 @@ class _AwkwardValues(Random):
 
     def answer(self, endpoint: str) -> tuple:
         good = json.dumps([self.record(endpoint) for _ in range(self.randint(1, 4))], indent=1)
-        others = [good[:-3], good + "]", " [ ] ", "{ }", "null", "0.0", "false", '""', "true", "", None]
+        others = [
+            good[:-3],
+            good + "]",
+            " [ ] ",
+            "{ }",
+            "null",
+            "0.0",
+            "false",
+            '""',
+            "true",
+            "",
+            None,
+        ]
         body = good if self.random() < 0.7 else self.choice([*others, "<p>", '{"detail": "no"}'])
         return self.choice([200] * 8 + [399, 400, 503, None]), body
 
@@ -155,7 +191,13 @@ class _AwkwardValues(Random):
         if self.random() < 0.1:
             return self.choice([None, 7, "skipped", '{"id": "o"}', [1], {}])
         sent = self.choice(
-            ["2024-05-01T10:00:00", "2024-05-01T23:00:00.250-05:00", "2024-02-30T00:00:00Z", "soon", 5]
+            [
+                "2024-05-01T10:00:00",
+                "2024-05-01T23:00:00.250-05:00",
+                "2024-02-30T00:00:00Z",
+                "soon",
+                5,
+            ]
         )
         flag = self.choice([True, False, "unsure", None])
         order, item, supply = self.order(), self.item(), self.supply()
@@ -170,14 +212,23 @@ class _AwkwardValues(Random):
                 "tip": self.choice([1, 2.5]),
                 "note": self.name(),
                 "payment": self.choice(
-                    ["cash", {"method": "card", "card": {"brand": "b", "contactless": False}}, {"card": 1}]
+                    [
+                        "cash",
+                        {"method": "card", "card": {"brand": "b", "contactless": False}},
+                        {"card": 1},
+                    ]
                 ),
                 "discounts": self.choice(
                     [[], "none", [None, {"code": "A"}, 3], [{"code": "B", "amount": "$1"}] * 2]
                 ),
             },
             "items": {"id": self.skewed(self.item_ids[250:]), "order_id": item[0], "sku": item[1]},
-            "supplies": {"id": f"u{self.randint(35, 44)}", "sku": supply[1], "cost": supply[2], "perishable": flag},
+            "supplies": {
+                "id": f"u{self.randint(35, 44)}",
+                "sku": supply[1],
+                "cost": supply[2],
+                "perishable": flag,
+            },
             "stores": {"id": self.choice(self.stores), "opened_at": sent, "tax_rate": 0.065},
             "refunds": {
                 "refund_no": self.choice([1, 2, 3, 4, 2**63 - 1, 2**63, 1.5, "7", None]),
@@ -187,4 +238,6 @@ class _AwkwardValues(Random):
                 "approved": flag,
             },
         }.get(endpoint, {"id": self.choice([*self.customers, 1010]), "name": self.name()})
-        return dict(field for field in self.sample(list(fields.items()), len(fields)) if self.random() < 0.9)
+        return dict(
+            field for field in self.sample(list(fields.items()), len(fields)) if self.random() < 0.9
+        )

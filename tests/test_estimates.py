@@ -25,8 +25,12 @@ def exact(data_dir, query):
 
 def assert_close_counts(pairs):
     """Nearly all estimates are within 5% or 2, and all within 15% or 5 and 0 where the count is."""
-    assert all(abs(guess - count) <= (max(0.15 * count, 5) if count else 0) for guess, count in pairs)
-    assert sum(abs(guess - count) > max(0.05 * count, 2) for guess, count in pairs) <= 0.05 * len(pairs)
+    assert all(
+        abs(guess - count) <= (max(0.15 * count, 5) if count else 0) for guess, count in pairs
+    )
+    assert sum(
+        abs(guess - count) > max(0.05 * count, 2) for guess, count in pairs
+    ) <= 0.05 * len(pairs)
 
 
 def test_sku_reach(spark, data_dir):
@@ -38,7 +42,9 @@ def test_sku_reach(spark, data_dir):
     estimated = tuples(queries.approx_sku_reach(spark, data_dir))
     assert [row[:2] for row in estimated] == [row[:2] for row in counted]
     for column in (2, 3):
-        assert_close_counts([(guess[column], row[column]) for guess, row in zip(estimated, counted)])
+        assert_close_counts(
+            [(guess[column], row[column]) for guess, row in zip(estimated, counted)]
+        )
 
 
 def test_rolling_reach(spark, data_dir):
@@ -81,13 +87,18 @@ def assert_best_sellers(reported, counts):
 
 
 def test_best_sellers(spark, data_dir):
-    counts = Counter(sku for (sku,) in exact(data_dir, "SELECT sku FROM shop_items WHERE sku NOTNULL"))
+    counts = Counter(
+        sku for (sku,) in exact(data_dir, "SELECT sku FROM shop_items WHERE sku NOTNULL")
+    )
     assert_best_sellers(tuples(queries.approx_best_sellers(spark, data_dir)), counts)
 
 
-def test_best_sellers_that_come_first_survive_a_catalog_larger_than_the_sketch(spark):
+def test_early_best_sellers_survive_a_huge_catalog_and_idle_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     number = F.col("id")
-    sku = F.when(number < 10_000, number % 5).when(number < 17_950, 5 + number % 5).otherwise(number)
+    sku = F.when(number < 10_000, number % 5).when(
+        number < 17_950, 5 + number % 5
+    ).otherwise(number)
     items = spark.range(400_000, numPartitions=2).select(sku.cast("string").alias("sku"))
     reported = tuples(estimates.best_sellers(items))
     assert len(reported) == 5

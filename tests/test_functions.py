@@ -17,8 +17,12 @@ from tillworks.functions.times import parse_time, utc_date, utc_hour_start, utc_
 few_large_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
 json_documents = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | st.text('a1:"\\{[,\n🍵', max_size=6),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text('a1:"\\'), inner, max_size=3),
+    st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | st.text(
+        'a1:"\\{[,\n🍵', max_size=6
+    ),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(
+        st.text('a1:"\\'), inner, max_size=3
+    ),
     max_leaves=6,
 )
 
@@ -39,7 +43,19 @@ def test_money_is_read_or_null(spark, configure, ansi):
         "+.5": "0.50",
         "$99,999,999.994": "99999999.99",
     }
-    unreadable = ["", "$", "n/a", "($4.00)", "€8.40", "1.2.3", "1e2", "1 0", "5\n", "٣", "99999999.995"]
+    unreadable = [
+        "",
+        "$",
+        "n/a",
+        "($4.00)",
+        "€8.40",
+        "1.2.3",
+        "1e2",
+        "1 0",
+        "5\n",
+        "٣",
+        "99999999.995",
+    ]
     amounts = evaluate(spark, parse_money("text"), [*readable, *unreadable, None])
     assert amounts == [*map(Decimal, readable.values()), *[None] * (len(unreadable) + 1)]
 
@@ -50,10 +66,13 @@ def test_a_rate_is_a_plain_unsigned_fraction(spark):
 
 
 @few_large_examples
-@given(st.lists(st.tuples(st.integers(-(10**15), 10**15), st.integers(-(10**15), 10**15)), min_size=30))
+@given(
+    st.lists(st.tuples(st.integers(-(10**15), 10**15), st.integers(-(10**15), 10**15)), min_size=30)
+)
 def test_ratios_round_once_and_away_from_zero(spark, cents):
-    just_below_a_tie = (10**16 - 1, 2 * 10**18)
-    pairs = [(Decimal(n) / 100, Decimal(d) / 100) for n, d in [*cents, (201, 200), (-201, 200), (1, 0), just_below_a_tie]]
+    ties, just_below_a_tie, huge = [(201, 200), (-201, 200)], (10**16 - 1, 2 * 10**18), (10**17, 1)
+    cents = [*cents, *ties, just_below_a_tie, huge, (1, 0)]
+    pairs = [(Decimal(n) / 100, Decimal(d) / 100) for n, d in cents]
     rows = frame(spark, "n decimal(20,2), d decimal(20,2)", pairs)
     with localcontext(prec=60):
         for n, d, quotient in tuples(rows.withColumn("q", ratio(F.col("n"), F.col("d")))):
@@ -76,7 +95,9 @@ def test_times_are_utc_unless_they_have_an_offset(spark):
 
 def test_calendar_parts_are_utc_also_before_1970(spark):
     moments = [(at("1969-12-31T23:59:59.5"),), (at("2024-01-31T23:30"),)]
-    parts = frame(spark, "t timestamp", moments).select(utc_date("t"), utc_month("t"), utc_hour_start("t"))
+    parts = frame(spark, "t timestamp", moments).select(
+        utc_date("t"), utc_month("t"), utc_hour_start("t")
+    )
     assert tuples(parts) == [
         (date(1969, 12, 31), date(1969, 12, 1), at("1969-12-31T23:00")),
         (date(2024, 1, 31), date(2024, 1, 1), at("2024-01-31T23:00")),
@@ -92,7 +113,12 @@ def test_json_survives_a_round_trip(spark, documents, indent):
 
 
 @few_large_examples
-@given(st.lists(st.tuples(json_documents, st.integers(0, 40), st.text('1:"\\{}[],-.e \'', max_size=2)), min_size=40))
+@given(
+    st.lists(
+        st.tuples(json_documents, st.integers(0, 40), st.text('1:"\\{}[],-.e \'', max_size=2)),
+        min_size=40,
+    )
+)
 def test_damaged_json_is_valid_exactly_when_python_reads_it(spark, damages):
     def is_valid(text):
         try:
@@ -102,7 +128,18 @@ def test_damaged_json_is_valid_exactly_when_python_reads_it(spark, damages):
         return True
 
     # The documents are damaged on purpose.
-    texts = ["[1] x", "[1]]", '[1],"end"]', "[1],[2]", "{1: 2}", "[01]", "['a']", '["a\tb"]', "", " "]
+    texts = [
+        "[1] x",
+        "[1]]",
+        '[1],"end"]',
+        "[1],[2]",
+        "{1: 2}",
+        "[01]",
+        "['a']",
+        '["a\tb"]',
+        "",
+        " ",
+    ]
     for document, position, patch in damages:
         text = json.dumps(document)
         texts.append(text[:position] + patch + text[position + 1 :])
@@ -113,7 +150,9 @@ def test_damaged_json_is_valid_exactly_when_python_reads_it(spark, damages):
 
 def test_numbers_keep_their_spelling(spark):
     numbers = ["8.20", "1e2", "-0", "0.1234567890123456789012", "123456789012345678901234567890"]
-    assert evaluate(spark, json_values.as_text(json_values.parse(F.col("text"))), numbers) == numbers
+    assert evaluate(
+        spark, json_values.as_text(json_values.parse(F.col("text"))), numbers
+    ) == numbers
 
 
 def test_a_very_long_text_is_kept_whole(spark):

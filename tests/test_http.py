@@ -12,7 +12,14 @@ from tillworks.sources.pages import classify
 
 
 def test_each_failure_costs_only_its_own_page(spark, tmp_path):
-    answers = [[{"id": "é"}], 503, TimeoutError(), IncompleteRead(b"["), b'[{"id"', b"\xef\xbb\xbf[1]"]
+    answers = [
+        [{"id": "é"}],
+        503,
+        TimeoutError(),
+        IncompleteRead(b"["),
+        b'[{"id"',
+        b"\xef\xbb\xbf[1]",
+    ]
     log = tmp_path / "log"
     service = fake_service({("v2/sales", n): each for n, each in enumerate(answers, 2)}, log)
     archive = PageArchive(spark, str(tmp_path / "pages"))
@@ -27,7 +34,9 @@ def test_each_failure_costs_only_its_own_page(spark, tmp_path):
         (7, 200, "ok", None),
         (8, 200, "empty", None),
     ]
-    assert requests_in(log) == [f"{BASE_URL}/v2/sales?page={n}&per_page=100 10" for n in range(2, 9)]
+    assert requests_in(log) == [
+        f"{BASE_URL}/v2/sales?page={n}&per_page=100 10" for n in range(2, 9)
+    ]
 
 
 def test_an_open_ended_scan_stops_and_no_page_is_requested_twice(spark, tmp_path):

@@ -82,7 +82,10 @@ def test_learned_prices_halve_the_error_of_a_flat_price(spark, data_dir):
 
     orders = sold.assign(price=sold.sku.map(learned.price)).groupby(["trained", "order_id"])
     orders = orders.agg(
-        total=("total", "first"), size=("sku", "size"), known=("price", "count"), guess=("price", "sum")
+        total=("total", "first"),
+        size=("sku", "size"),
+        known=("price", "count"),
+        guess=("price", "sum"),
     )
     training, held_out = orders.loc[True], orders.loc[False].query("size == known")
     flat = held_out["size"] * (training.total / training["size"]).median()
@@ -108,7 +111,9 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir):
 
 
 def purchases(data_dir, when):
-    bought = table(data_dir, f"SELECT customer_id, sku FROM sales WHERE order_date {when} '{CUTOFF}'")
+    bought = table(
+        data_dir, f"SELECT customer_id, sku FROM sales WHERE order_date {when} '{CUTOFF}'"
+    )
     return bought.dropna().drop_duplicates()
 
 
@@ -147,7 +152,9 @@ def test_customers_who_own_nearly_everything_get_what_is_left(spark, awkward_dir
 
 def test_the_restock_plan_orders_the_cheapest_quantity(spark):
     weekly_units, first_week = [3, 0, 1, 8, 2, 0, 5, 4], at("2024-01-01T12:00")
-    sold = [(f"{week}-{unit}", week) for week, units in enumerate(weekly_units) for unit in range(units)]
+    sold = [
+        (f"{week}-{unit}", week) for week, units in enumerate(weekly_units) for unit in range(units)
+    ]
     shop = shop_of(
         spark,
         stores=[("S", None, None, None)],
@@ -160,10 +167,16 @@ def test_the_restock_plan_orders_the_cheapest_quantity(spark):
             ("unsold", None, "TEA", "$1.00", True),
         ],
     )
-    margin, waste = 7.00 - 5.25, {"box": 1.50 * demand.HOLDING_COST_SHARE, "cream": 3.00, "glaze": 0.75}
+    margin, waste = 7.00 - 5.25, {
+        "box": 1.50 * demand.HOLDING_COST_SHARE,
+        "cream": 3.00,
+        "glaze": 0.75,
+    }
 
     def loss(supply, stock):
-        return np.mean([max(stock - n, 0) * waste[supply] + max(n - stock, 0) * margin for n in weekly_units])
+        return np.mean(
+            [max(stock - n, 0) * waste[supply] + max(n - stock, 0) * margin for n in weekly_units]
+        )
 
     plan = demand.restock_plan(shop, date(2024, 2, 26), history_weeks=len(weekly_units))
     rows = tuples(plan, "supply_id", "order_units", "expected_left", "expected_short")
@@ -201,7 +214,9 @@ def test_orders_from_the_cutoff_on_change_nothing(spark, sample_dir, model):
         queries.product_recommendations,
     ],
 )
-def test_awkward_tables_give_finite_figures_and_empty_ones_no_rows(spark, awkward_dir, empty_dir, query):
+def test_awkward_tables_give_finite_figures_and_empty_ones_no_rows(
+    spark, awkward_dir, empty_dir, query
+):
     found = result(query, spark, awkward_dir)
     assert len(found)
     assert np.isfinite(found.select_dtypes("number")).all(axis=None)

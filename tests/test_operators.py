@@ -44,8 +44,18 @@ def groups(request, configure):
     """Many small groups, three that overlap widely, and a few that stand apart."""
     configure({NARROW_WIDTH_SETTING: request.param})
     random = Random(4)
-    small = [set(random.choices(range(30), range(30, 0, -1), k=random.randint(1, 6))) for _ in range(70)]
-    return [*small, set(range(40)), set(range(0, 40, 2)), set(range(10, 25)), {50}, {51, 52}, {52, 53}]
+    small = [
+        set(random.choices(range(30), range(30, 0, -1), k=random.randint(1, 6))) for _ in range(70)
+    ]
+    return [
+        *small,
+        set(range(40)),
+        set(range(0, 40, 2)),
+        set(range(10, 25)),
+        {50},
+        {51, 52},
+        {52, 53},
+    ]
 
 
 def memberships_of(spark, groups):
@@ -59,7 +69,10 @@ def memberships_of(spark, groups):
 def test_ordered_measures_equal_a_loop(spark, group_by):
     random = Random(2)
     labels = ["hot"] * 6 + [None] * 3 + list("abcdefghijklm")
-    rows = [(random.choice(labels), n, random.choice([None, "x", "y"]), random.randint(-5, 5)) for n in range(90)]
+    rows = [
+        (random.choice(labels), n, random.choice([None, "x", "y"]), random.randint(-5, 5))
+        for n in range(90)
+    ]
 
     def group_of(row):
         return str(row[0]) if group_by else ""
@@ -88,7 +101,9 @@ def test_ordered_measures_equal_a_loop(spark, group_by):
 @pytest.mark.usefixtures("either_slicing")
 def test_quantiles_are_the_values_at_their_positions(spark):
     random = Random(3)
-    values = {group: sorted(random.choices(range(40), k=size)) for group, size in enumerate([1, 4, 5, 99])}
+    values = {
+        group: sorted(random.choices(range(40), k=size)) for group, size in enumerate([1, 4, 5, 99])
+    }
     rows = [(group, value) for group in values for value in [*values[group], None]]
     shares = {"low": Fraction(1, 4), "high": Fraction(3, 4), "top": Fraction(1)}
     assert tuples(exact_quantiles(frame(spark, "g int, v int", rows), ["g"], "v", shares)) == [
@@ -108,7 +123,10 @@ def test_null_keys_match_only_on_request(spark):
     lookup = frame(spark, "k int, b string", [(1, "I"), (3, "III"), (None, "N")])
     matched = [(1, "one", "I"), (1, "uno", "I")]
     assert tuples(join_lookup(rows, lookup, ["k"])) == matched
-    assert tuples(join_lookup(rows, lookup, ["k"], nulls_match=True)) == [(None, "none", "N"), *matched]
+    assert tuples(join_lookup(rows, lookup, ["k"], nulls_match=True)) == [
+        (None, "none", "N"),
+        *matched,
+    ]
     assert tuples(join_lookup(rows, lookup, ["k"], "left_anti")) == [(None, "none"), (2, "two")]
     assert tuples(left_join_many(lookup, rows, ["k"])) == tuples(lookup.join(rows, "k", "left"))
 
@@ -137,7 +155,10 @@ def test_frequent_sets_of_every_size_are_found(spark):
     random = Random(5)
     groups = [set(random.sample(range(9), random.randint(1, 8))) for _ in range(40)]
     counts = Counter(
-        subset for group in groups for size in range(1, 9) for subset in combinations(sorted(group), size)
+        subset
+        for group in groups
+        for size in range(1, 9)
+        for subset in combinations(sorted(group), size)
     )
     expected = sorted((list(subset), count) for subset, count in counts.items() if count >= 5)
     assert max(len(members) for members, _ in expected) >= 5
@@ -150,7 +171,9 @@ def test_page_rank_and_partners_equal_the_dense_solution(spark, groups):
     weights = incidence.T @ incidence
     np.fill_diagonal(weights, 0)
     count = len(members)
-    exact = np.linalg.solve(np.eye(count) - 0.85 * weights / weights.sum(0), np.full(count, 0.15 / count))
+    exact = np.linalg.solve(
+        np.eye(count) - 0.85 * weights / weights.sum(0), np.full(count, 0.15 / count)
+    )
 
     memberships = memberships_of(spark, groups)
     links = narrow_links(memberships)

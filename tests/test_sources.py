@@ -23,9 +23,18 @@ def test_every_kind_of_answer_is_classified(spark):
     cases = [
         (200, '[{"id": 1}, null, 3]', "ok", None, 3),
         (399, " [ 0 ] ", "ok", None, 1),
-        *((200, body, "empty", None, 0) for body in ["[ ]", "{ }", "null", "false", "-0.0e3", '""']),
-        *((200, body, "error", "bad_json", 0) for body in [None, " ", '[{"id": 1}, {', "[1]x", "[NaN]"]),
-        *((200, body, "error", "not_array", 0) for body in ['{"a": 1}', "true", "0.1", '"[1]"', '"0"']),
+        *(
+            (200, body, "empty", None, 0)
+            for body in ["[ ]", "{ }", "null", "false", "-0.0e3", '""']
+        ),
+        *(
+            (200, body, "error", "bad_json", 0)
+            for body in [None, " ", '[{"id": 1}, {', "[1]x", "[NaN]"]
+        ),
+        *(
+            (200, body, "error", "not_array", 0)
+            for body in ['{"a": 1}', "true", "0.1", '"[1]"', '"0"']
+        ),
         (400, "[1]", "error", "http_error", 0),
         (None, "[1]", "error", "no_response", 0),
     ]
@@ -36,7 +45,9 @@ def test_every_kind_of_answer_is_classified(spark):
 
 
 def test_a_page_lands_once_and_unchanged(spark, tmp_path):
-    pages = [page(1, endpoint, 1, " [ 1.50 ]") for endpoint in ["", "007", "Orders", "a/b é+%", "orders"]]
+    pages = [
+        page(1, endpoint, 1, " [ 1.50 ]") for endpoint in ["", "007", "Orders", "a/b é+%", "orders"]
+    ]
     archive = PageArchive(spark, str(tmp_path / "pages"))
     archive.land(frame(spark, "api_pages", pages[:3] * 2))
     archive.land(frame(spark, "api_pages", pages))
@@ -50,7 +61,9 @@ def test_failed_pages_are_set_aside_and_the_rest_pass(spark, dataset):
     pages = frame(spark, "api_pages", [*good, *timeouts, page(1, "orders", 7, "busy", 503)])
     assert tuples(quarantine_failures(dataset, pages)) == good
     assert tuples(dataset.read(FAILED_PAGES))[-1] == (1, "orders", 7, 503, "busy", "http_error")
-    assert tuples(failed_ranges(dataset.read(FAILED_PAGES)), "first_page", "last_page", "reason") == [
+    assert tuples(
+        failed_ranges(dataset.read(FAILED_PAGES)), "first_page", "last_page", "reason"
+    ) == [
         (1, 2, "no_response"),
         (4, 4, "no_response"),
         (6, 6, "no_response"),
@@ -59,7 +72,8 @@ def test_failed_pages_are_set_aside_and_the_rest_pass(spark, dataset):
 
 
 def test_scans_stop_after_three_empty_batches(spark):
-    # Per load: its settings and pages with a record, then batches, end page, early stop, read, missed.
+    # Per load: its settings and pages with a record, then batches, end page, early stop, read,
+    # missed.
     cases = [
         ((1, None), [*range(1, 21), *range(81, 101)], (4, 80, True, 20, 20)),
         ((1, None), [*range(1, 21), *range(80, 101)], (5, 100, False, 41, 0)),
@@ -93,7 +107,9 @@ def test_listed_records_are_the_pages_elements(spark, awkward_dir):
     for (*origin, text), row in zip(listed, expected, strict=True):
         element = json.loads(row.pop("record"))
         assert origin == list(row.values())
-        assert element == (text if element is None or isinstance(element, str) else json.loads(text))
+        assert element == (
+            text if element is None or isinstance(element, str) else json.loads(text)
+        )
 
 
 def test_an_endpoint_is_checked_when_it_is_registered():

@@ -42,7 +42,10 @@ def test_merges_in_any_order_end_alike_through_compactions(dataset, monkeypatch,
     monkeypatch.setattr(tables, "MAX_SEGMENTS", 3)
     monkeypatch.setattr(tables, "REWRITE_SHARE", rewrite_share)
     random = Random(7)
-    rows = [(random.choice([*"abcdefgh", None]), seq, str(seq), random.random() < 0.3) for seq in range(42)]
+    rows = [
+        (random.choice([*"abcdefgh", None]), seq, str(seq), random.random() < 0.3)
+        for seq in range(42)
+    ]
     latest = {row[0]: row for row in rows}
     random.shuffle(rows)
     for start in range(0, len(rows), 6):
@@ -55,19 +58,32 @@ def test_merges_in_any_order_end_alike_through_compactions(dataset, monkeypatch,
 
 def test_columns_are_added_and_types_widen(dataset):
     merge(dataset, ("a", 1, 12, 1), schema="id string, seq bigint, code bigint, tip int")
-    merge(dataset, ("b", 2, "T4", 2.5, True), schema="id string, seq bigint, code string, tip double, new boolean")
+    merge(
+        dataset,
+        ("b", 2, "T4", 2.5, True),
+        schema="id string, seq bigint, code string, tip double, new boolean",
+    )
     assert tuples(dataset.read("things")) == [("a", 1, "12", 1.0, None), ("b", 2, "T4", 2.5, True)]
 
 
 def test_replacing_a_group_leaves_none_of_its_old_rows(spark, dataset):
     schema = "parent string, position int, value string"
     table = dataset.table("children", ["parent", "position"])
-    table = table.put(frame(spark, schema, [("a", 0, "x"), ("a", 1, "y"), ("b", 0, "z"), ("c", 0, "w")]))
+    table = table.put(
+        frame(spark, schema, [("a", 0, "x"), ("a", 1, "y"), ("b", 0, "z"), ("c", 0, "w")])
+    )
     parents = frame(spark, "parent string", [("a",), ("b",)])
     table = table.replace_groups(parents, frame(spark, schema, [("a", 0, "new")]))
     assert tuples(table.read()) == [("a", 0, "new"), ("c", 0, "w")]
 
 
+def test_a_lookup_by_value_sees_only_current_rows(spark, dataset):
+    merge(dataset, ("left", 1, "x"), ("came", 2, "y"), ("stayed", 9, "x"))
+    merge(dataset, ("left", 3, "y"), ("came", 4, "x"), ("stayed", 5, "y"))
+    found = dataset.table("things").lookup(frame(spark, "value string", [("x",), ("x",)]))
+    assert tuples(found) == [("came", 4, "x"), ("stayed", 9, "x")]
+
+
 def test_changes_leave_out_stale_and_repeated_rows(spark, dataset):
     merge(dataset, ("a", 5, "x"), ("b", 5, "x"), ("c", 5, "x"))
     incoming = frame(spark, ROW, [("a", 4, "stale"), ("b", 5, "x"), ("c", 6, "y"), ("d", 1, "z")])

@@ -22,7 +22,9 @@ def deliver(spark, tmp_path):
         streams = []
         for name, rows in arrivals.items():
             frame(spark, name, rows).write.mode("append").parquet(str(tmp_path / name))
-            streams.append(spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(str(tmp_path / name)))
+            streams.append(
+                spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(str(tmp_path / name))
+            )
         finish(job(*streams), tmp_path)
 
     return run

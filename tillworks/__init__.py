@@ -1,4 +1,4 @@
-"""Tillworks: load a shop chain's paged JSON service into keyed tables and report on them, on Spark."""
+"""Load a shop chain's paged JSON service into keyed tables and report on them, on Spark."""
 
 from tillworks.plans.full_run import deliver_reports, load_and_report, run_from_service
 from tillworks.plans.ingest import import_tables, ingest

@@ -89,7 +89,8 @@ def _list_queries(_options: argparse.Namespace) -> int:
 
 
 def _restore(options: argparse.Namespace) -> int:
-    print(f"Version {options.version} restored as version {_open(options).restore(options.version)}")
+    restored = _open(options).restore(options.version)
+    print(f"Version {options.version} restored as version {restored}")
     return 0
 
 
@@ -129,7 +130,9 @@ def _endpoint(text: str) -> Endpoint:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
-    parser.add_argument("--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"])
+    parser.add_argument(
+        "--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"]
+    )
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, action: Callable, about: str, *shared) -> argparse.ArgumentParser:
@@ -152,8 +155,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--max-pages", type=int, help="the last page to read (default: per endpoint)")
     run.add_argument("--page-size", type=int, default=Service.page_size, help="records per page")
     run.add_argument("--timeout", type=float, default=Service.timeout_seconds, help="in seconds")
-    run.add_argument("--connections", type=int, default=Service.connections, help="requests at once")
-    run.add_argument("--records-per-file", type=int, default=RECORDS_PER_FILE, help="0 for no limit")
+    run.add_argument(
+        "--connections", type=int, default=Service.connections, help="requests at once"
+    )
+    run.add_argument(
+        "--records-per-file", type=int, default=RECORDS_PER_FILE, help="0 for no limit"
+    )
     run.add_argument(
         "--discover",
         choices=[discovery.value for discovery in Discovery],

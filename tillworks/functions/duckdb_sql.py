@@ -62,5 +62,6 @@ sales AS (
     SELECT i.id AS item_id, i.order_id, i.sku, o.* EXCLUDE (id)
     FROM shop_items i JOIN priced o ON i.order_id = o.id),
 costed AS (
-    SELECT id AS supply_id, name AS supply_name, sku, cost, {money("cost")} AS supply_cost, perishable
+    SELECT id AS supply_id, name AS supply_name, sku, cost, perishable,
+           {money("cost")} AS supply_cost
     FROM shop_supplies)"""

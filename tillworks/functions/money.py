@@ -56,11 +56,12 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient to two places, half away from zero; null where the denominator is zero.
 
     Decimal division rounds at a scale of Spark's choosing, and rounding that again can be a cent
-    off. Integral division cuts after the third place instead, which leaves one exact rounding.
+    off. Taking off the remainder first cuts the quotient after its third place, which is exact.
     """
     divisor = F.when(denominator != 0, denominator)
-    thousandths = F.call_function("div", numerator * F.lit(1000).cast("decimal(4,0)"), divisor)
-    return (thousandths.cast("decimal(20,0)") / 1000).cast(TOTAL)
+    scaled = numerator * F.lit(1000).cast("decimal(4,0)")
+    thousandths = ((scaled - scaled % divisor) / divisor).cast("decimal(21,0)")
+    return (thousandths / 1000).cast(TOTAL)
 
 
 def percent(part: Column, whole: Column) -> Column:

@@ -1 +1 @@
-"""Models learned from the shop's history. Each trains on all rows before a cut-off and none after."""
+"""Models learned from the shop's history. Each trains on all rows before a cut-off, none after."""

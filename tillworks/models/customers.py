@@ -16,8 +16,10 @@ _TRAITS = ["log_orders", "log_value", "log_recency"]
 _RECENT_DAYS = (30, 90)
 
 
-def customer_clusters(orders: DataFrame, as_of: date, clusters: int = 5, seed: int = 1) -> DataFrame:
-    """A k-means ``cluster`` for each customer, from standardized log order count, value and recency."""
+def customer_clusters(
+    orders: DataFrame, as_of: date, clusters: int = 5, seed: int = 1
+) -> DataFrame:
+    """A k-means ``cluster`` per customer, from standardized log order count, value and recency."""
     paid = priced(orders).where((F.col("amount") > 0) & (F.col("ordered_at") < utc_midnight(as_of)))
     by_customer = paid.dropna(subset="customer_id").groupBy("customer_id")
     traits = by_customer.agg(
@@ -33,15 +35,15 @@ def customer_clusters(orders: DataFrame, as_of: date, clusters: int = 5, seed: i
     vectors = VectorAssembler(inputCols=_TRAITS, outputCol="traits").transform(traits)
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True).fit(vectors)
     points = scaler.transform(vectors)
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
-    return model.transform(points).select(*traits.columns, "cluster")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster")
+    return k_means.fit(points).transform(points).select(*traits.columns, "cluster")
 
 
 def return_probabilities(orders: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
     """Each customer's chance of ordering within the horizon, beside whether they ``returned``.
 
-    A logistic regression learns from the same question asked one horizon earlier, whose answers were
-    all known by the cut-off. Later orders fill ``returned`` and affect nothing else.
+    A logistic regression learns from the same question asked one horizon earlier, whose answers
+    were all known by the cut-off. Later orders fill ``returned`` and affect nothing else.
     """
     past = _histories(orders, cutoff - timedelta(horizon_days), horizon_days)
     examples, counts = materialize_measured(
@@ -55,12 +57,15 @@ def return_probabilities(orders: DataFrame, cutoff: date, horizon_days: int = 90
         )
         predicted = regression.fit(examples).transform(present)
     else:
-        predicted = present.withColumn("probability", F.lit((counts.returned + 1) / (counts.all + 2)))
-    return predicted.select("customer_id", "past_orders", "last_order_at", "returned", "probability")
+        base_rate = (counts.returned + 1) / (counts.all + 2)
+        predicted = present.withColumn("probability", F.lit(base_rate))
+    return predicted.select(
+        "customer_id", "past_orders", "last_order_at", "returned", "probability"
+    )
 
 
 def _histories(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Per customer with orders before the cut-off: ``features`` of those, and what happened next."""
+    """Per customer with orders before the cut-off: their ``features``, and what happened next."""
     start, end = utc_midnight(cutoff), utc_midnight(cutoff + timedelta(horizon_days))
     time = F.col("ordered_at")
     age = F.when(time < start, micros_between(time, start) / DAY)
@@ -77,8 +82,8 @@ def _histories(orders: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
         )
         .where(F.col("past_orders") > 0)
     )
-    # The orders that the customer's own pace would have brought since the last one. A month is added
-    # to the active period so that a single order does not look like a furious pace.
+    # The orders that the customer's own pace would have brought since the last one. A month is
+    # added to the active period so that a single order does not look like a furious pace.
     idle = F.col("idle_days")
     overdue = idle * F.col("past_orders") / (F.col("known_days") - idle + 30)
     counts = ["past_orders", "idle_days", "known_days", *(f"orders_{d}d" for d in _RECENT_DAYS)]

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import TOTAL, or_zero
 from tillworks.functions.times import utc_date, utc_midnight
 from tillworks.operators.joins import join_lookup
-from tillworks.reports.products import allocated_margins
-from tillworks.reports.sales import sales
-from tillworks.reports.supplies import costed_supplies
+from tillworks.reports.sales import order_lines, sales
+from tillworks.reports.supplies import costed_supplies, unit_costs
 from tillworks.sources.inputs import Shop
 from tillworks.storage.scratch import materialize
 
-# How fast the past fades. One product's sales are sparse and need a long memory; the chain's do not.
+# How fast the past fades. One product's sales are sparse and need a long memory; the chain's do
+# not.
 PRODUCT_HALF_LIFE_DAYS = 120
 CHAIN_HALF_LIFE_WEEKS = 4
 MIN_HISTORY_DAYS = 28
@@ -63,27 +63,27 @@ def forecast_demand(shop: Shop, first_day: date, days: int = 28) -> DataFrame:
 def restock_plan(shop: Shop, week_start: date, history_weeks: int = 26) -> DataFrame:
     """How much of each supply each store should order for the week from ``week_start``.
 
-    This is the newsvendor rule. A unit too few loses the product's margin, and a unit too many loses
-    the supply's cost if it spoils (or may spoil) and a holding cost if not. The ``service_level`` is
-    the first loss as a share of both, and the order is that quantile of the store's weekly sales in
-    the weeks before. A product that a store did not sell in those weeks gets no rows.
+    This is the newsvendor rule. A unit too few loses the product's margin, and a unit too many
+    loses the supply's cost if it spoils (or may spoil) and a holding cost if not. The
+    ``service_level`` is the first loss as a share of both, and the order is that quantile of the
+    store's weekly sales in the weeks before. A product that a store did not sell in those weeks
+    gets no rows.
     """
     time, end = F.col("ordered_at"), utc_midnight(week_start)
     in_history = (time >= utc_midnight(week_start - timedelta(weeks=history_weeks))) & (time < end)
-    recent = shop.with_tables(orders=shop.orders.where(in_history))
+    recent = materialize(order_lines(shop.with_tables(orders=shop.orders.where(in_history))))
 
     weeks_ago = F.floor((F.datediff(F.lit(week_start), utc_date(time)) - 1) / 7)
-    sold = F.collect_list("count")
+    sold = F.collect_list("units")
     idle_weeks = F.array_repeat(F.lit(0).cast("bigint"), history_weeks - F.size(sold))
     demand = (
-        sales(recent)
-        .groupBy("store_id", "sku", weeks_ago)
-        .count()
+        recent.groupBy("store_id", "sku", weeks_ago)
+        .agg(F.sum("units").alias("units"))
         .groupBy("store_id", "sku")
         .agg(F.concat(idle_weeks, F.sort_array(sold)).alias("weekly"))
     )
     stores = shop.stores.select(F.col("id").alias("store_id"))
-    margins = allocated_margins(recent).select("sku", "profit", "units")
+    margins = _unit_margins(recent, shop.supplies)
     supplies = join_lookup(costed_supplies(shop.supplies), margins, ["sku"], "left")
     planned = join_lookup(supplies, join_lookup(demand, stores, ["store_id"]), ["sku"])
 
@@ -115,9 +115,18 @@ def _faded_mean(units: Column, age: Column, half_life: float, min_periods: int)
     return F.sum(units * F.pow(fade, age)) * (1 - fade) / (1 - F.pow(fade, periods))
 
 
+def _unit_margins(lines: DataFrame, supplies: DataFrame) -> DataFrame:
+    """Per SKU, its items' mean share of their orders' totals, less the cost of all its supplies."""
+    takings = F.sum(F.col("amount") * F.col("units") / F.col("order_units"))
+    by_sku = lines.dropna(subset="amount").groupBy("sku")
+    prices = by_sku.agg((takings / F.sum("units")).alias("price"))
+    margin = (F.col("price") - F.col("unit_cost")).cast("double").alias("margin")
+    return prices.join(unit_costs(supplies), "sku").select("sku", margin)
+
+
 def _service_level() -> Column:
     """The best chance of not running out; one half where the margin or the cost is unknown."""
-    margin = F.col("profit").cast("double") / F.col("units")
+    margin = F.col("margin")
     lost_share = F.when(~F.col("perishable"), HOLDING_COST_SHARE).otherwise(1.0)
     waste = F.greatest(F.col("supply_cost").cast("double"), F.lit(0.0)) * lost_share
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import utc_midnight
 from tillworks.operators.joins import join_lookup
-from tillworks.reports.sales import priced
+from tillworks.reports.sales import order_lines
 from tillworks.sources.inputs import Shop
 from tillworks.storage.scratch import materialize
 
@@ -22,11 +22,14 @@ def learn_prices(shop: Shop, cutoff: date, passes: int = 3) -> DataFrame:
     those orders' totals are from their predictions, weighting an order by the SKU's part in it and
     discounting mistyped totals. Prices are a table throughout, so the catalog can be of any size.
     """
-    lines = _training_lines(shop, cutoff)
-    by_sku = lines.groupBy("sku")
+    usable = F.col("all_named") & (F.col("amount") > 0)
+    training = order_lines(shop).where(usable & (F.col("ordered_at") < utc_midnight(cutoff)))
+    total = F.col("amount").cast("double").alias("total")
+    lines = materialize(training.select("order_id", "sku", "units", "order_units", total))
+
     units = F.sum("units").alias("train_units")
     per_item = F.percentile_approx(F.col("total") / F.col("order_units"), 0.5, 200)
-    prices = by_sku.agg(units, per_item.alias("price"))
+    prices = lines.groupBy("sku").agg(units, per_item.alias("price"))
 
     value = F.col("units") * F.col("price")
     error = F.log(F.col("total") / F.col("predicted"))
@@ -38,16 +41,3 @@ def learn_prices(shop: Shop, cutoff: date, passes: int = 3) -> DataFrame:
         compared = join_lookup(valued, predictions, ["order_id"]).groupBy("sku")
         prices = compared.agg(units, (F.first("price") * correction).alias("price"))
     return prices
-
-
-def _training_lines(shop: Shop, cutoff: date) -> DataFrame:
-    """Units per order and SKU, for paid orders before the cut-off whose SKUs are all known."""
-    by_line = shop.items.dropna(subset="order_id").groupBy("order_id", "sku")
-    lines = by_line.agg(F.count("*").alias("units"))
-    sizes = lines.groupBy("order_id").agg(
-        F.sum("units").alias("order_units"), F.every(F.col("sku").isNotNull()).alias("known")
-    )
-    is_paid = (F.col("amount") > 0) & (F.col("ordered_at") < utc_midnight(cutoff))
-    totals = priced(shop.orders).where(is_paid).select("id", F.col("amount").cast("double"))
-    usable = sizes.where("known").drop("known").join(totals.toDF("order_id", "total"), "order_id")
-    return materialize(join_lookup(lines, usable, ["order_id"]))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import utc_midnight
+from tillworks.operators.generated import with_each_number
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.ordered import RowNumber, in_order
 from tillworks.operators.ranking import best_first, top_per_group
@@ -15,7 +16,8 @@ from tillworks.session import side_by_side
 from tillworks.sources.inputs import Shop
 from tillworks.storage.scratch import materialize, materialize_measured
 
-# A customer is a fan of this many products, and general popularity weighs as much as this many fans.
+# A customer is a fan of this many products, and general popularity weighs as much as this many
+# fans.
 FAVOURITES = 3
 PRIOR_FANS = 10
 
@@ -55,9 +57,8 @@ def recommend(shop: Shop, cutoff: date, count: int = 5) -> DataFrame:
     )
     by_popularity = products.select("sku", (PRIOR_FANS * popularity).alias("score"))
 
-    places = F.explode(F.sequence(F.lit(1), F.col("owned") + count)).alias("place")
     first_favourites = favourites.where(F.col("rank") == 1).join(owned, "customer_id")
-    wanted = first_favourites.select("customer_id", "favourite", places)
+    wanted = with_each_number(first_favourites, "place", F.lit(1), F.col("owned") + count)
     scored = (
         _entries(wanted, materialize(by_favourite), ["favourite"])
         .unionByName(_entries(wanted, by_popularity, []))

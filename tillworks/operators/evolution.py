@@ -44,8 +44,10 @@ def wider_schema(schemas: Iterable[StructType]) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """The rows with exactly the schema's columns; absent or inconvertible values are null."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     present = {field.name: field.dataType for field in rows.schema}
     if list(present.items()) == [(field.name, field.dataType) for field in schema]:
         return rows

@@ -1,6 +1,8 @@
 """Connected components and PageRank. Every pass is written to shared storage before the next."""
 
-from pyspark.sql import Column, DataFrame
+from math import inf, sqrt
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import join_lookup
@@ -28,8 +30,8 @@ def component_roots(links: DataFrame) -> DataFrame:
         if not remaining:
             return edges.withColumnRenamed("other", "root")
 
-        upward = edges.toDF("other", "node")
-        large = materialize(_downward(join_lookup(upward, neighbours, ["node"]).select(other, least)))
+        upward = join_lookup(edges.toDF("other", "node"), neighbours, ["node"])
+        large = upward.select(other, least).toDF("node", "other")
         parents = large.groupBy(node).agg(F.min(other).alias("least"))
         siblings = join_lookup(large, parents, ["node"]).select(other.alias("node"), least)
         edges = materialize(_downward(siblings.unionByName(parents)))
@@ -40,11 +42,12 @@ def page_rank(
 ) -> DataFrame:
     """The ``score`` of every ``member`` with a partner; the weight of a link is the groups shared.
 
-    ``links`` is ``overlap.narrow_links``. Wide groups are never turned into links: each adds up what
-    its members give and hands every member that sum less its own part.
+    ``links`` is ``overlap.narrow_links``. Wide groups are never turned into links: each adds up
+    what its members give and hands every member that sum less its own part.
 
     A pass that moves no score by more than ``tolerance`` times the teleport share leaves each score
-    within ``tolerance`` of its exact value, because the exact scores are the response to that share.
+    within ``tolerance`` of its exact value, because the exact scores are the response to that
+    share.
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
@@ -63,23 +66,30 @@ def page_rank(
 
     teleport = (1 - damping) / totals.members
     scores = members.withColumn("score", teleport + damping * F.col("total") / totals.weight)
+    scores = scores.withColumn("previous", F.col("score"))
+    # Plain passes are fastest on well-mixed graphs but slow on nearly bipartite or barely connected
+    # parts. Once they lag behind the rate that Chebyshev momentum guarantees, it takes over.
+    sure_rate = (1 - sqrt(1 - damping**2)) / damping
+    momentum, moved_before = 0.0, inf
     while True:
         by_member = union_all([scores, _inflows(scores, links, wide)]).groupBy("member")
-        scores, moved = materialize_measured(
-            by_member.agg(
-                F.max("total").alias("total"),
-                F.max("score").alias("before"),
-                (teleport + damping * F.sum("inflow")).alias("score"),
-            ),
-            F.max(F.abs(F.col("score") - F.col("before"))),
+        carried = (F.max(name).alias(name) for name in ("total", "score", "previous"))
+        passed, moved = materialize_measured(
+            by_member.agg(*carried, (teleport + damping * F.sum("inflow")).alias("next")),
+            F.max(F.abs(F.col("next") - F.col("score"))),
         )
         if moved <= tolerance * teleport:
-            return scores.select("member", "score")
+            return passed.select("member", F.col("next").alias("score"))
+        if moved > sure_rate * moved_before:
+            momentum = sure_rate**2
+        pushed = (F.col("next") + momentum * (F.col("next") - F.col("previous"))).alias("score")
+        scores = passed.select("member", "total", F.col("score").alias("previous"), pushed)
+        moved_before = moved
 
 
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from its greater ``node`` to the ``other``."""
-    ends: list[Column] = [F.col(name) for name in links.columns]
+    ends = links.columns
     ordered = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
     return ordered.where(F.col("node") != F.col("other")).distinct()
 

@@ -17,8 +17,8 @@ def frequent_sets(memberships: Memberships, min_groups: int, min_share: Fraction
 
     Sets grow by one member per pass, and only an occurrence of a frequent set is grown. Groups are
     first reduced to their frequent members, of which there are at most the mean group width divided
-    by ``min_share``, and equal groups are counted as one. Unlike a frequent-pattern tree, none of it
-    has to fit in memory.
+    by ``min_share``, and equal groups are counted as one. Unlike a frequent-pattern tree, none of
+    it has to fit in memory.
     """
     needed = max(min_groups, ceil(min_share * memberships.group_count))
     singles = memberships.sizes.where(F.col("size") >= needed)
@@ -35,7 +35,8 @@ def frequent_sets(memberships: Memberships, min_groups: int, min_share: Fraction
     while True:
         occurrences = _grown(materialize(growing.where(F.size("rest") > 0)))
         counted = occurrences.groupBy("members").agg(F.sum("groups").alias("groups"))
-        frequent, count = materialize_measured(counted.where(F.col("groups") >= needed), F.count("*"))
+        frequent = counted.where(F.col("groups") >= needed)
+        frequent, count = materialize_measured(frequent, F.count("*"))
         if not count:
             return union_all(found)
         found.append(frequent)
@@ -43,7 +44,7 @@ def frequent_sets(memberships: Memberships, min_groups: int, min_share: Fraction
 
 
 def _grown(occurrences: DataFrame) -> DataFrame:
-    """Each occurrence with one of the ``rest`` of its group added, and those after it as the rest."""
+    """Each occurrence with one of its ``rest`` added, and the members after that one as the rest."""
     picked = occurrences.select("*", F.posexplode("rest").alias("at", "member"))
     return picked.select(
         F.array_append("members", F.col("member")).alias("members"),

@@ -2,13 +2,13 @@
 
 Adaptive execution spreads a hot key over many tasks, but only if both sides come straight from a
 shuffle, nothing downstream relies on the join's partitioning, and the hot side is not the optional
-side of an outer join. A join with an aggregate on the same key fails the first condition, and a join
-followed by one fails the second. These joins are written so that all three hold.
+side of an outer join. A join with an aggregate on the same key fails the first condition, and a
+join followed by one fails the second. These joins are written so that all three hold.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.keys import has_key, union_all
@@ -20,20 +20,23 @@ def join_lookup(
     on: Sequence[str],
     how: str = "inner",
     nulls_match: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
     """Join rows that may be skewed with a lookup that has few rows per key.
 
-    ``how`` is inner, left, left_semi or left_anti. The keys are compared null-safely, which
-    partitions differently from any aggregate and so gives the join shuffles of its own. Spark still
-    broadcasts a lookup that it finds to be small.
+    ``how`` is inner, left, left_semi or left_anti, and ``where`` a further condition for a match.
+    The keys are compared null-safely, which partitions differently from any aggregate and so gives
+    the join shuffles of its own. Spark still broadcasts a lookup that it finds to be small.
     """
     if not nulls_match:
         lookup = lookup.where(has_key(on))
         if how in ("inner", "left_semi"):
             rows = rows.where(has_key(on))
     renamed = {name: f"_lookup_{name}" for name in on}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    match = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    if where is not None:
+        match.append(where)
+    return rows.join(lookup.withColumnsRenamed(renamed), match, how).drop(*renamed.values())
 
 
 def left_join_many(one: DataFrame, many: DataFrame, on: Sequence[str]) -> DataFrame:

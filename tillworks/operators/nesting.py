@@ -69,8 +69,8 @@ def profile_paths(
     """Count the non-null values of the records by group, ``path`` and ``kind``.
 
     ``filled`` is the count and ``first_seen`` the least ``arrival``; a path and kind may be spread
-    over several rows. Values of the ``opened`` kinds, object or list, are followed to any depth with
-    one pass per level. In a path, null stands for the elements of a list.
+    over several rows. Values of the ``opened`` kinds, object or list, are followed to any depth
+    with one pass per level. In a path, null stands for the elements of a list.
     """
     value, nested = F.col("value"), F.col("nested")
     level = records.select(
@@ -84,8 +84,10 @@ def profile_paths(
     while True:
         counted = (
             level.where(value.isNotNull())
-            .withColumns({"path": F.array_append("path", F.col("key")), "kind": json_values.kind(value)})
-            .groupBy(*group_by, "path", "kind", F.when(F.col("kind").isin(*opened), value).alias("nested"))
+            .withColumn("path", F.array_append("path", F.col("key")))
+            .withColumn("kind", json_values.kind(value))
+            .withColumn("nested", F.when(F.col("kind").isin(*opened), value))
+            .groupBy(*group_by, "path", "kind", nested)
             .agg(F.sum("filled").alias("filled"), F.min("first_seen").alias("first_seen"))
         )
         counted, unopened = materialize_measured(counted, F.count(nested))
@@ -96,7 +98,7 @@ def profile_paths(
 
 
 def infer_columns(records: DataFrame, group_by: Sequence[str], arrival: str) -> DataFrame:
-    """One row per group and flat column: its type, whether types were mixed, and when it appeared."""
+    """Per group and flat column: its type, whether types were mixed, and when it appeared."""
     kinds = F.col("kinds")
     data_type = (
         F.when(F.size(kinds) == 1, kinds[0])

@@ -56,7 +56,8 @@ class Previous(Measure):
         return F.lag(summary).over(slices)
 
     def result(self, rows: WindowSpec, carried: Column) -> Column:
-        return F.when(F.lag(F.lit(True)).over(rows), F.lag(self.value).over(rows)).otherwise(carried)
+        inside = F.lag(F.lit(True)).over(rows)
+        return F.when(inside, F.lag(self.value).over(rows)).otherwise(carried)
 
 
 class Next(Measure):
@@ -150,11 +151,16 @@ def _over_groups(
     measures: Mapping[str, Measure],
 ) -> DataFrame:
     group = Window.partitionBy(*group_by).orderBy(*order_by)
-    return rows.withColumns({name: each.result(group, F.lit(None)) for name, each in measures.items()})
+    return rows.withColumns(
+        {name: each.result(group, F.lit(None)) for name, each in measures.items()}
+    )
 
 
 def _over_slices(
-    rows: DataFrame, order_by: Sequence[Column | str], measures: Mapping[str, Measure], slices: float
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    measures: Mapping[str, Measure],
+    slices: float,
 ) -> DataFrame:
     # Range boundaries are drawn anew on every evaluation, so they are fixed by writing the rows.
     ranged = rows.repartitionByRange(min(ceil(slices), MAX_SLICES), "_group", *order_by)
@@ -164,7 +170,8 @@ def _over_slices(
     summaries = F.struct(*(each.summary(place).alias(name) for name, each in measures.items()))
     neighbours = Window.partitionBy("_group").orderBy("_slice")
     carries = (
-        each.carry(F.col("summary")[name], neighbours).alias(name) for name, each in measures.items()
+        each.carry(F.col("summary")[name], neighbours).alias(name)
+        for name, each in measures.items()
     )
     carried = (
         sliced.groupBy(*key)
@@ -173,5 +180,7 @@ def _over_slices(
     )
 
     within = Window.partitionBy(*key).orderBy(*order_by)
-    results = {name: each.result(within, F.col("_carried")[name]) for name, each in measures.items()}
+    results = {
+        name: each.result(within, F.col("_carried")[name]) for name, each in measures.items()
+    }
     return sliced.join(F.broadcast(carried), key).withColumns(results).drop(*key, "_carried")

@@ -1,8 +1,8 @@
 """Exact overlaps between members of groups, such as products in baskets.
 
-Pairing up a group's members costs the square of its width. That is harmless for narrow groups, where
-it is at most a constant times the input, but one wide group could outweigh all the others. So a
-member is kept out of the pairing in its widest groups, as far as that cannot lose a result, and
+Pairing up a group's members costs the square of its width. That is harmless for narrow groups,
+where it is at most a constant times the input, but one wide group could outweigh all the others. So
+a member is kept out of the pairing in its widest groups, as far as that cannot lose a result, and
 those groups are only probed for the pairs found elsewhere. This is prefix filtering (Chaudhuri,
 Ganti and Kaushik, 2006). Nothing is capped or sampled.
 """
@@ -56,8 +56,9 @@ class Memberships:
         sizes, wide_groups = side_by_side(
             spark, [lambda: materialize(sizes), lambda: materialize(widths.where(is_wide))]
         )
-        counts = tally.get
-        return cls(rows, sizes, wide_groups if counts["wide"] else None, counts["all"], narrow_width)
+        if not tally.get["wide"]:
+            wide_groups = None
+        return cls(rows, sizes, wide_groups, tally.get["all"], narrow_width)
 
     def in_narrow_groups(self, rows: DataFrame) -> DataFrame:
         """Those of the given memberships whose group is narrow."""
@@ -76,7 +77,7 @@ def overlapping_pairs(
     min_similarity: Fraction = Fraction(0),
     min_size: int = 1,
 ) -> DataFrame:
-    """All pairs of members ``a < b`` that overlap enough, with ``shared``, ``size_a`` and ``size_b``.
+    """The members ``a < b`` that overlap enough, with ``size_a``, ``size_b`` and ``shared``.
 
     A pair's similarity is the groups it shares divided by the groups that hold either member.
     """
@@ -126,7 +127,7 @@ def narrow_links(memberships: Memberships) -> DataFrame:
 
 
 def partner_counts(memberships: Memberships, links: DataFrame) -> DataFrame:
-    """Per ``member``, the exact number of ``partners`` it shares a group with, from ``narrow_links``.
+    """Per ``member``, the exact number of ``partners`` in its groups, given ``narrow_links``.
 
     Everyone in a member's widest group is a partner, so that group is counted and not listed.
     """
@@ -175,7 +176,7 @@ def _shared_aside(candidates: DataFrame, wide: DataFrame) -> DataFrame:
 
     Both set aside a prefix of the same ranking, so the larger count includes the smaller.
     """
-    both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    both_ways = F.stack(F.lit(2), "a", "b", "b", "a")
     probes = candidates.select("a", "b", both_ways.alias("member", "other")).join(
         wide.where("aside").select("member", "group"), "member"
     )

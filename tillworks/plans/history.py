@@ -22,7 +22,7 @@ def row_history(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """
     values = value_columns(feed)
     state = F.struct(*values).alias("state")
-    records = feed.where(F.col(KEY).isNotNull()).select(KEY, "seq", "fetched_at", *values).distinct()
+    records = feed.dropna(subset=KEY).select(KEY, "seq", "fetched_at", *values).distinct()
     fed_keys = materialize(feed.select(KEY).distinct())
     timeline = materialize(union_all([records, stored.join(fed_keys, KEY, "left_semi")]))
 

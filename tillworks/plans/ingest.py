@@ -14,7 +14,7 @@ from tillworks.sources.endpoints import ORIGIN, SHOP_ENDPOINTS, Discovery, Endpo
 from tillworks.sources.inputs import Shop
 from tillworks.sources.pages import FAILED_PAGE_COLUMNS, FAILED_PAGES, PAGE_KEY
 from tillworks.sources.records import decode, keyless_records, of_endpoints, typed_columns
-from tillworks.sources.scans import mark_read, planned_scans, with_end_page
+from tillworks.sources.scans import planned_scans, read_by, with_end_page
 from tillworks.storage.dataset import Dataset
 from tillworks.storage.scratch import materialize, scratch_scope
 from tillworks.storage.table import Table
@@ -83,10 +83,10 @@ def import_tables(
 def shop_records(dataset: Dataset, origin: Sequence[str] = ("load_id",)) -> DataFrame:
     """The rows of the five tables under one wide schema, with their ``endpoint`` and ``origin``."""
     return union_all(
-        dataset.read(endpoint.name).select(
-            F.lit(endpoint.name).alias("endpoint"), *endpoint.primary_key, *origin, *endpoint.columns
+        dataset.read(each.name).select(
+            F.lit(each.name).alias("endpoint"), *each.primary_key, *origin, *each.columns
         )
-        for endpoint in SHOP_ENDPOINTS
+        for each in SHOP_ENDPOINTS
     )
 
 
@@ -99,7 +99,7 @@ def _decode_once(
         return decoded
     data_pages = decoded.where(F.col("pos") == 0).select(*PAGE_KEY)
     scans = materialize(with_end_page(planned_scans(loads, endpoints), data_pages))
-    return mark_read(decoded, scans).where("was_read")
+    return read_by(decoded, scans)
 
 
 def _child_tables(dataset: Dataset, endpoint: Endpoint) -> list[str]:
@@ -140,9 +140,8 @@ class _Load:
         )
         for declared in endpoint.schema.names:
             shape.inner.pop(declared, None)
-        parent, *children = normalize(
-            FlatTable(endpoint.name, key, winners), shape, lambda name: self.target(name).schema.names
-        )
+        root = FlatTable(endpoint.name, key, winners)
+        parent, *children = normalize(root, shape, lambda name: self.target(name).schema.names)
         writes = [partial(table.put, parent.rows), *self._child_writes(endpoint, winners, children)]
         return side_by_side(self.dataset.spark, writes)
 

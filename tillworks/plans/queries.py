@@ -121,7 +121,7 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The supplies merged by id and SKU, so that one serving several products keeps a row for each."""
+    """The supplies merged by id and SKU, so one that serves several products has a row each."""
     endpoints = [replace(SUPPLIES, primary_key=("id", "sku"))]
     dataset = _stored_shop(spark, data_dir, endpoints)
     ingest(dataset, read_input(spark, data_dir, "api_pages"), endpoints=endpoints)

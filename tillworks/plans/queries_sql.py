@@ -67,7 +67,8 @@ WITH {SALES},
 unreadable AS (
     SELECT sku FROM sales WHERE order_total IS NOT NULL AND amount IS NULL
     UNION ALL
-    SELECT sku FROM costed SEMI JOIN sales USING (sku) WHERE cost IS NOT NULL AND supply_cost IS NULL),
+    SELECT sku FROM costed SEMI JOIN sales USING (sku)
+    WHERE cost IS NOT NULL AND supply_cost IS NULL),
 analysis AS (
     SELECT 'top_products' AS report, rank, sku AS label, total_sales AS units,
            total_revenue AS revenue
@@ -155,8 +156,9 @@ WITH starts AS (
     SELECT *, to_json(row({_ORDER_VALUES})) AS state
     FROM (SELECT DISTINCT * FROM order_feed WHERE id IS NOT NULL UNION ALL BY NAME FROM shop_orders)
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY seq NULLS FIRST))
-SELECT id, CAST(row_number() OVER life AS INT) AS version, {_ORDER_VALUES}, fetched_at AS valid_from,
-       lead(fetched_at) OVER life AS valid_to, lead(id) OVER life IS NULL AS is_current
+SELECT id, CAST(row_number() OVER life AS INT) AS version, {_ORDER_VALUES},
+       fetched_at AS valid_from, lead(fetched_at) OVER life AS valid_to,
+       lead(id) OVER life IS NULL AS is_current
 FROM starts WINDOW life AS (PARTITION BY id ORDER BY seq NULLS FIRST)"""
 
 REVENUE_RESTATEMENTS = f"""

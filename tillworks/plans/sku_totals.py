@@ -46,8 +46,9 @@ def update_sku_totals(dataset: Dataset, order_feed: DataFrame, item_feed: DataFr
                 partial(apply_changes, items, item_changes),
             ],
         )
+        their_items = items.lookup(order_changes.select(F.col("id").alias("order_id")))
         their_orders = new_orders.lookup(item_changes.select(F.col("order_id").alias("id")))
-        moved = join_sales(items.read(), order_changes, keep=[WEIGHT]).unionByName(
+        moved = join_sales(their_items, order_changes, keep=[WEIGHT]).unionByName(
             join_sales(item_changes, their_orders, keep=[WEIGHT])
         )
         increments = materialize(_weighted_totals(moved))

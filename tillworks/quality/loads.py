@@ -11,7 +11,7 @@ from tillworks.functions import json_values
 from tillworks.functions.money import or_zero
 from tillworks.functions.times import SECOND, micros_between
 from tillworks.operators.keys import union_all
-from tillworks.operators.literals import literal_rows
+from tillworks.operators.generated import literal_rows
 from tillworks.session import side_by_side
 from tillworks.sources.endpoints import SHOP_ENDPOINTS, SHOP_TABLES
 from tillworks.sources.inputs import Shop
@@ -34,7 +34,7 @@ def row_counts(shop: Shop, tables: Sequence[str] = SHOP_TABLES) -> DataFrame:
 
 
 def load_stats(shop: Shop, loads: DataFrame, tables: Sequence[str] = SHOP_TABLES) -> DataFrame:
-    """The rows of each table and their total. A table that cannot be read is skipped with a warning.
+    """The rows of each table and their total. An unreadable table is skipped with a warning.
 
     The total row's throughput divides all stored rows, old and new, by the last load's duration.
     """
@@ -52,8 +52,9 @@ def load_stats(shop: Shop, loads: DataFrame, tables: Sequence[str] = SHOP_TABLES
     counts[TOTAL_ROW] = sum(counts.values())
 
     stats = literal_rows(spark, "table_name string, row_count bigint", counts.items())
-    throughput = _per_second(F.col("row_count"), loads.agg(F.max_by(_seconds(), "load_id")).scalar())
-    return stats.withColumn("records_per_second", F.when(F.col("table_name") == TOTAL_ROW, throughput))
+    all_rows = F.when(F.col("table_name") == TOTAL_ROW, F.col("row_count"))
+    last_duration = loads.agg(F.max_by(_seconds(), "load_id")).scalar()
+    return stats.withColumn("records_per_second", _per_second(all_rows, last_duration))
 
 
 def load_throughput(loads: DataFrame, pages: DataFrame) -> DataFrame:

@@ -76,6 +76,8 @@ def _basket_digests(items: DataFrame, orders: DataFrame) -> DataFrame:
     It is a sum of SHA-256 parts, so it needs no sorted list and is the same size for any basket.
     """
     digest = F.sha2(F.to_json(F.array("sku")), 256)
-    parts = (F.conv(F.substring(digest, at, 15), 16, 10).cast("decimal(19,0)") for at in (1, 16, 31))
+    parts = (
+        F.conv(F.substring(digest, at, 15), 16, 10).cast("decimal(19,0)") for at in (1, 16, 31)
+    )
     their_items = join_lookup(items, orders.select("order_id"), ["order_id"], "left_semi")
     return their_items.groupBy("order_id").agg(F.array(*map(F.sum, parts)).alias("basket"))

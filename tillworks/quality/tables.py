@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, TimestampType
 from tillworks.functions.money import or_zero, parse_money
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import exact_column, union_all
-from tillworks.operators.literals import literal_rows
+from tillworks.operators.generated import literal_rows
 from tillworks.sources.endpoints import SHOP_TABLES
 from tillworks.sources.inputs import Shop
 from tillworks.storage.dataset import Dataset
@@ -26,7 +26,7 @@ UNREADABLE_MONEY = "unreadable_money"
 
 
 def broken_references(shop: Shop) -> DataFrame:
-    """One row per rule and row that breaks it, because its reference is ``null`` or ``unmatched``."""
+    """Each rule with each row that breaks it by a ``null`` or ``unmatched`` reference."""
     problem = F.when(F.col("reference").isNull(), "null").otherwise("unmatched").alias("problem")
     broken = []
     for rule, (table, column, target, target_column) in REFERENCE_RULES.items():

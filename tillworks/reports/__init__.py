@@ -1 +1 @@
-"""Reports on products, supplies, stores and customers. Each takes tables and returns a DataFrame."""
+"""Reports on products, supplies, stores and customers. Each returns a DataFrame."""

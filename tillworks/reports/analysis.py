@@ -56,7 +56,9 @@ class SalesAnalysis:
 
     def supplies(self) -> Findings:
         """The supply chain report."""
-        return Findings({"supply_performance": supply_performance(self._totals, self.shop.supplies)})
+        return Findings(
+            {"supply_performance": supply_performance(self._totals, self.shop.supplies)}
+        )
 
     @cached_property
     def _totals(self) -> DataFrame:
@@ -85,4 +87,4 @@ class SalesAnalysis:
             raise UnreadableMoneyError(f"{sales} sales have an order total that cannot be read")
         unreadable = self.shop.supplies.where(is_unreadable("cost"))
         if supplies := unreadable.join(self._totals, "sku", "left_semi").count():
-            raise UnreadableMoneyError(f"{supplies} supplies in use have a cost that cannot be read")
+            raise UnreadableMoneyError(f"{supplies} used supplies have a cost that cannot be read")

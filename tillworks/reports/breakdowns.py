@@ -1,7 +1,7 @@
 """The steps behind the product and supply reports, each over the whole catalog.
 
-They answer the question that a report's reader asks next: where does this figure come from, and what
-is it for a product that missed the cut? Each takes a session and the folder of input tables.
+They answer the question that a report's reader asks next: where does this figure come from, and
+what is it for a product that missed the cut? Each takes a session and the folder of input tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession

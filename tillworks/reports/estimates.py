@@ -1,6 +1,8 @@
-"""Estimates from mergeable sketches of fixed size, for questions whose exact answers cost too much.
+"""Estimates from mergeable sketches, for questions whose exact answers cost too much.
 
-Each task sketches its own rows and only sketches are shuffled, so skew does not matter.
+Each task sketches its own rows and only sketches are shuffled, so skew does not matter. Where the
+groups are few and the sketches large, they are merged in two steps, so that no task receives one
+from every file of the input.
 """
 
 from math import ceil
@@ -18,10 +20,12 @@ from tillworks.storage.scratch import materialize
 HLL_SIZE = 13
 THETA_SIZE = 14
 
-# A quantile's position is off by at most one in this many of the group's values.
-QUANTILE_ACCURACY = 2_000
+# At this size a quantile's position is off by less than 0.1% of the group's values.
+KLL_SIZE = 4_096
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+MERGE_BRANCHES = 512
+
 
 def sku_reach(shop: Shop) -> DataFrame:
     """Per sold SKU, its exact sales and its estimated distinct customers and stores."""
@@ -43,7 +47,7 @@ def daily_summaries(orders: DataFrame) -> DataFrame:
 
 
 def rolling_reach(summaries: DataFrame, days: int) -> DataFrame:
-    """Each store's orders and estimated customers over the trailing days, from ``daily_summaries``."""
+    """Each store's orders and estimated customers in the last days, from ``daily_summaries``."""
     by_day = Window.partitionBy("store_id").orderBy(F.unix_date("order_date"))
     trailing = by_day.rangeBetween(1 - days, 0)
     customers = F.hll_sketch_estimate(F.hll_union_agg("customers").over(trailing))
@@ -57,21 +61,24 @@ def rolling_reach(summaries: DataFrame, days: int) -> DataFrame:
 
 def order_quantiles(orders: DataFrame) -> DataFrame:
     """The estimated median and upper percentiles of order value, per store and for all together."""
-    cents = to_cents(F.col("amount"))
-    sketched = (
+    sketch = F.kll_sketch_agg_bigint(to_cents(F.col("amount")), KLL_SIZE)
+    merged = (
         priced(orders)
+        .groupBy("store_id", _branch())
+        .agg(F.count("amount").alias("orders"), sketch.alias("sketch"))
+        .where(F.col("orders") > 0)
         .rollup("store_id")
         .agg(
             F.when(F.grouping("store_id") == 1, "all").otherwise("store").alias("scope"),
-            F.count("amount").alias("order_count"),
-            F.percentile_approx(cents, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("cents"),
+            F.sum("orders").alias("order_count"),
+            F.kll_merge_agg_bigint("sketch", KLL_SIZE).alias("sketch"),
         )
     )
     quantiles = (
-        from_cents(F.col("cents")[at]).cast(AMOUNT).alias(name) for at, name in enumerate(QUANTILES)
+        from_cents(F.kll_sketch_get_quantile_bigint("sketch", F.lit(q))).cast(AMOUNT).alias(name)
+        for name, q in QUANTILES.items()
     )
-    with_amounts = sketched.where(F.col("order_count") > 0)
-    return with_amounts.select("scope", "store_id", "order_count", *quantiles)
+    return merged.select("scope", "store_id", "order_count", *quantiles)
 
 
 def best_sellers(items: DataFrame, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
@@ -81,12 +88,17 @@ def best_sellers(items: DataFrame, share: float = 0.005, tolerance: float = 0.00
     of all items, in whatever order they are read.
     """
     # A frequent-items sketch of m counters is off by at most 3.5 / m of all items.
-    counters = ceil(3.5 / (tolerance / 4))
-    most = ceil(1 / (share - tolerance))
-    leaders = F.call_function("approx_top_k", F.col("sku"), F.lit(most), F.lit(counters))
+    counters = F.lit(ceil(3.5 / (tolerance / 4)))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("sku"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(ceil(1 / (share - tolerance))))
+    # The constant group keeps tasks without rows from sending a blank sketch, which cannot merge.
     return (
         items.dropna(subset="sku")
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_units"))
+        .groupBy(_branch())
+        .agg(sketch.alias("sketch"), F.count("*").alias("units"))
+        .groupBy(F.lit("all"))
+        .agg(leaders.alias("leaders"), F.sum("units").alias("total_units"))
         .select(F.inline("leaders").alias("sku", "units"), "total_units")
         .where(F.col("units") >= F.col("total_units") * (share - tolerance / 2))
     )
@@ -100,8 +112,10 @@ def store_overlap(shop: Shop) -> DataFrame:
     known = shop.stores.select(F.col("id").alias("store_id"))
     sketches = materialize(
         shop.orders.dropna(subset="customer_id")
-        .groupBy("store_id")
+        .groupBy("store_id", _branch())
         .agg(F.theta_sketch_agg(_hashed("customer_id"), THETA_SIZE).alias("sketch"))
+        .groupBy("store_id")
+        .agg(F.theta_union_agg("sketch", THETA_SIZE).alias("sketch"))
         .join(known, "store_id", "left_semi")
         .withColumn("number", F.row_number().over(Window.orderBy("store_id")))
     )
@@ -120,6 +134,11 @@ def store_overlap(shop: Shop) -> DataFrame:
     )
 
 
+def _branch() -> Column:
+    """Which of the first-step merges takes this task's sketches."""
+    return F.spark_partition_id() % MERGE_BRANCHES
+
+
 def _hashed(column: str) -> Column:
     """The text's hash. Sketches would skip empty text as they skip null, but it is a valid id."""
     return F.when(F.col(column).isNotNull(), F.xxhash64(column))

@@ -37,12 +37,12 @@ _COST_FIGURES = ("supply_cost", "gross_profit", "gross_margin_pct")
 
 
 def with_supplies(totals: DataFrame, supplies: DataFrame) -> DataFrame:
-    """One row per sold SKU and supply of it, or one row with a null ``supply_id`` if it has none."""
+    """One row per sold SKU and supply of it, or one with a null ``supply_id`` if it has none."""
     return left_join_many(materialize(totals), costed_supplies(supplies), ["sku"])
 
 
 def with_margins(products: DataFrame) -> DataFrame:
-    """Name each row of ``with_supplies`` after its supply, and charge it that supply's cost alone."""
+    """Name each row of ``with_supplies`` after its supply, and charge it only that one's cost."""
     revenue, units = F.col("total_revenue"), F.col("total_sales")
     profit = (revenue - units * or_zero("supply_cost")).cast(TOTAL)
     return products.withColumns(
@@ -111,14 +111,15 @@ def sku_counts(items: DataFrame, limit: int = TOP_SKUS) -> DataFrame:
 
 
 def abc_classes(totals: DataFrame) -> DataFrame:
-    """The catalog ranked by units and split into core (A), middle (B) and long-tail (C) products."""
+    """The catalog ranked by units and split into core (A), middle (B) and long tail (C)."""
     sold = totals.where(F.col("sku").isNotNull()).select("sku", F.col("total_sales").alias("units"))
     ranked = rank_all(
         sold, "units", "sku", cumulative_units=RunningSum("units"), all_units=GroupSum("units")
     )
     earlier = F.col("cumulative_units") - F.col("units")
     classes = (
-        F.when(earlier * 100 < F.col("all_units") * limit, name) for name, limit in ABC_LIMITS.items()
+        F.when(earlier * 100 < F.col("all_units") * limit, name)
+        for name, limit in ABC_LIMITS.items()
     )
     return ranked.withColumn("abc_class", F.coalesce(*classes, F.lit("C"))).drop("all_units")
 

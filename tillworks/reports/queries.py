@@ -162,7 +162,8 @@ def approx_sku_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's estimated customers over the trailing 28 days, from saved daily summaries."""
     summaries = estimates.daily_summaries(Shop.from_folder(spark, data_dir).orders)
-    return estimates.rolling_reach(Dataset.temporary(spark).save("store_days", summaries), REACH_DAYS)
+    saved = Dataset.temporary(spark).save("store_days", summaries)
+    return estimates.rolling_reach(saved, REACH_DAYS)
 
 
 def approx_order_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

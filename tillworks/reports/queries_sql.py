@@ -27,7 +27,8 @@ categories AS (
 usage AS (
     SELECT supply_id, supply_name, sku, supply_cost AS unit_cost, perishable,
            CASE WHEN perishable THEN 'Yes' ELSE 'No' END AS perishable_label,
-           coalesce(total_sales, 0) AS units_sold, coalesce(unique_customers, 0) AS customers_reached,
+           coalesce(total_sales, 0) AS units_sold,
+           coalesce(unique_customers, 0) AS customers_reached,
            CAST(coalesce(total_sales, 0) * supply_cost AS DECIMAL(20, 2)) AS total_cost
     FROM costed LEFT JOIN sku_totals USING (sku))"""
 
@@ -91,7 +92,8 @@ SKU_ABC_CLASSES = f"""
 WITH {SALES},
 ranked AS (
     SELECT sku, count(*) AS units, row_number() OVER best AS rank,
-           CAST(sum(count(*)) OVER best AS BIGINT) AS cumulative_units, sum(count(*)) OVER () AS sold
+           CAST(sum(count(*)) OVER best AS BIGINT) AS cumulative_units,
+           sum(count(*)) OVER () AS sold
     FROM sales WHERE sku IS NOT NULL GROUP BY sku WINDOW best AS (ORDER BY count(*) DESC, sku))
 SELECT * EXCLUDE (sold),
        CASE WHEN cumulative_units - units < 0.80 * sold THEN 'A'
@@ -181,7 +183,8 @@ FROM shop_stores s LEFT JOIN priced o ON o.store_id = s.id GROUP BY s.id, s.name
 STORE_MONTHLY_PROFIT = f"""
 WITH {SALES},
 order_costs AS (
-    SELECT order_id AS id, sum(supply_cost) AS cost FROM sales JOIN costed USING (sku) GROUP BY ALL),
+    SELECT order_id AS id, sum(supply_cost) AS cost
+    FROM sales JOIN costed USING (sku) GROUP BY ALL),
 rates AS (
     SELECT id AS store_id,
            CASE WHEN regexp_full_match(tax_rate, ' *([0-9]+[.]?[0-9]*|[.][0-9]+) *')
@@ -208,7 +211,8 @@ SELECT d.*,
        {total("e.revenue")} AS revenue_to_date,
        CAST(d.revenue - {total("CASE WHEN d.order_date - e.order_date = 7 THEN e.revenue END")}
             AS DECIMAL(20, 2)) AS week_change
-FROM days d JOIN days e ON d.store_id IS NOT DISTINCT FROM e.store_id AND e.order_date <= d.order_date
+FROM days d
+JOIN days e ON d.store_id IS NOT DISTINCT FROM e.store_id AND e.order_date <= d.order_date
 GROUP BY d.store_id, d.order_date, d.order_count, d.revenue"""
 
 STORE_PEAK_HOURS = f"""

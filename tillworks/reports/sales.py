@@ -22,7 +22,7 @@ def priced(orders: DataFrame) -> DataFrame:
 
 
 def join_sales(items: DataFrame, orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per sale, with its order's customer, store, time and amount, and the ``keep`` columns.
+    """Each sale with its order's customer, store, time and amount, and the ``keep`` columns.
 
     Money is parsed once per order, before the join. Both sides grow, so neither is forced to be
     broadcast, and adaptive execution splits the items of an oversized order.
@@ -55,12 +55,27 @@ def sales_table(shop: Shop) -> DataFrame:
     )
 
 
+def order_lines(shop: Shop) -> DataFrame:
+    """One row per known order and SKU, with its ``units`` and the order's store, time and amount.
+
+    ``order_units`` counts all items of the order, and ``all_named`` says that each has a SKU.
+    """
+    by_line = shop.items.dropna(subset="order_id").groupBy("order_id", "sku")
+    lines = by_line.agg(F.count("*").alias("units"))
+    sizes = lines.groupBy("order_id").agg(
+        F.sum("units").alias("order_units"), F.every(F.isnotnull("sku")).alias("all_named")
+    )
+    orders = priced(shop.orders).withColumnRenamed("id", "order_id")
+    sized = sizes.join(orders.select("order_id", "store_id", "ordered_at", "amount"), "order_id")
+    return join_lookup(lines, sized, ["order_id"])
+
+
 def sku_sales(shop: Shop) -> DataFrame:
     """Per sold SKU: its sales, exact customer and store reach, and revenue.
 
     Revenue credits the whole order to each of its items, so it exceeds what the stores took in;
-    ``products.allocated_margins`` reconciles. Spark computes only the columns that a caller uses, and
-    spreads the distinct counts by SKU and customer, so a best seller is no bottleneck.
+    ``products.allocated_margins`` reconciles. Spark computes only the columns that a caller uses,
+    and spreads the distinct counts by SKU and customer, so a best seller is no bottleneck.
     """
     orders = shop.orders.withColumn("has_total", F.col("order_total").isNotNull())
     return (
@@ -100,7 +115,11 @@ def sales_cube(shop: Shop) -> DataFrame:
     by_customer = (
         join_lookup(order_parts, orders, ["order_id"])
         .groupingSets([fixed + extra for extra in optional], *fixed, "store_id", "order_month")
-        .agg(rolled_up.alias("rolled_up"), F.sum("units").alias("units"), F.count("*").alias("orders"))
+        .agg(
+            rolled_up.alias("rolled_up"),
+            F.sum("units").alias("units"),
+            F.count("*").alias("orders"),
+        )
     )
     return by_customer.groupBy("rolled_up", "store_id", "category", "order_month").agg(
         F.sum("units").alias("units"),

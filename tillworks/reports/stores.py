@@ -55,7 +55,7 @@ def monthly_profit(shop: Shop) -> DataFrame:
 
 
 def daily_trend(orders: DataFrame) -> DataFrame:
-    """Daily revenue per store with its trailing week, running total and change from a week before."""
+    """Daily revenue per store with its trailing week, running total and weekly change."""
     dated = orders.dropna(subset="ordered_at").withColumn("order_date", utc_date("ordered_at"))
     # A store has one row per calendar day here, however many orders it takes.
     days = Window.partitionBy("store_id").orderBy(F.unix_date("order_date"))

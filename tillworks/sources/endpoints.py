@@ -68,7 +68,9 @@ def _declared(table: str, last_page: int, **columns: DataType) -> Endpoint:
 
 
 # The shop's endpoints with their default last pages and documented fields. Money is sent as text.
-ORDERS = _declared("orders", 100, customer_id=TEXT, store_id=TEXT, ordered_at=TIME, order_total=TEXT)
+ORDERS = _declared(
+    "orders", 100, customer_id=TEXT, store_id=TEXT, ordered_at=TIME, order_total=TEXT
+)
 CUSTOMERS = _declared("customers", 50, name=TEXT)
 ITEMS = _declared("items", 100, order_id=TEXT, sku=TEXT)
 SUPPLIES = _declared("supplies", 20, name=TEXT, sku=TEXT, cost=TEXT, perishable=FLAG)

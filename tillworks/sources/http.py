@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from tillworks.operators.generated import with_each_number
 from tillworks.operators.joins import join_lookup
 from tillworks.sources.endpoints import SHOP_ENDPOINTS, Endpoint
 from tillworks.sources.pages import PAGE_KEY, PageArchive, not_among, record_counts
@@ -53,8 +54,9 @@ def extract(
     """Fetch and archive the pages that the loads' scans need, and return the loads' pages.
 
     Where a scan ends is known only from its answers, so pages are fetched in waves that double in
-    size, each wave for the scans still going. A wave may overshoot a scan's end; loading ignores the
-    surplus. Archived pages are never requested again, so a broken extraction is simply run again.
+    size, each wave for the scans still going. A wave may overshoot a scan's end; loading ignores
+    the surplus. Archived pages are never requested again, so a broken extraction is simply run
+    again.
     """
     scans = planned_scans(loads, endpoints)
     with scratch_scope():
@@ -85,10 +87,8 @@ def fetch_pages(
 def _wave(scans: DataFrame, offset: int, size: int) -> DataFrame:
     first = F.col("first_page").cast("bigint") + offset
     last = F.least("last_page", first + size - 1)
-    starts = F.explode(F.sequence(first, last, F.lit(BATCH_PAGES))).alias("start")
-    batches = scans.where(first <= last).select(*SCAN_KEY, last.alias("last"), starts)
-    pages = F.sequence("start", F.least("last", F.col("start") + BATCH_PAGES - 1))
-    return batches.select(*SCAN_KEY, F.explode(pages.cast("array<int>")).alias("page"))
+    pages = with_each_number(scans, "page", first, last)
+    return pages.select(*SCAN_KEY, F.col("page").cast("int"))
 
 
 def _pages_of(scans: DataFrame, archive: PageArchive) -> DataFrame:
@@ -106,7 +106,7 @@ def _going_past(scans: DataFrame, archive: PageArchive, offset: int) -> DataFram
 def _fetcher(
     service: Service, endpoints: Sequence[Endpoint]
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task function. It closes over plain values, so executors need not install this package."""
+    """The task function. It closes over plain values, so executors do not need this package."""
     base_url = service.base_url.rstrip("/")
     urls = {each.name: base_url + (each.path or f"/{each.name}") for each in endpoints}
     open_url, headers = service.open_url, dict(service.headers)

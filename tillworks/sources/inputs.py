@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.operators.evolution import conform
 from tillworks.sources.pages import PageArchive
 from tillworks.sources.schemas import INPUT_SCHEMAS, PAGES, SHOP_PREFIX
 from tillworks.storage.dataset import Dataset
@@ -15,19 +16,22 @@ from tillworks.storage.dataset import Dataset
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the ``INPUT_SCHEMAS`` tables, with its declared schema.
 
-    The folder is either a dataset that loads have filled, or an export with a ``<name>.parquet`` for
-    each table.
+    The folder is either a dataset that loads have filled, or an export with a ``<name>.parquet``
+    for each table.
     """
-    schema = INPUT_SCHEMAS[name]
     dataset = Dataset.at(spark, data_dir)
     if dataset is None:
-        return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+        return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     if name == PAGES:
         return PageArchive.of(dataset).read()
-    table = name.removeprefix(SHOP_PREFIX)
-    if table not in dataset.table_names():
-        raise LookupError(f"dataset {dataset.name} has no table {table}")
-    return dataset.table(table).read_as(schema)
+    return _declared_columns(dataset.read(name.removeprefix(SHOP_PREFIX)), name)
+
+
+def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
+    """Hide origins and discovered columns, whose names could clash with those of a report."""
+    if name not in INPUT_SCHEMAS:
+        return rows
+    return conform(rows, INPUT_SCHEMAS[name])
 
 
 @dataclass(frozen=True)
@@ -45,7 +49,7 @@ class Shop:
     def from_dataset(cls, dataset: Dataset) -> Shop:
         """The tables at the dataset's present version, whatever is committed afterwards."""
         version = dataset.version
-        return cls(lambda name: dataset.read(name, version))
+        return cls(lambda name: _declared_columns(dataset.read(name, version), SHOP_PREFIX + name))
 
     def with_tables(self, **tables: DataFrame) -> Shop:
         """The same shop with some of its tables replaced, for instance by a period's rows."""

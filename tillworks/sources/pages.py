@@ -51,7 +51,7 @@ class PageArchive:
         return _with_endpoint_text(reader.parquet(self.path))
 
     def read_loads(self, loads: DataFrame) -> DataFrame:
-        """The landed pages in the span of these ``load_id`` values. Other loads' files are skipped."""
+        """The landed pages in the span of these ``load_id`` values; other files are skipped."""
         first, last = loads.agg(F.min("load_id"), F.max("load_id")).first()
         return self.read().where(F.col("load_id").between(F.lit(first), F.lit(last)))
 
@@ -107,7 +107,8 @@ def classify(pages: DataFrame) -> DataFrame:
     )
     return (
         pages.withColumn("records", page_elements())
-        .withColumns({"reason": reason, "record_count": F.coalesce(F.array_size(records), F.lit(0))})
+        .withColumn("record_count", F.coalesce(F.array_size(records), F.lit(0)))
+        .withColumn("reason", reason)
         .withColumn("status", status)
     )
 
@@ -126,7 +127,7 @@ def quarantine_failures(dataset: Dataset, pages: DataFrame) -> DataFrame:
 
 
 def failed_ranges(failed: DataFrame) -> DataFrame:
-    """The longest stretches of consecutive pages that failed for one reason: what to fetch again."""
+    """What to fetch again: the longest stretches of pages that failed for the same reason."""
     stretch = ["load_id", "endpoint", "reason"]
     numbered = in_order(failed.select(*stretch, "page"), stretch, ["page"], number=RowNumber())
     # Along consecutive pages, page and row number rise together and their difference is constant.

@@ -18,7 +18,8 @@ def time_of(text: str) -> str:
 
 def flag_field(name: str) -> str:
     """A record's field if it is a JSON boolean."""
-    return f"CASE WHEN json_type(record, '$.{name}') = 'BOOLEAN' THEN {text_field(name)} = 'true' END"
+    is_boolean = f"json_type(record, '$.{name}') = 'BOOLEAN'"
+    return f"CASE WHEN {is_boolean} THEN {text_field(name)} = 'true' END"
 
 
 def typed_fields(*names: str) -> str:
@@ -65,11 +66,13 @@ filled_batches AS (
     UNION SELECT load_id, endpoint, -1 FROM planned),
 dead_ends AS (
     SELECT * FROM filled_batches
-    QUALIFY coalesce(lead(batch) OVER (PARTITION BY load_id, endpoint ORDER BY batch) - batch, 4) > 3),
+    WINDOW scan AS (PARTITION BY load_id, endpoint ORDER BY batch)
+    QUALIFY coalesce(lead(batch) OVER scan - batch, 4) > 3),
 scans AS (
     SELECT load_id, endpoint, first_page, last_page,
            CAST(CASE WHEN first_page <= last_page
-                THEN least(last_page, first_page + (min(batch) + 4) * 20 - 1) END AS INT) AS end_page
+                THEN least(last_page, first_page + (min(batch) + 4) * 20 - 1)
+                END AS INT) AS end_page
     FROM planned JOIN dead_ends USING (load_id, endpoint)
     GROUP BY load_id, endpoint, first_page, last_page),
 read_records AS (
@@ -140,6 +143,7 @@ kinds AS (
     FROM opened WHERE json_type(value) NOT IN ('OBJECT', 'NULL'))
 SELECT endpoint, name AS column_name,
        CASE WHEN count(DISTINCT kind) = 1 THEN min(kind)
-            WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double' ELSE 'string' END AS data_type,
+            WHEN bool_and(kind IN ('bigint', 'double')) THEN 'double'
+            ELSE 'string' END AS data_type,
        count(DISTINCT kind) > 1 AS mixed, count(*) AS filled, min(load_id) AS first_load_id
 FROM kinds GROUP BY endpoint, name"""

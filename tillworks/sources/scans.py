@@ -65,21 +65,25 @@ def with_end_page(scans: DataFrame, data_pages: DataFrame) -> DataFrame:
     )
 
 
+def read_by(rows: DataFrame, ended_scans: DataFrame) -> DataFrame:
+    """The rows from pages that a scan reaches."""
+    return join_lookup(rows, ended_scans, SCAN_KEY, "left_semi", where=_reached())
+
+
 def mark_read(rows: DataFrame, ended_scans: DataFrame) -> DataFrame:
     """Add ``was_read``: whether a scan reaches the page that the row came from."""
-    reach = ended_scans.select(*SCAN_KEY, "first_page", "end_page")
-    was_read = F.col("page").between(F.col("first_page"), F.col("end_page")).eqNullSafe(True)
-    joined = join_lookup(rows, reach, SCAN_KEY, "left")
-    return joined.select(*rows.columns, was_read.alias("was_read"))
+    joined = join_lookup(rows, ended_scans, SCAN_KEY, "left")
+    return joined.select(*rows.columns, _reached().eqNullSafe(True).alias("was_read"))
 
 
 def range_report(scans: DataFrame, pages: DataFrame) -> DataFrame:
     """Per scan, the records inside and outside its page range, and whether the limit cut it off."""
+    at_limit = _in_range() & (F.col("page") == F.col("last_page"))
     return _with_pages(scans, _data_pages(pages)).groupBy(*_SCAN).agg(
         F.count_if(_in_range()).alias("data_pages"),
         _records_where(_in_range()).alias("records"),
         _records_where(~_in_range()).alias("records_outside"),
-        (F.count_if(_in_range() & (F.col("page") == F.col("last_page"))) > 0).alias("limit_reached"),
+        (F.count_if(at_limit) > 0).alias("limit_reached"),
     )
 
 
@@ -87,13 +91,12 @@ def early_stop_report(scans: DataFrame, pages: DataFrame) -> DataFrame:
     """Per scan, how far it got, what it read, and what it missed by stopping early."""
     data_pages = materialize(_data_pages(pages))
     ended = materialize(with_end_page(scans, data_pages))
-    beyond = F.col("page") > F.col("end_page")
     return (
         _with_pages(ended, data_pages)
         .groupBy(*_SCAN, "end_page")
         .agg(
-            _records_where(_in_range() & ~beyond).alias("records"),
-            _records_where(_in_range() & beyond).alias("records_missed"),
+            _records_where(_reached()).alias("records"),
+            _records_where(_in_range() & ~_reached()).alias("records_missed"),
         )
         .select(
             *SCAN_KEY,
@@ -119,6 +122,10 @@ def _in_range() -> Column:
     return F.col("page").between(F.col("first_page"), F.col("last_page"))
 
 
+def _reached() -> Column:
+    return F.col("page").between(F.col("first_page"), F.col("end_page"))
+
+
 def _batch_of(page: str) -> Column:
     return F.floor((F.col(page).cast("bigint") - F.col("first_page")) / BATCH_PAGES)
 

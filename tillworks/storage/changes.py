@@ -26,8 +26,9 @@ def pending_changes(table: Table, rows: DataFrame) -> DataFrame:
         F.first(F.when(is_stored, row), ignorenulls=True).alias("old"),
         F.max_by(F.when(~is_stored, row), F.struct(*table.order, is_stored)).alias("new"),
     )
-    both = F.array(F.col("old").withField(WEIGHT, F.lit(-1)), F.col("new").withField(WEIGHT, F.lit(1)))
-    return outcome.where(F.col("new").isNotNull()).select(F.inline(F.array_compact(both)))
+    old, new = F.col("old"), F.col("new")
+    both = F.array(old.withField(WEIGHT, F.lit(-1)), new.withField(WEIGHT, F.lit(1)))
+    return outcome.where(new.isNotNull()).select(F.inline(F.array_compact(both)))
 
 
 def apply_changes(table: Table, changes: DataFrame) -> Table:

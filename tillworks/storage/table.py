@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,7 @@ from tillworks.operators.evolution import SPELLING_PREFIX, conform, wider_schema
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import latest_per_key, union_all
 from tillworks.storage.files import Location
+from tillworks.storage.scratch import materialize
 
 SEGMENT_PREFIX = "segment"
 
@@ -74,13 +75,21 @@ class Table:
 
         A column that no record has had yet is null, and a table that none has made is empty.
         """
-        rows = _undeleted(self._resolved()) if self.segments else self.folder.spark.range(0).select()
-        return conform(rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows that match ``keys``, whose columns are the table's key or a part of it."""
-        matches = _filter_by(union_all(self._segment_rows()), keys.distinct(), "left_semi")
-        return _visible(self._latest(matches) if len(self.segments) > 1 else matches)
+        if not self.segments:
+            return conform(self.folder.spark.range(0).select(), schema)
+        return conform(_undeleted(self._resolved()), schema)
+
+    def lookup(self, values: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``values`` in its columns. Only their keys are resolved."""
+        stored = union_all(self._segment_rows())
+        matches = _among(stored, values.distinct())
+        if len(self.segments) == 1:
+            return _visible(matches)
+        if set(values.columns) <= set(self.key):
+            return _visible(self._latest(matches))
+        # A match may have been replaced by a row with other values, so all versions must compete.
+        versions = _among(stored, materialize(matches.select(*self.key)))
+        return _visible(_among(self._latest(versions), values.distinct()))
 
     def overwrite(self, rows: DataFrame) -> Table:
         """A state that holds only these rows, whose keys must be distinct."""
@@ -132,12 +141,19 @@ class Table:
         first, *later = self._segment_rows()
         if not later:
             return first
-        merged_keys = union_all(later).select(*self.key)
-        # Rows that were stored without the order columns lose to any later row unseen.
-        if self.order and set(self.order) <= set(self.segments[0].schema.names):
-            later.append(_filter_by(first, merged_keys, "left_semi"))
-        winners = self._latest(union_all(later)) if len(later) > 1 else later[0]
-        return _filter_by(first, merged_keys, "left_anti").unionByName(winners)
+        incoming = union_all(later)
+        if not self.order or not set(self.order) <= set(self.segments[0].schema.names):
+            # Nothing in the first segment can outrank a later row.
+            kept = join_lookup(first, incoming, self.key, "left_anti", nulls_match=True)
+            return kept.unionByName(self._latest(incoming) if len(later) > 1 else incoming)
+
+        rank = F.struct(*self.order)
+        rivals = incoming.select(*self.key, rank.alias("_rival"))
+        outranked = F.col("_rival") >= rank
+        kept = join_lookup(first, rivals, self.key, "left_anti", nulls_match=True, where=outranked)
+        holders = _among(first.select(*self.key, *self.order, _SEGMENT), rivals.drop("_rival"))
+        winners = self._latest(union_all([incoming, holders]))
+        return kept.unionByName(winners.where(F.col(_SEGMENT) > 0))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, (*self.order, _SEGMENT))
@@ -165,8 +181,8 @@ class Table:
         return Segment(target.name, rows.schema.toNullable())
 
 
-def _filter_by(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    return join_lookup(rows, keys, keys.columns, how, nulls_match=True)
+def _among(rows: DataFrame, values: DataFrame) -> DataFrame:
+    return join_lookup(rows, values, values.columns, "left_semi", nulls_match=True)
 
 
 def _undeleted(rows: DataFrame) -> DataFrame:

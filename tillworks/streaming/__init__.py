@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep a dataset's tables current.
 
 Each job takes a dataset and a streaming DataFrame and returns a ``DataStreamWriter``; the caller
-adds a checkpoint location and a trigger and starts it. A batch ends in one commit, and a row wins by
-its place in the source rather than by when it arrives. Late rows, repeats, replayed batches and
-restarts therefore all lead to the same tables.
+adds a checkpoint location and a trigger and starts it. Tables that depend on each other are
+committed together, and a row wins by its place in the source rather than by when it arrives. Late
+rows, repeats, replayed batches and restarts therefore all lead to the same tables.
 """

@@ -1,4 +1,4 @@
-"""Feeding streaming jobs: handling micro-batches, and backfilling from tables that already exist."""
+"""Feeding streaming jobs: handling micro-batches, and backfilling from existing tables."""
 
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -48,7 +48,6 @@ def backfill(
         finally:
             query.stop()
         delivered += deliveries
-    folder.remove()
 
 
 class _Inbox:

@@ -41,12 +41,12 @@ FROM fed_orders WHERE ordered_at IS NOT NULL GROUP BY store_id, hour_start"""
 STREAM_CUSTOMER_VISITS = f"""
 WITH {_FED_ORDERS},
 paused AS (
-    SELECT *, epoch_us(ordered_at)
-              - epoch_us(lag(ordered_at) OVER (PARTITION BY customer_id ORDER BY ordered_at)) AS pause
-    FROM fed_orders WHERE customer_id IS NOT NULL AND ordered_at IS NOT NULL),
+    SELECT *, epoch_us(ordered_at) - epoch_us(lag(ordered_at) OVER in_time) AS pause
+    FROM fed_orders WHERE customer_id IS NOT NULL AND ordered_at IS NOT NULL
+    WINDOW in_time AS (PARTITION BY customer_id ORDER BY ordered_at)),
 numbered AS (
-    SELECT *, count(*) FILTER (pause > 1800000000) OVER (PARTITION BY customer_id ORDER BY ordered_at)
-               AS visit
+    SELECT *, count(*) FILTER (pause > 1800000000)
+              OVER (PARTITION BY customer_id ORDER BY ordered_at) AS visit
     FROM paused)
 SELECT customer_id, min(ordered_at) AS visit_start, max(ordered_at) AS visit_end,
        count(*) AS order_count, {total("amount")} AS spend

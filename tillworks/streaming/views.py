@@ -34,7 +34,7 @@ ITEM_MATCHES = "item_matches"
 
 
 def count_sku_units(dataset: Dataset, item_feed: DataFrame) -> DataStreamWriter:
-    """Keep ``sku_units``: the items of each SKU. A resent item counts once; a corrected one moves."""
+    """Keep ``sku_units``: items per SKU. A resent item counts once; a corrected one moves."""
 
     def update(changes: DataFrame, _items: Table) -> Table:
         return _add(dataset, SKU_UNITS, changes, ["sku"], units=F.sum(WEIGHT))
@@ -62,14 +62,13 @@ def total_store_hours(dataset: Dataset, order_feed: DataFrame) -> DataStreamWrit
 def track_visits(
     dataset: Dataset, order_feed: DataFrame, gap: timedelta = VISIT_GAP
 ) -> DataStreamWriter:
-    """Keep ``customer_visits``. A late order can join two visits, and a corrected one split them."""
+    """Keep ``customer_visits``. A late order can join two visits, a corrected one split them."""
 
     def update(changes: DataFrame, orders: Table) -> Table:
-        customers = changes.select("customer_id").distinct()
+        customers = changes.select("customer_id").dropna()
         theirs = changes.where(F.col(WEIGHT) > 0)
         if orders.segments:
-            kept = orders.read().join(changes, KEY, "left_anti")
-            theirs = union_all([theirs, join_lookup(kept, customers, ["customer_id"], "left_semi")])
+            theirs = union_all([theirs, orders.lookup(customers).join(changes, KEY, "left_anti")])
         table = dataset.table(CUSTOMER_VISITS, ["customer_id", "visit_start"])
         return table.replace_groups(customers, visits(theirs, gap))
 
@@ -83,24 +82,25 @@ def match_items(
 
     Either may come first. An order that the feed has not sent is taken from ``stored_orders``.
     """
-    feeds = {"items": keyed_rows(item_feed), "orders": keyed_rows(order_feed)}
-    columns = {name: feed.columns for name, feed in feeds.items()}
-    arrivals = union_all(feed.withColumn("feed", F.lit(name)) for name, feed in feeds.items())
+    new_items, new_orders = keyed_rows(item_feed), keyed_rows(order_feed)
+    arrivals = union_all([new_items.withColumn("is_item", F.lit(True)), new_orders])
 
     def update(batch: DataFrame) -> None:
-        sent = {name: batch.where(F.col("feed") == name).select(*columns[name]) for name in feeds}
-        items, orders = side_by_side(
+        sent_items = batch.where("is_item").select(*new_items.columns)
+        sent_orders = batch.where(F.isnull("is_item")).select(*new_orders.columns)
+        earlier_items = feed_table(dataset, f"{ITEM_MATCHES}_items")
+        touched, items, orders = side_by_side(
             dataset.spark,
-            [partial(feed_table(dataset, f"{ITEM_MATCHES}_{n}").merge, sent[n]) for n in feeds],
+            [
+                partial(_touched_items, earlier_items, sent_items, sent_orders),
+                partial(earlier_items.merge, sent_items),
+                partial(feed_table(dataset, f"{ITEM_MATCHES}_orders").merge, sent_orders),
+            ],
         )
-        sent_orders = sent["orders"].select(F.col(KEY).alias("order_id")).distinct()
-        of_sent_orders = join_lookup(items.read(), sent_orders, ["order_id"], "left_semi")
-        touched = materialize(items.lookup(sent["items"].select(KEY)).unionByName(of_sent_orders))
-
         wanted = touched.select(F.col("order_id").alias(KEY)).distinct()
         versions = union_all([orders.lookup(wanted), stored_orders.join(wanted, KEY, "left_semi")])
         matches = _with_orders(touched, latest_per_key(versions, [KEY], ["seq"]))
-        dataset.commit(items, orders, dataset.table(ITEM_MATCHES, ["item_id"]).merge(matches))
+        dataset.commit(items, orders, dataset.table(ITEM_MATCHES, ["item_id"]).put(matches))
 
     return each_batch(arrivals, update)
 
@@ -130,8 +130,16 @@ def _add(
     return add_to_totals(dataset.table(name, key), increments, count=next(iter(sums)))
 
 
+def _touched_items(items: Table, sent_items: DataFrame, sent_orders: DataFrame) -> DataFrame:
+    """The latest row of every item that a batch sends, or whose order it sends."""
+    versions = [sent_items]
+    if items.segments:
+        versions.append(items.lookup(sent_items.select(KEY)))
+        versions.append(items.lookup(sent_orders.select(F.col(KEY).alias("order_id"))))
+    return materialize(latest_per_key(union_all(versions), [KEY], ["seq"]))
+
+
 def _with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
-    found = orders.drop("seq").withColumnRenamed(KEY, "order_id")
-    waiting = items.drop("seq").withColumnRenamed(KEY, "item_id")
-    joined = join_lookup(waiting, found.select(F.lit(True).alias("matched"), "*"), ["order_id"], "left")
-    return joined.withColumn("matched", F.col("matched").isNotNull())
+    found = orders.select(F.lit(True).alias("matched"), "*").withColumnRenamed(KEY, "order_id")
+    joined = join_lookup(items.withColumnRenamed(KEY, "item_id"), found, ["order_id"], "left")
+    return joined.drop("seq").withColumn("matched", F.col("matched").isNotNull())
