@@ -14,13 +14,18 @@ from tillworks.storage.dataset import Dataset
 # An offset of 5:45 exposes any calendar arithmetic that leans on the session's time zone.
 TIME_ZONE = "Asia/Kathmandu"
 
+# Thousands of short jobs run fastest with quick compilation and a small heap that is reused.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": TIME_ZONE,
         "spark.sql.codegen.cache.maxEntries": "2000",

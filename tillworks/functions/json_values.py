@@ -7,10 +7,12 @@ the document. A *value* in this module is a string column in one of these forms:
     :abc    the text "abc"           true, false    a boolean
     8.20:   the number 8.20          {...}, [...]   an object or a list of marked values
 
-JSON null is SQL null. Values come from ``parse`` and ``parse_list``, are opened with ``fields`` and
+JSON null is SQL null. Values come from the ``parse`` functions, are opened with ``fields`` and
 ``elements``, and leave as ordinary columns through ``as_type``.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -26,33 +28,46 @@ _MARKED_SCALAR = rf'{_UP_TO_SCALAR}(?:"({_NUMBER}):"|("):({_CHARACTERS}"))'
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-
-def _parse_whole(text: Column, data_type: str, end_json: str, end: Column) -> Column:
-    """A one-element array holding the parsed text; null unless all of the text is valid.
-
-    Spark ignores whatever follows the first JSON value. The text is therefore parsed as the head of
-    a list that must close on an unmarked end token, which the marked text cannot contain.
-    """
-    marked = F.regexp_replace(text, _PLAIN_SCALAR, '$1"$3:$2"')
-    listed = F.concat(F.lit("["), marked, F.lit(f",{end_json}]"))
-    parsed = F.array(F.from_json(listed, f"array<{data_type}>", _STRICT))
-    whole = F.filter(parsed, lambda parts: (F.size(parts) == 2) & (F.get(parts, 1) == end))
-    return F.slice(F.get(whole, 0), 1, 1)
+# A token that no document holds, and that token as JSON of each type that documents are read as.
+_END = uuid.uuid4().hex
+_VALUE, _VALUES, _OBJECTS = "string", "array<string>", "array<map<string,string>>"
+_END_JSON = {_VALUE: f'"{_END}"', _VALUES: f'["{_END}"]', _OBJECTS: f'[{{"": "{_END}"}}]'}
 
 
 def is_valid(text: Column) -> Column:
     """Whether the text is exactly one JSON document."""
-    return _parse_whole(text, "string", '"end"', F.lit("end")).isNotNull()
+    return _read_whole(text, _VALUE).isNotNull()
+
+
+def list_length(text: Column) -> Column:
+    """The number of elements of a JSON array; null if the text is not valid or not an array."""
+    return F.array_size(_read_whole(text, _VALUES)[0])
 
 
 def parse(text: Column) -> Column:
     """The value of a JSON document; null if the text is not valid."""
-    return F.get(_parse_whole(text, "string", '"end"', F.lit("end")), 0)
+    return _read_whole(_marked(text), _VALUE)[0]
 
 
 def parse_list(text: Column) -> Column:
     """The values in a JSON array; null if the text is not valid or not an array."""
-    return F.get(_parse_whole(text, "array<string>", '["end"]', F.array(F.lit("end"))), 0)
+    return _read_whole(_marked(text), _VALUES)[0]
+
+
+def parse_records(text: Column) -> Column:
+    """``parse_list`` with each element as its ``fields`` or, if it is no object, its ``value``.
+
+    An array of nothing but objects is read in one go, at half the cost of opening them one by one.
+    """
+
+    def record(opened: Column, value: Column) -> Column:
+        return F.struct(opened.alias("fields"), value.alias("value"))
+
+    objects = _read_whole(_marked(text), _OBJECTS)[0]
+    return F.coalesce(
+        F.transform(objects, lambda opened: record(opened, F.lit(None).cast("string"))),
+        F.transform(parse_list(text), lambda x: record(fields(x), F.when(~x.startswith("{"), x))),
+    )
 
 
 def fields(value: Column) -> Column:
@@ -98,6 +113,26 @@ def as_type(value: Column, data_type: DataType) -> Column:
     return _READERS[name](value)
 
 
+def _marked(text: Column) -> Column:
+    return F.regexp_replace(text, _PLAIN_SCALAR, '$1"$3:$2"')
+
+
+def _read_whole(text: Column, data_type: str) -> Column:
+    """An array that begins with the parsed text; null unless all of the text is valid.
+
+    Spark ignores whatever follows the first JSON value. The text is therefore parsed as the head of
+    a list whose only other element must be the end token.
+    """
+
+    def is_whole(parts: Column) -> Column:
+        return (F.size(parts) == 2) & F.get(parts, 1).cast("string").contains(_END)
+
+    listed = F.concat(F.lit("["), text, F.lit(f",{_END_JSON[data_type]}]"))
+    parsed = F.from_json(listed, f"array<{data_type}>", _STRICT)
+    # Filtering an array of one tests the result without parsing a second time.
+    return F.get(F.filter(F.array(parsed), is_whole), 0)
+
+
 def _text(value: Column) -> Column:
     return F.when(value.startswith(":"), F.substr(value, F.lit(2)))
 

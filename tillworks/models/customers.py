@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import DAY, micros_between, utc_date, utc_midnight
+from tillworks.operators.keys import all_known
 from tillworks.reports.sales import priced
 from tillworks.storage.scratch import materialize_measured
 
@@ -21,7 +22,7 @@ def customer_clusters(
 ) -> DataFrame:
     """A k-means ``cluster`` per customer, from standardized log order count, value and recency."""
     paid = priced(orders).where((F.col("amount") > 0) & (F.col("ordered_at") < utc_midnight(as_of)))
-    by_customer = paid.dropna(subset="customer_id").groupBy("customer_id")
+    by_customer = paid.where(all_known("customer_id")).groupBy("customer_id")
     traits = by_customer.agg(
         F.log(F.count("*")).alias("log_orders"),
         F.log(F.sum("amount").cast("double") / F.count("*")).alias("log_value"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import TOTAL, or_zero
 from tillworks.functions.times import utc_date, utc_midnight
 from tillworks.operators.joins import join_lookup
+from tillworks.operators.keys import all_known
 from tillworks.reports.sales import order_lines, sales
 from tillworks.reports.supplies import costed_supplies, unit_costs
 from tillworks.sources.inputs import Shop
@@ -33,7 +34,7 @@ def forecast_demand(shop: Shop, first_day: date, days: int = 28) -> DataFrame:
     """
     day, units = F.col("day"), F.col("units")
     offset = F.datediff(utc_date("ordered_at"), F.lit(first_day)).alias("day")
-    by_day = sales(shop).dropna(subset="sku").where(offset < days).groupBy("sku", offset)
+    by_day = sales(shop).where(all_known("sku")).where(offset < days).groupBy("sku", offset)
     daily = materialize(by_day.agg(F.count("*").alias("units")))
     history = daily.where(day < 0)
 
@@ -118,7 +119,7 @@ def _faded_mean(units: Column, age: Column, half_life: float, min_periods: int)
 def _unit_margins(lines: DataFrame, supplies: DataFrame) -> DataFrame:
     """Per SKU, its items' mean share of their orders' totals, less the cost of all its supplies."""
     takings = F.sum(F.col("amount") * F.col("units") / F.col("order_units"))
-    by_sku = lines.dropna(subset="amount").groupBy("sku")
+    by_sku = lines.where(all_known("amount")).groupBy("sku")
     prices = by_sku.agg((takings / F.sum("units")).alias("price"))
     margin = (F.col("price") - F.col("unit_cost")).cast("double").alias("margin")
     return prices.join(unit_costs(supplies), "sku").select("sku", margin)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.times import utc_midnight
 from tillworks.operators.generated import with_each_number
 from tillworks.operators.joins import join_lookup
+from tillworks.operators.keys import all_known
 from tillworks.operators.ordered import RowNumber, in_order
 from tillworks.operators.ranking import best_first, top_per_group
 from tillworks.reports.sales import sales
@@ -33,7 +34,7 @@ def recommend(shop: Shop, cutoff: date, count: int = 5) -> DataFrame:
     among the first n + ``count`` of their favourite's list and of the popularity list.
     """
     before = sales(shop).where(F.col("ordered_at") < utc_midnight(cutoff))
-    by_purchase = before.dropna(subset=["customer_id", "sku"]).groupBy("customer_id", "sku")
+    by_purchase = before.where(all_known("customer_id", "sku")).groupBy("customer_id", "sku")
     history = materialize(by_purchase.agg(F.count("*").alias("units")))
     owned = history.groupBy("customer_id").agg(F.count("*").alias("owned"))
     products = history.groupBy("sku").agg(F.count("*").alias("buyers"))

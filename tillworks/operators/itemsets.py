@@ -44,7 +44,7 @@ def frequent_sets(memberships: Memberships, min_groups: int, min_share: Fraction
 
 
 def _grown(occurrences: DataFrame) -> DataFrame:
-    """Each occurrence with one of its ``rest`` added, and the members after that one as the rest."""
+    """Each occurrence with one of its ``rest`` added, and those after that one as the rest."""
     picked = occurrences.select("*", F.posexplode("rest").alias("at", "member"))
     return picked.select(
         F.array_append("members", F.col("member")).alias("members"),

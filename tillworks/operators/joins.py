@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.keys import has_key, union_all
+from tillworks.operators.keys import all_known, union_all
 
 
 def join_lookup(
@@ -29,9 +29,9 @@ def join_lookup(
     the join shuffles of its own. Spark still broadcasts a lookup that it finds to be small.
     """
     if not nulls_match:
-        lookup = lookup.where(has_key(on))
+        lookup = lookup.where(all_known(*on))
         if how in ("inner", "left_semi"):
-            rows = rows.where(has_key(on))
+            rows = rows.where(all_known(*on))
     renamed = {name: f"_lookup_{name}" for name in on}
     match = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     if where is not None:

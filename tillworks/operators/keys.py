@@ -19,9 +19,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
-def has_key(key: Iterable[Column | str]) -> Column:
-    """Whether no part of the key is null. Empty text is a valid key."""
-    return reduce(and_, map(F.isnotnull, key))
+def all_known(*columns: Column | str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, it is pushed down to the scans."""
+    return reduce(and_, map(F.isnotnull, columns))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

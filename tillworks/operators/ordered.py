@@ -121,13 +121,12 @@ def in_order(
     rows are read several times, so ``materialize`` them if they are costly to compute.
     """
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    count = rows.count()
-    if count <= slice_rows:
-        return _over_groups(rows, group_by, order_by, measures)
-
     keyed = rows.withColumn("_group", F.struct(*group_by) if group_by else F.lit(0))
     if not group_by:
-        return _over_slices(keyed, order_by, measures, count / slice_rows)
+        needed = rows.count() / slice_rows
+        if needed <= 1:
+            return _over_groups(rows, group_by, order_by, measures)
+        return _over_slices(keyed, order_by, measures, needed)
 
     sample = keyed.select("_group").sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
     slices = (F.count("*") / min(slice_rows, SAMPLES_PER_SLICE)).alias("slices")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import or_zero
 from tillworks.operators.joins import join_lookup
-from tillworks.operators.keys import union_all
+from tillworks.operators.keys import all_known, union_all
 from tillworks.operators.ordered import RowNumber, in_order
 from tillworks.session import side_by_side
 from tillworks.storage.scratch import materialize
@@ -47,7 +47,8 @@ class Memberships:
         """The memberships in two columns. Nulls and repeats are ignored."""
         spark = rows.sparkSession
         narrow_width = int(spark.conf.get(NARROW_WIDTH_SETTING, str(DEFAULT_NARROW_WIDTH)))
-        rows = materialize(rows.select(group, member).toDF("group", "member").dropna().distinct())
+        known = rows.where(all_known(group, member)).select(group, member)
+        rows = materialize(known.toDF("group", "member").distinct())
 
         is_wide, tally = F.col("width") > narrow_width, Observation()
         widths = rows.groupBy("group").agg(F.count("*").alias("width"))

@@ -6,6 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.keys import all_known
 from tillworks.operators.ordered import GroupSum, RunningSum, in_order
 from tillworks.storage.scratch import materialize
 
@@ -18,7 +19,7 @@ def exact_quantiles(
     Quantile q of n ascending values is the one at position q * n, rounded up and counted from 1.
     Equal values are counted before anything is sorted, and no task holds a whole group.
     """
-    counts = materialize(rows.where(F.col(value).isNotNull()).groupBy(*group_by, value).count())
+    counts = materialize(rows.where(all_known(value)).groupBy(*group_by, value).count())
     ranked = in_order(counts, group_by, [value], _seen=RunningSum("count"), _all=GroupSum("count"))
 
     def first_reaching(share: Fraction) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import or_zero
-from tillworks.operators.keys import latest_per_key, union_all
+from tillworks.operators.keys import all_known, latest_per_key, union_all
 from tillworks.session import side_by_side
 from tillworks.storage.dataset import Dataset
 from tillworks.storage.table import Table
@@ -26,7 +26,7 @@ def value_columns(feed: DataFrame) -> list[str]:
 
 def keyed_rows(feed: DataFrame) -> DataFrame:
     """The records that have a key, as table rows with their ``seq``."""
-    return feed.where(F.col(KEY).isNotNull()).select(KEY, *value_columns(feed), "seq")
+    return feed.where(all_known(KEY)).select(KEY, *value_columns(feed), "seq")
 
 
 def current_rows(feed: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def enforce_primary_key(dataset: Dataset, name: str, feed: DataFrame) -> DataFra
     """
     per_run = dataset.table(f"kept_{name}", ["run_id", KEY], order=["seq"])
     writes = [
-        lambda: per_run.merge(feed.where(F.col(KEY).isNotNull())),
+        lambda: per_run.merge(feed.where(all_known(KEY))),
         lambda: _quarantine_keyless(dataset, name, feed),
     ]
     kept, rejected = side_by_side(dataset.spark, writes)
@@ -83,7 +83,7 @@ def change_summary(stored: DataFrame, feed: DataFrame) -> DataFrame:
     # A key has at most one state per run, and the stored one, with its null run, sorts first.
     states = union_all([winners, _stored_states(stored, feed, values)])
     before = F.lag("state").over(Window.partitionBy(KEY).orderBy("run_id"))
-    compared = states.withColumn("before", before).where(F.col("run_id").isNotNull())
+    compared = states.withColumn("before", before).where(all_known("run_id"))
 
     keyed, same = F.col(KEY).isNotNull(), F.col("state") == F.col("before")
     return compared.groupBy("run_id").agg(

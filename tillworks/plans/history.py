@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import TOTAL, parse_money, total
 from tillworks.functions.times import utc_midnight, utc_month
-from tillworks.operators.keys import union_all
+from tillworks.operators.keys import all_known, union_all
 from tillworks.operators.ordered import Next, Previous, RowNumber, in_order
 from tillworks.plans.feeds import KEY, current_rows, value_columns
 from tillworks.storage.scratch import materialize
@@ -22,7 +22,7 @@ def row_history(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """
     values = value_columns(feed)
     state = F.struct(*values).alias("state")
-    records = feed.dropna(subset=KEY).select(KEY, "seq", "fetched_at", *values).distinct()
+    records = feed.where(all_known(KEY)).select(KEY, "seq", "fetched_at", *values).distinct()
     fed_keys = materialize(feed.select(KEY).distinct())
     timeline = materialize(union_all([records, stored.join(fed_keys, KEY, "left_semi")]))
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.keys import has_key, latest_per_key, union_all
+from tillworks.operators.keys import all_known, latest_per_key, union_all
 from tillworks.operators.nesting import FIELDS, SEPARATOR, FlatTable, find_shape, normalize
 from tillworks.session import side_by_side
 from tillworks.sources.endpoints import ORIGIN, SHOP_ENDPOINTS, Discovery, Endpoint
@@ -116,7 +116,7 @@ class _Load:
         self.target = dataset.new_table if refresh else dataset.table
 
     def record_failed_pages(self) -> list[Table]:
-        failed = self.decoded.where(F.col("reason").isNotNull()).select(*FAILED_PAGE_COLUMNS)
+        failed = self.decoded.where(all_known("reason")).select(*FAILED_PAGE_COLUMNS)
         return [self.dataset.table(FAILED_PAGES, PAGE_KEY).merge(failed)]
 
     def record_rejects(self, endpoints: Sequence[Endpoint]) -> list[Table]:
@@ -127,7 +127,7 @@ class _Load:
         key = endpoint.primary_key
         table = self.target(endpoint.name, key, ORIGIN)
         records = of_endpoints(self.decoded, [endpoint])
-        keyed = records.select(*typed_columns(endpoint), *ORIGIN, FIELDS).where(has_key(key))
+        keyed = records.select(*typed_columns(endpoint), *ORIGIN, FIELDS).where(all_known(*key))
         if endpoint.discovery is Discovery.NONE:
             return [table.merge(keyed.drop(FIELDS))]
 

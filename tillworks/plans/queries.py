@@ -34,12 +34,10 @@ REFUNDS = Endpoint("refunds", primary_key=("refund_no",), key_type=LongType())
 BOOKS_CLOSED_BEFORE = date(2025, 1, 1)
 AUDIT_DAY = date(2025, 1, 16)
 
-# Rows are added up before each join, so a busy order, customer or store is never a hot key.
+# Rows are added up before they are joined, so a busy order, customer or store is never a hot key.
 PERISHABLE_UNITS_BY_STORE = """
-    WITH lines AS (
-        SELECT order_id, sku, count(*) AS units FROM items GROUP BY order_id, sku),
-    by_order AS (
-        SELECT order_id, sum(units) AS units FROM lines
+    WITH by_order AS (
+        SELECT order_id, count(*) AS units FROM items
         WHERE sku IN (SELECT sku FROM supplies WHERE perishable) GROUP BY order_id),
     by_customer AS (
         SELECT store_id, customer_id, sum(units) AS units

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tillworks.functions import json_values
 from tillworks.functions.money import or_zero
 from tillworks.functions.times import SECOND, micros_between
-from tillworks.operators.keys import union_all
 from tillworks.operators.generated import literal_rows
+from tillworks.operators.keys import union_all
 from tillworks.session import side_by_side
 from tillworks.sources.endpoints import SHOP_ENDPOINTS, SHOP_TABLES
 from tillworks.sources.inputs import Shop
-from tillworks.sources.pages import PAGE_KEY, distinct_pages, page_elements, record_counts
-from tillworks.sources.records import of_endpoints
+from tillworks.sources.pages import PAGE_KEY, distinct_pages, record_counts
+from tillworks.sources.records import of_endpoints, page_records
 from tillworks.sources.scans import mark_read, planned_scans, with_end_page
 from tillworks.storage.scratch import materialize
 
@@ -78,12 +78,10 @@ def unloaded_records(shop: Shop, loads: DataFrame, pages: DataFrame) -> DataFram
 
     ``load_id`` and ``page`` say where each was listed last, so that it can be fetched from there.
     """
-    ids = F.transform(
-        page_elements(), lambda record: json_values.as_text(json_values.fields(record)["id"])
-    )
+    ids = F.transform(page_records(), lambda record: json_values.as_text(record["fields"]["id"]))
     listings = of_endpoints(pages, SHOP_ENDPOINTS).select(*PAGE_KEY, ids.alias("ids"))
     data_pages = materialize(distinct_pages(listings)).where(F.array_size("ids") > 0)
-    scans = with_end_page(planned_scans(loads), data_pages)
+    scans = materialize(with_end_page(planned_scans(loads), data_pages))
 
     last_listing = F.max(F.struct("load_id", "page"))
     unread = (

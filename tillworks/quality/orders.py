@@ -5,9 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.times import SECOND, micros_between, period_index
+from tillworks.functions.times import SECOND, micros_between
 from tillworks.operators.joins import join_lookup
-from tillworks.operators.ordered import Previous, in_order
+from tillworks.operators.keys import all_known
+from tillworks.operators.ordered import Next, Previous, in_order
 from tillworks.operators.quantiles import exact_quantiles
 from tillworks.reports.sales import priced
 from tillworks.sources.inputs import Shop
@@ -17,6 +18,7 @@ RESUBMIT_SECONDS = 60
 OUTLIER_RANGES = 3
 
 _ALIKE = ["customer_id", "store_id", "amount"]
+_IN_TIME = ["ordered_at", "order_id"]
 
 
 def duplicate_orders(shop: Shop, within_seconds: int = RESUBMIT_SECONDS) -> DataFrame:
@@ -31,7 +33,7 @@ def duplicate_orders(shop: Shop, within_seconds: int = RESUBMIT_SECONDS) -> Data
     linked = in_order(
         compared,
         [*_ALIKE, "basket"],
-        ["ordered_at", "order_id"],
+        _IN_TIME,
         previous_order_id=Previous("order_id"),
         previous_time=Previous("ordered_at"),
     )
@@ -48,26 +50,18 @@ def value_outliers(orders: DataFrame, ranges: int = OUTLIER_RANGES) -> DataFrame
     margin = (q3 - q1) * ranges
     side = F.when(amount < q1 - margin, "low").when(amount > q3 + margin, "high")
     compared = join_lookup(amounts, quartiles, ["store_id"], nulls_match=True)
-    return compared.withColumn("side", side).dropna(subset="side")
+    return compared.withColumn("side", side).where(all_known("side"))
 
 
 def _with_close_neighbour(orders: DataFrame, reach: int) -> DataFrame:
-    """The orders that may have one of the same customer, store and amount within ``reach``.
-
-    Each order enters its own period of that length and the next, so close orders share a period.
-    """
-    complete = priced(orders).dropna(subset=[*_ALIKE, "ordered_at"])
-    period = period_index("ordered_at", max(reach, 1))
-    entries = complete.select(
-        F.col("id").alias("order_id"),
-        *_ALIKE,
-        "ordered_at",
-        F.explode(F.array(period, period + 1)).alias("period"),
+    """The orders that have one of the same customer, store and amount within ``reach``."""
+    complete = priced(orders).where(all_known(*_ALIKE, "ordered_at"))
+    complete = complete.select(F.col("id").alias("order_id"), *_ALIKE, "ordered_at")
+    placed = in_order(
+        complete, _ALIKE, _IN_TIME, before=Previous("ordered_at"), after=Next("ordered_at")
     )
-    # A hash stands in for the cell to keep the shuffle small; a collision only adds a suspect.
-    cells = entries.withColumn("cell", F.xxhash64(*_ALIKE, "period"))
-    crowded = materialize(cells.groupBy("cell").count().where(F.col("count") > 1))
-    return cells.join(crowded, "cell", "left_semi").drop("cell", "period").distinct()
+    nearest = F.least(micros_between("before", "ordered_at"), micros_between("ordered_at", "after"))
+    return placed.where(nearest <= reach).select(*complete.columns)
 
 
 def _basket_digests(items: DataFrame, orders: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampType
 
 from tillworks.functions.money import or_zero, parse_money
+from tillworks.operators.generated import literal_rows
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import exact_column, union_all
-from tillworks.operators.generated import literal_rows
 from tillworks.sources.endpoints import SHOP_TABLES
 from tillworks.sources.inputs import Shop
 from tillworks.storage.dataset import Dataset
@@ -45,22 +45,24 @@ def profile(shop: Shop, tables: tuple[str, ...] = SHOP_TABLES) -> DataFrame:
     Text columns also get their blank values and greatest length. Every table is scanned once.
     """
     frames = {name: shop.table(name) for name in tables}
-    column = ["table_name", "column_name"]
+    fields = [(name, field) for name, rows in frames.items() for field in rows.schema]
+    # A cell carries its column's number rather than two names, which would double its size.
+    numbers = {(name, field.name): number for number, (name, field) in enumerate(fields)}
     columns = literal_rows(
         frames[tables[0]].sparkSession,
-        "table_name string, column_name string, type string",
-        [(name, f.name, f.dataType.typeName()) for name in tables for f in frames[name].schema],
+        "number int, table_name string, column_name string, is_text boolean",
+        [(numbers[name, f.name], name, f.name, f.dataType == StringType()) for name, f in fields],
     )
     cells = union_all(
-        rows.select(F.lit(name).alias("table_name"), F.inline(F.array(*map(_cell, rows.schema))))
+        rows.select(F.inline(F.array(*(_cell(numbers[name, f.name], f) for f in rows.schema))))
         for name, rows in frames.items()
     )
 
     value, rows = F.col("value"), F.col("count")
     measured = (
-        cells.groupBy(*column, "value")
+        cells.groupBy("number", "value")
         .count()
-        .groupBy(*column)
+        .groupBy("number")
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(value.isNull(), rows)).alias("null_count"),
@@ -71,9 +73,10 @@ def profile(shop: Shop, tables: tuple[str, ...] = SHOP_TABLES) -> DataFrame:
         )
     )
     counts = ("row_count", "null_count", "distinct_count", "top_count")
-    is_text = F.col("type") == StringType.typeName()
-    return columns.join(measured, column, "left").select(
-        *column,
+    is_text = F.col("is_text")
+    return columns.join(measured, "number", "left").select(
+        "table_name",
+        "column_name",
         *(or_zero(name).alias(name) for name in counts),
         F.when(is_text, or_zero("blank_count")).alias("blank_count"),
         F.when(is_text, F.col("max_length")).alias("max_length"),
@@ -100,9 +103,9 @@ def clean_money(shop: Shop, dataset: Dataset) -> DataFrame:
     return cleaned
 
 
-def _cell(field: StructField) -> Column:
-    """The column's name and its value as text, such that distinct values stay distinct."""
+def _cell(number: int, field: StructField) -> Column:
+    """The column's number and its value as text, such that distinct values stay distinct."""
     value = exact_column(field.name)
     if isinstance(field.dataType, TimestampType):
         value = F.unix_micros(value)
-    return F.struct(F.lit(field.name).alias("column_name"), value.cast("string").alias("value"))
+    return F.struct(F.lit(number).alias("number"), value.cast("string").alias("value"))

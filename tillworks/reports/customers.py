@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import or_zero, percent, ratio, total
 from tillworks.functions.times import micros_between, period_index, utc_date, utc_month
+from tillworks.operators.keys import all_known
 from tillworks.operators.quantiles import exact_quantiles
 from tillworks.reports.sales import priced, sales
 from tillworks.sources.inputs import Shop
@@ -67,7 +68,7 @@ def customer_rfm(shop: Shop) -> DataFrame:
     Equal values get equal scores. Customers are never sorted: a score is one plus the number of
     exact quintiles that the customer's value exceeds.
     """
-    dated = priced(shop.orders).dropna(subset="ordered_at")
+    dated = priced(shop.orders).where(all_known("ordered_at"))
     summary = dated.groupBy("customer_id").agg(
         F.unix_date(utc_date(F.max("ordered_at"))).alias("last_day"),
         F.count("*").alias("order_count"),
@@ -99,7 +100,7 @@ def cohort_retention(shop: Shop) -> DataFrame:
     """How many customers of each first-order month order in later months, and what they spend."""
     monthly = (
         priced(shop.orders)
-        .dropna(subset="ordered_at")
+        .where(all_known("ordered_at"))
         .groupBy("customer_id", utc_month("ordered_at").alias("month"))
         .agg(total("amount").alias("spend"))
         .join(_customer_ids(shop), "customer_id", "left_semi")
@@ -129,7 +130,7 @@ def sku_repurchase(shop: Shop) -> DataFrame:
     # Both the days of one buyer and the distinct gaps that the median counts are calendar-bound.
     buyers = (
         sales(shop)
-        .dropna(subset=["sku", "customer_id", "ordered_at"])
+        .where(all_known("sku", "customer_id", "ordered_at"))
         .groupBy("sku", "customer_id")
         .agg(F.sort_array(F.collect_set(F.unix_date(utc_date("ordered_at")))).alias("days"))
     )
@@ -155,7 +156,7 @@ def visits(orders: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     reach = gap // timedelta(microseconds=1)
     periods = (
         priced(orders)
-        .dropna(subset=["customer_id", "ordered_at"])
+        .where(all_known("customer_id", "ordered_at"))
         .groupBy("customer_id", period_index("ordered_at", reach).alias("period"))
         .agg(
             F.min("ordered_at").alias("first"),

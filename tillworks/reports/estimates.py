@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import AMOUNT, from_cents, to_cents
 from tillworks.functions.times import utc_date
+from tillworks.operators.keys import all_known
 from tillworks.reports.sales import priced, sales
 from tillworks.sources.inputs import Shop
 from tillworks.storage.scratch import materialize
@@ -40,7 +41,7 @@ def sku_reach(shop: Shop) -> DataFrame:
 def daily_summaries(orders: DataFrame) -> DataFrame:
     """Per store and day, the number of orders and a sketch of at most 8 KB of their customers."""
     return (
-        orders.dropna(subset=["store_id", "customer_id", "ordered_at"])
+        orders.where(all_known("store_id", "customer_id", "ordered_at"))
         .groupBy("store_id", utc_date("ordered_at").alias("order_date"))
         .agg(F.count("*").alias("orders"), _distinct_sketch("customer_id").alias("customers"))
     )
@@ -94,7 +95,7 @@ def best_sellers(items: DataFrame, share: float = 0.005, tolerance: float = 0.00
     leaders = F.call_function("approx_top_k_estimate", merged, F.lit(ceil(1 / (share - tolerance))))
     # The constant group keeps tasks without rows from sending a blank sketch, which cannot merge.
     return (
-        items.dropna(subset="sku")
+        items.where(all_known("sku"))
         .groupBy(_branch())
         .agg(sketch.alias("sketch"), F.count("*").alias("units"))
         .groupBy(F.lit("all"))
@@ -111,7 +112,7 @@ def store_overlap(shop: Shop) -> DataFrame:
     """
     known = shop.stores.select(F.col("id").alias("store_id"))
     sketches = materialize(
-        shop.orders.dropna(subset="customer_id")
+        shop.orders.where(all_known("customer_id"))
         .groupBy("store_id", _branch())
         .agg(F.theta_sketch_agg(_hashed("customer_id"), THETA_SIZE).alias("sketch"))
         .groupBy("store_id")

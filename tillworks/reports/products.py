@@ -7,6 +7,7 @@ from tillworks.functions.labels import name_or_sku, name_or_unknown, sku_categor
 from tillworks.functions.money import TOTAL, from_cents, or_zero, percent, ratio, to_cents
 from tillworks.functions.times import utc_month
 from tillworks.operators.joins import join_lookup, left_join_many
+from tillworks.operators.keys import all_known
 from tillworks.operators.ordered import GroupSum, RowNumber, RunningSum, in_order
 from tillworks.operators.ranking import best_first, rank_all, top, top_per_group
 from tillworks.reports.sales import join_sales, sales
@@ -112,7 +113,7 @@ def sku_counts(items: DataFrame, limit: int = TOP_SKUS) -> DataFrame:
 
 def abc_classes(totals: DataFrame) -> DataFrame:
     """The catalog ranked by units and split into core (A), middle (B) and long tail (C)."""
-    sold = totals.where(F.col("sku").isNotNull()).select("sku", F.col("total_sales").alias("units"))
+    sold = totals.where(all_known("sku")).select("sku", F.col("total_sales").alias("units"))
     ranked = rank_all(
         sold, "units", "sku", cumulative_units=RunningSum("units"), all_units=GroupSum("units")
     )
@@ -130,9 +131,9 @@ def allocated_margins(shop: Shop) -> DataFrame:
     Each order's cents are shared equally among its items, leftover cents going to the smallest item
     ids, and a unit is charged the cost of all its SKU's supplies.
     """
-    ordered_items = shop.items.where(F.col("order_id").isNotNull())
+    ordered_items = shop.items.where(all_known("order_id"))
     placed = in_order(ordered_items, ["order_id"], ["id"], nth=RowNumber(), size=GroupSum(F.lit(1)))
-    priced_sales = join_sales(placed, shop.orders, keep=["nth", "size"]).dropna(subset="amount")
+    priced_sales = join_sales(placed, shop.orders, keep=["nth", "size"]).where(all_known("amount"))
 
     cents, size = to_cents(F.abs("amount")), F.col("size")
     share = F.call_function("div", cents, size) + (F.col("nth") <= cents % size).cast("int")
@@ -153,7 +154,7 @@ def top_products_by_store(shop: Shop, limit: int = TOP_PER_STORE) -> DataFrame:
     No month's catalog is sorted: a previous rank is one plus the number of SKUs that did better.
     """
     month = ["store_id", "order_month"]
-    dated = sales(shop).dropna(subset=["sku", "store_id", "ordered_at"])
+    dated = sales(shop).where(all_known("sku", "store_id", "ordered_at"))
     counts = materialize(
         dated.groupBy("store_id", utc_month("ordered_at").alias("order_month"), "sku").agg(
             F.count("*").alias("units")

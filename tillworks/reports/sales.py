@@ -13,6 +13,7 @@ from tillworks.functions.labels import sku_category
 from tillworks.functions.money import parse_money
 from tillworks.functions.times import utc_month
 from tillworks.operators.joins import join_lookup
+from tillworks.operators.keys import all_known
 from tillworks.sources.inputs import Shop
 
 
@@ -60,7 +61,7 @@ def order_lines(shop: Shop) -> DataFrame:
 
     ``order_units`` counts all items of the order, and ``all_named`` says that each has a SKU.
     """
-    by_line = shop.items.dropna(subset="order_id").groupBy("order_id", "sku")
+    by_line = shop.items.where(all_known("order_id")).groupBy("order_id", "sku")
     lines = by_line.agg(F.count("*").alias("units"))
     sizes = lines.groupBy("order_id").agg(
         F.sum("units").alias("order_units"), F.every(F.isnotnull("sku")).alias("all_named")

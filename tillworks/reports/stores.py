@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import TOTAL, or_zero, parse_rate, percent, ratio, total
 from tillworks.functions.times import HOUR, period_index, utc_date, utc_month
 from tillworks.operators.joins import join_lookup
+from tillworks.operators.keys import all_known
 from tillworks.reports.sales import priced, sales
 from tillworks.reports.supplies import unit_costs
 from tillworks.sources.inputs import Shop
@@ -29,7 +30,7 @@ def monthly_profit(shop: Shop) -> DataFrame:
     """
     month = ["store_id", "order_month"]
     orders = shop.orders.withColumn("order_month", utc_month("ordered_at"))
-    takings = _takings(orders.dropna(subset="ordered_at"), *month)
+    takings = _takings(orders.where(all_known("ordered_at")), *month)
     units = sales(shop).groupBy("store_id", utc_month("ordered_at").alias("order_month"), "sku")
     costs = (
         join_lookup(units.count(), unit_costs(shop.supplies), ["sku"])
@@ -56,7 +57,7 @@ def monthly_profit(shop: Shop) -> DataFrame:
 
 def daily_trend(orders: DataFrame) -> DataFrame:
     """Daily revenue per store with its trailing week, running total and weekly change."""
-    dated = orders.dropna(subset="ordered_at").withColumn("order_date", utc_date("ordered_at"))
+    dated = orders.where(all_known("ordered_at")).withColumn("order_date", utc_date("ordered_at"))
     # A store has one row per calendar day here, however many orders it takes.
     days = Window.partitionBy("store_id").orderBy(F.unix_date("order_date"))
     revenue = F.sum("revenue")

@@ -33,7 +33,7 @@ class Service:
     """How to reach the service.
 
     Attributes:
-        connections: The number of requests in flight, one per task. It caps the load on the service.
+        connections: The requests in flight, one per task. It caps the load on the service.
         open_url: Sends a ``urllib`` request; replace it to add a proxy, signing or retries.
     """
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions import json_values
+from tillworks.operators.keys import all_known
 from tillworks.operators.ordered import RowNumber, in_order
 from tillworks.sources.schemas import PAGE_SCHEMA
 from tillworks.storage.dataset import Dataset
@@ -80,36 +81,34 @@ def not_among(pages: DataFrame, others: DataFrame) -> DataFrame:
     return pages.join(others.select(*PAGE_KEY), list(PAGE_KEY), "left_anti")
 
 
-def page_elements() -> Column:
-    """The JSON values that a page lists; null unless it is a successful answer with an array."""
-    succeeded = F.col("http_status") < FIRST_ERROR_STATUS
-    return json_values.parse_list(F.when(succeeded, F.col("body")))
+def accepted_body() -> Column:
+    """A page's body; null unless the request succeeded."""
+    return F.when(F.col("http_status") < FIRST_ERROR_STATUS, F.col("body"))
 
 
-def classify(pages: DataFrame) -> DataFrame:
-    """Add each page's ``records``, ``record_count``, ``status`` and ``reason`` for failing.
+def failure_reason(is_array: Column) -> Column:
+    """Why a page failed: no_response, http_error, bad_json or not_array. Null if it did not.
 
-    The status is ``ok`` with records, ``empty`` for a blank JSON value such as ``[]`` or ``null``,
-    and otherwise ``error``, for the reason no_response, http_error, bad_json or not_array.
+    A blank JSON value such as ``{}`` or ``null`` is an empty page, not a failed one.
     """
-    body, records = F.col("body"), F.col("records")
-    reason = (
+    body = F.col("body")
+    return (
         F.when(F.col("http_status").isNull(), "no_response")
         .when(F.col("http_status") >= FIRST_ERROR_STATUS, "http_error")
-        .when(records.isNotNull(), None)
+        .when(is_array, None)
         .when(~json_values.is_valid(body), "bad_json")
         .when(~json_values.is_blank(json_values.parse(body)), "not_array")
     )
-    status = (
-        F.when(F.col("record_count") > 0, "ok")
-        .when(F.col("reason").isNull(), "empty")
-        .otherwise("error")
-    )
+
+
+def classify(pages: DataFrame) -> DataFrame:
+    """Add each page's ``record_count``, ``status`` (ok, empty or error) and failure ``reason``."""
+    length = F.col("record_count")
+    status = F.when(length > 0, "ok").when(F.col("reason").isNull(), "empty").otherwise("error")
     return (
-        pages.withColumn("records", page_elements())
-        .withColumn("record_count", F.coalesce(F.array_size(records), F.lit(0)))
-        .withColumn("reason", reason)
-        .withColumn("status", status)
+        pages.withColumn("record_count", json_values.list_length(accepted_body()))
+        .withColumn("reason", failure_reason(length.isNotNull()))
+        .withColumns({"record_count": F.coalesce(length, F.lit(0)), "status": status})
     )
 
 
@@ -121,7 +120,7 @@ def record_counts(pages: DataFrame) -> DataFrame:
 def quarantine_failures(dataset: Dataset, pages: DataFrame) -> DataFrame:
     """Add failed pages to the dataset's ``failed_pages`` and return the others unchanged."""
     classified = classify(pages)
-    failed = classified.where(F.col("reason").isNotNull()).select(*FAILED_PAGE_COLUMNS)
+    failed = classified.where(all_known("reason")).select(*FAILED_PAGE_COLUMNS)
     dataset.commit(dataset.table(FAILED_PAGES, PAGE_KEY).merge(failed))
     return classified.where(F.col("reason").isNull()).select(*pages.columns)
 

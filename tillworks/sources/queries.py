@@ -1,9 +1,7 @@
 """Queries on raw pages. Each takes a session and the folder that holds the input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillworks.functions import json_values
 from tillworks.operators.nesting import infer_columns
 from tillworks.sources import pages, records, scans
 from tillworks.sources.endpoints import ORDERS, ORIGIN
@@ -40,8 +38,7 @@ def page_error_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all pages as one table of JSON text, repeated records included."""
-    fetched = pages.distinct_pages(read_input(spark, data_dir, "api_pages"))
-    return records.listed_values(fetched).withColumn("record", json_values.as_text(F.col("record")))
+    return records.listed_records(pages.distinct_pages(read_input(spark, data_dir, "api_pages")))
 
 
 def json_to_table(spark: SparkSession, data_dir: str) -> DataFrame:

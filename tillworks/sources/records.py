@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions import json_values
-from tillworks.operators.keys import has_key
+from tillworks.operators.keys import all_known
 from tillworks.operators.nesting import FIELDS
 from tillworks.sources.endpoints import Endpoint
-from tillworks.sources.pages import PAGE_KEY, classify, page_elements
+from tillworks.sources.pages import PAGE_KEY, accepted_body, failure_reason
 
 
 def of_endpoints(pages: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
@@ -17,15 +17,22 @@ def of_endpoints(pages: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
     return pages.where(F.col("endpoint").isin([endpoint.name for endpoint in endpoints]))
 
 
-def listed_values(pages: DataFrame) -> DataFrame:
-    """One row per element of every page, of any kind: the page, its ``pos`` and the ``record``."""
-    return pages.select(*PAGE_KEY, F.posexplode(page_elements()).alias("pos", "record"))
+def page_records() -> Column:
+    """The elements of a page, as in ``json_values.parse_records``; null unless it is an array."""
+    return json_values.parse_records(accepted_body())
+
+
+def listed_records(pages: DataFrame) -> DataFrame:
+    """One row per element of every page: the page, its ``pos`` and the ``record`` as text."""
+    values = F.posexplode(json_values.parse_list(accepted_body())).alias("pos", "record")
+    listed = pages.select(*PAGE_KEY, values)
+    return listed.withColumn("record", json_values.as_text(F.col("record")))
 
 
 def object_records(pages: DataFrame) -> DataFrame:
     """One row per JSON object on the pages, with its origin and its fields."""
-    objects = listed_values(pages).where(F.col("record").startswith("{"))
-    return objects.select(*PAGE_KEY, "pos", json_values.fields(F.col("record")).alias(FIELDS))
+    listed = pages.select(*PAGE_KEY, F.posexplode(page_records()["fields"]).alias("pos", FIELDS))
+    return listed.where(all_known(FIELDS))
 
 
 def decode(pages: DataFrame) -> DataFrame:
@@ -35,20 +42,19 @@ def decode(pages: DataFrame) -> DataFrame:
     object. A page without records gives one row with a null ``pos``, which holds the ``reason`` and
     the ``body`` if it failed.
     """
-    record = F.col("record")
-    entries = classify(pages).select(
-        *PAGE_KEY,
-        "http_status",
-        "reason",
-        F.when(F.col("reason").isNotNull(), F.col("body")).alias("body"),
-        "records",
+    page = [*PAGE_KEY, "http_status", "reason", "body"]
+    return (
+        pages.withColumn("records", page_records())
+        .withColumn("reason", failure_reason(F.col("records").isNotNull()))
+        .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+        .select(*page, F.posexplode_outer("records").alias("pos", "record"))
+        .select(
+            *page,
+            "pos",
+            F.col("record.fields").alias(FIELDS),
+            json_values.as_text(F.col("record.value")).alias("stray"),
+        )
     )
-    opened = {
-        FIELDS: json_values.fields(record),
-        "stray": F.when(~record.startswith("{"), json_values.as_text(record)),
-    }
-    exploded = entries.select("*", F.posexplode_outer("records").alias("pos", "record"))
-    return exploded.withColumns(opened).drop("records", "record")
 
 
 def typed_field(endpoint: Endpoint, name: str) -> Column:
@@ -65,7 +71,7 @@ def keyless_records(decoded: DataFrame, endpoints: Sequence[Endpoint]) -> DataFr
     """The origin and content of the decoded records that lack a part of their endpoint's key."""
     keyed = F.lit(False)
     for endpoint in endpoints:
-        complete = has_key(typed_field(endpoint, name) for name in endpoint.primary_key)
+        complete = all_known(*(typed_field(endpoint, name) for name in endpoint.primary_key))
         keyed = keyed | ((F.col("endpoint") == endpoint.name) & complete)
     texts = F.transform_values(FIELDS, lambda _, value: json_values.as_text(value))
     content = F.coalesce(F.to_json(texts), "stray").alias("record")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions.times import SECOND, micros_between
 from tillworks.operators.joins import join_lookup
+from tillworks.operators.keys import all_known
 from tillworks.plans.feeds import KEY, merge_feed
 from tillworks.plans.ingest import ingest
 from tillworks.sources.endpoints import SHOP_ENDPOINTS, Endpoint
@@ -80,7 +81,7 @@ def watch_late_orders(
     def update(batch: DataFrame) -> None:
         # The stored orders are narrowed first, so a small batch does not make Spark shuffle them.
         known = stored.join(batch.select(KEY).distinct(), KEY, "left_semi").select(KEY)
-        new = join_lookup(batch.dropna(subset=KEY), known, [KEY], "left_anti")
+        new = join_lookup(batch.where(all_known(KEY)), known, [KEY], "left_anti")
         sightings = new.select(
             KEY,
             "seq",

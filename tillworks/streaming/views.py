@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillworks.functions.money import total
 from tillworks.functions.times import utc_hour_start
 from tillworks.operators.joins import join_lookup
-from tillworks.operators.keys import latest_per_key, union_all
+from tillworks.operators.keys import all_known, latest_per_key, union_all
 from tillworks.plans.feeds import KEY, feed_table, keyed_rows
 from tillworks.reports.customers import VISIT_GAP, visits
 from tillworks.reports.sales import priced
@@ -46,7 +46,7 @@ def total_store_hours(dataset: Dataset, order_feed: DataFrame) -> DataStreamWrit
     """Keep ``store_hours``: orders and revenue by store and hour. A corrected order moves."""
 
     def update(changes: DataFrame, _orders: Table) -> Table:
-        timed = priced(changes).dropna(subset="ordered_at")
+        timed = priced(changes).where(all_known("ordered_at"))
         return _add(
             dataset,
             STORE_HOURS,
@@ -65,7 +65,7 @@ def track_visits(
     """Keep ``customer_visits``. A late order can join two visits, a corrected one split them."""
 
     def update(changes: DataFrame, orders: Table) -> Table:
-        customers = changes.select("customer_id").dropna()
+        customers = changes.select("customer_id").where(all_known("customer_id"))
         theirs = changes.where(F.col(WEIGHT) > 0)
         if orders.segments:
             theirs = union_all([theirs, orders.lookup(customers).join(changes, KEY, "left_anti")])
