@@ -19,17 +19,22 @@ def run(spark, monkeypatch, capsys):
     return command
 
 
-def test_load_ask_and_undo(spark, run, monkeypatch, tmp_path):
+def test_load_retry_ask_and_undo(spark, run, monkeypatch, tmp_path):
     answers = {
         ("orders", 1): [{"id": "o", "order_total": "$4.50", "payment": {"method": "cash"}}],
         ("items", 1): [{"id": "i", "order_id": "o", "sku": "TEA-1"}],
-        ("refunds", 1): [{"refund_no": 7, "order_id": "o"}],
+        ("refunds", 1): 503,
     }
     monkeypatch.setattr(cli, "_service", lambda _: fake_service(answers, tmp_path / "log"))
     root = ("--root", tmp_path)
-    printed = run("run", BASE_URL, *root, "--max-pages", 1, "--add-endpoint", "refunds:refund_no")
+    added = ("--add-endpoint", "refunds:refund_no")
+    printed = run("run", BASE_URL, *root, *added, "--max-pages", 1)
     assert "top_products" in printed
     assert "TEA-1" in printed
+
+    answers["refunds", 1] = [{"refund_no": 7, "order_id": "o"}]
+    assert "refunds" in run("retry", BASE_URL, *root, *added)
+    assert "refunds" in run("compact", *root)
     question = "SELECT payment__method FROM orders JOIN refunds ON id = order_id"
     assert "cash" in run("sql", question, *root)
 
@@ -37,6 +42,7 @@ def test_load_ask_and_undo(spark, run, monkeypatch, tmp_path):
     good_version = dataset.version
     dataset.save("items", dataset.read("items").limit(0))
     assert "TEA-1" not in run("report", *root)
+    assert run("history", *root, "--rows", 2).split()[-2:] == [str(good_version + 1), "items"]
     run("restore", good_version, *root)
     run("query", "sku_counts", tmp_path / "shop", "--output", tmp_path / "out")
     assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(1, "TEA-1", 1)]

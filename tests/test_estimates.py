@@ -25,12 +25,9 @@ def exact(data_dir, query):
 
 def assert_close_counts(pairs):
     """Nearly all estimates are within 5% or 2, and all within 15% or 5 and 0 where the count is."""
-    assert all(
-        abs(guess - count) <= (max(0.15 * count, 5) if count else 0) for guess, count in pairs
-    )
-    assert sum(
-        abs(guess - count) > max(0.05 * count, 2) for guess, count in pairs
-    ) <= 0.05 * len(pairs)
+    errors = [(abs(guess - count), count) for guess, count in pairs]
+    assert all(error <= (max(0.15 * count, 5) if count else 0) for error, count in errors)
+    assert sum(error > max(0.05 * count, 2) for error, count in errors) <= 0.05 * len(pairs)
 
 
 def test_sku_reach(spark, data_dir):
@@ -96,9 +93,8 @@ def test_best_sellers(spark, data_dir):
 def test_early_best_sellers_survive_a_huge_catalog_and_idle_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     number = F.col("id")
-    sku = F.when(number < 10_000, number % 5).when(
-        number < 17_950, 5 + number % 5
-    ).otherwise(number)
+    popular = F.when(number < 10_000, number % 5).when(number < 17_950, 5 + number % 5)
+    sku = popular.otherwise(number)
     items = spark.range(400_000, numPartitions=2).select(sku.cast("string").alias("sku"))
     reported = tuples(estimates.best_sellers(items))
     assert len(reported) == 5
@@ -118,7 +114,8 @@ def test_store_overlap(spark, data_dir):
     stores = exact(
         data_dir,
         """SELECT store_id, list(customer_id) FROM shop_orders
-           WHERE customer_id NOTNULL AND store_id IN (SELECT id FROM shop_stores) GROUP BY store_id""",
+           WHERE customer_id NOTNULL AND store_id IN (SELECT id FROM shop_stores)
+           GROUP BY store_id""",
     )
     estimated = tuples(queries.approx_store_overlap(spark, data_dir))
     assert_overlaps(estimated, {store: set(customers) for store, customers in stores})

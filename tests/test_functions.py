@@ -16,13 +16,11 @@ from tillworks.functions.times import parse_time, utc_date, utc_hour_start, utc_
 
 few_large_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
+json_texts = st.text('a1:"\\{[,\n🍵', max_size=6)
+json_names = st.text('a1:"\\')
 json_documents = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | st.text(
-        'a1:"\\{[,\n🍵', max_size=6
-    ),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(
-        st.text('a1:"\\'), inner, max_size=3
-    ),
+    st.none() | st.booleans() | st.integers() | st.floats(-1e30, 1e30) | json_texts,
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(json_names, inner, max_size=3),
     max_leaves=6,
 )
 
@@ -144,15 +142,16 @@ def test_damaged_json_is_valid_exactly_when_python_reads_it(spark, damages):
         text = json.dumps(document)
         texts.append(text[:position] + patch + text[position + 1 :])
     assert evaluate(spark, json_values.is_valid(F.col("text")), texts) == list(map(is_valid, texts))
-    is_list = evaluate(spark, json_values.parse_list(F.col("text")).isNotNull(), texts)
-    assert is_list == [is_valid(text) and isinstance(json.loads(text), list) for text in texts]
+    documents = [json.loads(text) if is_valid(text) else None for text in texts]
+    lengths = [len(each) if isinstance(each, list) else None for each in documents]
+    assert evaluate(spark, json_values.list_length(F.col("text")), texts) == lengths
+    assert evaluate(spark, F.array_size(json_values.parse_list(F.col("text"))), texts) == lengths
 
 
 def test_numbers_keep_their_spelling(spark):
     numbers = ["8.20", "1e2", "-0", "0.1234567890123456789012", "123456789012345678901234567890"]
-    assert evaluate(
-        spark, json_values.as_text(json_values.parse(F.col("text"))), numbers
-    ) == numbers
+    spelling = json_values.as_text(json_values.parse(F.col("text")))
+    assert evaluate(spark, spelling, numbers) == numbers
 
 
 def test_a_very_long_text_is_kept_whole(spark):

@@ -3,8 +3,8 @@
 from http.client import IncompleteRead
 
 from tests.service import BASE_URL, fake_service, requests_in
-from tests.tables import frame, load, tuples
-from tillworks import Endpoint, PageArchive, extract, run_from_service
+from tests.tables import frame, load, page, tuples
+from tillworks import Endpoint, PageArchive, extract, ingest, retry_failed_pages, run_from_service
 from tillworks.quality.queries import load_throughput
 from tillworks.reports.queries import sku_counts
 from tillworks.sources.endpoints import ORDERS
@@ -60,6 +60,24 @@ def test_a_run_leaves_a_dataset_that_the_queries_can_read(spark, dataset, tmp_pa
     )
     assert list(result.reports) == ["load_stats", "sku_counts", "supply_performance"]
     assert result.reports["load_stats"].where("records_per_second > 0").count() == 1
+    assert tuples(result.loaded) == [(7, "items", 1, 0, 0), (7, "orders", 1, 0, 0)]
     assert tuples(sku_counts(spark, dataset.folder.path)) == [(1, "TEA-1", 1)]
     throughput = load_throughput(spark, dataset.folder.path)
     assert tuples(throughput, "load_id", "pages", "records") == [(7, 10, 2)]
+
+
+def test_a_retry_requests_only_the_pages_whose_last_request_failed(spark, dataset, tmp_path):
+    timeouts = [page(1, "orders", number, None, None) for number in (2, 3, 4)]
+    answered = [page(1, "orders", 1, [{"id": "a"}]), page(2, "orders", 4, [])]
+    archive = PageArchive.of(dataset)
+    archive.land(frame(spark, "api_pages", timeouts + answered))
+    ingest(dataset, archive.read(), endpoints=[ORDERS])
+
+    log = tmp_path / "log"
+    service = fake_service({("orders", 2): [{"id": "b"}, {}], ("orders", 3): 503}, log)
+    for _ in range(2):
+        outcome = retry_failed_pages(dataset, service, [ORDERS], load_id=3)
+        assert tuples(outcome) == [(3, "orders", 1, 1, 1)]
+    retry_failed_pages(dataset, service, [ORDERS], load_id=4)
+    assert requests_in(log) == [f"{BASE_URL}/orders?page={n}&per_page=100 10" for n in (2, 3, 3)]
+    assert tuples(dataset.read("orders"), "id", "load_id") == [("a", 1), ("b", 3)]

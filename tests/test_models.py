@@ -61,7 +61,8 @@ def test_return_probabilities_rank_well_and_are_calibrated(spark, data_dir):
         data_dir,
         f"""SELECT customer_id, count(*) FILTER (order_date < '{CUTOFF}') AS past_orders,
                    bool_or(order_date >= '{CUTOFF}' AND order_date < '2024-12-30') AS returned
-            FROM priced WHERE customer_id NOTNULL GROUP BY ALL HAVING past_orders > 0 ORDER BY ALL""",
+            FROM priced WHERE customer_id NOTNULL
+            GROUP BY ALL HAVING past_orders > 0 ORDER BY ALL""",
     )
     assert found[facts.columns].values.tolist() == facts.values.tolist()
     by_recency = area_under_roc(found.last_order_at, found.returned)
@@ -167,11 +168,8 @@ def test_the_restock_plan_orders_the_cheapest_quantity(spark):
             ("unsold", None, "TEA", "$1.00", True),
         ],
     )
-    margin, waste = 7.00 - 5.25, {
-        "box": 1.50 * demand.HOLDING_COST_SHARE,
-        "cream": 3.00,
-        "glaze": 0.75,
-    }
+    margin = 7.00 - 5.25
+    waste = {"box": 1.50 * demand.HOLDING_COST_SHARE, "cream": 3.00, "glaze": 0.75}
 
     def loss(supply, stock):
         return np.mean(

@@ -85,9 +85,8 @@ def test_a_giant_basket_is_never_paired_up(spark):
     giant = spark.range(50_000).select(F.lit(-1).alias("basket"), F.col("id").alias("sku"))
     small = spark.range(4).select(F.floor(F.col("id") / 2), F.col("id") % 2)
     baskets = Memberships.of(giant.union(small), "basket", "sku")
-    assert overlapping_pairs(
-        baskets, min_shared=3
-    ).select("a", "b", "shared").collect() == [(0, 1, 3)]
+    pairs = overlapping_pairs(baskets, min_shared=3)
+    assert pairs.select("a", "b", "shared").collect() == [(0, 1, 3)]
     partners = partner_counts(baskets, narrow_links(baskets))
     assert partners.groupBy("partners").count().collect() == [(49_999, 50_000)]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.tables import frame, tuples
 from tillworks.storage import table as tables
 from tillworks.storage.changes import pending_changes
-from tillworks.storage.dataset import Dataset
+from tillworks.storage.dataset import ConcurrentWriteError, Dataset
 from tillworks.storage.scratch import materialize, scratch_scope, shared_folder
 
 ROW = "id string, seq bigint, value string"
@@ -116,6 +116,26 @@ def test_earlier_versions_can_be_read_and_restored(dataset):
         dataset.read("things", version=7)
 
 
+def test_a_commit_that_would_undo_another_is_refused(spark, dataset):
+    merge(dataset, ("a", 1, "x"))
+    outdated = dataset.table("things").merge(frame(spark, ROW, [("b", 2, "y")]))
+    merge(Dataset.open(spark, dataset.name, dataset.root), ("c", 3, "z"))
+    with pytest.raises(ConcurrentWriteError, match="things has changed"):
+        dataset.commit(outdated)
+    assert tuples(dataset.read("things"), "id") == [("a",), ("c",)]
+
+
+def test_compaction_rewrites_only_merged_tables_and_shows_in_the_history(spark, dataset):
+    dataset.commit(dataset.new_table("numbers").overwrite(spark.range(3)), run="import")
+    merge(dataset, ("a", 1, "x"), ("b", 2, "y"))
+    merge(dataset, ("a", 3, "z"))
+    assert dataset.compact() == ["things"]
+    assert dataset.compact() == []
+    assert tuples(dataset.read("things")) == [("a", 3, "z"), ("b", 2, "y")]
+    merges = [(version, ["things"], []) for version in (4, 3, 2)]
+    assert list(dataset.history()) == [*merges, (1, ["numbers"], ["import"])]
+
+
 def test_a_stored_key_cannot_be_changed(dataset):
     merge(dataset, ("a", 1, "x"))
     with pytest.raises(ValueError, match="has key"):

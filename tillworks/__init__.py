@@ -1,6 +1,11 @@
 """Load a shop chain's paged JSON service into keyed tables and report on them, on Spark."""
 
-from tillworks.plans.full_run import deliver_reports, load_and_report, run_from_service
+from tillworks.plans.full_run import (
+    deliver_reports,
+    load_and_report,
+    retry_failed_pages,
+    run_from_service,
+)
 from tillworks.plans.ingest import import_tables, ingest
 from tillworks.session import session_builder
 from tillworks.sources.endpoints import SHOP_ENDPOINTS, Discovery, Endpoint
@@ -22,6 +27,7 @@ __all__ = [
     "import_tables",
     "ingest",
     "load_and_report",
+    "retry_failed_pages",
     "run_from_service",
     "session_builder",
 ]

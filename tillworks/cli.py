@@ -1,16 +1,22 @@
-"""The command line: load from the service, deliver reports, run queries and SQL, undo a load."""
+"""The command line: load from the service, deliver reports, run queries, look after a dataset."""
 
 import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from inspect import getmembers, isfunction
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models import queries as model_queries
 from tillworks.plans import queries as plan_queries
-from tillworks.plans.full_run import RunResult, deliver_reports, run_from_service
+from tillworks.plans.full_run import (
+    RunResult,
+    deliver_reports,
+    retry_failed_pages,
+    run_from_service,
+)
 from tillworks.plans.ingest import RECORDS_PER_FILE
 from tillworks.quality import queries as quality_queries
 from tillworks.reports import breakdowns
@@ -23,6 +29,7 @@ from tillworks.sources.schemas import LOAD_SCHEMA, LOADS
 from tillworks.storage.dataset import Dataset
 from tillworks.streaming import queries as stream_queries
 
+LOG_LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR")
 QUERY_MODULES = (
     report_queries,
     breakdowns,
@@ -53,12 +60,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(options: argparse.Namespace) -> int:
-    discovery = Discovery(options.discover)
-    endpoints = [replace(endpoint, discovery=discovery) for endpoint in SHOP_ENDPOINTS]
     result = run_from_service(
-        Dataset(_session(), options.dataset, options.root, options.records_per_file),
+        _target(options),
         _service(options),
-        [*endpoints, *options.add_endpoint],
+        _endpoints(options),
         load_id=options.load_id,
         start_page=options.start_page,
         max_pages=options.max_pages,
@@ -68,6 +73,14 @@ def _run(options: argparse.Namespace) -> int:
     return _show_reports(result, options.rows)
 
 
+def _retry(options: argparse.Namespace) -> int:
+    outcome = retry_failed_pages(
+        _target(options), _service(options), _endpoints(options), load_id=options.load_id
+    )
+    outcome.show()
+    return 0
+
+
 def _report(options: argparse.Namespace) -> int:
     dataset = _open(options)
     loads = dataset.table(LOADS).read_as(LOAD_SCHEMA)
@@ -88,6 +101,17 @@ def _list_queries(_options: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(options: argparse.Namespace) -> int:
+    print("Rewritten:", ", ".join(_open(options).compact()) or "nothing")
+    return 0
+
+
+def _history(options: argparse.Namespace) -> int:
+    for commit in islice(_open(options).history(), options.rows):
+        print(f"{commit.version:<8}{' '.join(commit.runs):24}{', '.join(commit.tables)}")
+    return 0
+
+
 def _restore(options: argparse.Namespace) -> int:
     restored = _open(options).restore(options.version)
     print(f"Version {options.version} restored as version {restored}")
@@ -102,6 +126,15 @@ def _service(options: argparse.Namespace) -> Service:
     return Service(options.url, options.page_size, options.timeout, options.connections)
 
 
+def _endpoints(options: argparse.Namespace) -> list[Endpoint]:
+    discovery = Discovery(options.discover)
+    return [*(replace(each, discovery=discovery) for each in SHOP_ENDPOINTS), *options.add_endpoint]
+
+
+def _target(options: argparse.Namespace) -> Dataset:
+    return Dataset(_session(), options.dataset, options.root, options.records_per_file)
+
+
 def _open(options: argparse.Namespace) -> Dataset:
     return Dataset.open(_session(), options.dataset, options.root)
 
@@ -115,7 +148,8 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> int:
 
 
 def _show_reports(result: RunResult, rows: int) -> int:
-    for name, report in result.reports.items():
+    loaded = {} if result.loaded is None else {"loaded": result.loaded}
+    for name, report in (loaded | result.reports).items():
         print(name)
         (report.orderBy("rank") if "rank" in report.columns else report).show(rows, truncate=40)
     for stage, reason in result.failures.items():
@@ -123,16 +157,22 @@ def _show_reports(result: RunResult, rows: int) -> int:
     return 1 if result.failures else 0
 
 
-def _endpoint(text: str) -> Endpoint:
+def _added_endpoint(text: str) -> Endpoint:
     name, _, key = text.partition(":")
     return Endpoint(name, tuple((key or "id").split(",")))
 
 
 def _parser() -> argparse.ArgumentParser:
+    dataset, shown, saved, money = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    dataset.add_argument("--dataset", default="shop", help="the dataset's name (default: shop)")
+    dataset.add_argument("--root", required=True, help="the folder that holds datasets")
+    shown.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
+    saved.add_argument("--output", help="write all rows to this new Parquet folder instead")
+    money.add_argument("--strict", action="store_true", help="treat unreadable money as a failure")
+    load = _load_options()
+
     parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
-    parser.add_argument(
-        "--log-level", default="INFO", choices=["DEBUG", "INFO", "WARNING", "ERROR"]
-    )
+    parser.add_argument("--log-level", default="INFO", choices=LOG_LEVELS)
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, action: Callable, about: str, *shared) -> argparse.ArgumentParser:
@@ -140,49 +180,49 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=action)
         return added
 
-    dataset, shown, saved, money = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    dataset.add_argument("--dataset", default="shop", help="the dataset's name (default: shop)")
-    dataset.add_argument("--root", required=True, help="the folder that holds datasets")
-    shown.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
-    saved.add_argument("--output", help="write all rows to this new Parquet folder instead")
-    money.add_argument("--strict", action="store_true", help="treat unreadable money as a failure")
-
-    run = command("run", _run, "load from the service, then report", dataset, shown, money)
-    run.add_argument("url", help="the service's base URL")
+    run = command("run", _run, "load from the service, then report", dataset, load, shown, money)
     run.add_argument("--refresh", action="store_true", help="rebuild the tables instead of merging")
-    run.add_argument("--load-id", type=int, help="resume the broken load of this id")
     run.add_argument("--start-page", type=int, help="the first page to read (default: 1)")
     run.add_argument("--max-pages", type=int, help="the last page to read (default: per endpoint)")
-    run.add_argument("--page-size", type=int, default=Service.page_size, help="records per page")
-    run.add_argument("--timeout", type=float, default=Service.timeout_seconds, help="in seconds")
-    run.add_argument(
-        "--connections", type=int, default=Service.connections, help="requests at once"
-    )
-    run.add_argument(
-        "--records-per-file", type=int, default=RECORDS_PER_FILE, help="0 for no limit"
-    )
-    run.add_argument(
+    command("retry", _retry, "load the pages whose last request failed", dataset, load)
+    command("report", _report, "deliver the reports of a saved dataset", dataset, shown, money)
+
+    sql = command("sql", _sql, "run a SQL query over a dataset's tables", dataset, shown, saved)
+    sql.add_argument("text")
+    command("queries", _list_queries, "list the ready-made queries")
+    query = command("query", _query, "run a ready-made query", shown, saved)
+    query.add_argument("name", choices=named_queries(), metavar="name")
+    query.add_argument("data_dir", help="a dataset's folder, or a folder of exported tables")
+
+    command("compact", _compact, "rewrite merged tables so that they read faster", dataset)
+    command("history", _history, "list a dataset's latest versions", dataset, shown)
+    restore = command("restore", _restore, "return a dataset to an earlier version", dataset)
+    restore.add_argument("version", type=int)
+    return parser
+
+
+def _load_options() -> argparse.ArgumentParser:
+    """The options of the commands that fetch pages and merge them."""
+    parser = argparse.ArgumentParser(add_help=False)
+    option = parser.add_argument
+    option("url", help="the service's base URL")
+    option("--load-id", type=int, help="resume the broken load of this id")
+    option("--page-size", type=int, default=Service.page_size, help="records per page")
+    option("--timeout", type=float, default=Service.timeout_seconds, help="in seconds")
+    option("--connections", type=int, default=Service.connections, help="requests at once")
+    option("--records-per-file", type=int, default=RECORDS_PER_FILE, help="0 for no limit")
+    option(
         "--discover",
         choices=[discovery.value for discovery in Discovery],
         default=Discovery.NESTED.value,
         help="which undocumented fields to load (default: nested, which is all)",
     )
-    run.add_argument(
+    option(
         "--add-endpoint",
-        type=_endpoint,
+        type=_added_endpoint,
         action="append",
         default=[],
         metavar="NAME[:KEY,...]",
         help="load another endpoint, with the columns found in its records",
     )
-
-    command("report", _report, "deliver the reports of a saved dataset", dataset, shown, money)
-    sql = command("sql", _sql, "run a SQL query over a dataset's tables", dataset, shown, saved)
-    sql.add_argument("text")
-    command("queries", _list_queries, "list the ready-made queries")
-    query = command("query", _query, "run a ready-made query", shown, saved)
-    query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("data_dir", help="a dataset's folder, or a folder of exported tables")
-    restore = command("restore", _restore, "return a dataset to an earlier version", dataset)
-    restore.add_argument("version", type=int)
     return parser

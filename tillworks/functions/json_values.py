@@ -7,7 +7,7 @@ the document. A *value* in this module is a string column in one of these forms:
     :abc    the text "abc"           true, false    a boolean
     8.20:   the number 8.20          {...}, [...]   an object or a list of marked values
 
-JSON null is SQL null. Values come from the ``parse`` functions, are opened with ``fields`` and
+JSON null is SQL null. Values come from ``parse`` and ``parse_list``, are opened with ``fields`` and
 ``elements``, and leave as ordinary columns through ``as_type``.
 """
 
@@ -30,8 +30,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A token that no document holds, and that token as JSON of each type that documents are read as.
 _END = uuid.uuid4().hex
-_VALUE, _VALUES, _OBJECTS = "string", "array<string>", "array<map<string,string>>"
-_END_JSON = {_VALUE: f'"{_END}"', _VALUES: f'["{_END}"]', _OBJECTS: f'[{{"": "{_END}"}}]'}
+_VALUE, _VALUES = "string", "array<string>"
+_END_JSON = {_VALUE: f'"{_END}"', _VALUES: f'["{_END}"]'}
 
 
 def is_valid(text: Column) -> Column:
@@ -54,22 +54,6 @@ def parse_list(text: Column) -> Column:
     return _read_whole(_marked(text), _VALUES)[0]
 
 
-def parse_records(text: Column) -> Column:
-    """``parse_list`` with each element as its ``fields`` or, if it is no object, its ``value``.
-
-    An array of nothing but objects is read in one go, at half the cost of opening them one by one.
-    """
-
-    def record(opened: Column, value: Column) -> Column:
-        return F.struct(opened.alias("fields"), value.alias("value"))
-
-    objects = _read_whole(_marked(text), _OBJECTS)[0]
-    return F.coalesce(
-        F.transform(objects, lambda opened: record(opened, F.lit(None).cast("string"))),
-        F.transform(parse_list(text), lambda x: record(fields(x), F.when(~x.startswith("{"), x))),
-    )
-
-
 def fields(value: Column) -> Column:
     """An object as a map from names to values; null for any other value."""
     return F.from_json(F.when(value.startswith("{"), value), "map<string,string>")

@@ -15,8 +15,7 @@ from tillworks.reports.supplies import costed_supplies, unit_costs
 from tillworks.sources.inputs import Shop
 from tillworks.storage.scratch import materialize
 
-# How fast the past fades. One product's sales are sparse and need a long memory; the chain's do
-# not.
+# How fast the past fades. A product's sales are sparse, and need a longer memory than the chain's.
 PRODUCT_HALF_LIFE_DAYS = 120
 CHAIN_HALF_LIFE_WEEKS = 4
 MIN_HISTORY_DAYS = 28

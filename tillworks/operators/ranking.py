@@ -26,8 +26,7 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group with their ``rank``.
 
-    For limits up to 1,000 Spark trims each task's rows before the shuffle, so a large group is
-    safe.
+    Up to a limit of 1,000 Spark trims each task's rows before the shuffle, so any group is safe.
     """
     rank = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)

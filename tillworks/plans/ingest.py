@@ -90,6 +90,27 @@ def shop_records(dataset: Dataset, origin: Sequence[str] = ("load_id",)) -> Data
     )
 
 
+def load_outcomes(dataset: Dataset, endpoints: Sequence[Endpoint] = SHOP_ENDPOINTS) -> DataFrame:
+    """What became of each load, per endpoint.
+
+    ``current_rows`` are the stored rows that it delivered and no later load has replaced. Its
+    ``failed_pages`` and ``rejected_records`` are in the tables of those names.
+    """
+    origin = "load_id bigint, endpoint string"
+    delivered = union_all(
+        dataset.table(each.name).read_as(origin).withColumn("endpoint", F.lit(each.name))
+        for each in endpoints
+    )
+    outcomes = {
+        "current_rows": delivered.where(all_known("load_id")),
+        FAILED_PAGES: dataset.table(FAILED_PAGES).read_as(origin),
+        REJECTED_RECORDS: dataset.table(REJECTED_RECORDS).read_as(origin),
+    }
+    flagged = union_all(rows.withColumn(name, F.lit(True)) for name, rows in outcomes.items())
+    counts = (F.count(name).alias(name) for name in outcomes)
+    return flagged.groupBy("load_id", "endpoint").agg(*counts)
+
+
 def _decode_once(
     pages: DataFrame, loads: DataFrame | None, endpoints: Sequence[Endpoint]
 ) -> DataFrame:

@@ -15,7 +15,14 @@ from pyspark.sql.types import LongType
 from tillworks.functions.times import utc_midnight
 from tillworks.operators.keys import union_all
 from tillworks.plans import feeds, full_run, history, sku_totals
-from tillworks.plans.ingest import RECORDS_PER_FILE, import_tables, ingest, shop_records
+from tillworks.plans.ingest import (
+    RECORDS_PER_FILE,
+    import_tables,
+    ingest,
+    load_outcomes,
+    shop_records,
+)
+from tillworks.reports import stores
 from tillworks.reports.analysis import SalesAnalysis
 from tillworks.reports.sales import sales_table
 from tillworks.sources.endpoints import (
@@ -31,6 +38,12 @@ from tillworks.storage.dataset import Dataset
 
 REFUNDS = Endpoint("refunds", primary_key=("refund_no",), key_type=LongType())
 
+# What readers of the refunds table rely on. The load declares none of it.
+REFUND_SCHEMA = (
+    "refund_no bigint, load_id bigint, order_id string, refunded_at timestamp, "
+    "amount string, approved boolean"
+)
+
 BOOKS_CLOSED_BEFORE = date(2025, 1, 1)
 AUDIT_DAY = date(2025, 1, 16)
 
@@ -79,14 +92,26 @@ def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop_records(dataset)
 
 
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load and endpoint, the rows it still supplies, its failed pages and rejected records."""
+    dataset = Dataset.temporary(spark)
+    ingest(dataset, *_pages_and_loads(spark, data_dir))
+    return load_outcomes(dataset)
+
+
 def ingest_added_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refunds table, loaded from nothing but the endpoint's name and key."""
     dataset = Dataset.temporary(spark)
     ingest(dataset, read_input(spark, data_dir, "api_pages"), endpoints=[REFUNDS])
-    return dataset.table(REFUNDS.name).read_as(
-        "refund_no bigint, load_id bigint, order_id string, refunded_at timestamp, "
-        "amount string, approved boolean"
-    )
+    return dataset.table(REFUNDS.name).read_as(REFUND_SCHEMA)
+
+
+def refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's refunds and net revenue, after loading the orders and the added refunds."""
+    dataset = _stored_shop(spark, data_dir, [ORDERS])
+    ingest(dataset, read_input(spark, data_dir, "api_pages"), endpoints=[ORDERS, REFUNDS])
+    refunds = dataset.table(REFUNDS.name).read_as(REFUND_SCHEMA)
+    return stores.refund_rates(Shop.from_dataset(dataset).orders, refunds)
 
 
 def flatten_structs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the batch jobs leave in their tables, stated in DuckDB SQL."""
 
-from tillworks.functions.duckdb_sql import SALES, merged, priced, total
+from tillworks.functions.duckdb_sql import SALES, merged, money, priced, ratio, total
 from tillworks.quality.queries_sql import LOAD_STATS
 from tillworks.reports import queries_sql as reports
 from tillworks.sources.queries_sql import RECORDS, SCANS, flag_field, text_field, typed_fields
@@ -42,6 +42,19 @@ REOPENED_DATASET = " UNION ALL BY NAME ".join(
 
 INGEST_ALL = f"WITH {SCANS}, {loaded('read_records', onto_stored=True)} {LOADED_ROWS}"
 
+LOAD_AUDIT = f"""
+WITH {SCANS}, {loaded("read_records", onto_stored=False)},
+outcomes AS (
+    SELECT load_id, endpoint, 'current' AS outcome FROM loaded
+    UNION ALL SELECT load_id, endpoint, 'failed' FROM fetched JOIN scans USING (load_id, endpoint)
+    WHERE reason IS NOT NULL AND page BETWEEN first_page AND end_page
+    UNION ALL SELECT load_id, endpoint, 'rejected' FROM read_records
+    WHERE {text_field("id")} IS NULL)
+SELECT load_id, endpoint, count(*) FILTER (outcome = 'current') AS current_rows,
+       count(*) FILTER (outcome = 'failed') AS failed_pages,
+       count(*) FILTER (outcome = 'rejected') AS rejected_records
+FROM outcomes GROUP BY load_id, endpoint"""
+
 _LOADED_AS_SHOP = ", ".join(
     f"shop_{table} AS (SELECT id, {', '.join(fields)} FROM loaded WHERE endpoint = '{table}')"
     for table, fields in _FIELDS.items()
@@ -117,6 +130,21 @@ incoming AS (
     FROM ({_LATEST_ORDERS}))
 SELECT * FROM incoming UNION ALL BY NAME SELECT * FROM shop_orders ANTI JOIN incoming USING (id)"""
 
+REFUND_RATES = f"""
+WITH refunds AS (
+    SELECT order_id AS id, bool_or(approved) AS is_refunded,
+           sum({money("amount")}) FILTER (approved) AS paid,
+           sum({money("amount")}) FILTER (approved IS NULL) AS undecided
+    FROM ({INGEST_ADDED_ENDPOINT}) GROUP BY order_id),
+by_store AS (
+    SELECT store_id, count(*) AS order_count, count(*) FILTER (is_refunded) AS refunded_orders,
+           {total("amount")} AS revenue, {total("paid")} AS refunded,
+           {total("undecided")} AS pending
+    FROM ({priced(f"({EVOLVE_SCHEMA})")}) LEFT JOIN refunds USING (id) GROUP BY store_id)
+SELECT *, CAST(revenue - refunded AS DECIMAL(20, 2)) AS net_revenue,
+       {ratio("100 * refunded", "revenue")} AS refunded_pct
+FROM by_store"""
+
 _SUPPLY_VERSIONS = f"""
     SELECT load_id, page, pos, {typed_fields("id", *_FIELDS["supplies"])} FROM records
     WHERE endpoint = 'supplies' AND id IS NOT NULL AND sku IS NOT NULL

@@ -16,7 +16,7 @@ from tillworks.session import side_by_side
 from tillworks.sources.endpoints import SHOP_ENDPOINTS, SHOP_TABLES
 from tillworks.sources.inputs import Shop
 from tillworks.sources.pages import PAGE_KEY, distinct_pages, record_counts
-from tillworks.sources.records import of_endpoints, page_records
+from tillworks.sources.records import of_endpoints, page_elements
 from tillworks.sources.scans import mark_read, planned_scans, with_end_page
 from tillworks.storage.scratch import materialize
 
@@ -78,7 +78,9 @@ def unloaded_records(shop: Shop, loads: DataFrame, pages: DataFrame) -> DataFram
 
     ``load_id`` and ``page`` say where each was listed last, so that it can be fetched from there.
     """
-    ids = F.transform(page_records(), lambda record: json_values.as_text(record["fields"]["id"]))
+    # Two steps, because a lambda would parse the record again for every mention of its id.
+    ids = F.transform(page_elements(), lambda record: json_values.fields(record)["id"])
+    ids = F.transform(ids, json_values.as_text)
     listings = of_endpoints(pages, SHOP_ENDPOINTS).select(*PAGE_KEY, ids.alias("ids"))
     data_pages = materialize(distinct_pages(listings)).where(F.array_size("ids") > 0)
     scans = materialize(with_end_page(planned_scans(loads), data_pages))

@@ -1,4 +1,4 @@
-"""Orders that look wrong: those sent twice, and those with an implausible total."""
+"""Orders that look wrong: those sent twice, and those with an implausible time or total."""
 
 from fractions import Fraction
 
@@ -53,6 +53,29 @@ def value_outliers(orders: DataFrame, ranges: int = OUTLIER_RANGES) -> DataFrame
     return compared.withColumn("side", side).where(all_known("side"))
 
 
+def implausible_orders(shop: Shop) -> DataFrame:
+    """Each order with each ``rule`` that it breaks. The reports count such orders like any other.
+
+    The rules are placeholder_time (the start of 1970), before_opening, zero_total and
+    negative_total.
+    """
+    is_placeholder = F.unix_micros("ordered_at") == 0
+    rules = {
+        "placeholder_time": is_placeholder,
+        "before_opening": ~is_placeholder & (F.col("ordered_at") < F.col("opened_at")),
+        "zero_total": F.col("amount") == 0,
+        "negative_total": F.col("amount") < 0,
+    }
+    broken = F.explode(F.array(*(F.when(breaks, rule) for rule, breaks in rules.items())))
+    openings = shop.stores.select(F.col("id").alias("store_id"), "opened_at")
+    return (
+        join_lookup(priced(shop.orders), openings, ["store_id"], "left")
+        .withColumnRenamed("id", "order_id")
+        .select("order_id", broken.alias("rule"), "store_id", "ordered_at", "amount")
+        .where(all_known("rule"))
+    )
+
+
 def _with_close_neighbour(orders: DataFrame, reach: int) -> DataFrame:
     """The orders that have one of the same customer, store and amount within ``reach``."""
     complete = priced(orders).where(all_known(*_ALIKE, "ordered_at"))

@@ -46,6 +46,11 @@ def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.broken_references(Shop.from_folder(spark, data_dir))
 
 
+def sku_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelled SKUs, each with its usual spelling and the items and supplies that it affects."""
+    return tables.sku_variants(Shop.from_folder(spark, data_dir))
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and the commonest value's count for every stored column."""
     return tables.profile(Shop.from_folder(spark, data_dir))
@@ -64,3 +69,8 @@ def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order totals far outside their store's usual range."""
     return orders.value_outliers(Shop.from_folder(spark, data_dir).orders)
+
+
+def implausible_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders with a placeholder time, a time before their store opened, or no positive total."""
+    return orders.implausible_orders(Shop.from_folder(spark, data_dir))

@@ -103,3 +103,22 @@ quartiles AS (
 SELECT id AS order_id, o.store_id, amount, q1, q3, if(amount < q1, 'low', 'high') AS side
 FROM priced o JOIN quartiles q ON o.store_id IS NOT DISTINCT FROM q.store_id
 WHERE amount < q1 - 3 * (q3 - q1) OR amount > q3 + 3 * (q3 - q1)"""
+
+IMPLAUSIBLE_ORDERS = f"""
+WITH {SALES}
+SELECT id AS order_id, rule, store_id, ordered_at, amount FROM (
+    SELECT 'placeholder_time' AS rule, * FROM priced WHERE epoch_us(ordered_at) = 0
+    UNION ALL SELECT 'before_opening', o.* FROM priced o JOIN shop_stores s ON store_id = s.id
+    WHERE ordered_at < opened_at AND epoch_us(ordered_at) <> 0
+    UNION ALL SELECT 'zero_total', * FROM priced WHERE amount = 0
+    UNION ALL SELECT 'negative_total', * FROM priced WHERE amount < 0)"""
+
+SKU_VARIANTS = r"""
+WITH spellings AS (
+    SELECT sku, upper(regexp_replace(sku, '[^\pL\pN]', '', 'g')) AS letters,
+           count(*) FILTER (sold) AS items, count(*) FILTER (NOT sold) AS supplies
+    FROM (SELECT sku, true AS sold FROM shop_items UNION ALL SELECT sku, false FROM shop_supplies)
+    GROUP BY sku)
+SELECT sku, first(sku) OVER alike AS usual_sku, items, supplies FROM spellings WHERE letters <> ''
+WINDOW alike AS (PARTITION BY letters ORDER BY items DESC, supplies DESC, sku)
+QUALIFY sku <> usual_sku"""

@@ -11,6 +11,7 @@ from tillworks.operators.keys import exact_column, union_all
 from tillworks.sources.endpoints import SHOP_TABLES
 from tillworks.sources.inputs import Shop
 from tillworks.storage.dataset import Dataset
+from tillworks.storage.scratch import materialize
 
 # Each rule: the table and column that refer, then the table and column referred to.
 REFERENCE_RULES = {
@@ -39,6 +40,27 @@ def broken_references(shop: Shop) -> DataFrame:
     return union_all(broken)
 
 
+def sku_variants(shop: Shop) -> DataFrame:
+    """SKUs that differ from a commoner one only in case, spaces or signs, with the ``usual_sku``.
+
+    Reports compare SKUs exactly, so each variant splits a product's sales or loses its supplies.
+    The usual spelling has the most items, then the most supplies, then sorts first.
+    """
+    mentions = union_all(
+        shop.table(name).select("sku", F.lit(True).alias(name)) for name in ("items", "supplies")
+    )
+    spellings = (
+        mentions.groupBy("sku")
+        .agg(F.count("items").alias("items"), F.count("supplies").alias("supplies"))
+        .withColumn("letters", F.upper(F.regexp_replace("sku", r"[^\p{L}\p{N}]", "")))
+    )
+    spellings = materialize(spellings).where(F.col("letters") != "")
+    commonest = F.min_by("sku", F.struct(-F.col("items"), -F.col("supplies"), "sku"))
+    usual = spellings.groupBy("letters").agg(commonest.alias("usual_sku"))
+    variants = join_lookup(spellings, usual, ["letters"]).where(F.col("sku") != F.col("usual_sku"))
+    return variants.select("sku", "usual_sku", "items", "supplies")
+
+
 def profile(shop: Shop, tables: tuple[str, ...] = SHOP_TABLES) -> DataFrame:
     """Per column: rows, nulls, exact distinct values and the commonest value's count.
 

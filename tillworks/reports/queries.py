@@ -99,6 +99,11 @@ def store_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.daily_trend(Shop.from_folder(spark, data_dir).orders)
 
 
+def same_store_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue against a year before, in the stores that were open in both."""
+    return stores.same_store_growth(Shop.from_folder(spark, data_dir))
+
+
 def store_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's orders by weekday and hour, ranked."""
     return stores.peak_hours(Shop.from_folder(spark, data_dir))

@@ -215,6 +215,22 @@ FROM days d
 JOIN days e ON d.store_id IS NOT DISTINCT FROM e.store_id AND e.order_date <= d.order_date
 GROUP BY d.store_id, d.order_date, d.order_count, d.revenue"""
 
+SAME_STORE_GROWTH = f"""
+WITH {SALES},
+monthly AS (
+    SELECT store_id, order_month, count(*) AS taken, sum(amount) AS amount
+    FROM priced GROUP BY store_id, order_month),
+compared AS (
+    SELECT m.order_month, count(*) AS stores, CAST(sum(m.taken) AS BIGINT) AS orders,
+           CAST(sum(b.taken) AS BIGINT) AS orders_before,
+           {total("m.amount")} AS revenue, {total("b.amount")} AS revenue_before
+    FROM monthly m
+    JOIN monthly b ON b.store_id = m.store_id AND b.order_month + INTERVAL 1 YEAR = m.order_month
+    JOIN shop_stores s ON s.id = m.store_id AND {utc("s.opened_at")} <= b.order_month
+    GROUP BY m.order_month)
+SELECT *, {ratio("100 * (revenue - revenue_before)", "abs(revenue_before)")} AS growth_pct
+FROM compared"""
+
 STORE_PEAK_HOURS = f"""
 WITH slots AS (SELECT id AS store_id, unnest(range(168)) AS slot FROM shop_stores),
 placed AS (

@@ -1,9 +1,9 @@
 """How the stores do. Every order counts once here, unlike in the product reports."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import TOTAL, or_zero, parse_rate, percent, ratio, total
+from tillworks.functions.money import TOTAL, or_zero, parse_money, parse_rate, percent, ratio, total
 from tillworks.functions.times import HOUR, period_index, utc_date, utc_month
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import all_known
@@ -29,9 +29,9 @@ def monthly_profit(shop: Shop) -> DataFrame:
     Tax and profit are null for a store whose tax rate is not a plain fraction.
     """
     month = ["store_id", "order_month"]
-    orders = shop.orders.withColumn("order_month", utc_month("ordered_at"))
-    takings = _takings(orders.where(all_known("ordered_at")), *month)
-    units = sales(shop).groupBy("store_id", utc_month("ordered_at").alias("order_month"), "sku")
+    order_month = utc_month("ordered_at").alias("order_month")
+    takings = _takings(shop.orders.where(all_known("ordered_at")), "store_id", order_month)
+    units = sales(shop).groupBy("store_id", order_month, "sku")
     costs = (
         join_lookup(units.count(), unit_costs(shop.supplies), ["sku"])
         .groupBy(*month)
@@ -70,6 +70,65 @@ def daily_trend(orders: DataFrame) -> DataFrame:
     return daily.withColumns({name: trend.cast(TOTAL) for name, trend in trends.items()})
 
 
+def same_store_growth(shop: Shop) -> DataFrame:
+    """Each month against the same month a year before, so that new stores do not count as growth.
+
+    A store is compared if it had opened when the earlier month began and took orders in both.
+    """
+    dated = shop.orders.where(all_known("ordered_at"))
+    monthly = _takings(dated, "store_id", utc_month("ordered_at").alias("order_month"))
+    # The month of the last instant before a store opened is the last that it was not open for.
+    last_closed = utc_month(F.timestamp_micros(F.unix_micros("opened_at") - 1))
+    openings = shop.stores.select(F.col("id").alias("store_id"), last_closed.alias("last_closed"))
+    whole = monthly.join(openings, "store_id").where(F.col("order_month") > F.col("last_closed"))
+
+    years = Window.partitionBy("store_id", F.month("order_month")).orderBy(F.year("order_month"))
+    earlier = F.first(F.struct("order_count", "revenue")).over(years.rangeBetween(-1, -1))
+    revenue, revenue_before = F.col("revenue"), F.col("revenue_before")
+    return (
+        whole.withColumn("earlier", earlier)
+        .where(all_known("earlier"))
+        .groupBy("order_month")
+        .agg(
+            F.count("*").alias("stores"),
+            F.sum("order_count").alias("orders"),
+            F.sum("earlier.order_count").alias("orders_before"),
+            total("revenue").alias("revenue"),
+            total("earlier.revenue").alias("revenue_before"),
+        )
+        .withColumn("growth_pct", percent(revenue - revenue_before, F.abs(revenue_before)))
+    )
+
+
+def refund_rates(orders: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Per store id of the orders: revenue, what was ``refunded`` of it and what is ``pending``.
+
+    A refund is paid if it is approved and pending if that is unknown. Declined refunds, and those
+    of unknown orders, are left out.
+    """
+    asked, approved = parse_money("amount"), F.col("approved")
+    by_order = refunds.groupBy(F.col("order_id").alias("id")).agg(
+        F.bool_or(approved).alias("is_refunded"),
+        F.sum(F.when(approved, asked)).alias("refunded"),
+        F.sum(F.when(approved.isNull(), asked)).alias("pending"),
+    )
+    revenue, refunded = F.col("revenue"), F.col("refunded")
+    return (
+        priced(orders)
+        .join(by_order, "id", "left")
+        .groupBy("store_id")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.count_if("is_refunded").alias("refunded_orders"),
+            total("amount").alias("revenue"),
+            total("refunded").alias("refunded"),
+            total("pending").alias("pending"),
+        )
+        .withColumn("net_revenue", (revenue - refunded).cast(TOTAL))
+        .withColumn("refunded_pct", percent(refunded, revenue))
+    )
+
+
 def peak_hours(shop: Shop) -> DataFrame:
     """Every store's orders in each of the week's 168 hours (Monday is 1), ranked by volume."""
     counts = shop.orders.groupBy(
@@ -91,6 +150,6 @@ def peak_hours(shop: Shop) -> DataFrame:
     )
 
 
-def _takings(orders: DataFrame, *group_by: str) -> DataFrame:
+def _takings(orders: DataFrame, *group_by: Column | str) -> DataFrame:
     grouped = priced(orders).groupBy(*group_by)
     return grouped.agg(F.count("*").alias("order_count"), total("amount").alias("revenue"))

@@ -55,8 +55,7 @@ def extract(
 
     Where a scan ends is known only from its answers, so pages are fetched in waves that double in
     size, each wave for the scans still going. A wave may overshoot a scan's end; loading ignores
-    the surplus. Archived pages are never requested again, so a broken extraction is simply run
-    again.
+    the surplus. Archived pages are never requested twice, so a broken extraction is just rerun.
     """
     scans = planned_scans(loads, endpoints)
     with scratch_scope():

@@ -135,3 +135,10 @@ def failed_ranges(failed: DataFrame) -> DataFrame:
         .agg(F.min("page").alias("first_page"), F.max("page").alias("last_page"))
         .select("load_id", "endpoint", "first_page", "last_page", "reason")
     )
+
+
+def still_failing(failed: DataFrame, pages: DataFrame) -> DataFrame:
+    """The failed pages that no later load has requested again. No page body is read for this."""
+    last_requests = pages.groupBy("endpoint", "page").agg(F.max("load_id").alias("load_id"))
+    outstanding = failed.join(last_requests, list(PAGE_KEY), "left_semi")
+    return outstanding.select(*PAGE_KEY, "http_status", "reason")

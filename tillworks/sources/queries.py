@@ -36,6 +36,13 @@ def page_error_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.failed_ranges(dataset.read(pages.FAILED_PAGES))
 
 
+def pages_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages whose most recent request failed, so that their records may still be missing."""
+    dataset, fetched = Dataset.temporary(spark), read_input(spark, data_dir, "api_pages")
+    pages.quarantine_failures(dataset, fetched)
+    return pages.still_failing(dataset.read(pages.FAILED_PAGES), fetched)
+
+
 def listed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all pages as one table of JSON text, repeated records included."""
     return records.listed_records(pages.distinct_pages(read_input(spark, data_dir, "api_pages")))

@@ -118,6 +118,11 @@ stretches AS (
 SELECT load_id, endpoint, min(page) AS first_page, max(page) AS last_page, reason
 FROM stretches GROUP BY load_id, endpoint, reason, run"""
 
+PAGES_TO_RETRY = f"""
+WITH {RECORDS}
+SELECT load_id, endpoint, page, http_status, reason FROM fetched
+QUALIFY load_id = max(load_id) OVER (PARTITION BY endpoint, page) AND reason IS NOT NULL"""
+
 JSON_TO_TABLE = f"""
 WITH {RECORDS}
 SELECT load_id, page, pos,

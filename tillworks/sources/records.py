@@ -17,22 +17,20 @@ def of_endpoints(pages: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
     return pages.where(F.col("endpoint").isin([endpoint.name for endpoint in endpoints]))
 
 
-def page_records() -> Column:
-    """The elements of a page, as in ``json_values.parse_records``; null unless it is an array."""
-    return json_values.parse_records(accepted_body())
+def page_elements() -> Column:
+    """The JSON values that a page lists; null unless it is a successful answer with an array."""
+    return json_values.parse_list(accepted_body())
 
 
 def listed_records(pages: DataFrame) -> DataFrame:
     """One row per element of every page: the page, its ``pos`` and the ``record`` as text."""
-    values = F.posexplode(json_values.parse_list(accepted_body())).alias("pos", "record")
-    listed = pages.select(*PAGE_KEY, values)
-    return listed.withColumn("record", json_values.as_text(F.col("record")))
+    return _listed(pages).withColumn("record", json_values.as_text(F.col("record")))
 
 
 def object_records(pages: DataFrame) -> DataFrame:
     """One row per JSON object on the pages, with its origin and its fields."""
-    listed = pages.select(*PAGE_KEY, F.posexplode(page_records()["fields"]).alias("pos", FIELDS))
-    return listed.where(all_known(FIELDS))
+    objects = _listed(pages).where(F.col("record").startswith("{"))
+    return objects.select(*PAGE_KEY, "pos", json_values.fields(F.col("record")).alias(FIELDS))
 
 
 def decode(pages: DataFrame) -> DataFrame:
@@ -42,18 +40,14 @@ def decode(pages: DataFrame) -> DataFrame:
     object. A page without records gives one row with a null ``pos``, which holds the ``reason`` and
     the ``body`` if it failed.
     """
-    page = [*PAGE_KEY, "http_status", "reason", "body"]
+    page, record = [*PAGE_KEY, "http_status", "reason", "body"], F.col("record")
+    stray = F.when(~record.startswith("{"), json_values.as_text(record))
     return (
-        pages.withColumn("records", page_records())
+        pages.withColumn("records", page_elements())
         .withColumn("reason", failure_reason(F.col("records").isNotNull()))
         .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
         .select(*page, F.posexplode_outer("records").alias("pos", "record"))
-        .select(
-            *page,
-            "pos",
-            F.col("record.fields").alias(FIELDS),
-            json_values.as_text(F.col("record.value")).alias("stray"),
-        )
+        .select(*page, "pos", json_values.fields(record).alias(FIELDS), stray.alias("stray"))
     )
 
 
@@ -76,3 +70,7 @@ def keyless_records(decoded: DataFrame, endpoints: Sequence[Endpoint]) -> DataFr
     texts = F.transform_values(FIELDS, lambda _, value: json_values.as_text(value))
     content = F.coalesce(F.to_json(texts), "stray").alias("record")
     return decoded.where(F.col("pos").isNotNull() & ~keyed).select(*PAGE_KEY, "pos", content)
+
+
+def _listed(pages: DataFrame) -> DataFrame:
+    return pages.select(*PAGE_KEY, F.posexplode(page_elements()).alias("pos", "record"))

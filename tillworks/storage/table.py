@@ -47,6 +47,9 @@ class Table:
 
     Among rows with the same ``key`` the greatest ``order`` wins, and then the one merged last. With
     an ``order``, merges can thus be repeated or reordered without changing the outcome.
+
+    ``based_on`` holds the committed segments that this state was derived from. It is None for a
+    table that is meant to replace whatever is stored.
     """
 
     folder: Location
@@ -55,6 +58,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     max_records_per_file: int | None = None
     segments: tuple[Segment, ...] = ()
+    based_on: tuple[Segment, ...] | None = None
 
     @property
     def name(self) -> str:
