@@ -111,6 +111,19 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir):
     assert error(found.forecast_units) < error(0)
 
 
+def test_a_bulk_order_is_not_forecast_to_recur(spark):
+    days = [at("2024-01-01T12:00") + timedelta(days) for days in range(70)]
+    sizes = {f"day {number}": (day, 10) for number, day in enumerate(days)}
+    sizes["bulk"] = (days[-3], 5_000)
+    shop = shop_of(
+        spark,
+        orders=[(key, "C", "S", day, "$1") for key, (day, _) in sizes.items()],
+        items=[(f"{key}/{n}", key, "PIE") for key, (_, size) in sizes.items() for n in range(size)],
+    )
+    forecast = tuples(demand.forecast_demand(shop, date(2024, 3, 11), days=7), "forecast_units")
+    assert [units for (units,) in forecast] == pytest.approx([10] * 7, rel=0.2)
+
+
 def purchases(data_dir, when):
     bought = table(
         data_dir, f"SELECT customer_id, sku FROM sales WHERE order_date {when} '{CUTOFF}'"

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_table
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.ordered import SLICE_ROWS_SETTING, RowNumber, in_order
 from tillworks.operators.overlap import (
@@ -15,8 +16,9 @@ from tillworks.operators.overlap import (
 )
 from tillworks.quality import queries as quality
 from tillworks.reports import queries as reports
-from tillworks.reports.sales import join_sales
+from tillworks.reports.sales import join_sales, sku_sales, with_saved_sales
 from tillworks.sources import queries as sources
+from tillworks.sources.inputs import Shop
 
 ROWS = 120_000
 
@@ -124,3 +126,16 @@ def test_pages_are_filtered_at_the_scan_and_parsed_once(plan_of):
     plan = plan_of(sources.json_to_table)
     assert re.search(r"PushedFilters: .*EqualTo\(endpoint,orders\)", plan)
     assert plan.count("from_json(ArrayType") == plan.count("from_json(MapType") == 1
+
+
+def test_null_checks_reach_the_scans_on_both_sides_of_a_join(plan_of):
+    pushed = " ".join(re.findall("PushedFilters: (.*)", plan_of(reports.sku_repurchase)))
+    assert all(f"IsNotNull({name})" in pushed for name in ("sku", "customer_id", "ordered_at"))
+
+
+def test_saved_sales_give_the_same_totals_without_a_join(spark, awkward_dir, capsys):
+    shop = Shop.from_folder(spark, awkward_dir)
+    totals = sku_sales(with_saved_sales(shop))
+    totals.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert_same_table(totals.toArrow(), sku_sales(shop).toArrow())

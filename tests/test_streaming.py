@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.tables import FETCHED, at, frame, page, tuples
-from tillworks.sources.endpoints import CUSTOMERS
+from tillworks.sources.endpoints import CUSTOMERS, Endpoint
 from tillworks.sources.pages import PageArchive
 from tillworks.sources.schemas import INPUT_SCHEMAS
 from tillworks.storage.dataset import Dataset
@@ -121,3 +121,11 @@ def test_pages_are_loaded_as_they_land_in_an_archive(spark, dataset, tmp_path):
         archive.land(frame(spark, "api_pages", [page(load_id, "customers", 1, [record])]))
         finish(loading.ingest_pages(dataset, archive.stream(), [CUSTOMERS]), tmp_path)
         assert tuples(dataset.read("customers"), "name") == [("load 2",)]
+
+
+def test_a_stream_discovers_the_fields_of_an_undeclared_endpoint(dataset, deliver):
+    job = partial(loading.ingest_pages, dataset, endpoints=[Endpoint("things")])
+    deliver(job, api_pages=[page(1, "things", 1, [{"id": "a", "size": 1, "tags": ["x", "y"]}])])
+    deliver(job, api_pages=[page(2, "things", 1, [{"id": "a", "tags": ["z"]}, {"id": "b"}])])
+    assert tuples(dataset.read("things"), "id", "size") == [("a", None), ("b", None)]
+    assert tuples(dataset.read("things__tags")) == [("a", 0, "z")]

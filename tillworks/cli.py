@@ -69,6 +69,7 @@ def _run(options: argparse.Namespace) -> int:
         max_pages=options.max_pages,
         refresh=options.refresh,
         strict=options.strict,
+        overview=options.overview,
     )
     return _show_reports(result, options.rows)
 
@@ -84,7 +85,8 @@ def _retry(options: argparse.Namespace) -> int:
 def _report(options: argparse.Namespace) -> int:
     dataset = _open(options)
     loads = dataset.table(LOADS).read_as(LOAD_SCHEMA)
-    return _show_reports(deliver_reports(dataset, loads, strict=options.strict), options.rows)
+    result = deliver_reports(dataset, loads, strict=options.strict, overview=options.overview)
+    return _show_reports(result, options.rows)
 
 
 def _sql(options: argparse.Namespace) -> int:
@@ -163,12 +165,13 @@ def _added_endpoint(text: str) -> Endpoint:
 
 
 def _parser() -> argparse.ArgumentParser:
-    dataset, shown, saved, money = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    dataset, shown, saved, scope = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     dataset.add_argument("--dataset", default="shop", help="the dataset's name (default: shop)")
     dataset.add_argument("--root", required=True, help="the folder that holds datasets")
     shown.add_argument("--rows", type=int, default=20, help="rows to print (default: 20)")
     saved.add_argument("--output", help="write all rows to this new Parquet folder instead")
-    money.add_argument("--strict", action="store_true", help="treat unreadable money as a failure")
+    scope.add_argument("--strict", action="store_true", help="treat unreadable money as a failure")
+    scope.add_argument("--overview", action="store_true", help="add store and customer reports")
     load = _load_options()
 
     parser = argparse.ArgumentParser(prog="tillworks", description=__doc__)
@@ -180,12 +183,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=action)
         return added
 
-    run = command("run", _run, "load from the service, then report", dataset, load, shown, money)
+    run = command("run", _run, "load from the service, then report", dataset, load, shown, scope)
     run.add_argument("--refresh", action="store_true", help="rebuild the tables instead of merging")
     run.add_argument("--start-page", type=int, help="the first page to read (default: 1)")
     run.add_argument("--max-pages", type=int, help="the last page to read (default: per endpoint)")
     command("retry", _retry, "load the pages whose last request failed", dataset, load)
-    command("report", _report, "deliver the reports of a saved dataset", dataset, shown, money)
+    command("report", _report, "deliver the reports of a saved dataset", dataset, shown, scope)
 
     sql = command("sql", _sql, "run a SQL query over a dataset's tables", dataset, shown, saved)
     sql.add_argument("text")

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import TOTAL, or_zero
@@ -20,6 +20,9 @@ PRODUCT_HALF_LIFE_DAYS = 120
 CHAIN_HALF_LIFE_WEEKS = 4
 MIN_HISTORY_DAYS = 28
 
+# A day that outsells the same weekday of the nearby weeks by more than this factor is a one-off.
+SPIKE_FACTOR = 2
+
 # The part of its cost that a leftover durable supply loses in a week. A perishable one loses all.
 HOLDING_COST_SHARE = 0.02
 
@@ -28,19 +31,22 @@ def forecast_demand(shop: Shop, first_day: date, days: int = 28) -> DataFrame:
     """Daily units of every product sold before ``first_day``, for that many days from it.
 
     The chain's recent level on each weekday is shared out by the products' long-run rates of sale.
-    For judging the forecast, ``actual_units`` holds what sold and ``baseline_units`` what sold on
-    that weekday in the last week before it.
+    A one-off, such as a bulk order, is not expected to recur. For judging the forecast,
+    ``actual_units`` holds what sold and ``baseline_units`` what sold on that weekday in the last
+    week before it.
     """
     day, units = F.col("day"), F.col("units")
     offset = F.datediff(utc_date("ordered_at"), F.lit(first_day)).alias("day")
     by_day = sales(shop).where(all_known("sku")).where(offset < days).groupBy("sku", offset)
     daily = materialize(by_day.agg(F.count("*").alias("units")))
     history = daily.where(day < 0)
+    chain = materialize(_chain_days(history))
 
-    rate = _faded_mean(units, -day - 1, PRODUCT_HALF_LIFE_DAYS, MIN_HISTORY_DAYS)
-    rates = history.groupBy("sku").agg(rate.alias("rate"))
-    level = _faded_mean(units, F.floor((-day - 1) / 7), CHAIN_HALF_LIFE_WEEKS, min_periods=1)
-    weekdays = history.groupBy(F.pmod(day, 7).alias("weekday")).agg(level.alias("level"))
+    recurring = units * F.col("usual") / F.col("sold")
+    rate = _faded_mean(recurring, -day - 1, PRODUCT_HALF_LIFE_DAYS, MIN_HISTORY_DAYS)
+    rates = join_lookup(history, chain, ["day"]).groupBy("sku").agg(rate.alias("rate"))
+    level = _faded_mean(F.col("usual"), F.floor((-day - 1) / 7), CHAIN_HALF_LIFE_WEEKS)
+    weekdays = chain.groupBy(F.pmod(day, 7).alias("weekday")).agg(level.alias("level"))
     levels = weekdays.agg(F.map_from_entries(F.collect_list(F.struct("weekday", "level"))))
     share = F.col("rate") / rates.agg(F.sum("rate")).scalar()
     forecast = or_zero(share * F.try_element_at(levels.scalar(), day % 7))
@@ -108,7 +114,15 @@ def restock_plan(shop: Shop, week_start: date, history_weeks: int = 26) -> DataF
     )
 
 
-def _faded_mean(units: Column, age: Column, half_life: float, min_periods: int) -> Column:
+def _chain_days(daily: DataFrame) -> DataFrame:
+    """Per day, the units ``sold`` in all, and how many of them are ``usual`` for its weekday."""
+    weeks = Window.partitionBy(F.pmod("day", 7)).orderBy("day")
+    nearby = F.greatest(*(F.lag("sold", offset).over(weeks) for offset in (-2, -1, 1, 2)))
+    totals = daily.groupBy("day").agg(F.sum("units").alias("sold"))
+    return totals.withColumn("usual", F.least("sold", SPIKE_FACTOR * nearby))
+
+
+def _faded_mean(units: Column, age: Column, half_life: float, min_periods: int = 1) -> Column:
     """Aggregate: the mean per period since the oldest one, fading with age; idle periods count."""
     fade = 0.5 ** (1 / half_life)
     periods = F.greatest(F.max(age) + 1, F.lit(min_periods))

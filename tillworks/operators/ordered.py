@@ -117,17 +117,17 @@ def in_order(
     """Add a column for each measure, taken over the row's group in ascending order.
 
     ``order_by`` must have no ties within a group; nulls come first, and a negated number sorts
-    descending. Null is a group like any other, and no ``group_by`` makes all rows one group. The
-    rows are read several times, so ``materialize`` them if they are costly to compute.
+    descending. Null is a group like any other, and no ``group_by`` makes all rows one group.
+    Grouped rows are read several times, so ``materialize`` them if they are costly to compute.
     """
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    keyed = rows.withColumn("_group", F.struct(*group_by) if group_by else F.lit(0))
     if not group_by:
-        needed = rows.count() / slice_rows
+        rows, needed = materialize_measured(rows, F.count("*") / slice_rows)
         if needed <= 1:
             return _over_groups(rows, group_by, order_by, measures)
-        return _over_slices(keyed, order_by, measures, needed)
+        return _over_slices(rows.withColumn("_group", F.lit(0)), order_by, measures, needed)
 
+    keyed = rows.withColumn("_group", F.struct(*group_by))
     sample = keyed.select("_group").sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
     slices = (F.count("*") / min(slice_rows, SAMPLES_PER_SLICE)).alias("slices")
     large = sample.groupBy("_group").agg(slices).where(F.col("slices") > 1)

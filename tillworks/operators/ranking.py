@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.ordered import Measure, RowNumber, in_order
-from tillworks.storage.scratch import materialize
 
 
 def best_first(measure: str, ties: Sequence[str]) -> list[Column]:
@@ -38,4 +37,4 @@ def rank_all(rows: DataFrame, measure: str, tie: str, **measures: Measure) -> Da
     The rows may be too many for one task.
     """
     order = [-F.col(measure), F.isnull(tie), tie]
-    return in_order(materialize(rows), [], order, rank=RowNumber(), **measures)
+    return in_order(rows, [], order, rank=RowNumber(), **measures)

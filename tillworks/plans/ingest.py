@@ -33,6 +33,7 @@ def ingest(
     *,
     refresh: bool = False,
     run: str | None = None,
+    audit: Callable[[Table], None] = lambda _: None,
 ) -> None:
     """Type the records on the pages and merge them by primary key into the endpoints' tables.
 
@@ -45,6 +46,8 @@ def ingest(
         refresh: Replace the tables instead of merging. The old ones stay until all are rebuilt.
         run: A name under which progress is saved. Repeating a broken call with the same name skips
             the tables that it finished.
+        audit: Sees each table after it is written and before it is committed. If it raises, the
+            load fails and that table stays as it was.
     """
     finished = set(dataset.table_names(run)) if run else set()
     if finished >= {FAILED_PAGES, REJECTED_RECORDS}:
@@ -54,6 +57,8 @@ def ingest(
 
     def write(step: Callable[[], list[Table]]) -> list[Table]:
         tables = step()
+        for table in tables:
+            audit(table)
         if not refresh:
             dataset.commit(*tables, run=run)
         logger.info("Wrote %s", ", ".join(table.name for table in tables))

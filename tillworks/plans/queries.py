@@ -5,6 +5,7 @@ the rows as read back from it.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import replace
 from datetime import date
 
@@ -28,6 +29,7 @@ from tillworks.reports.sales import sales_table
 from tillworks.sources.endpoints import (
     ITEMS,
     ORDERS,
+    ORIGIN,
     SHOP_ENDPOINTS,
     SUPPLIES,
     Discovery,
@@ -35,6 +37,7 @@ from tillworks.sources.endpoints import (
 )
 from tillworks.sources.inputs import Shop, read_input
 from tillworks.storage.dataset import Dataset
+from tillworks.storage.table import Table
 
 REFUNDS = Endpoint("refunds", primary_key=("refund_no",), key_type=LongType())
 
@@ -92,6 +95,22 @@ def ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return shop_records(dataset)
 
 
+def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: where each row came from, after a load was broken off and then resumed."""
+
+    def stop_at_items(table: Table) -> None:
+        if table.name == ITEMS.name:
+            raise InterruptedError("stopped with the items written but not committed")
+
+    dataset = _stored_shop(spark, data_dir, records_per_file=RECORDS_PER_FILE)
+    with suppress(InterruptedError):
+        ingest(dataset, *_pages_and_loads(spark, data_dir), run="drill", audit=stop_at_items)
+
+    reopened = Dataset(spark, dataset.name, max_records_per_file=RECORDS_PER_FILE)
+    ingest(reopened, *_pages_and_loads(spark, data_dir), run="drill")
+    return shop_records(reopened, ORIGIN).select("endpoint", "id", *ORIGIN)
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load and endpoint, the rows it still supplies, its failed pages and rejected records."""
     dataset = Dataset.temporary(spark)

@@ -1,4 +1,4 @@
-"""The product and supply analyses as a whole, sharing one pass over the sales."""
+"""The analyses that a run delivers, each a set of reports. They share one pass over the sales."""
 
 import logging
 from dataclasses import dataclass
@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import is_unreadable
-from tillworks.reports import products
+from tillworks.reports import customers, products, stores, supplies
 from tillworks.reports.sales import sku_sales
-from tillworks.reports.supplies import supply_performance
 from tillworks.session import side_by_side
 from tillworks.sources.inputs import Shop
 from tillworks.storage.scratch import materialize
@@ -56,8 +55,20 @@ class SalesAnalysis:
 
     def supplies(self) -> Findings:
         """The supply chain report."""
+        report = supplies.supply_performance(self._totals, self.shop.supplies)
+        return Findings({"supply_performance": report})
+
+    def overview(self) -> Findings:
+        """The reports on stores, customers and the use of supplies."""
+        usage = self._totals, self.shop.supplies
         return Findings(
-            {"supply_performance": supply_performance(self._totals, self.shop.supplies)}
+            {
+                "store_performance": stores.store_performance(self.shop),
+                "customer_patterns": customers.customer_patterns(self.shop),
+                "customer_segments": customers.customer_segments(self.shop),
+                "perishable_comparison": supplies.perishable_comparison(*usage),
+                "supply_utilization": supplies.supply_utilization(*usage),
+            }
         )
 
     @cached_property

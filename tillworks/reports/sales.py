@@ -5,6 +5,7 @@ of its whole order. Unreadable money is null throughout, and a null SKU is a pro
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tillworks.functions.times import utc_month
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import all_known
 from tillworks.sources.inputs import Shop
+from tillworks.storage.scratch import materialize
 
 
 def priced(orders: DataFrame) -> DataFrame:
@@ -37,8 +39,19 @@ def join_sales(items: DataFrame, orders: DataFrame, keep: Sequence[str] = ()) ->
 
 
 def sales(shop: Shop) -> DataFrame:
-    """The shop's sales; see ``join_sales``."""
-    return join_sales(shop.items, shop.orders)
+    """The shop's sales as in ``join_sales``, and whether the order ``has_total`` text at all."""
+    if shop.saved_sales is not None:
+        return shop.saved_sales
+    orders = shop.orders.withColumn("has_total", F.col("order_total").isNotNull())
+    return join_sales(shop.items, orders, keep=["has_total"])
+
+
+def with_saved_sales(shop: Shop) -> Shop:
+    """The shop with its items and orders joined once, ahead of a series of reports.
+
+    That join shuffles the two largest tables, and is most of the cost of most reports.
+    """
+    return replace(shop, saved_sales=materialize(sales(shop)))
 
 
 def sales_table(shop: Shop) -> DataFrame:
@@ -78,17 +91,13 @@ def sku_sales(shop: Shop) -> DataFrame:
     ``products.allocated_margins`` reconciles. Spark computes only the columns that a caller uses,
     and spreads the distinct counts by SKU and customer, so a best seller is no bottleneck.
     """
-    orders = shop.orders.withColumn("has_total", F.col("order_total").isNotNull())
-    return (
-        join_sales(shop.items, orders, keep=["has_total"])
-        .groupBy("sku")
-        .agg(
-            F.count("*").alias("total_sales"),
-            F.count_distinct("customer_id").alias("unique_customers"),
-            F.count_distinct("store_id").alias("stores_sold_in"),
-            F.sum("amount").alias("total_revenue"),
-            F.count_if(F.col("has_total") & F.col("amount").isNull()).alias("unreadable_totals"),
-        )
+    by_sku = sales(shop).groupBy("sku")
+    return by_sku.agg(
+        F.count("*").alias("total_sales"),
+        F.count_distinct("customer_id").alias("unique_customers"),
+        F.count_distinct("store_id").alias("stores_sold_in"),
+        F.sum("amount").alias("total_revenue"),
+        F.count_if(F.col("has_total") & F.col("amount").isNull()).alias("unreadable_totals"),
     )
 
 

@@ -36,9 +36,13 @@ def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Shop:
-    """The five tables that reports read. Each is opened only when a report asks for it."""
+    """The five tables that reports read. Each is opened only when a report asks for it.
+
+    ``saved_sales`` is set by ``reports.sales.with_saved_sales``.
+    """
 
     table: Callable[[str], DataFrame]
+    saved_sales: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Shop:
