@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.tables import awkward_tables, write_inputs
-from tillworks.operators.ordered import SLICE_ROWS_SETTING
 from tillworks.operators.overlap import NARROW_WIDTH_SETTING
+from tillworks.operators.skew import SLICE_ROWS_SETTING
 from tillworks.storage.dataset import Dataset
 
 # An offset of 5:45 exposes any calendar arithmetic that leans on the session's time zone.

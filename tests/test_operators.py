@@ -15,15 +15,7 @@ from tillworks.operators.graph import component_roots, page_rank
 from tillworks.operators.itemsets import frequent_sets
 from tillworks.operators.joins import join_lookup, left_join_many
 from tillworks.operators.keys import latest_per_key
-from tillworks.operators.ordered import (
-    SLICE_ROWS_SETTING,
-    GroupSum,
-    Next,
-    Previous,
-    RowNumber,
-    RunningSum,
-    in_order,
-)
+from tillworks.operators.ordered import GroupSum, Next, Previous, RowNumber, RunningSum, in_order
 from tillworks.operators.overlap import (
     NARROW_WIDTH_SETTING,
     Memberships,
@@ -32,6 +24,7 @@ from tillworks.operators.overlap import (
     partner_counts,
 )
 from tillworks.operators.quantiles import exact_quantiles
+from tillworks.operators.skew import SLICE_ROWS_SETTING, GroupSplit
 
 
 @pytest.fixture(params=[7, 1_000], ids=["sliced", "whole"])
@@ -98,6 +91,22 @@ def test_ordered_measures_equal_a_loop(spark, group_by):
     assert tuples(result, "n", *measures) == sorted(expected)
 
 
+@pytest.mark.usefixtures("either_slicing")
+def test_group_totals_equal_a_loop(spark):
+    random = Random(8)
+    rows = [(random.choice(["hot"] * 5 + [None] * 3 + list("abcdefg")), n % 4) for n in range(60)]
+    table = frame(spark, "g string, v int", rows)
+    split = GroupSplit.of(table, ["g"])
+
+    def values(group):
+        return [value for other, value in rows if other == group]
+
+    summed = tuples(split.with_totals(table, total=F.sum("v")))
+    assert Counter(summed) == Counter((*row, sum(values(row[0]))) for row in rows)
+    tallied = tuples(split.tally(table, width=F.count("*")))
+    assert Counter(tallied) == {(g, v, values(g).count(v), len(set(values(g)))): 1 for g, v in rows}
+
+
 @pytest.mark.usefixtures("either_slicing")
 def test_quantiles_are_the_values_at_their_positions(spark):
     random = Random(3)

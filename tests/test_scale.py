@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table
 from tillworks.operators.joins import join_lookup
-from tillworks.operators.ordered import SLICE_ROWS_SETTING, RowNumber, in_order
+from tillworks.operators.ordered import RowNumber, in_order
 from tillworks.operators.overlap import (
     Memberships,
     narrow_links,
     overlapping_pairs,
     partner_counts,
 )
+from tillworks.operators.skew import SLICE_ROWS_SETTING, GroupSplit
 from tillworks.quality import queries as quality
 from tillworks.reports import queries as reports
-from tillworks.reports.sales import join_sales, sku_sales, with_saved_sales
+from tillworks.reports.sales import join_sales, order_lines, sku_sales, with_saved_sales
 from tillworks.sources import queries as sources
 from tillworks.sources.inputs import Shop
 
@@ -82,6 +83,19 @@ def test_a_hot_group_is_split_under_a_window(skewed_items):
     assert_evenly_spread(in_order(skewed_items, ["order_id"], ["id"], nth=RowNumber()))
 
 
+@pytest.mark.usefixtures("cluster")
+def test_a_hot_group_is_split_when_it_is_totalled(skewed_items):
+    split = GroupSplit.of(skewed_items, ["order_id"])
+    assert_evenly_spread(split.with_totals(skewed_items, size=F.count("*")))
+    assert_evenly_spread(split.tally(skewed_items, size=F.count("*")))
+
+
+@pytest.mark.usefixtures("cluster")
+def test_order_lines_reuse_the_partitioning_of_their_join(plan_of):
+    plan = plan_of(lambda spark, data_dir: order_lines(Shop.from_folder(spark, data_dir)))
+    assert plan.count("hashpartitioning") == 2
+
+
 def test_a_giant_basket_is_never_paired_up(spark):
     # Pairing its members would take over a billion rows.
     giant = spark.range(50_000).select(F.lit(-1).alias("basket"), F.col("id").alias("sku"))

@@ -1,6 +1,5 @@
 """How much will sell, and how much of each supply to order for it."""
 
-from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,7 +85,10 @@ def restock_plan(shop: Shop, week_start: date, history_weeks: int = 26) -> DataF
         recent.groupBy("store_id", "sku", weeks_ago)
         .agg(F.sum("units").alias("units"))
         .groupBy("store_id", "sku")
-        .agg(F.concat(idle_weeks, F.sort_array(sold)).alias("weekly"))
+        .agg(
+            F.concat(idle_weeks, F.sort_array(sold)).alias("weekly"),
+            (F.sum("units") / history_weeks).alias("mean_units"),
+        )
     )
     stores = shop.stores.select(F.col("id").alias("store_id"))
     margins = _unit_margins(recent, shop.supplies)
@@ -95,21 +97,23 @@ def restock_plan(shop: Shop, week_start: date, history_weeks: int = 26) -> DataF
 
     # Rounding first keeps a product that is a whole number from being pushed up by float error.
     position = F.ceil(F.round(F.col("service_level") * history_weeks, 9)).cast("int")
-    order = F.col("order_units")
+    order, expected_use = F.col("order_units"), F.col("expected_use")
+    met = F.aggregate("weekly", F.lit(0.0), lambda so_far, units: so_far + F.least(units, order))
     return (
         planned.withColumn("service_level", _service_level())
         .withColumn("order_units", or_zero(F.get("weekly", position - 1)))
+        .withColumn("expected_use", met / history_weeks)
         .select(
             "store_id",
             "supply_id",
             "sku",
             "perishable",
-            _weekly_mean(lambda units: units).alias("mean_units"),
+            "mean_units",
             "service_level",
             order,
             (order * F.col("supply_cost")).cast(TOTAL).alias("order_cost"),
-            _weekly_mean(lambda units: F.greatest(order - units, F.lit(0))).alias("expected_left"),
-            _weekly_mean(lambda units: F.greatest(units - order, F.lit(0))).alias("expected_short"),
+            (order - expected_use).alias("expected_left"),
+            (F.col("mean_units") - expected_use).alias("expected_short"),
         )
     )
 
@@ -148,8 +152,3 @@ def _service_level() -> Column:
         .when(margin > 0, margin / (margin + waste))
         .otherwise(0.0)
     )
-
-
-def _weekly_mean(of_week: Callable[[Column], Column]) -> Column:
-    added = F.aggregate("weekly", F.lit(0.0), lambda so_far, units: so_far + of_week(units))
-    return added / F.size("weekly")

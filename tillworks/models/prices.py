@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import utc_midnight
 from tillworks.operators.joins import join_lookup
+from tillworks.operators.skew import GroupSplit
 from tillworks.reports.sales import order_lines
 from tillworks.sources.inputs import Shop
 from tillworks.storage.scratch import materialize
@@ -26,6 +27,7 @@ def learn_prices(shop: Shop, cutoff: date, passes: int = 3) -> DataFrame:
     training = order_lines(shop).where(usable & (F.col("ordered_at") < utc_midnight(cutoff)))
     total = F.col("amount").cast("double").alias("total")
     lines = materialize(training.select("order_id", "sku", "units", "order_units", total))
+    orders = GroupSplit.of(lines, ["order_id"])
 
     units = F.sum("units").alias("train_units")
     per_item = F.percentile_approx(F.col("total") / F.col("order_units"), 0.5, 200)
@@ -37,7 +39,6 @@ def learn_prices(shop: Shop, cutoff: date, passes: int = 3) -> DataFrame:
     correction = F.exp(F.sum(weight * error) / F.sum(weight))
     for _ in range(passes):
         valued = join_lookup(lines, materialize(prices), ["sku"])
-        predictions = valued.groupBy("order_id").agg(F.sum(value).alias("predicted"))
-        compared = join_lookup(valued, predictions, ["order_id"]).groupBy("sku")
+        compared = orders.with_totals(valued, predicted=F.sum(value)).groupBy("sku")
         prices = compared.agg(units, (F.first("price") * correction).alias("price"))
     return prices

@@ -17,9 +17,10 @@ from tillworks.session import side_by_side
 from tillworks.sources.inputs import Shop
 from tillworks.storage.scratch import materialize, materialize_measured
 
-# A customer is a fan of this many products, and general popularity weighs as much as this many
-# fans.
+# A customer is a fan of this many products.
 FAVOURITES = 3
+
+# General popularity weighs as much as this many fans.
 PRIOR_FANS = 10
 
 

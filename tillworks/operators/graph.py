@@ -46,15 +46,12 @@ def page_rank(
     what its members give and hands every member that sum less its own part.
 
     A pass that moves no score by more than ``tolerance`` times the teleport share leaves each score
-    within ``tolerance`` of its exact value, because the exact scores are the response to that
-    share.
+    within ``tolerance`` of its exact value, as the exact scores are the response to that share.
     """
     if not 0 < damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie between 0 and 1, and tolerance must be positive")
-    weights = links.select(F.col("a").alias("member"), "weight")
-    wide = None
-    if memberships.wide_groups is not None:
-        wide = materialize(memberships.in_wide_groups(memberships.rows))
+    weights, wide = links.select(F.col("a").alias("member"), "weight"), memberships.wide
+    if wide is not None:
         weights = weights.unionByName(wide.select("member", (F.col("width") - 1).alias("weight")))
 
     members, totals = materialize_measured(

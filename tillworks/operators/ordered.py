@@ -2,26 +2,22 @@
 
 A Spark window sends each group through one task. Here the groups that are too large for that are
 range-partitioned into slices of consecutive rows. The window runs within each slice, and a small
-table carries over what each slice needs to know about its neighbours. A sample picks the large
-groups, which decides only how evenly the work is spread and never the result.
+table carries over what each slice needs to know about its neighbours.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from functools import partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillworks.operators.joins import join_lookup
+from tillworks.operators.skew import GroupSplit, slice_rows
 from tillworks.storage.scratch import materialize, materialize_measured
 
-SLICE_ROWS_SETTING = "spark.tillworks.sliceRows"
-DEFAULT_SLICE_ROWS = 200_000
-SAMPLES_PER_SLICE = 20
-
-# These bound the two broadcast tables. A group that is not among the largest MAX_LARGE_GROUPS holds
-# a negligible share of the rows, and takes the plain window.
-MAX_LARGE_GROUPS = 10_000
+# With ``skew.MAX_LARGE_GROUPS``, this bounds the broadcast table of what slices carry over.
 MAX_SLICES = 20_000
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
@@ -120,27 +116,13 @@ def in_order(
     descending. Null is a group like any other, and no ``group_by`` makes all rows one group.
     Grouped rows are read several times, so ``materialize`` them if they are costly to compute.
     """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if not group_by:
-        rows, needed = materialize_measured(rows, F.count("*") / slice_rows)
-        if needed <= 1:
-            return _over_groups(rows, group_by, order_by, measures)
-        return _over_slices(rows.withColumn("_group", F.lit(0)), order_by, measures, needed)
-
-    keyed = rows.withColumn("_group", F.struct(*group_by))
-    sample = keyed.select("_group").sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
-    slices = (F.count("*") / min(slice_rows, SAMPLES_PER_SLICE)).alias("slices")
-    large = sample.groupBy("_group").agg(slices).where(F.col("slices") > 1)
-    large, needed = materialize_measured(
-        large.orderBy(F.desc("slices")).limit(MAX_LARGE_GROUPS), F.sum("slices")
-    )
-    if not needed:
-        return _over_groups(rows, group_by, order_by, measures)
-    in_small = keyed.join(F.broadcast(large), "_group", "left_anti").drop("_group")
-    in_large = keyed.join(F.broadcast(large), "_group", "left_semi")
-    return _over_groups(in_small, group_by, order_by, measures).unionByName(
-        _over_slices(in_large, order_by, measures, needed)
-    )
+    window = {"group_by": group_by, "order_by": order_by, "measures": measures}
+    whole, sliced = partial(_over_groups, **window), partial(_over_slices, **window)
+    if group_by:
+        split = GroupSplit.of(rows, group_by)
+        return split.apply(rows, whole, partial(sliced, slices=split.slices))
+    rows, slices = materialize_measured(rows, F.count("*") / slice_rows(rows.sparkSession))
+    return sliced(rows, slices=slices) if slices > 1 else whole(rows)
 
 
 def _over_groups(
@@ -157,17 +139,18 @@ def _over_groups(
 
 def _over_slices(
     rows: DataFrame,
+    group_by: Sequence[str],
     order_by: Sequence[Column | str],
     measures: Mapping[str, Measure],
     slices: float,
 ) -> DataFrame:
     # Range boundaries are drawn anew on every evaluation, so they are fixed by writing the rows.
-    ranged = rows.repartitionByRange(min(ceil(slices), MAX_SLICES), "_group", *order_by)
+    ranged = rows.repartitionByRange(min(ceil(slices), MAX_SLICES), *group_by, *order_by)
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
-    place, key = F.struct(*order_by), ["_group", "_slice"]
+    place, key = F.struct(*order_by), [*group_by, "_slice"]
     summaries = F.struct(*(each.summary(place).alias(name) for name, each in measures.items()))
-    neighbours = Window.partitionBy("_group").orderBy("_slice")
+    neighbours = Window.partitionBy(*group_by).orderBy("_slice")
     carries = (
         each.carry(F.col("summary")[name], neighbours).alias(name)
         for name, each in measures.items()
@@ -182,4 +165,5 @@ def _over_slices(
     results = {
         name: each.result(within, F.col("_carried")[name]) for name, each in measures.items()
     }
-    return sliced.join(F.broadcast(carried), key).withColumns(results).drop(*key, "_carried")
+    informed = join_lookup(sliced, F.broadcast(carried), key, nulls_match=True)
+    return informed.withColumns(results).drop("_slice", "_carried")

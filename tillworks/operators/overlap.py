@@ -12,15 +12,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import or_zero
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import all_known, union_all
 from tillworks.operators.ordered import RowNumber, in_order
-from tillworks.session import side_by_side
-from tillworks.storage.scratch import materialize
+from tillworks.operators.skew import GroupSplit
+from tillworks.storage.scratch import materialize, materialize_measured
 
 NARROW_WIDTH_SETTING = "spark.tillworks.narrowGroupWidth"
 DEFAULT_NARROW_WIDTH = 100
@@ -31,45 +31,41 @@ class Memberships:
     """Which ``member`` is in which ``group``, with the counts that every use of it needs.
 
     Attributes:
-        rows: The distinct pairs of group and member.
+        rows: The distinct pairs of group and member, with the group's ``width`` in members.
         sizes: Per member, its ``size``: the number of groups it is in.
-        wide_groups: The ``width`` of each group above ``narrow_width``; None if there is none.
+        wide: The rows of the groups above ``narrow_width``; None if there is no such group.
     """
 
     rows: DataFrame
     sizes: DataFrame
-    wide_groups: DataFrame | None
+    wide: DataFrame | None
     group_count: int
     narrow_width: int
 
     @classmethod
     def of(cls, rows: DataFrame, group: str, member: str) -> Memberships:
-        """The memberships in two columns. Nulls and repeats are ignored."""
-        spark = rows.sparkSession
+        """The memberships in two columns, without nulls and repeats. The rows are read twice."""
+        spark, width = rows.sparkSession, F.col("width")
         narrow_width = int(spark.conf.get(NARROW_WIDTH_SETTING, str(DEFAULT_NARROW_WIDTH)))
-        known = rows.where(all_known(group, member)).select(group, member)
-        rows = materialize(known.toDF("group", "member").distinct())
-
-        is_wide, tally = F.col("width") > narrow_width, Observation()
-        widths = rows.groupBy("group").agg(F.count("*").alias("width"))
-        widths = widths.observe(tally, F.count("*").alias("all"), F.count_if(is_wide).alias("wide"))
-        sizes = rows.groupBy("member").agg(F.count("*").alias("size"))
-        sizes, wide_groups = side_by_side(
-            spark, [lambda: materialize(sizes), lambda: materialize(widths.where(is_wide))]
+        pairs = rows.where(all_known(group, member)).select(group, member).toDF("group", "member")
+        split = GroupSplit.of(pairs, ["group"])
+        tallied = split.tally(pairs, width=F.count("*"), least=F.min("member"))
+        is_least = (F.col("member") == F.col("least")).alias("is_least")
+        rows, groups = materialize_measured(
+            tallied.select("group", "member", width, is_least),
+            F.struct(F.count_if("is_least").alias("all"), F.max(width).alias("widest")),
         )
-        if not tally.get["wide"]:
-            wide_groups = None
-        return cls(rows, sizes, wide_groups, tally.get["all"], narrow_width)
+        rows = rows.drop("is_least")
 
-    def in_narrow_groups(self, rows: DataFrame) -> DataFrame:
-        """Those of the given memberships whose group is narrow."""
-        if self.wide_groups is None:
-            return rows
-        return join_lookup(rows, self.wide_groups, ["group"], "left_anti")
+        sizes = materialize(rows.groupBy("member").agg(F.count("*").alias("size")))
+        has_wide = groups.all and groups.widest > narrow_width
+        wide = materialize(rows.where(width > narrow_width)) if has_wide else None
+        return cls(rows, sizes, wide, groups.all, narrow_width)
 
-    def in_wide_groups(self, rows: DataFrame) -> DataFrame:
-        """Those of the given memberships whose group is wide, with its ``width``."""
-        return join_lookup(rows, self.wide_groups, ["group"])
+    @property
+    def narrow(self) -> DataFrame:
+        """The rows of the groups that are narrow enough to be paired up, and hold a pair."""
+        return self.rows.where(F.col("width").between(2, self.narrow_width))
 
 
 def overlapping_pairs(
@@ -83,7 +79,6 @@ def overlapping_pairs(
     A pair's similarity is the groups it shares divided by the groups that hold either member.
     """
     sizes = memberships.sizes.where(F.col("size") >= max(min_size, min_shared))
-    rows = join_lookup(memberships.rows, sizes, ["member"])
     size_a, size_b = F.col("size_a"), F.col("size_b")
     top, bottom = min_similarity.as_integer_ratio()
 
@@ -98,15 +93,15 @@ def overlapping_pairs(
         possible = meetings.where((F.col("a") < F.col("b")) & enough(F.least(size_a, size_b)))
         return possible.groupBy("a", "b", size_a, size_b).agg(F.count("*").alias("shared"))
 
-    meetings = _narrow_meetings(memberships.in_narrow_groups(rows))
-    if memberships.wide_groups is None:
+    meetings = _narrow_meetings(join_lookup(memberships.narrow, sizes, ["member"]))
+    if memberships.wide is None:
         return count_shared(meetings).where(enough(F.col("shared")))
 
     # All members rank groups alike, and a pair shares more groups than either sets aside. The last
     # group it shares is therefore set aside by neither, and the pair meets there.
-    wide = materialize(memberships.in_wide_groups(rows))
-    ranked = in_order(wide, ["member"], [-F.col("width"), "group"], nth=RowNumber())
-    wide = materialize(ranked.withColumn("aside", F.col("nth") <= slack(F.col("size"))))
+    ranked = in_order(memberships.wide, ["member"], [-F.col("width"), "group"], nth=RowNumber())
+    sized = join_lookup(ranked, sizes, ["member"])
+    wide = materialize(sized.withColumn("aside", F.col("nth") <= slack(F.col("size"))))
     paired = wide.where(~F.col("aside"))
     meetings = meetings.unionByName(_wide_meetings(paired, paired, memberships.narrow_width))
 
@@ -122,7 +117,7 @@ def overlapping_pairs(
 
 def narrow_links(memberships: Memberships) -> DataFrame:
     """For members ``a`` and ``b``, in both orders, the ``weight``: the narrow groups they share."""
-    meetings = _narrow_meetings(_unsized(memberships.in_narrow_groups(memberships.rows)))
+    meetings = _narrow_meetings(_unsized(memberships.narrow))
     links = meetings.where(F.col("a") != F.col("b")).groupBy("a", "b")
     return links.agg(F.count("*").alias("weight"))
 
@@ -132,10 +127,10 @@ def partner_counts(memberships: Memberships, links: DataFrame) -> DataFrame:
 
     Everyone in a member's widest group is a partner, so that group is counted and not listed.
     """
-    if memberships.wide_groups is None:
+    if memberships.wide is None:
         return links.groupBy(F.col("a").alias("member")).agg(F.count("*").alias("partners"))
 
-    wide = _unsized(materialize(memberships.in_wide_groups(memberships.rows)))
+    wide = _unsized(memberships.wide)
     widest = wide.groupBy("member").agg(F.max(F.struct("width", "group")).alias("widest"))
     widest = materialize(widest.select("member", "widest.*"))
     lesser = wide.join(widest, ["member", "group"], "left_anti")

@@ -90,7 +90,8 @@ def similar_products(
 
     Size and prefix filters rule out most pairs unseen, and unlike hashing they miss none.
     """
-    buyers = Memberships.of(sales(shop), group="customer_id", member="sku")
+    purchases = materialize(sales(shop).select("customer_id", "sku").distinct())
+    buyers = Memberships.of(purchases, group="customer_id", member="sku")
     shared = F.col("shared")
     return overlapping_pairs(buyers, min_similarity=min_similarity, min_size=min_buyers).select(
         F.col("a").alias("sku_a"),

@@ -15,6 +15,7 @@ from tillworks.functions.money import parse_money
 from tillworks.functions.times import utc_month
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import all_known
+from tillworks.operators.skew import GroupSplit
 from tillworks.sources.inputs import Shop
 from tillworks.storage.scratch import materialize
 
@@ -74,14 +75,11 @@ def order_lines(shop: Shop) -> DataFrame:
 
     ``order_units`` counts all items of the order, and ``all_named`` says that each has a SKU.
     """
-    by_line = shop.items.where(all_known("order_id")).groupBy("order_id", "sku")
-    lines = by_line.agg(F.count("*").alias("units"))
-    sizes = lines.groupBy("order_id").agg(
-        F.sum("units").alias("order_units"), F.every(F.isnotnull("sku")).alias("all_named")
+    sold = sales(shop).select("order_id", "sku", "store_id", "ordered_at", "amount")
+    lines = GroupSplit.of(shop.items, ["order_id"]).tally(
+        sold, order_units=F.sum("count"), all_named=F.every(all_known("sku"))
     )
-    orders = priced(shop.orders).withColumnRenamed("id", "order_id")
-    sized = sizes.join(orders.select("order_id", "store_id", "ordered_at", "amount"), "order_id")
-    return join_lookup(lines, sized, ["order_id"])
+    return lines.withColumnRenamed("count", "units")
 
 
 def sku_sales(shop: Shop) -> DataFrame:
