@@ -6,9 +6,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.tables import awkward_tables, write_inputs
-from tillworks.operators.overlap import NARROW_WIDTH_SETTING
-from tillworks.operators.skew import SLICE_ROWS_SETTING
+from tests.tables import TINY_LIMITS, awkward_tables, write_inputs
 from tillworks.storage.dataset import Dataset
 
 # An offset of 5:45 exposes any calendar arithmetic that leans on the session's time zone.
@@ -56,8 +54,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 
 @pytest.fixture
 def tiny_limits(configure: Callable[[dict], None]) -> None:
-    """Makes a few rows count as a huge group, so that the code for huge groups runs."""
-    configure({SLICE_ROWS_SETTING: 6, NARROW_WIDTH_SETTING: 3})
+    configure(TINY_LIMITS)
 
 
 @pytest.fixture

@@ -12,9 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillworks.operators.overlap import NARROW_WIDTH_SETTING
+from tillworks.operators.skew import SLICE_ROWS_SETTING
 from tillworks.sources.inputs import Shop
 from tillworks.sources.schemas import INPUT_SCHEMAS, SHOP_PREFIX
 
+# Settings that make a few rows count as a huge group, so that the code for huge groups runs.
+TINY_LIMITS = {SLICE_ROWS_SETTING: 6, NARROW_WIDTH_SETTING: 3}
+
 
 def at(text: str) -> datetime:
     """An ISO time in UTC."""

@@ -1,8 +1,11 @@
 """Every query that SQL can state returns exactly what its DuckDB statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.comparison import assert_matches_sql, stated_queries
+from tests.comparison import assert_same_table, run_sql, stated_queries
+from tests.tables import TINY_LIMITS
 from tillworks.plans import queries as plans
 from tillworks.plans import queries_sql as plans_sql
 from tillworks.quality import queries as quality
@@ -24,24 +27,37 @@ MODULES = [
     (streaming, streaming_sql),
 ]
 
-pytestmark = pytest.mark.parametrize(
-    ("query", "statement"),
-    [
-        pytest.param(query, statement, id=query.__name__)
-        for queries, statements in MODULES
-        for query, statement in stated_queries(queries, statements)
-    ],
-)
+CASES = [
+    pytest.param(query, statement, id=query.__name__)
+    for queries, statements in MODULES
+    for query, statement in stated_queries(queries, statements)
+]
+
+# The inputs and the settings for each. On the awkward rows, every group is treated as huge.
+INPUTS = {"awkward_dir": TINY_LIMITS, "sample_dir": {}, "empty_dir": {}}
+
 
+@pytest.fixture(scope="module", params=INPUTS)
+def started(request, spark):
+    """An input folder and the future result of each selected query on it.
 
-@pytest.mark.usefixtures("tiny_limits")
-def test_on_awkward_rows_with_every_group_treated_as_huge(spark, awkward_dir, query, statement):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, statement)
+    Jobs this small leave most cores idle, so several queries run at once.
+    """
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for name, value in INPUTS[request.param].items():
+        session.conf.set(name, value)
 
+    def run(query):
+        return query(session, data_dir).toArrow()
 
-def test_on_the_sample(spark, sample_dir, query, statement):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, statement)
+    tests = [test.callspec.params for test in request.session.items if test.path == request.path]
+    selected = [test["query"] for test in tests if test["started"] == request.param]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield data_dir, {query: pool.submit(run, query) for query in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, statement)
+@pytest.mark.parametrize(("query", "statement"), CASES)
+def test_result_equals_its_statement(started, query, statement):
+    data_dir, results = started
+    assert_same_table(results[query].result(), run_sql(data_dir, statement))

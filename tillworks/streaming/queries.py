@@ -72,4 +72,4 @@ def stream_items_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset.temporary(spark)
     job = partial(views.match_items, dataset, read_input(spark, data_dir, "shop_orders"))
     backfill(job, *(read_input(spark, data_dir, feed) for feed in ("item_feed", "order_feed")))
-    return dataset.read(views.ITEM_MATCHES)
+    return dataset.read(views.ITEM_MATCHES).drop("seq")

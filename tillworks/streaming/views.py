@@ -81,28 +81,28 @@ def match_items(
     """Keep ``item_matches``: every fed item with its order's columns, or unmatched while it waits.
 
     Either may come first. An order that the feed has not sent is taken from ``stored_orders``.
+    ``seq`` is that of the item's current record.
     """
-    new_items, new_orders = keyed_rows(item_feed), keyed_rows(order_feed)
-    arrivals = union_all([new_items.withColumn("is_item", F.lit(True)), new_orders])
+    new_items = keyed_rows(item_feed).withColumnRenamed(KEY, "item_id")
+    new_orders = keyed_rows(order_feed)
 
     def update(batch: DataFrame) -> None:
-        sent_items = batch.where("is_item").select(*new_items.columns)
-        sent_orders = batch.where(F.isnull("is_item")).select(*new_orders.columns)
-        earlier_items = feed_table(dataset, f"{ITEM_MATCHES}_items")
-        touched, items, orders = side_by_side(
+        sent_items = batch.where(all_known("item_id")).select(*new_items.columns)
+        sent_orders = batch.where(all_known(KEY)).select(*new_orders.columns)
+        matches = dataset.table(ITEM_MATCHES, ["item_id"])
+        touched, orders = side_by_side(
             dataset.spark,
             [
-                partial(_touched_items, earlier_items, sent_items, sent_orders),
-                partial(earlier_items.merge, sent_items),
+                partial(_touched_items, matches, sent_items, sent_orders),
                 partial(feed_table(dataset, f"{ITEM_MATCHES}_orders").merge, sent_orders),
             ],
         )
         wanted = touched.select(F.col("order_id").alias(KEY)).distinct()
         versions = union_all([orders.lookup(wanted), stored_orders.join(wanted, KEY, "left_semi")])
-        matches = _with_orders(touched, latest_per_key(versions, [KEY], ["seq"]))
-        dataset.commit(items, orders, dataset.table(ITEM_MATCHES, ["item_id"]).put(matches))
+        rematched = _with_orders(touched, latest_per_key(versions, [KEY], ["seq"]).drop("seq"))
+        dataset.commit(orders, matches.put(rematched))
 
-    return each_batch(arrivals, update)
+    return each_batch(union_all([new_items, new_orders]), update)
 
 
 def _follow(
@@ -130,16 +130,16 @@ def _add(
     return add_to_totals(dataset.table(name, key), increments, count=next(iter(sums)))
 
 
-def _touched_items(items: Table, sent_items: DataFrame, sent_orders: DataFrame) -> DataFrame:
-    """The latest row of every item that a batch sends, or whose order it sends."""
+def _touched_items(matches: Table, sent_items: DataFrame, sent_orders: DataFrame) -> DataFrame:
+    """The latest record of every item that a batch sends, or whose order it sends."""
     versions = [sent_items]
-    if items.segments:
-        versions.append(items.lookup(sent_items.select(KEY)))
-        versions.append(items.lookup(sent_orders.select(F.col(KEY).alias("order_id"))))
-    return materialize(latest_per_key(union_all(versions), [KEY], ["seq"]))
+    if matches.segments:
+        mentions = sent_items.select("item_id"), sent_orders.select(F.col(KEY).alias("order_id"))
+        versions += [matches.lookup(each).select(*sent_items.columns) for each in mentions]
+    return materialize(latest_per_key(union_all(versions), ["item_id"], ["seq"]))
 
 
 def _with_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     found = orders.select(F.lit(True).alias("matched"), "*").withColumnRenamed(KEY, "order_id")
-    joined = join_lookup(items.withColumnRenamed(KEY, "item_id"), found, ["order_id"], "left")
-    return joined.drop("seq").withColumn("matched", F.col("matched").isNotNull())
+    joined = join_lookup(items, found, ["order_id"], "left")
+    return joined.withColumn("matched", F.col("matched").isNotNull())
