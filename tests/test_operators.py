@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.tables import frame, tuples
 from tillworks.operators.graph import component_roots, page_rank
 from tillworks.operators.itemsets import frequent_sets
-from tillworks.operators.joins import join_lookup, left_join_many
+from tillworks.operators.joins import join_lookup, left_join_many, not_stored
 from tillworks.operators.keys import latest_per_key
 from tillworks.operators.ordered import GroupSum, Next, Previous, RowNumber, RunningSum, in_order
 from tillworks.operators.overlap import (
@@ -137,6 +137,7 @@ def test_null_keys_match_only_on_request(spark):
         *matched,
     ]
     assert tuples(join_lookup(rows, lookup, ["k"], "left_anti")) == [(None, "none"), (2, "two")]
+    assert tuples(not_stored(rows, lookup, ["k"])) == [(None, "none"), (2, "two")]
     assert tuples(left_join_many(lookup, rows, ["k"])) == tuples(lookup.join(rows, "k", "left"))
 
 

@@ -39,6 +39,16 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), match, how).drop(*renamed.values())
 
 
+def not_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key a far larger table lacks. The rows are read twice.
+
+    An anti join would shuffle the whole table. This one narrows it to the rows' keys first, which
+    Spark broadcasts while they are few.
+    """
+    present = stored.select(*key).join(rows.select(*key).distinct(), list(key), "left_semi")
+    return join_lookup(rows, present, key, "left_anti")
+
+
 def left_join_many(one: DataFrame, many: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left-join rows with distinct keys to rows that may be skewed. Both sides are read twice."""
     unmatched = one.join(many.select(*on).distinct(), list(on), "left_anti")

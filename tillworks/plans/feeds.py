@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import or_zero
 from tillworks.operators.keys import all_known, latest_per_key, union_all
+from tillworks.operators.ordered import RunningSum, in_order
 from tillworks.session import side_by_side
+from tillworks.sources.endpoints import Endpoint
+from tillworks.sources.pages import distinct_pages
+from tillworks.sources.records import of_endpoints, opened_objects, page_elements, typed_columns
 from tillworks.storage.dataset import Dataset
 from tillworks.storage.table import Table
 
@@ -19,6 +23,27 @@ KEY = "id"
 _FEED_COLUMNS = ("seq", "run_id", "fetched_at")
 
 
+def feed_from_pages(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """An endpoint's records as a feed, in which each load is a run.
+
+    ``seq`` numbers the elements of all pages from 0. Only the pages are sorted for that, never the
+    records, and an element that is no object leaves a gap.
+    """
+    fetched = distinct_pages(of_endpoints(pages, [endpoint]))
+    listed = fetched.select("load_id", "page", "fetched_at", page_elements().alias("records"))
+    count = or_zero(F.array_size("records"))
+    placed = in_order(listed, [], ["load_id", "page"], through=RunningSum(count))
+    records = placed.withColumn("first", F.col("through") - count).select(
+        "first", "load_id", "fetched_at", F.posexplode("records").alias("pos", "record")
+    )
+    return opened_objects(records).select(
+        (F.col("first") + F.col("pos")).alias("seq"),
+        F.col("load_id").alias("run_id"),
+        "fetched_at",
+        *typed_columns(endpoint),
+    )
+
+
 def value_columns(feed: DataFrame) -> list[str]:
     """The columns that describe the record itself, other than its key."""
     return [name for name in feed.columns if name not in (KEY, *_FEED_COLUMNS)]
@@ -97,7 +122,7 @@ def change_summary(stored: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def _stored_states(stored: DataFrame, feed: DataFrame, values: Sequence[str]) -> DataFrame:
-    mentioned = stored.join(feed.select(KEY), KEY, "left_semi")
+    mentioned = stored.join(feed.select(KEY).distinct(), KEY, "left_semi")
     return mentioned.select(KEY, F.struct(*values).alias("state"))
 
 

@@ -170,6 +170,11 @@ def merge_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.read(SUPPLIES.name).select("id", "sku", "name", "cost", "perishable", "load_id")
 
 
+def pages_to_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order records of all pages as a numbered feed, which the history jobs take as input."""
+    return feeds.feed_from_pages(read_input(spark, data_dir, "api_pages"), ORDERS)
+
+
 def enforce_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item record as kept, superseded or rejected within its run."""
     feed = read_input(spark, data_dir, "item_feed")

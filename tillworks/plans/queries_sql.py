@@ -158,6 +158,13 @@ MERGE_COMPOSITE_KEY = f"""
 WITH {RECORDS}
 SELECT id, sku, name, cost, perishable, load_id FROM ({_winners(_SUPPLY_VERSIONS, "id, sku")})"""
 
+PAGES_TO_FEED = f"""
+WITH {RECORDS}
+SELECT row_number() OVER (ORDER BY load_id, page, pos) - 1 AS seq, load_id AS run_id, fetched_at,
+       {typed_fields("id", *_FIELDS["orders"])}
+FROM records JOIN fetched USING (load_id, endpoint, page) WHERE endpoint = 'orders'
+QUALIFY json_type(record) = 'OBJECT'"""
+
 ENFORCE_PRIMARY_KEY = """
 SELECT *, CASE WHEN id IS NULL THEN 'rejected'
                WHEN seq = max(seq) OVER (PARTITION BY run_id, id) THEN 'kept'

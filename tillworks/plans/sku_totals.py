@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import total
+from tillworks.operators.joins import join_lookup
 from tillworks.plans.feeds import feed_table, keyed_rows
-from tillworks.reports.sales import join_sales
+from tillworks.reports.sales import join_sales, priced
 from tillworks.session import side_by_side
 from tillworks.storage.changes import WEIGHT, add_to_totals, apply_changes, pending_changes
 from tillworks.storage.dataset import Dataset
@@ -48,9 +49,7 @@ def update_sku_totals(dataset: Dataset, order_feed: DataFrame, item_feed: DataFr
         )
         their_items = items.lookup(order_changes.select(F.col("id").alias("order_id")))
         their_orders = new_orders.lookup(item_changes.select(F.col("order_id").alias("id")))
-        moved = join_sales(their_items, order_changes, keep=[WEIGHT]).unionByName(
-            join_sales(item_changes, their_orders, keep=[WEIGHT])
-        )
+        moved = _sales(their_items, order_changes).unionByName(_sales(item_changes, their_orders))
         increments = materialize(_weighted_totals(moved))
         totals = add_to_totals(dataset.table(TABLE), increments, count="total_sales")
     dataset.commit(new_orders, new_items, totals)
@@ -62,6 +61,12 @@ def read_sku_totals(dataset: Dataset) -> DataFrame:
     return dataset.read(TABLE).select("sku", "total_sales", revenue.alias("total_revenue"))
 
 
+def _sales(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The sales of the items and orders, with the weight of whichever side holds changes."""
+    by_order = priced(orders).withColumnRenamed("id", "order_id")
+    return join_lookup(items, by_order, ["order_id"]).select("sku", "amount", WEIGHT)
+
+
 def _weighted_totals(sales: DataFrame) -> DataFrame:
     weight, amount = F.col(WEIGHT), F.col("amount")
     return sales.groupBy("sku").agg(

@@ -11,6 +11,7 @@ from tillworks.functions import json_values
 from tillworks.functions.money import or_zero
 from tillworks.functions.times import SECOND, micros_between
 from tillworks.operators.generated import literal_rows
+from tillworks.operators.joins import not_stored
 from tillworks.operators.keys import union_all
 from tillworks.session import side_by_side
 from tillworks.sources.endpoints import SHOP_ENDPOINTS, SHOP_TABLES
@@ -102,7 +103,7 @@ def unloaded_records(shop: Shop, loads: DataFrame, pages: DataFrame) -> DataFram
     stored = union_all(
         shop.table(name).select(F.lit(name).alias("endpoint"), "id") for name in SHOP_TABLES
     )
-    return unread.join(stored, ["endpoint", "id"], "left_anti")
+    return not_stored(materialize(unread), stored, ["endpoint", "id"])
 
 
 def _seconds() -> Column:

@@ -29,8 +29,13 @@ def listed_records(pages: DataFrame) -> DataFrame:
 
 def object_records(pages: DataFrame) -> DataFrame:
     """One row per JSON object on the pages, with its origin and its fields."""
-    objects = _listed(pages).where(F.col("record").startswith("{"))
-    return objects.select(*PAGE_KEY, "pos", json_values.fields(F.col("record")).alias(FIELDS))
+    return opened_objects(_listed(pages))
+
+
+def opened_objects(rows: DataFrame) -> DataFrame:
+    """The rows whose ``record`` is a JSON object, with its fields in place of it."""
+    objects = rows.where(F.col("record").startswith("{"))
+    return objects.withColumn(FIELDS, json_values.fields(F.col("record"))).drop("record")
 
 
 def decode(pages: DataFrame) -> DataFrame:

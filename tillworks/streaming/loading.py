@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions.times import SECOND, micros_between
-from tillworks.operators.joins import join_lookup
+from tillworks.operators.joins import not_stored
 from tillworks.operators.keys import all_known
 from tillworks.plans.feeds import KEY, merge_feed
 from tillworks.plans.ingest import ingest
@@ -21,6 +21,9 @@ from tillworks.streaming.batches import each_batch
 FETCH_HEALTH = "fetch_health"
 LATE_ORDERS = "late_orders"
 
+# The most tasks that the copies of one page are spread over.
+COPY_SALTS = 256
+
 
 def merge_records(dataset: Dataset, name: str, feed: DataFrame) -> DataStreamWriter:
     """Merge each batch of a feed into the named table; see ``plans.feeds.merge_feed``."""
@@ -46,9 +49,12 @@ def monitor_fetches(
     fetches = pages.select(*PAGE_KEY, "fetched_at", "http_status")
     if max_delay:
         fetches = fetches.withWatermark("fetched_at", max_delay)
-    status = F.col("http_status")
+    status, page = F.col("http_status"), [*PAGE_KEY, "fetched_at"]
+    # A stream's copies are dropped only after the shuffle, so a salted step thins them out first.
     health = (
-        fetches.dropDuplicates([*PAGE_KEY, "fetched_at"])
+        fetches.withColumn("salt", F.spark_partition_id() % COPY_SALTS)
+        .dropDuplicates([*page, "salt"])
+        .dropDuplicates(page)
         .groupBy("endpoint", F.window("fetched_at", "1 hour", "15 minutes"))
         .agg(
             F.count("*").alias("pages"),
@@ -79,10 +85,7 @@ def watch_late_orders(
     is_late = delay > allowed // timedelta(microseconds=1)
 
     def update(batch: DataFrame) -> None:
-        # The stored orders are narrowed first, so a small batch does not make Spark shuffle them.
-        known = stored.join(batch.select(KEY).distinct(), KEY, "left_semi").select(KEY)
-        new = join_lookup(batch.where(all_known(KEY)), known, [KEY], "left_anti")
-        sightings = new.select(
+        sightings = not_stored(batch.where(all_known(KEY)), stored, [KEY]).select(
             KEY,
             "seq",
             "store_id",
