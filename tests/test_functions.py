@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import at, frame, tuples
 from tillworks.functions import json_values
-from tillworks.functions.money import parse_money, parse_rate, ratio
+from tillworks.functions.money import contained_tax, parse_money, parse_rate, ratio
 from tillworks.functions.times import parse_time, utc_date, utc_hour_start, utc_month
 
 few_large_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -77,6 +77,18 @@ def test_ratios_round_once_and_away_from_zero(spark, cents):
             assert quotient == ((n / d).quantize(Decimal("0.01"), ROUND_HALF_UP) if d else None)
 
 
+def test_tax_is_exact_for_rates_with_many_places(spark):
+    rates = ["0", "1", "0.2", "0.05999999865889549", "0.999999999999999999999999", "1234567"]
+    totals = ["0", "0.01", "-0.01", "0.03", "1125.26", "-4.87", "9999999999999999.99"]
+    cases = [(Decimal(total), rate) for total in totals for rate in rates]
+    rows = frame(spark, "gross decimal(20,2), rate string", cases)
+    taxed = rows.withColumn("tax", contained_tax(F.col("gross"), parse_rate("rate")))
+    with localcontext(prec=80):
+        for gross, rate, tax in tuples(taxed):
+            exact = gross * Decimal(rate) / (1 + Decimal(rate))
+            assert tax == exact.quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
 def test_times_are_utc_unless_they_have_an_offset(spark):
     readable = {
         "2024-03-01T10:00:00": "2024-03-01T10:00",

@@ -1,7 +1,10 @@
 """Extraction from a service, and whole runs on top of it."""
 
+from dataclasses import replace
 from http.client import IncompleteRead
 
+from pyspark import TaskContext
+
 from tests.service import BASE_URL, fake_service, requests_in
 from tests.tables import frame, load, page, tuples
 from tillworks import Endpoint, PageArchive, extract, ingest, retry_failed_pages, run_from_service
@@ -50,6 +53,23 @@ def test_an_open_ended_scan_stops_and_no_page_is_requested_twice(spark, tmp_path
         assert pages.count() == len(requests_in(log)) == 400
 
 
+def test_a_task_that_dies_midway_still_lands_each_page_once(spark, tmp_path):
+    log = tmp_path / "log"
+    service = fake_service({("orders", n): [{"id": n}] for n in range(1, 9)}, log)
+    answer = service.open_url
+
+    def die_once(request, timeout):
+        if "page=3&" in request.full_url and TaskContext.get().attemptNumber() == 0:
+            raise MemoryError("the executor is lost")
+        return answer(request, timeout)
+
+    archive = PageArchive(spark, str(tmp_path / "pages"))
+    loads = frame(spark, "api_loads", [load(1, max_pages=8)])
+    pages = extract(replace(service, open_url=die_once), loads, archive, [ORDERS])
+    assert tuples(classify(pages), "page", "status") == [(n, "ok") for n in range(1, 9)]
+    assert len(requests_in(log)) > 8
+
+
 def test_a_run_leaves_a_dataset_that_the_queries_can_read(spark, dataset, tmp_path):
     answers = {
         ("orders", 1): [{"id": "o", "order_total": "n/a"}],

@@ -16,6 +16,7 @@ from tillworks.operators.overlap import (
 )
 from tillworks.operators.skew import SLICE_ROWS_SETTING, GroupSplit
 from tillworks.quality import queries as quality
+from tillworks.reports import breakdowns
 from tillworks.reports import queries as reports
 from tillworks.reports.sales import join_sales, order_lines, sku_sales, with_saved_sales
 from tillworks.sources import queries as sources
@@ -111,6 +112,8 @@ def test_a_giant_basket_is_never_paired_up(spark):
 @pytest.mark.parametrize(
     "query",
     [
+        breakdowns.sku_reach,
+        breakdowns.supply_usage,
         reports.top_products,
         reports.supply_performance,
         reports.supply_utilization,
@@ -132,7 +135,7 @@ def test_top_reports_sort_nothing_whole_and_read_only_what_they_need(plan_of):
     supply_plan = plan_of(reports.supply_performance)
     assert "TakeOrderedAndProject" in supply_plan
     assert "rangepartitioning" not in supply_plan
-    assert "order_total" not in supply_plan
+    assert "order_total" not in supply_plan + plan_of(breakdowns.supply_usage)
     assert re.findall("ReadSchema: (.*)", plan_of(reports.sku_counts)) == ["struct<sku:string>"]
 
 

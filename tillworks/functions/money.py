@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 AMOUNT = "decimal(10,2)"
 TOTAL = "decimal(20,2)"
-RATE = "decimal(15,10)"
+RATE = "decimal(34,24)"
 
 # Spark's cast also takes exponents, tabs and non-Latin digits, none of which is money.
 _UNSIGNED = r"(?:\d++\.?+\d*+|\.\d++)"
@@ -67,3 +67,13 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``, to two places; null where ``whole`` is zero."""
     return ratio(part * 100, whole)
+
+
+def contained_tax(gross: Column, rate: Column) -> Column:
+    """The tax in a total that includes it, rounded half away from zero.
+
+    It is the total less its net part, as a product with a long rate would not fit in a decimal.
+    """
+    cents, divisor = to_cents(F.abs(gross)), rate + 1
+    net = F.call_function("div", cents, divisor) + (cents % divisor * 2 > divisor).cast("int")
+    return from_cents(F.when(gross < 0, net - cents).otherwise(cents - net))

@@ -16,13 +16,15 @@ REACH_DAYS = 28
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most purchased products with customer reach, revenue, profit and margin."""
     shop = Shop.from_folder(spark, data_dir)
-    return products.top_products(sales.sku_sales(shop), shop.supplies)
+    totals = sales.leading_sku_sales(shop, products.TOP_PRODUCTS)
+    return products.top_products(totals, shop.supplies)
 
 
 def best_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single most purchased product, with profit figures where its cost is known."""
     shop = Shop.from_folder(spark, data_dir)
-    return products.best_seller(products.top_products(sales.sku_sales(shop), shop.supplies, 1))
+    totals = sales.leading_sku_sales(shop, count=1)
+    return products.best_seller(products.top_products(totals, shop.supplies, limit=1))
 
 
 def category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,9 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def supply_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most used supplies with unit cost, customer reach and total cost."""
     shop = Shop.from_folder(spark, data_dir)
-    return supplies.supply_performance(sales.sku_sales(shop), shop.supplies)
+    needed = ["sku", "total_sales", "unique_customers"]
+    totals = sales.leading_sku_sales(shop, supplies.TOP_SUPPLIES, shop.supplies, needed)
+    return supplies.supply_performance(totals, shop.supplies)
 
 
 def perishable_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

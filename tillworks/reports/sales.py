@@ -17,7 +17,10 @@ from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import all_known
 from tillworks.operators.skew import GroupSplit
 from tillworks.sources.inputs import Shop
-from tillworks.storage.scratch import materialize
+from tillworks.storage.scratch import materialize, materialize_measured
+
+# How many SKUs beyond a top list's length are examined, in case some leaders' orders are unknown.
+SPARE_CONTENDERS = 3
 
 
 def priced(orders: DataFrame) -> DataFrame:
@@ -76,9 +79,8 @@ def order_lines(shop: Shop) -> DataFrame:
     ``order_units`` counts all items of the order, and ``all_named`` says that each has a SKU.
     """
     sold = sales(shop).select("order_id", "sku", "store_id", "ordered_at", "amount")
-    lines = GroupSplit.of(shop.items, ["order_id"]).tally(
-        sold, order_units=F.sum("count"), all_named=F.every(all_known("sku"))
-    )
+    orders = GroupSplit.of(shop.items.where(all_known("order_id")), ["order_id"])
+    lines = orders.tally(sold, order_units=F.sum("count"), all_named=F.every(all_known("sku")))
     return lines.withColumnRenamed("count", "units")
 
 
@@ -99,6 +101,32 @@ def sku_sales(shop: Shop) -> DataFrame:
     )
 
 
+def leading_sku_sales(
+    shop: Shop, count: int, among: DataFrame | None = None, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    """These ``columns`` of ``sku_sales`` for at least the best sellers ``among`` a table's SKUs.
+
+    A SKU cannot have more sales than items, and items can be counted without the join. So only the
+    items of the commonest SKUs are joined. Where ties or unknown orders leave it in doubt that
+    the best ``count`` are among those, all SKUs are totalled instead.
+    """
+    sku, wanted = F.col("sku"), count + SPARE_CONTENDERS
+    bounds = shop.items.groupBy(sku).agg(F.count("*").alias("bound"))
+    if among is not None:
+        bounds = bounds.join(among.select(sku).distinct(), "sku", "left_semi")
+    commonest = bounds.orderBy(F.desc("bound")).take(wanted + 1)
+    if len(commonest) <= wanted or commonest[count - 1].bound == commonest[wanted].bound:
+        return sku_sales(shop).select(*columns)
+
+    contenders = [row.sku for row in commonest[:wanted]]
+    their_items = shop.items.where(sku.isin(contenders) | (sku.isNull() & (None in contenders)))
+    totals, unbeatable = materialize_measured(
+        sku_sales(shop.with_tables(items=their_items)).select(*columns),
+        F.count_if(F.col("total_sales") > commonest[wanted].bound),
+    )
+    return totals if unbeatable >= count else sku_sales(shop).select(*columns)
+
+
 def sales_cube(shop: Shop) -> DataFrame:
     """Units, distinct orders and distinct customers by store, category and month, with subtotals.
 

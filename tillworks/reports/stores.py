@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import TOTAL, or_zero, parse_money, parse_rate, percent, ratio, total
+from tillworks.functions.money import (
+    TOTAL,
+    contained_tax,
+    or_zero,
+    parse_money,
+    parse_rate,
+    percent,
+    total,
+)
 from tillworks.functions.times import HOUR, period_index, utc_date, utc_month
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import all_known
@@ -39,8 +47,8 @@ def monthly_profit(shop: Shop) -> DataFrame:
     )
     rates = shop.stores.select(F.col("id").alias("store_id"), parse_rate("tax_rate").alias("rate"))
 
-    revenue, rate, supply_cost = F.col("revenue"), F.col("rate"), or_zero("supply_cost")
-    tax = ratio(revenue * rate, rate + 1)
+    revenue, supply_cost = F.col("revenue"), or_zero("supply_cost")
+    tax = contained_tax(revenue, F.col("rate"))
     return (
         takings.join(costs, month, "left")
         .join(rates, "store_id")

@@ -27,6 +27,9 @@ logger = logging.getLogger(__name__)
 
 FIRST_WAVE_PAGES = 5 * BATCH_PAGES
 
+# The answers that a task holds in memory before it passes them on.
+HELD_ANSWERS = 200
+
 
 @dataclass(frozen=True)
 class Service:
@@ -134,8 +137,8 @@ def _fetcher(
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, BATCH_PAGES):
-                answers = [answer(row) for row in batch.slice(start, BATCH_PAGES).to_pylist()]
+            for start in range(0, batch.num_rows, HELD_ANSWERS):
+                answers = [answer(row) for row in batch.slice(start, HELD_ANSWERS).to_pylist()]
                 yield pa.RecordBatch.from_pylist(answers, schema)
 
     return fetch
