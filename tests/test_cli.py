@@ -44,6 +44,7 @@ def test_load_retry_ask_and_undo(spark, run, monkeypatch, tmp_path):
     assert "TEA-1" not in run("report", *root)
     assert run("history", *root, "--rows", 2).split()[-2:] == [str(good_version + 1), "items"]
     run("restore", good_version, *root)
+    assert "/shop/items/" in run("obsolete", dataset.version, *root)
     run("query", "sku_counts", tmp_path / "shop", "--output", tmp_path / "out")
     assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(1, "TEA-1", 1)]
 

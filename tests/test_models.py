@@ -11,7 +11,7 @@ from tests.comparison import assert_same_table, run_sql
 from tests.tables import at, shop_of, tuples
 from tillworks.functions.duckdb_sql import SALES
 from tillworks.functions.times import utc_midnight
-from tillworks.models import customers, demand, prices, queries, recommendations
+from tillworks.models import customers, demand, prices, queries, recommendations, restocking
 from tillworks.sources.inputs import Shop
 
 CUTOFF = queries.HELD_OUT_QUARTER
@@ -182,14 +182,14 @@ def test_the_restock_plan_orders_the_cheapest_quantity(spark):
         ],
     )
     margin = 7.00 - 5.25
-    waste = {"box": 1.50 * demand.HOLDING_COST_SHARE, "cream": 3.00, "glaze": 0.75}
+    waste = {"box": 1.50 * restocking.HOLDING_COST_SHARE, "cream": 3.00, "glaze": 0.75}
 
     def loss(supply, stock):
         return np.mean(
             [max(stock - n, 0) * waste[supply] + max(n - stock, 0) * margin for n in weekly_units]
         )
 
-    plan = demand.restock_plan(shop, date(2024, 2, 26), history_weeks=len(weekly_units))
+    plan = restocking.restock_plan(shop, date(2024, 2, 26), history_weeks=len(weekly_units))
     rows = tuples(plan, "supply_id", "order_units", "expected_left", "expected_short")
     assert [row[:2] for row in rows] == [("box", 8), ("cream", 1), ("glaze", 4)]
     for supply, _, left, short in rows:
@@ -197,13 +197,28 @@ def test_the_restock_plan_orders_the_cheapest_quantity(spark):
         assert left * waste[supply] + short * margin == pytest.approx(least)
 
 
+def test_weeks_before_a_store_opened_do_not_count_as_idle(spark):
+    opened = {"old": at("2020-01-01"), "new": at("2024-02-12"), "not yet": at("2025-01-01")}
+    days = ["2024-02-12", "2024-02-25"]
+    shop = shop_of(
+        spark,
+        stores=[(store, None, time, None) for store, time in opened.items()],
+        orders=[(store + day, "C", store, at(day), "$4") for store in opened for day in days],
+        items=[(store + day, store + day, "PIE") for store in opened for day in days],
+        supplies=[("cream", None, "PIE", "$2", True)],
+    )
+    plan = restocking.restock_plan(shop, date(2024, 2, 26), history_weeks=8)
+    planned = tuples(plan, "store_id", "mean_units", "order_units")
+    assert planned == [("new", 1.0, 1), ("not yet", 1.0, 1), ("old", 0.25, 0)]
+
+
 @pytest.mark.parametrize(
     "model",
     [
         lambda shop: customers.return_probabilities(shop.orders, CUTOFF).drop("returned"),
         lambda shop: prices.learn_prices(shop, CUTOFF),
         lambda shop: demand.forecast_demand(shop, CUTOFF).drop("actual_units"),
-        lambda shop: demand.restock_plan(shop, CUTOFF),
+        lambda shop: restocking.restock_plan(shop, CUTOFF),
         lambda shop: recommendations.recommend(shop, CUTOFF),
     ],
     ids=["returns", "prices", "forecast", "restocking", "recommendations"],

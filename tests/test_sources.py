@@ -61,9 +61,8 @@ def test_failed_pages_are_set_aside_and_the_rest_pass(spark, dataset):
     pages = frame(spark, "api_pages", [*good, *timeouts, page(1, "orders", 7, "busy", 503)])
     assert tuples(quarantine_failures(dataset, pages)) == good
     assert tuples(dataset.read(FAILED_PAGES))[-1] == (1, "orders", 7, 503, "busy", "http_error")
-    assert tuples(
-        failed_ranges(dataset.read(FAILED_PAGES)), "first_page", "last_page", "reason"
-    ) == [
+    ranges = failed_ranges(dataset.read(FAILED_PAGES))
+    assert tuples(ranges, "first_page", "last_page", "reason") == [
         (1, 2, "no_response"),
         (4, 4, "no_response"),
         (6, 6, "no_response"),
@@ -72,8 +71,8 @@ def test_failed_pages_are_set_aside_and_the_rest_pass(spark, dataset):
 
 
 def test_scans_stop_after_three_empty_batches(spark):
-    # Per load: its settings and pages with a record, then batches, end page, early stop, read,
-    # missed.
+    # Each case is a load's settings, its pages with a record, and the outcome of its scan:
+    # batches, end page, whether it stopped early, records read and records missed.
     cases = [
         ((1, None), [*range(1, 21), *range(81, 101)], (4, 80, True, 20, 20)),
         ((1, None), [*range(1, 21), *range(80, 101)], (5, 100, False, 41, 0)),

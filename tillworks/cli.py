@@ -120,6 +120,12 @@ def _restore(options: argparse.Namespace) -> int:
     return 0
 
 
+def _obsolete(options: argparse.Namespace) -> int:
+    for folder in _open(options).obsolete_folders(options.version):
+        print(folder)
+    return 0
+
+
 def _session() -> SparkSession:
     return session_builder().getOrCreate()
 
@@ -201,6 +207,8 @@ def _parser() -> argparse.ArgumentParser:
     command("history", _history, "list a dataset's latest versions", dataset, shown)
     restore = command("restore", _restore, "return a dataset to an earlier version", dataset)
     restore.add_argument("version", type=int)
+    obsolete = command("obsolete", _obsolete, "list the folders that may be deleted", dataset)
+    obsolete.add_argument("version", type=int, help="the oldest version to keep readable")
     return parser
 
 

@@ -1,16 +1,15 @@
-"""How much will sell, and how much of each supply to order for it."""
+"""How much of each product will sell."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import TOTAL, or_zero
-from tillworks.functions.times import utc_date, utc_midnight
+from tillworks.functions.money import or_zero
+from tillworks.functions.times import utc_date
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import all_known
-from tillworks.reports.sales import order_lines, sales
-from tillworks.reports.supplies import costed_supplies, unit_costs
+from tillworks.reports.sales import sales
 from tillworks.sources.inputs import Shop
 from tillworks.storage.scratch import materialize
 
@@ -22,21 +21,19 @@ MIN_HISTORY_DAYS = 28
 # A day that outsells the same weekday of the nearby weeks by more than this factor is a one-off.
 SPIKE_FACTOR = 2
 
-# The part of its cost that a leftover durable supply loses in a week. A perishable one loses all.
-HOLDING_COST_SHARE = 0.02
-
 
 def forecast_demand(shop: Shop, first_day: date, days: int = 28) -> DataFrame:
     """Daily units of every product sold before ``first_day``, for that many days from it.
 
     The chain's recent level on each weekday is shared out by the products' long-run rates of sale.
-    A one-off, such as a bulk order, is not expected to recur. For judging the forecast,
-    ``actual_units`` holds what sold and ``baseline_units`` what sold on that weekday in the last
-    week before it.
+    A one-off, such as a bulk order, is not expected to recur.
+
+    For judging the forecast, ``actual_units`` holds what sold, and ``baseline_units`` what sold on
+    the same weekday in the week before ``first_day``.
     """
     day, units = F.col("day"), F.col("units")
     offset = F.datediff(utc_date("ordered_at"), F.lit(first_day)).alias("day")
-    by_day = sales(shop).where(all_known("sku")).where(offset < days).groupBy("sku", offset)
+    by_day = sales(shop).where(all_known("sku") & (offset < days)).groupBy("sku", offset)
     daily = materialize(by_day.agg(F.count("*").alias("units")))
     history = daily.where(day < 0)
     chain = materialize(_chain_days(history))
@@ -65,59 +62,6 @@ def forecast_demand(shop: Shop, first_day: date, days: int = 28) -> DataFrame:
     )
 
 
-def restock_plan(shop: Shop, week_start: date, history_weeks: int = 26) -> DataFrame:
-    """How much of each supply each store should order for the week from ``week_start``.
-
-    This is the newsvendor rule. A unit too few loses the product's margin, and a unit too many
-    loses the supply's cost if it spoils (or may spoil) and a holding cost if not. The
-    ``service_level`` is the first loss as a share of both, and the order is that quantile of the
-    store's weekly sales in the weeks before. A product that a store did not sell in those weeks
-    gets no rows.
-    """
-    time, end = F.col("ordered_at"), utc_midnight(week_start)
-    in_history = (time >= utc_midnight(week_start - timedelta(weeks=history_weeks))) & (time < end)
-    recent = materialize(order_lines(shop.with_tables(orders=shop.orders.where(in_history))))
-
-    weeks_ago = F.floor((F.datediff(F.lit(week_start), utc_date(time)) - 1) / 7)
-    sold = F.collect_list("units")
-    idle_weeks = F.array_repeat(F.lit(0).cast("bigint"), history_weeks - F.size(sold))
-    demand = (
-        recent.groupBy("store_id", "sku", weeks_ago)
-        .agg(F.sum("units").alias("units"))
-        .groupBy("store_id", "sku")
-        .agg(
-            F.concat(idle_weeks, F.sort_array(sold)).alias("weekly"),
-            (F.sum("units") / history_weeks).alias("mean_units"),
-        )
-    )
-    stores = shop.stores.select(F.col("id").alias("store_id"))
-    margins = _unit_margins(recent, shop.supplies)
-    supplies = join_lookup(costed_supplies(shop.supplies), margins, ["sku"], "left")
-    planned = join_lookup(supplies, join_lookup(demand, stores, ["store_id"]), ["sku"])
-
-    # Rounding first keeps a product that is a whole number from being pushed up by float error.
-    position = F.ceil(F.round(F.col("service_level") * history_weeks, 9)).cast("int")
-    order, expected_use = F.col("order_units"), F.col("expected_use")
-    met = F.aggregate("weekly", F.lit(0.0), lambda so_far, units: so_far + F.least(units, order))
-    return (
-        planned.withColumn("service_level", _service_level())
-        .withColumn("order_units", or_zero(F.get("weekly", position - 1)))
-        .withColumn("expected_use", met / history_weeks)
-        .select(
-            "store_id",
-            "supply_id",
-            "sku",
-            "perishable",
-            "mean_units",
-            "service_level",
-            order,
-            (order * F.col("supply_cost")).cast(TOTAL).alias("order_cost"),
-            (order - expected_use).alias("expected_left"),
-            (F.col("mean_units") - expected_use).alias("expected_short"),
-        )
-    )
-
-
 def _chain_days(daily: DataFrame) -> DataFrame:
     """Per day, the units ``sold`` in all, and how many of them are ``usual`` for its weekday."""
     weeks = Window.partitionBy(F.pmod("day", 7)).orderBy("day")
@@ -131,24 +75,3 @@ def _faded_mean(units: Column, age: Column, half_life: float, min_periods: int =
     fade = 0.5 ** (1 / half_life)
     periods = F.greatest(F.max(age) + 1, F.lit(min_periods))
     return F.sum(units * F.pow(fade, age)) * (1 - fade) / (1 - F.pow(fade, periods))
-
-
-def _unit_margins(lines: DataFrame, supplies: DataFrame) -> DataFrame:
-    """Per SKU, its items' mean share of their orders' totals, less the cost of all its supplies."""
-    takings = F.sum(F.col("amount") * F.col("units") / F.col("order_units"))
-    by_sku = lines.where(all_known("amount")).groupBy("sku")
-    prices = by_sku.agg((takings / F.sum("units")).alias("price"))
-    margin = (F.col("price") - F.col("unit_cost")).cast("double").alias("margin")
-    return prices.join(unit_costs(supplies), "sku").select("sku", margin)
-
-
-def _service_level() -> Column:
-    """The best chance of not running out; one half where the margin or the cost is unknown."""
-    margin = F.col("margin")
-    lost_share = F.when(~F.col("perishable"), HOLDING_COST_SHARE).otherwise(1.0)
-    waste = F.greatest(F.col("supply_cost").cast("double"), F.lit(0.0)) * lost_share
-    return (
-        F.when(margin.isNull() | F.col("supply_cost").isNull(), 0.5)
-        .when(margin > 0, margin / (margin + waste))
-        .otherwise(0.0)
-    )

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.models import customers, demand, prices, recommendations
+from tillworks.models import customers, demand, prices, recommendations, restocking
 from tillworks.sources.inputs import Shop
 
 # The stored history ends with 2024. Its last quarter, or last four weeks, are held out for judging.
@@ -37,7 +37,7 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supply_restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each store should order for the coming week, trading spoilage against running out."""
-    return demand.restock_plan(Shop.from_folder(spark, data_dir), PLANNED_WEEK)
+    return restocking.restock_plan(Shop.from_folder(spark, data_dir), PLANNED_WEEK)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

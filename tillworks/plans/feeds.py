@@ -14,8 +14,8 @@ from tillworks.operators.keys import all_known, latest_per_key, union_all
 from tillworks.operators.ordered import RunningSum, in_order
 from tillworks.session import side_by_side
 from tillworks.sources.endpoints import Endpoint
-from tillworks.sources.pages import distinct_pages
-from tillworks.sources.records import of_endpoints, opened_objects, page_elements, typed_columns
+from tillworks.sources.pages import PAGE_KEY, distinct_pages, record_counts
+from tillworks.sources.records import object_records, of_endpoints, typed_columns
 from tillworks.storage.dataset import Dataset
 from tillworks.storage.table import Table
 
@@ -26,18 +26,15 @@ _FEED_COLUMNS = ("seq", "run_id", "fetched_at")
 def feed_from_pages(pages: DataFrame, endpoint: Endpoint) -> DataFrame:
     """An endpoint's records as a feed, in which each load is a run.
 
-    ``seq`` numbers the elements of all pages from 0. Only the pages are sorted for that, never the
-    records, and an element that is no object leaves a gap.
+    ``seq`` numbers the elements of all pages from 0, so one that is no object leaves a gap. Only
+    the pages' record counts are sorted for that, never their records.
     """
-    fetched = distinct_pages(of_endpoints(pages, [endpoint]))
-    listed = fetched.select("load_id", "page", "fetched_at", page_elements().alias("records"))
-    count = or_zero(F.array_size("records"))
-    placed = in_order(listed, [], ["load_id", "page"], through=RunningSum(count))
-    records = placed.withColumn("first", F.col("through") - count).select(
-        "first", "load_id", "fetched_at", F.posexplode("records").alias("pos", "record")
-    )
-    return opened_objects(records).select(
-        (F.col("first") + F.col("pos")).alias("seq"),
+    fetched = of_endpoints(pages, [endpoint])
+    counts = in_order(record_counts(fetched), [], PAGE_KEY, end=RunningSum("record_count"))
+    starts = counts.select(*PAGE_KEY, (F.col("end") - F.col("record_count")).alias("start"))
+    placed = distinct_pages(fetched).join(starts, list(PAGE_KEY))
+    return object_records(placed, keep=["start", "fetched_at"]).select(
+        (F.col("start") + F.col("pos")).alias("seq"),
         F.col("load_id").alias("run_id"),
         "fetched_at",
         *typed_columns(endpoint),

@@ -16,8 +16,7 @@ from tillworks.storage.dataset import Dataset
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the ``INPUT_SCHEMAS`` tables, with its declared schema.
 
-    The folder is either a dataset that loads have filled, or an export with a ``<name>.parquet``
-    for each table.
+    The folder is a dataset that loads have filled, or an export with a ``<name>.parquet`` for each.
     """
     dataset = Dataset.at(spark, data_dir)
     if dataset is None:

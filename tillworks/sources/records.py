@@ -27,14 +27,9 @@ def listed_records(pages: DataFrame) -> DataFrame:
     return _listed(pages).withColumn("record", json_values.as_text(F.col("record")))
 
 
-def object_records(pages: DataFrame) -> DataFrame:
-    """One row per JSON object on the pages, with its origin and its fields."""
-    return opened_objects(_listed(pages))
-
-
-def opened_objects(rows: DataFrame) -> DataFrame:
-    """The rows whose ``record`` is a JSON object, with its fields in place of it."""
-    objects = rows.where(F.col("record").startswith("{"))
+def object_records(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per JSON object on the pages: its origin, its fields and the ``keep`` columns."""
+    objects = _listed(pages, *keep).where(F.col("record").startswith("{"))
     return objects.withColumn(FIELDS, json_values.fields(F.col("record"))).drop("record")
 
 
@@ -77,5 +72,5 @@ def keyless_records(decoded: DataFrame, endpoints: Sequence[Endpoint]) -> DataFr
     return decoded.where(F.col("pos").isNotNull() & ~keyed).select(*PAGE_KEY, "pos", content)
 
 
-def _listed(pages: DataFrame) -> DataFrame:
-    return pages.select(*PAGE_KEY, F.posexplode(page_elements()).alias("pos", "record"))
+def _listed(pages: DataFrame, *keep: str) -> DataFrame:
+    return pages.select(*PAGE_KEY, *keep, F.posexplode(page_elements()).alias("pos", "record"))
