@@ -70,6 +70,13 @@ def test_return_probabilities_rank_well_and_are_calibrated(spark, data_dir):
     assert ((found.probability - found.returned) ** 2).mean() <= 0.8 * found.returned.var(ddof=0)
 
 
+def test_without_history_to_learn_from_recent_customers_are_likelier_to_return(spark):
+    last_orders = {"recent": at("2024-09-21"), "away": at("2024-07-03")}
+    shop = shop_of(spark, orders=[(key, key, "S", time, "$5") for key, time in last_orders.items()])
+    chances = customers.return_probabilities(shop.orders, CUTOFF)
+    assert tuples(chances, "customer_id", "probability") == [("away", 0.5), ("recent", 0.9)]
+
+
 def test_learned_prices_halve_the_error_of_a_flat_price(spark, data_dir):
     learned = result(queries.sku_price_model, spark, data_dir).set_index("sku")
     sold = table(

@@ -45,6 +45,9 @@ def return_probabilities(orders: DataFrame, cutoff: date, horizon_days: int = 90
 
     A logistic regression learns from the same question asked one horizon earlier, whose answers
     were all known by the cut-off. Later orders fill ``returned`` and affect nothing else.
+
+    A business too young to have both answers gets a rule instead: the longer a customer has stayed
+    away, the lower the chance, down to one half after a whole horizon.
     """
     past = _histories(orders, cutoff - timedelta(horizon_days), horizon_days)
     examples, counts = materialize_measured(
@@ -58,8 +61,8 @@ def return_probabilities(orders: DataFrame, cutoff: date, horizon_days: int = 90
         )
         predicted = regression.fit(examples).transform(present)
     else:
-        base_rate = (counts.returned + 1) / (counts.all + 2)
-        predicted = present.withColumn("probability", F.lit(base_rate))
+        by_absence = horizon_days / (horizon_days + F.col("idle_days"))
+        predicted = present.withColumn("probability", by_absence)
     return predicted.select(
         "customer_id", "past_orders", "last_order_at", "returned", "probability"
     )
