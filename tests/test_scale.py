@@ -73,6 +73,16 @@ def test_a_giant_order_is_split_in_the_sales_join(spark, skewed_items):
     assert_evenly_spread(join_sales(skewed_items, spark.range(ROWS).withColumns(blanks)))
 
 
+@pytest.mark.usefixtures("cluster")
+def test_a_giant_order_is_split_among_the_order_lines(spark, skewed_items):
+    blanks = dict.fromkeys(["customer_id", "store_id", "ordered_at", "order_total"], F.lit(""))
+    tables = {
+        "orders": spark.range(ROWS).withColumns(blanks),
+        "items": skewed_items.withColumn("sku", F.col("id")),
+    }
+    assert_evenly_spread(order_lines(Shop(tables.get)))
+
+
 @pytest.mark.usefixtures("cluster")
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(skewed_items):
     sizes = skewed_items.groupBy("order_id").count()

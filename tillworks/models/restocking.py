@@ -30,16 +30,16 @@ def restock_plan(shop: Shop, week_start: date, history_weeks: int = 26) -> DataF
     in_history = (time >= utc_midnight(week_start - timedelta(weeks=history_weeks))) & (time < end)
     recent = materialize(order_lines(shop.with_tables(orders=shop.orders.where(in_history))))
 
-    margins = _unit_margins(recent, shop.supplies)
-    supplies = join_lookup(costed_supplies(shop.supplies), margins, ["sku"], "left")
     demand = _weekly_demand(recent, shop.stores, week_start, history_weeks)
+    products = demand.join(_unit_margins(recent, shop.supplies), "sku", "left")
 
     weeks, order, expected_use = F.size("weekly"), F.col("order_units"), F.col("expected_use")
     # Rounding first keeps a position that is a whole number from being pushed up by float error.
     position = F.ceil(F.round(F.col("service_level") * weeks, 9)).cast("int")
     met = F.aggregate("weekly", F.lit(0.0), lambda so_far, units: so_far + F.least(units, order))
     return (
-        join_lookup(supplies.withColumn("service_level", _service_level()), demand, ["sku"])
+        join_lookup(costed_supplies(shop.supplies), products, ["sku"])
+        .withColumn("service_level", _service_level())
         .withColumn("order_units", or_zero(F.get("weekly", position - 1)))
         .withColumn("expected_use", met / weeks)
         .select(

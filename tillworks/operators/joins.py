@@ -27,6 +27,8 @@ def join_lookup(
     ``how`` is inner, left, left_semi or left_anti, and ``where`` a further condition for a match.
     The keys are compared null-safely, which partitions differently from any aggregate and so gives
     the join shuffles of its own. Spark still broadcasts a lookup that it finds to be small.
+
+    Do not chain two of these on the same key: they would share their shuffles with each other.
     """
     if not nulls_match:
         lookup = lookup.where(all_known(*on))

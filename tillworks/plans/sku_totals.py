@@ -20,7 +20,7 @@ TABLE = "sku_totals"
 def build_sku_totals(dataset: Dataset) -> None:
     """Write the totals of the dataset's orders and items as they stand."""
     sales = join_sales(dataset.read("items"), dataset.read("orders"))
-    totals = _weighted_totals(sales.withColumn(WEIGHT, F.lit(1)))
+    totals = _weighted_totals(_counted_once(sales))
     dataset.commit(dataset.new_table(TABLE, ["sku"]).overwrite(totals))
 
 
@@ -49,8 +49,9 @@ def update_sku_totals(dataset: Dataset, order_feed: DataFrame, item_feed: DataFr
         )
         their_items = items.lookup(order_changes.select(F.col("id").alias("order_id")))
         their_orders = new_orders.lookup(item_changes.select(F.col("order_id").alias("id")))
-        moved = _sales(their_items, order_changes).unionByName(_sales(item_changes, their_orders))
-        increments = materialize(_weighted_totals(moved))
+        by_orders = _weighted_sales(_counted_once(their_items), order_changes)
+        by_items = _weighted_sales(item_changes, _counted_once(their_orders))
+        increments = materialize(_weighted_totals(by_orders.unionByName(by_items)))
         totals = add_to_totals(dataset.table(TABLE), increments, count="total_sales")
     dataset.commit(new_orders, new_items, totals)
 
@@ -61,10 +62,15 @@ def read_sku_totals(dataset: Dataset) -> DataFrame:
     return dataset.read(TABLE).select("sku", "total_sales", revenue.alias("total_revenue"))
 
 
-def _sales(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The sales of the items and orders, with the weight of whichever side holds changes."""
-    by_order = priced(orders).withColumnRenamed("id", "order_id")
-    return join_lookup(items, by_order, ["order_id"]).select("sku", "amount", WEIGHT)
+def _counted_once(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(WEIGHT, F.lit(1))
+
+
+def _weighted_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The sales of weighted items and orders. An order's items are added up before the join."""
+    lines = items.groupBy("order_id", "sku").agg(F.sum(WEIGHT).alias("units"))
+    sales = join_lookup(lines, priced(orders).withColumnRenamed("id", "order_id"), ["order_id"])
+    return sales.select("sku", "amount", (F.col("units") * F.col(WEIGHT)).alias(WEIGHT))
 
 
 def _weighted_totals(sales: DataFrame) -> DataFrame:

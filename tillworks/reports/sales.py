@@ -78,10 +78,12 @@ def order_lines(shop: Shop) -> DataFrame:
 
     ``order_units`` counts all items of the order, and ``all_named`` says that each has a SKU.
     """
-    sold = sales(shop).select("order_id", "sku", "store_id", "ordered_at", "amount")
-    orders = GroupSplit.of(shop.items.where(all_known("order_id")), ["order_id"])
-    lines = orders.tally(sold, order_units=F.sum("count"), all_named=F.every(all_known("sku")))
-    return lines.withColumnRenamed("count", "units")
+    items = shop.items.where(all_known("order_id")).select("order_id", "sku")
+    split = GroupSplit.of(items, ["order_id"])
+    lines = split.tally(items, order_units=F.sum("count"), all_named=F.every(all_known("sku")))
+    orders = priced(shop.orders).withColumnRenamed("id", "order_id")
+    details = orders.select("order_id", "store_id", "ordered_at", "amount")
+    return lines.withColumnRenamed("count", "units").join(details, "order_id")
 
 
 def sku_sales(shop: Shop) -> DataFrame:
