@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.labels import sku_category
-from tillworks.functions.money import parse_money
+from tillworks.functions.money import or_zero, parse_money
 from tillworks.functions.times import utc_month
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import all_known
@@ -109,24 +109,29 @@ def leading_sku_sales(
     """These ``columns`` of ``sku_sales`` for at least the best sellers ``among`` a table's SKUs.
 
     A SKU cannot have more sales than items, and items can be counted without the join. So only the
-    items of the commonest SKUs are joined. Where ties or unknown orders leave it in doubt that
-    the best ``count`` are among those, all SKUs are totalled instead.
+    items of the commonest SKUs are joined. Where ties or unknown orders leave the best ``count`` in
+    doubt, a second pass takes every SKU with enough items to match the last of them.
     """
+
+    def totals_of(items: DataFrame) -> DataFrame:
+        return sku_sales(shop.with_tables(items=items)).select(*columns)
+
     sku, wanted = F.col("sku"), count + SPARE_CONTENDERS
     bounds = shop.items.groupBy(sku).agg(F.count("*").alias("bound"))
     if among is not None:
         bounds = bounds.join(among.select(sku).distinct(), "sku", "left_semi")
     commonest = bounds.orderBy(F.desc("bound")).take(wanted + 1)
     if len(commonest) <= wanted or commonest[count - 1].bound == commonest[wanted].bound:
-        return sku_sales(shop).select(*columns)
+        return totals_of(shop.items)
 
     contenders = [row.sku for row in commonest[:wanted]]
     their_items = shop.items.where(sku.isin(contenders) | (sku.isNull() & (None in contenders)))
-    totals, unbeatable = materialize_measured(
-        sku_sales(shop.with_tables(items=their_items)).select(*columns),
-        F.count_if(F.col("total_sales") > commonest[wanted].bound),
-    )
-    return totals if unbeatable >= count else sku_sales(shop).select(*columns)
+    ranked = F.sort_array(F.collect_list("total_sales"), asc=False)
+    totals, cutoff = materialize_measured(totals_of(their_items), or_zero(F.get(ranked, count - 1)))
+    if cutoff > commonest[wanted].bound:
+        return totals
+    rivals = materialize(bounds.where(F.col("bound") >= cutoff))
+    return totals_of(join_lookup(shop.items, rivals, ["sku"], "left_semi", nulls_match=True))
 
 
 def sales_cube(shop: Shop) -> DataFrame:
