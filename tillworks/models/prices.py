@@ -10,7 +10,7 @@ from tillworks.operators.joins import join_lookup
 from tillworks.operators.skew import GroupSplit
 from tillworks.reports.sales import order_lines
 from tillworks.sources.inputs import Shop
-from tillworks.storage.scratch import materialize
+from tillworks.storage.scratch import Passes, materialize
 
 # An order that is off by more than this in log terms, about a third, counts for less and less.
 OUTLIER_SCALE = 0.3
@@ -37,8 +37,9 @@ def learn_prices(shop: Shop, cutoff: date, passes: int = 3) -> DataFrame:
     error = F.log(F.col("total") / F.col("predicted"))
     weight = (value / F.col("predicted")) ** 2 / (1 + (error / OUTLIER_SCALE) ** 2)
     correction = F.exp(F.sum(weight * error) / F.sum(weight))
+    estimates = Passes()
     for _ in range(passes):
-        valued = join_lookup(lines, materialize(prices), ["sku"])
+        valued = join_lookup(lines, estimates.write(prices), ["sku"])
         compared = orders.with_totals(valued, predicted=F.sum(value)).groupBy("sku")
         prices = compared.agg(units, (F.first("price") * correction).alias("price"))
     return prices

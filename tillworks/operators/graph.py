@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import union_all
 from tillworks.operators.overlap import Memberships
-from tillworks.storage.scratch import materialize, materialize_measured
+from tillworks.storage.scratch import Passes, materialize_measured
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,22 +19,24 @@ def component_roots(links: DataFrame) -> DataFrame:
     chain. A node's neighbours are only ever aggregated, never gathered.
     """
     node, other, least = F.col("node"), F.col("other"), F.col("least")
-    edges = materialize(_downward(links))
+    edge_passes, neighbour_passes = Passes(), Passes()
+    edges = edge_passes.write(_downward(links))
     while True:
         both_ways = edges.unionByName(edges.toDF("other", "node"))
         neighbours = both_ways.groupBy(node).agg(
             F.least(node, F.min(other)).alias("least"), F.count("*").alias("degree")
         )
         unsettled = F.count_if((least < node) & (F.col("degree") > 1))
-        neighbours, remaining = materialize_measured(neighbours, unsettled)
+        neighbours, remaining = materialize_measured(neighbours, unsettled, neighbour_passes.write)
         if not remaining:
+            neighbour_passes.release()
             return edges.withColumnRenamed("other", "root")
 
         upward = join_lookup(edges.toDF("other", "node"), neighbours, ["node"])
         large = upward.select(other, least).toDF("node", "other")
         parents = large.groupBy(node).agg(F.min(other).alias("least"))
         siblings = join_lookup(large, parents, ["node"]).select(other.alias("node"), least)
-        edges = materialize(_downward(siblings.unionByName(parents)))
+        edges = edge_passes.write(_downward(siblings.unionByName(parents)))
 
 
 def page_rank(
@@ -54,9 +56,11 @@ def page_rank(
     if wide is not None:
         weights = weights.unionByName(wide.select("member", (F.col("width") - 1).alias("weight")))
 
+    passes = Passes()
     members, totals = materialize_measured(
         weights.groupBy("member").agg(F.sum("weight").alias("total")),
         F.struct(F.count("*").alias("members"), F.sum("total").alias("weight")),
+        passes.write,
     )
     if not totals.members:
         return members.select("member", F.lit(0.0).alias("score"))
@@ -74,6 +78,7 @@ def page_rank(
         passed, moved = materialize_measured(
             by_member.agg(*carried, (teleport + damping * F.sum("inflow")).alias("next")),
             F.max(F.abs(F.col("next") - F.col("score"))),
+            passes.write,
         )
         if moved <= tolerance * teleport:
             return passed.select("member", F.col("next").alias("score"))

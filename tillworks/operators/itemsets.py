@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import union_all
 from tillworks.operators.overlap import Memberships
-from tillworks.storage.scratch import materialize, materialize_measured
+from tillworks.storage.scratch import Passes, materialize_measured
 
 
 def frequent_sets(memberships: Memberships, min_groups: int, min_share: Fraction) -> DataFrame:
@@ -32,12 +32,14 @@ def frequent_sets(memberships: Memberships, min_groups: int, min_share: Fraction
         .agg(F.count("*").alias("groups"))
     )
     growing = _grown(reduced.withColumn("members", F.slice("rest", 1, 0)))
+    passes = Passes()
     while True:
-        occurrences = _grown(materialize(growing.where(F.size("rest") > 0)))
+        occurrences = _grown(passes.write(growing.where(F.size("rest") > 0)))
         counted = occurrences.groupBy("members").agg(F.sum("groups").alias("groups"))
         frequent = counted.where(F.col("groups") >= needed)
         frequent, count = materialize_measured(frequent, F.count("*"))
         if not count:
+            passes.release()
             return union_all(found)
         found.append(frequent)
         growing = occurrences.join(frequent, "members", "left_semi")

@@ -1,7 +1,7 @@
 """Intermediate results, written to the shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -57,14 +57,46 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Besides cutting lineage, this tells Spark the rows' true size before it plans a join with them,
     so it broadcasts them if they are small and never shuffles the other side in vain.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows").path
-    rows.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_folder(rows.sparkSession, "rows"), partition_by)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
-    """``materialize`` the rows and evaluate one aggregate over them in the same pass."""
+def materialize_measured(
+    rows: DataFrame, measure: Column, write: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, Any]:
+    """Write the rows as a scratch table and evaluate one aggregate over them in the same pass."""
     observation = Observation()
-    written = materialize(rows.observe(observation, measure.alias("measure")))
+    written = write(rows.observe(observation, measure.alias("measure")))
     return written, observation.get["measure"]
+
+
+@contextmanager
+def scratch_job(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``scratch_scope`` that hands out a function to write the one table that outlasts it."""
+    result = scratch_folder(spark, "rows")
+    with scratch_scope():
+        yield lambda rows: _write(rows, result)
+
+
+class Passes:
+    """The successive states of a loop, of which no more than two are ever stored."""
+
+    def __init__(self) -> None:
+        self._latest: TemporaryFolder | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next state, then remove the one before it."""
+        folder = scratch_folder(rows.sparkSession, "pass")
+        written = _write(rows, folder)
+        self.release()
+        self._latest = folder
+        return written
+
+    def release(self) -> None:
+        """Remove the latest state."""
+        if self._latest is not None:
+            self._latest.remove()
+
+
+def _write(rows: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
