@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -12,6 +12,8 @@ from tillworks.storage.files import Location, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Writer = Callable[[DataFrame], DataFrame]
+
 _scoped_folders: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
 
@@ -61,7 +63,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 def materialize_measured(
-    rows: DataFrame, measure: Column, write: Callable[[DataFrame], DataFrame] = materialize
+    rows: DataFrame, measure: Column, write: Writer = materialize
 ) -> tuple[DataFrame, Any]:
     """Write the rows as a scratch table and evaluate one aggregate over them in the same pass."""
     observation = Observation()
@@ -69,12 +71,9 @@ def materialize_measured(
     return written, observation.get["measure"]
 
 
-@contextmanager
-def scratch_job(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_job(spark: SparkSession) -> AbstractContextManager[Writer]:
     """A ``scratch_scope`` that hands out a function to write the one table that outlasts it."""
-    result = scratch_folder(spark, "rows")
-    with scratch_scope():
-        yield lambda rows: _write(rows, result)
+    return Passes().job(spark)
 
 
 class Passes:
@@ -85,11 +84,17 @@ class Passes:
 
     def write(self, rows: DataFrame) -> DataFrame:
         """``materialize`` the next state, then remove the one before it."""
-        folder = scratch_folder(rows.sparkSession, "pass")
-        written = _write(rows, folder)
+        with self.job(rows.sparkSession) as finish:
+            return finish(rows)
+
+    @contextmanager
+    def job(self, spark: SparkSession) -> Iterator[Writer]:
+        """A ``scratch_scope`` that hands out a function to write the next state, which outlasts it."""
+        folder = scratch_folder(spark, "rows")
+        with scratch_scope():
+            yield lambda rows: _write(rows, folder)
         self.release()
         self._latest = folder
-        return written
 
     def release(self) -> None:
         """Remove the latest state."""
