@@ -1,5 +1,6 @@
 """Schema evolution: one schema that holds old and new rows, and reading rows under it."""
 
+import zlib
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,21 @@ from tillworks.operators.keys import exact_column
 # later widen to text can keep the original under its name with this prefix.
 SPELLING_PREFIX = "_spelling_"
 
+# Nor can text tell true from "true". A column of flags keeps them under its name with this prefix.
+FLAG_PREFIX = "_flag_"
+
+ORIGINALS = {StringType(): SPELLING_PREFIX, BooleanType(): FLAG_PREFIX}
+
+
+def checksum(text: str) -> str:
+    """Eight hexadecimal digits that tell a name from its other spellings."""
+    return f"{zlib.crc32(text.encode()):08x}"
+
+
+def second_name(name: str) -> str:
+    """The column of a field whose own name is taken, for instance by the same in another case."""
+    return f"{name.lstrip('_')}_{checksum(name)}"
+
 
 def wider_type(first: DataType, second: DataType) -> DataType:
     """The type for values of both: whole numbers widen to double, any other mix to text."""
@@ -45,7 +61,10 @@ def wider_schema(schemas: Iterable[StructType]) -> StructType:
 
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
-    """The rows with exactly the schema's columns; absent or inconvertible values are null."""
+    """The rows with exactly the schema's columns; absent or inconvertible values are null.
+
+    Names compare exactly, and a field is also found under its ``second_name``.
+    """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     present = {field.name: field.dataType for field in rows.schema}
@@ -55,18 +74,15 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
 
 
 def _converted(field: StructField, present: dict[str, DataType]) -> Column:
-    name, wanted = field.name, field.dataType
-    if wanted == StringType() and SPELLING_PREFIX + name in present:
-        name = SPELLING_PREFIX + name
-    elif name not in present:
-        name = name.removeprefix(SPELLING_PREFIX)
-    if name not in present:
+    wanted, prefix = field.dataType, ORIGINALS.get(field.dataType, "")
+    own = field.name if field.name in present else second_name(field.name)
+    choices = [prefix + own, own, field.name.removeprefix(prefix)]
+    name = next((name for name in choices if name in present), None)
+    if name is None or (wanted == BooleanType() and present[name] != wanted):
         return F.lit(None).cast(wanted)
     value = exact_column(name)
     if present[name] == wanted:
         return value
     if (present[name], wanted) == (StringType(), TimestampType()):
         return parse_time(value)
-    if wanted == BooleanType():
-        return F.when(value.cast("string").isin("true", "false"), value.cast("string") == "true")
     return value.cast("string").try_cast(wanted)

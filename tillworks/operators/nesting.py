@@ -7,7 +7,6 @@ found from all records, never from a sample, so a field that occurs once is not
 from __future__ import annotations
 
 import re
-import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
@@ -18,7 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, TimestampType
 
 from tillworks.functions import json_values
-from tillworks.operators.evolution import SPELLING_PREFIX, wider_type
+from tillworks.operators.evolution import (
+    FLAG_PREFIX,
+    SPELLING_PREFIX,
+    checksum,
+    second_name,
+    wider_type,
+)
 from tillworks.operators.keys import exact_column, union_all
 from tillworks.storage.scratch import materialize_measured
 
@@ -45,8 +50,9 @@ class Shape:
 
     @property
     def fields(self) -> dict[str, Shape]:
-        """The shapes of the fields of objects at this path, by name."""
-        return {name: self.inner[name] for name in sorted(self.inner.keys() - {None})}
+        """The shapes of the fields of objects at this path, by name, lower case first."""
+        names = sorted(self.inner.keys() - {None}, key=lambda name: (name != name.lower(), name))
+        return {name: self.inner[name] for name in names}
 
     @property
     def element(self) -> Shape:
@@ -196,6 +202,8 @@ def _scalar_columns(name: str, kinds: set[str], values: list[Column]) -> list[Co
     columns = [json_values.as_type(value, data_type).alias(name)]
     if data_type in (DoubleType(), TimestampType()):
         columns.append(json_values.as_text(value).alias(SPELLING_PREFIX + name))
+    if "boolean" in kinds:
+        columns.append(json_values.as_type(value, BooleanType()).alias(FLAG_PREFIX + name))
     return columns
 
 
@@ -223,14 +231,10 @@ def _entries(value: Column) -> Column:
 def _free_name(name: str, taken: Sequence[str], reserved: bool) -> str:
     """The name, suffixed if it is reserved or Spark could not tell it from another column's."""
     clashes = any(other != name and other.lower() == name.lower() for other in taken)
-    return f"{name.lstrip('_')}_{_checksum(name)}" if reserved or clashes or not name else name
+    return second_name(name) if reserved or clashes or not name else name
 
 
 def _table_part(name: str, number: int) -> str:
     """The name as it is safe in a folder name, suffixed unless it is unchanged and the only one."""
     safe = re.sub(r"\W", "_", name, flags=re.ASCII).lower()
-    return safe if safe == name and not number else f"{safe}_{_checksum(f'{number}{name}')}"
-
-
-def _checksum(text: str) -> str:
-    return f"{zlib.crc32(text.encode()):08x}"
+    return safe if safe == name and not number else f"{safe}_{checksum(f'{number}{name}')}"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.operators.evolution import SPELLING_PREFIX, conform, wider_schema
+from tillworks.operators.evolution import ORIGINALS, conform, wider_schema
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import latest_per_key, union_all
 from tillworks.storage.files import Location
@@ -196,5 +196,5 @@ def _undeleted(rows: DataFrame) -> DataFrame:
 
 
 def _visible(rows: DataFrame) -> DataFrame:
-    spellings = [name for name in rows.columns if name.startswith(SPELLING_PREFIX)]
-    return _undeleted(rows).drop(_SEGMENT, *spellings)
+    originals = [name for name in rows.columns if name.startswith(tuple(ORIGINALS.values()))]
+    return _undeleted(rows).drop(_SEGMENT, *originals)
