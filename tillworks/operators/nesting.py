@@ -1,7 +1,8 @@
 """Finding the shape of schemaless JSON records, and turning them into flat tables.
 
 Nested objects become ``parent__child`` columns and every list becomes a child table. The shape is
-found from all records, never from a sample, so a field that occurs once is not lost.
+found from all records, never from a sample, so a field that occurs once is not lost. Where names
+carry data and are too many to be columns, the rest become rows of a child table, ``other_fields``.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +31,11 @@ from tillworks.storage.scratch import materialize_measured
 # The column that holds a record as a map from field names to JSON values.
 FIELDS = "_fields"
 SEPARATOR = "__"
+OTHER_FIELDS = "other_fields"
+
+# The most paths that a load turns into columns, and the widest object that may add new ones.
 MAX_PATHS = 5_000
+MAX_OBJECT_WIDTH = 1_000
 
 SCALAR_TYPES = {
     "boolean": BooleanType(),
@@ -43,10 +48,14 @@ SCALAR_TYPES = {
 
 @dataclass
 class Shape:
-    """What the records hold at one path: kinds of value, an object's fields, a list's elements."""
+    """What the records hold at one path: kinds of value, an object's fields, a list's elements.
+
+    It is ``partial`` if the records may hold fields that it does not list.
+    """
 
     kinds: set[str] = field(default_factory=set)
-    inner: dict[str | None, Shape] = field(default_factory=lambda: defaultdict(Shape))
+    partial: bool = False
+    inner: dict[str | None, Shape] = field(default_factory=dict)
 
     @property
     def fields(self) -> dict[str, Shape]:
@@ -57,7 +66,7 @@ class Shape:
     @property
     def element(self) -> Shape:
         """The shape of the elements of lists at this path."""
-        return self.inner[None]
+        return self.inner.get(None, Shape(partial=self.partial))
 
 
 @dataclass(frozen=True)
@@ -74,9 +83,10 @@ def profile_paths(
 ) -> DataFrame:
     """Count the non-null values of the records by group, ``path`` and ``kind``.
 
-    ``filled`` is the count and ``first_seen`` the least ``arrival``; a path and kind may be spread
-    over several rows. Values of the ``opened`` kinds, object or list, are followed to any depth
-    with one pass per level. In a path, null stands for the elements of a list.
+    ``filled`` is the count, ``first_seen`` the least ``arrival`` and ``width`` the fewest fields of
+    an object that holds such a value; a path and kind may be spread over several rows. Values of
+    the ``opened`` kinds, object or list, are followed to any depth with one pass per level. In a
+    path, null stands for the elements of a list.
     """
     value, nested = F.col("value"), F.col("nested")
     level = records.select(
@@ -84,9 +94,10 @@ def profile_paths(
         F.array().cast("array<string>").alias("path"),
         F.lit(1).alias("filled"),
         F.col(arrival).alias("first_seen"),
+        F.size(FIELDS).alias("width"),
         F.explode_outer(FIELDS).alias("key", "value"),
     )
-    levels = []
+    levels, least = [], [F.min(name).alias(name) for name in ("first_seen", "width")]
     while True:
         counted = (
             level.where(value.isNotNull())
@@ -94,13 +105,18 @@ def profile_paths(
             .withColumn("kind", json_values.kind(value))
             .withColumn("nested", F.when(F.col("kind").isin(*opened), value))
             .groupBy(*group_by, "path", "kind", nested)
-            .agg(F.sum("filled").alias("filled"), F.min("first_seen").alias("first_seen"))
+            .agg(F.sum("filled").alias("filled"), *least)
         )
         counted, unopened = materialize_measured(counted, F.count(nested))
         levels.append(counted.drop("nested"))
         if not unopened:
             return union_all(levels)
-        level = counted.where(nested.isNotNull()).select("*", F.inline(_entries(nested)))
+        level = (
+            counted.where(nested.isNotNull())
+            .withColumn("entries", _entries(nested))
+            .withColumn("width", F.when(F.col("kind") == "object", F.size("entries")).otherwise(1))
+            .select("*", F.inline_outer("entries"))
+        )
 
 
 def infer_columns(records: DataFrame, group_by: Sequence[str], arrival: str) -> DataFrame:
@@ -131,21 +147,32 @@ def infer_columns(records: DataFrame, group_by: Sequence[str], arrival: str) ->
     )
 
 
-def find_shape(records: DataFrame, nested: bool) -> Shape:
-    """The shape of the records: all of it, or without ``nested`` their plain top-level fields."""
+def find_shape(records: DataFrame, nested: bool, stored_columns: Sequence[str] = ()) -> Shape:
+    """The shape of the records: all of it, or without ``nested`` their plain top-level fields.
+
+    It lists at most ``MAX_PATHS`` paths: those of the ``stored_columns``, then the commonest of
+    those seen outside over-wide objects. If that leaves any out, it is partial.
+    """
     rows = records.select(FIELDS, F.lit(0).alias("arrival"))
     profile = profile_paths(rows, [], "arrival", opened=["object", "list"] if nested else [])
-    found = profile.groupBy("path").agg(F.collect_set("kind")).head(MAX_PATHS + 1)
-    if len(found) > MAX_PATHS:
-        raise ValueError(
-            f"the records have over {MAX_PATHS} different fields, which suggests that field names "
-            "carry data; declare the columns to load and turn discovery off"
-        )
-    root = Shape({"object"})
-    for path, kinds in found:
-        shape = reduce(lambda outer, step: outer.inner[step], path, root)
-        shape.kinds = {kind for kind in kinds if nested or kind in SCALAR_TYPES}
-    return root
+    is_stored = F.array_join("path", SEPARATOR).isin(list(stored_columns))
+    paths = profile.groupBy("path").agg(
+        F.collect_set("kind").alias("kinds"),
+        F.sum("filled").alias("filled"),
+        (is_stored | (F.min("width") <= MAX_OBJECT_WIDTH)).alias("eligible"),
+    )
+    ranked = paths.orderBy(F.desc("eligible"), is_stored.desc(), F.desc("filled"), "path")
+    found = ranked.head(MAX_PATHS + 1)
+    listed = [each for each in found[:MAX_PATHS] if each.eligible]
+
+    partial = len(listed) < len(found)
+    shapes = {(): Shape({"object"}, partial)}
+    for each in sorted(listed, key=lambda each: len(each.path)):
+        *outer, step = each.path
+        if parent := shapes.get(tuple(outer)):
+            kinds = {kind for kind in each.kinds if nested or kind in SCALAR_TYPES}
+            parent.inner[step] = shapes[tuple(each.path)] = Shape(kinds, partial)
+    return shapes[()]
 
 
 def normalize(
@@ -155,7 +182,8 @@ def normalize(
 
     A child row has its root's key as ``parent_<key>`` and its position as ``list_index``; deeper
     lists add ``list_index_2`` and so on. ``stored_columns`` gives the columns that a table already
-    has, so that a field keeps its column from one load to the next.
+    has, so that a field keeps its column from one load to the next. What a partial shape does not
+    list goes to ``<table>__other_fields``, as the flat name of the ``field`` and its ``value``.
     """
     return _normalize(table, shape, None, stored_columns, depth=0)
 
@@ -184,8 +212,34 @@ def _normalize(
     for name, found in places.items():
         lists = [(inner.element, value) for inner, value in found if "list" in inner.kinds]
         for number, (inner, value) in enumerate(lists):
-            child = _child_table(table, _table_part(name, number), value, depth + 1)
-            yield from _normalize(child, inner, F.col("_element"), stored_columns, depth + 1)
+            part, each = _table_part(name, number), F.col("_element")
+            child = _child_table(table, part, json_values.elements(value), depth + 1)
+            child = replace(child, rows=child.rows.withColumn(FIELDS, json_values.fields(each)))
+            yield from _normalize(child, inner, each, stored_columns, depth + 1)
+    if shape.partial:
+        others = _child_table(table, OTHER_FIELDS, _unlisted(shape, element), depth + 1)
+        yield replace(others, rows=others.rows.select(*others.key, "_element.*"))
+
+
+def _unlisted(shape: Shape, element: Column | None) -> Column:
+    """The ``field`` and ``value``, as text, of all that has no place in the shape."""
+
+    def entry(name: Column, value: Column) -> Column:
+        return F.struct(name.alias("field"), json_values.as_text(value).alias("value"))
+
+    def of_object(path: tuple[str, ...], inner: Shape, fields: Column) -> Column:
+        others = F.map_entries(F.map_filter(fields, lambda name, _: ~name.isin(list(inner.fields))))
+        prefix = F.lit("".join(step + SEPARATOR for step in path))
+        return F.transform(others, lambda each: entry(F.concat(prefix, each.key), each.value))
+
+    if not shape.kinds:
+        return F.when(element.isNotNull(), F.array(entry(F.lit("value"), element)))
+    nested = (
+        of_object(path, inner, json_values.fields(value))
+        for path, inner, value in _walk(shape, F.col(FIELDS))
+        if "object" in inner.kinds
+    )
+    return F.flatten(F.array_compact(F.array(of_object((), shape, F.col(FIELDS)), *nested)))
 
 
 def _walk(shape: Shape, fields: Column) -> Iterator[tuple[tuple[str, ...], Shape, Column]]:
@@ -207,18 +261,14 @@ def _scalar_columns(name: str, kinds: set[str], values: list[Column]) -> list[Co
     return columns
 
 
-def _child_table(parent: FlatTable, part: str, value: Column, depth: int) -> FlatTable:
+def _child_table(parent: FlatTable, part: str, elements: Column, depth: int) -> FlatTable:
     links = {name: f"parent_{name}" if depth == 1 else name for name in parent.key}
     index = "list_index" if depth == 1 else f"list_index_{depth}"
     rows = parent.rows.select(
         *(F.col(name).alias(link) for name, link in links.items()),
-        F.posexplode(json_values.elements(value)).alias(index, "_element"),
-    )
-    return FlatTable(
-        parent.name + SEPARATOR + part,
-        (*links.values(), index),
-        rows.withColumn(FIELDS, json_values.fields(F.col("_element"))),
+        F.posexplode(elements).alias(index, "_element"),
     )
+    return FlatTable(parent.name + SEPARATOR + part, (*links.values(), index), rows)
 
 
 def _entries(value: Column) -> Column:
@@ -237,4 +287,5 @@ def _free_name(name: str, taken: Sequence[str], reserved: bool) -> str:
 def _table_part(name: str, number: int) -> str:
     """The name as it is safe in a folder name, suffixed unless it is unchanged and the only one."""
     safe = re.sub(r"\W", "_", name, flags=re.ASCII).lower()
-    return safe if safe == name and not number else f"{safe}_{checksum(f'{number}{name}')}"
+    is_free = safe == name != OTHER_FIELDS and not number
+    return safe if is_free else f"{safe}_{checksum(f'{number}{name}')}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.keys import all_known, latest_per_key, union_all
-from tillworks.operators.nesting import FIELDS, SEPARATOR, FlatTable, find_shape, normalize
+from tillworks.operators.nesting import FIELDS, SEPARATOR, FlatTable, Shape, find_shape, normalize
 from tillworks.session import side_by_side
 from tillworks.sources.endpoints import ORIGIN, SHOP_ENDPOINTS, Discovery, Endpoint
 from tillworks.sources.inputs import Shop
@@ -157,15 +157,15 @@ class _Load:
         if endpoint.discovery is Discovery.NONE:
             return [table.merge(keyed.drop(FIELDS))]
 
+        nested = endpoint.discovery is Discovery.NESTED
         shape, winners = side_by_side(
             self.dataset.spark,
             [
-                partial(find_shape, records, nested=endpoint.discovery is Discovery.NESTED),
+                partial(find_shape, keyed, nested, table.schema.names),
                 partial(materialize, _outranking(table, keyed)),
             ],
         )
-        for declared in endpoint.schema.names:
-            shape.inner.pop(declared, None)
+        shape.inner |= dict.fromkeys(endpoint.schema.names, Shape())
         root = FlatTable(endpoint.name, key, winners)
         parent, *children = normalize(root, shape, lambda name: self.target(name).schema.names)
         writes = [partial(table.put, parent.rows), *self._child_writes(endpoint, winners, children)]
