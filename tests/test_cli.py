@@ -3,8 +3,9 @@
 import pytest
 
 from tests.service import BASE_URL, fake_service
-from tests.tables import tuples
+from tests.tables import page, tuples, write_inputs
 from tillworks import Dataset, cli
+from tillworks.plans.queries import ingest_added_endpoint
 
 
 @pytest.fixture
@@ -49,6 +50,23 @@ def test_load_retry_ask_and_undo(spark, run, monkeypatch, tmp_path):
     assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(1, "TEA-1", 1)]
 
 
+def test_an_added_endpoint_is_loaded_whole_and_as_the_query_does(spark, run, monkeypatch, tmp_path):
+    refunds = {number: [{"refund_no": number, "amount": "$1"}] for number in range(1, 151)}
+    refunds[1] += [{"refund_no": "abc"}, {"refund_no": 1.5}]
+    answers = {("v2/returns", number): records for number, records in refunds.items()}
+    answers |= {("orders", number): [{"id": f"o{number}"}] for number in (1, 2)}
+    monkeypatch.setattr(cli, "_service", lambda _: fake_service(answers, tmp_path / "log"))
+    settings = ("--path", "refunds=v2/returns", "--last-page", "orders=1", "--load-id", 1)
+    run("run", BASE_URL, "--root", tmp_path, "--add-endpoint", "refunds:refund_no", *settings)
+
+    dataset, columns = Dataset.open(spark, "shop", str(tmp_path)), ("refund_no", "load_id", "amount")
+    pages = [page(1, "refunds", number, records) for number, records in refunds.items()]
+    by_query = ingest_added_endpoint(spark, write_inputs(tmp_path, {"api_pages": pages}))
+    expected = [(number, 1, "$1") for number in refunds]
+    assert tuples(dataset.read("refunds"), *columns) == tuples(by_query, *columns) == expected
+    assert tuples(dataset.read("orders"), "id") == [("o1",)]
+
+
 def test_every_query_is_listed_on_one_line_with_its_purpose(run):
     listed = run("queries").splitlines()
     assert [line.split()[0] for line in listed] == list(cli.named_queries())

@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 from inspect import getmembers, isfunction
 from itertools import islice
 
@@ -23,7 +24,7 @@ from tillworks.reports import breakdowns
 from tillworks.reports import queries as report_queries
 from tillworks.session import session_builder
 from tillworks.sources import queries as source_queries
-from tillworks.sources.endpoints import SHOP_ENDPOINTS, Discovery, Endpoint
+from tillworks.sources.endpoints import NO_LAST_PAGE, SHOP_ENDPOINTS, Discovery, Endpoint
 from tillworks.sources.http import Service
 from tillworks.sources.schemas import LOAD_SCHEMA, LOADS
 from tillworks.storage.dataset import Dataset
@@ -136,7 +137,13 @@ def _service(options: argparse.Namespace) -> Service:
 
 def _endpoints(options: argparse.Namespace) -> list[Endpoint]:
     discovery = Discovery(options.discover)
-    return [*(replace(each, discovery=discovery) for each in SHOP_ENDPOINTS), *options.add_endpoint]
+    standard = (replace(each, discovery=discovery) for each in SHOP_ENDPOINTS)
+    endpoints = {each.name: each for each in [*standard, *options.add_endpoint]}
+    for name, setting in options.endpoint_settings:
+        if name not in endpoints:
+            raise SystemExit(f"there is no endpoint {name}; add it with --add-endpoint")
+        endpoints[name] = replace(endpoints[name], **setting)
+    return list(endpoints.values())
 
 
 def _target(options: argparse.Namespace) -> Dataset:
@@ -170,6 +177,16 @@ def _added_endpoint(text: str) -> Endpoint:
     return Endpoint(name, tuple((key or "id").split(",")))
 
 
+def _last_page(text: str) -> tuple[str, dict]:
+    name, page = text.split("=")
+    return name, {"last_page": int(page) or NO_LAST_PAGE}
+
+
+def _path(text: str) -> tuple[str, dict]:
+    name, path = text.split("=", 1)
+    return name, {"path": "/" + path.lstrip("/")}
+
+
 def _parser() -> argparse.ArgumentParser:
     dataset, shown, saved, scope = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     dataset.add_argument("--dataset", default="shop", help="the dataset's name (default: shop)")
@@ -192,7 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "load from the service, then report", dataset, load, shown, scope)
     run.add_argument("--refresh", action="store_true", help="rebuild the tables instead of merging")
     run.add_argument("--start-page", type=int, help="the first page to read (default: 1)")
-    run.add_argument("--max-pages", type=int, help="the last page to read (default: per endpoint)")
+    run.add_argument("--max-pages", type=int, help="one last page for all endpoints instead")
     command("retry", _retry, "load the pages whose last request failed", dataset, load)
     command("report", _report, "deliver the reports of a saved dataset", dataset, shown, scope)
 
@@ -234,6 +251,9 @@ def _load_options() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="NAME[:KEY,...]",
-        help="load another endpoint, with the columns found in its records",
+        help="load all pages of another endpoint, with the columns found in its records",
     )
+    setting = partial(option, dest="endpoint_settings", action="append", default=[])
+    setting("--last-page", type=_last_page, metavar="NAME=N", help="one endpoint's; 0 for no limit")
+    setting("--path", type=_path, metavar="NAME=PATH", help="an endpoint's URL path, if not /NAME")
     return parser

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,16 @@ from tillworks.session import side_by_side
 from tillworks.sources.endpoints import ORIGIN, SHOP_ENDPOINTS, Discovery, Endpoint
 from tillworks.sources.inputs import Shop
 from tillworks.sources.pages import FAILED_PAGE_COLUMNS, FAILED_PAGES, PAGE_KEY
-from tillworks.sources.records import decode, keyless_records, of_endpoints, typed_columns
+from tillworks.sources.records import (
+    decode,
+    found_key_types,
+    keyless_records,
+    of_endpoints,
+    typed_columns,
+)
 from tillworks.sources.scans import planned_scans, read_by, with_end_page
 from tillworks.storage.dataset import Dataset
-from tillworks.storage.scratch import materialize, scratch_scope
+from tillworks.storage.scratch import materialize, materialize_measured, scratch_scope
 from tillworks.storage.table import Table
 
 logger = logging.getLogger(__name__)
@@ -42,7 +49,8 @@ def ingest(
     and records without a key to ``rejected_records``. Each table is committed as it is finished.
 
     Args:
-        loads: The loads' settings. If given, only the pages that their scans read are loaded.
+        loads: The loads' settings. If given, only the pages that their scans read are loaded,
+            and a warning names the endpoints whose last allowed page still held records.
         refresh: Replace the tables instead of merging. The old ones stay until all are rebuilt.
         run: A name under which progress is saved. Repeating a broken call with the same name skips
             the tables that it finished.
@@ -66,6 +74,7 @@ def ingest(
 
     with scratch_scope():
         load = _Load(dataset, _decode_once(pages, loads, endpoints), refresh)
+        endpoints = [load.with_key_types(endpoint) for endpoint in endpoints]
         steps = {endpoint.name: partial(load.merge_records, endpoint) for endpoint in endpoints}
         steps[FAILED_PAGES] = load.record_failed_pages
         steps[REJECTED_RECORDS] = partial(load.record_rejects, endpoints)
@@ -124,7 +133,12 @@ def _decode_once(
     if loads is None:
         return decoded
     data_pages = decoded.where(F.col("pos") == 0).select(*PAGE_KEY)
-    scans = materialize(with_end_page(planned_scans(loads, endpoints), data_pages))
+    scans, cut_off = materialize_measured(
+        with_end_page(planned_scans(loads, endpoints), data_pages),
+        F.collect_set(F.when(F.col("cut_off"), F.col("endpoint"))),
+    )
+    for name in sorted(cut_off):
+        logger.warning("The last allowed page of %s held records; raise it to load the rest", name)
     return read_by(decoded, scans)
 
 
@@ -141,6 +155,17 @@ class _Load:
         self.refresh = refresh
         self.target = dataset.new_table if refresh else dataset.table
 
+    def with_key_types(self, endpoint: Endpoint) -> Endpoint:
+        """The endpoint with its whole key typed: as its stored rows have it, or else its records."""
+        if not endpoint.untyped_key:
+            return endpoint
+        table = self.target(endpoint.name, endpoint.primary_key)
+        if table.has_held_rows():
+            types = {name: table.schema[name].dataType for name in endpoint.untyped_key}
+        else:
+            types = found_key_types(self.decoded, endpoint)
+        return replace(endpoint, columns={**types, **endpoint.columns})
+
     def record_failed_pages(self) -> list[Table]:
         failed = self.decoded.where(all_known("reason")).select(*FAILED_PAGE_COLUMNS)
         return [self.dataset.table(FAILED_PAGES, PAGE_KEY).merge(failed)]

@@ -11,10 +11,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from tillworks.functions.times import utc_midnight
-from tillworks.operators.keys import union_all
+from tillworks.operators.keys import all_known, union_all
 from tillworks.plans import feeds, full_run, history, sku_totals
 from tillworks.plans.ingest import (
     RECORDS_PER_FILE,
@@ -39,7 +38,7 @@ from tillworks.sources.inputs import Shop, read_input
 from tillworks.storage.dataset import Dataset
 from tillworks.storage.table import Table
 
-REFUNDS = Endpoint("refunds", primary_key=("refund_no",), key_type=LongType())
+REFUNDS = Endpoint("refunds", primary_key=("refund_no",))
 
 # What readers of the refunds table rely on. The load declares none of it.
 REFUND_SCHEMA = (
@@ -122,15 +121,14 @@ def ingest_added_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refunds table, loaded from nothing but the endpoint's name and key."""
     dataset = Dataset.temporary(spark)
     ingest(dataset, read_input(spark, data_dir, "api_pages"), endpoints=[REFUNDS])
-    return dataset.table(REFUNDS.name).read_as(REFUND_SCHEMA)
+    return _refunds(dataset)
 
 
 def refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's refunds and net revenue, after loading the orders and the added refunds."""
     dataset = _stored_shop(spark, data_dir, [ORDERS])
     ingest(dataset, read_input(spark, data_dir, "api_pages"), endpoints=[ORDERS, REFUNDS])
-    refunds = dataset.table(REFUNDS.name).read_as(REFUND_SCHEMA)
-    return stores.refund_rates(Shop.from_dataset(dataset).orders, refunds)
+    return stores.refund_rates(Shop.from_dataset(dataset).orders, _refunds(dataset))
 
 
 def flatten_structs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,6 +257,10 @@ def _stored_shop(
     return dataset
 
 
+def _refunds(dataset: Dataset) -> DataFrame:
+    return dataset.table(REFUNDS.name).read_as(REFUND_SCHEMA).where(all_known("refund_no"))
+
+
 def _normalized_orders(spark: SparkSession, data_dir: str) -> Dataset:
     dataset = Dataset.temporary(spark)
     pages = read_input(spark, data_dir, "api_pages")

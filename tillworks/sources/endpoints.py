@@ -16,6 +16,8 @@ from pyspark.sql.types import (
 # Where a record was read. Loaded rows keep these columns, and the greatest origin wins a merge.
 ORIGIN = ("load_id", "page", "pos")
 
+NO_LAST_PAGE = 2**31 - 1
+
 TEXT, TIME, FLAG = StringType(), TimestampType(), BooleanType()
 
 
@@ -33,21 +35,23 @@ class Endpoint:
 
     Attributes:
         primary_key: The fields that identify a record.
-        last_page: The last page to read in a load that sets no limit of its own.
+        last_page: The last page to read in a load that sets no limit of its own. By default a scan
+            goes on until the records end.
         columns: The declared fields and their types.
         discovery: What becomes of other fields. ``TOP_LEVEL`` adds a column for each plain field.
             ``NESTED`` also flattens objects and gives each list a child table.
-        key_type: The type of key fields that are not declared. Unlike a discovered type it never
-            widens, so a record whose key is of another kind is rejected.
+        key_type: The type of key fields that are not declared. By default the first load with
+            records finds it; see ``records.found_key_types``. Unlike other discovered types it
+            never widens, so a record whose key is of another kind is rejected.
         path: The URL path, where it is not ``/<name>``.
     """
 
     name: str
     primary_key: tuple[str, ...] = ("id",)
-    last_page: int = 100
+    last_page: int = NO_LAST_PAGE
     columns: Mapping[str, DataType] = field(default_factory=dict)
     discovery: Discovery = Discovery.NESTED
-    key_type: DataType = TEXT
+    key_type: DataType | None = None
     path: str | None = None
 
     def __post_init__(self) -> None:
@@ -58,13 +62,18 @@ class Endpoint:
 
     @property
     def schema(self) -> StructType:
-        """The key and the declared columns."""
-        types = dict.fromkeys(self.primary_key, self.key_type) | dict(self.columns)
+        """The key and the declared columns; a key whose type is yet to be found reads as text."""
+        types = dict.fromkeys(self.primary_key, self.key_type or TEXT) | dict(self.columns)
         return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
+    @property
+    def untyped_key(self) -> list[str]:
+        """The key fields whose type is yet to be found."""
+        return [name for name in self.primary_key if not self.key_type and name not in self.columns]
+
 
 def _declared(table: str, last_page: int, **columns: DataType) -> Endpoint:
-    return Endpoint(table, last_page=last_page, columns=columns, discovery=Discovery.NONE)
+    return Endpoint(table, ("id",), last_page, columns, Discovery.NONE, key_type=TEXT)
 
 
 # The shop's endpoints with their default last pages and documented fields. Money is sent as text.

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StringType
 
 from tillworks.functions import json_values
 from tillworks.operators.keys import all_known
@@ -61,6 +62,18 @@ def typed_columns(endpoint: Endpoint) -> list[Column]:
     return [typed_field(endpoint, name).alias(name) for name in endpoint.schema.names]
 
 
+def found_key_types(decoded: DataFrame, endpoint: Endpoint) -> dict[str, DataType]:
+    """Each untyped key field as a whole number, or as text if more records send it as text."""
+
+    def is_text(name: str) -> Column:
+        kind = json_values.kind(F.col(FIELDS)[name])
+        return F.count_if(kind.isin("string", "timestamp")) > F.count_if(kind == "bigint")
+
+    names = endpoint.untyped_key
+    texts = of_endpoints(decoded, [endpoint]).agg(*map(is_text, names)).first()
+    return {name: StringType() if text else LongType() for name, text in zip(names, texts)}
+
+
 def keyless_records(decoded: DataFrame, endpoints: Sequence[Endpoint]) -> DataFrame:
     """The origin and content of the decoded records that lack a part of their endpoint's key."""
     keyed = F.lit(False)

@@ -46,22 +46,26 @@ def with_end_page(scans: DataFrame, data_pages: DataFrame) -> DataFrame:
     A scan stops after the first batch with records that has no other close behind it. Every such
     batch marks itself and the few before it, so that aggregates find the stop and no scan has to be
     sorted in one task. A notional batch -1 lets a scan stop that never finds anything.
+
+    A scan is ``cut_off`` if it found records on the last page that it was allowed to read.
     """
     filled = join_lookup(data_pages, scans, SCAN_KEY).where(_in_range())
-    batches = filled.select(*_SCAN, _batch_of("page").alias("batch")).unionByName(
-        scans.select(*_SCAN, F.lit(-1).alias("batch"))
+    at_limit = (F.col("page") == F.col("last_page")).alias("at_limit")
+    batches = filled.select(*_SCAN, at_limit, _batch_of("page").alias("batch")).union(
+        scans.select(*_SCAN, F.lit(False), F.lit(-1))
     )
     marked = F.sequence(F.col("batch"), F.col("batch") - EMPTY_BATCHES_TO_STOP)
     dead_ends = (
-        batches.select(*_SCAN, F.posexplode(marked).alias("distance", "batch"))
+        batches.select(*_SCAN, "at_limit", F.posexplode(marked).alias("distance", "batch"))
         .groupBy(*_SCAN, "batch")
-        .agg(F.max("distance").alias("farthest"))
+        .agg(F.max("distance").alias("farthest"), F.max("at_limit").alias("at_limit"))
         .where(F.col("farthest") == 0)
     )
     pages_read = (F.min("batch") + 1 + EMPTY_BATCHES_TO_STOP) * BATCH_PAGES
     end_page = F.least("last_page", F.col("first_page") + pages_read - 1).cast("int")
     return dead_ends.groupBy(*_SCAN).agg(
-        F.when(F.col("first_page") <= F.col("last_page"), end_page).alias("end_page")
+        F.when(F.col("first_page") <= F.col("last_page"), end_page).alias("end_page"),
+        F.min_by("at_limit", "batch").alias("cut_off"),
     )
 
 

@@ -83,6 +83,10 @@ class Table:
             return conform(self.folder.spark.range(0).select(), schema)
         return conform(_undeleted(self._resolved()), schema)
 
+    def has_held_rows(self) -> bool:
+        """Whether any row is stored, current or not. No segments are joined to find out."""
+        return bool(self.segments) and not union_all(self._segment_rows()).isEmpty()
+
     def lookup(self, values: DataFrame) -> DataFrame:
         """The rows that equal a row of ``values`` in its columns. Only their keys are resolved."""
         stored = union_all(self._segment_rows())
