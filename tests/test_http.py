@@ -6,19 +6,20 @@ from http.client import IncompleteRead
 from pyspark import TaskContext
 
 from tests.service import BASE_URL, fake_service, requests_in
-from tests.tables import frame, load, page, tuples
+from tests.tables import frame, load, page, tuples, write_inputs
 from tillworks import Endpoint, PageArchive, extract, ingest, retry_failed_pages, run_from_service
+from tillworks.plans.queries import pages_to_retry
 from tillworks.quality.queries import load_throughput
 from tillworks.reports.queries import sku_counts
 from tillworks.sources.endpoints import ORDERS
 from tillworks.sources.pages import classify
 
 
-def test_each_failure_costs_only_its_own_page(spark, tmp_path):
+def test_each_failure_costs_only_its_own_page(spark, tmp_path, caplog):
     answers = [
         [{"id": "é"}],
         503,
-        TimeoutError(),
+        TimeoutError("timed out"),
         IncompleteRead(b"["),
         b'[{"id"',
         b"\xef\xbb\xbf[1]",
@@ -37,6 +38,9 @@ def test_each_failure_costs_only_its_own_page(spark, tmp_path):
         (7, 200, "ok", None),
         (8, 200, "empty", None),
     ]
+    assert tuples(pages.where("page = 4"), "body") == [("TimeoutError: timed out",)]
+    assert "2 pages of orders failed with no_response" in caplog.text
+    assert "1 pages of orders failed with http_error: '503 try later'" in caplog.text
     assert requests_in(log) == [
         f"{BASE_URL}/v2/sales?page={n}&per_page=100 10" for n in range(2, 9)
     ]
@@ -101,3 +105,20 @@ def test_a_retry_requests_only_the_pages_whose_last_request_failed(spark, datase
     retry_failed_pages(dataset, service, [ORDERS], load_id=4)
     assert requests_in(log) == [f"{BASE_URL}/orders?page={n}&per_page=100 10" for n in (2, 3, 3)]
     assert tuples(dataset.read("orders"), "id", "load_id") == [("a", 1), ("b", 3)]
+
+
+def test_an_answer_beyond_the_end_of_a_scan_settles_no_failure(spark, dataset, tmp_path):
+    first = [page(1, "orders", number, [{"id": number}]) for number in (1, 50)]
+    first.append(page(1, "orders", 90, None, None))
+    outage = [page(2, "orders", number, "down", 503) for number in range(1, 101)]
+    tables = {"api_pages": first + outage, "api_loads": [load(1), load(2)]}
+    archive = PageArchive.of(dataset)
+    archive.land(frame(spark, "api_pages", tables["api_pages"]))
+    ingest(dataset, archive.read(), frame(spark, "api_loads", tables["api_loads"]), [ORDERS])
+
+    log, expected = tmp_path / "log", [*range(1, 61), 90]
+    retry_failed_pages(dataset, fake_service({("orders", 90): [{"id": 90}]}, log), [ORDERS])
+    assert set(requests_in(log)) == {f"{BASE_URL}/orders?page={n}&per_page=100 10" for n in expected}
+    assert tuples(dataset.read("orders"), "id") == [("1",), ("50",), ("90",)]
+    listed = pages_to_retry(spark, write_inputs(tmp_path, tables))
+    assert tuples(listed, "page") == [(number,) for number in expected]

@@ -210,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--refresh", action="store_true", help="rebuild the tables instead of merging")
     run.add_argument("--start-page", type=int, help="the first page to read (default: 1)")
     run.add_argument("--max-pages", type=int, help="one last page for all endpoints instead")
-    command("retry", _retry, "load the pages whose last request failed", dataset, load)
+    command("retry", _retry, "load again the pages that failed", dataset, load)
     command("report", _report, "deliver the reports of a saved dataset", dataset, shown, scope)
 
     sql = command("sql", _sql, "run a SQL query over a dataset's tables", dataset, shown, saved)

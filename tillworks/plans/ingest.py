@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,12 +25,13 @@ from tillworks.sources.records import (
 from tillworks.sources.scans import planned_scans, read_by, with_end_page
 from tillworks.storage.dataset import Dataset
 from tillworks.storage.scratch import materialize, materialize_measured, scratch_scope
-from tillworks.storage.table import Table
+from tillworks.storage.table import DELETED, Table
 
 logger = logging.getLogger(__name__)
 
 RECORDS_PER_FILE = 10_000
 REJECTED_RECORDS = "rejected_records"
+OUTSTANDING_PAGES = "outstanding_pages"
 
 
 def ingest(
@@ -46,7 +48,8 @@ def ingest(
 
     Per key, the record of the latest load, page and position replaces the whole stored row, so
     pages can be loaded in any order and any number of times. Failed pages go to ``failed_pages``
-    and records without a key to ``rejected_records``. Each table is committed as it is finished.
+    and records without a key to ``rejected_records``. Each table is committed as it is finished,
+    and ``outstanding_pages`` after all the others.
 
     Args:
         loads: The loads' settings. If given, only the pages that their scans read are loaded,
@@ -58,9 +61,7 @@ def ingest(
             load fails and that table stays as it was.
     """
     finished = set(dataset.table_names(run)) if run else set()
-    if finished >= {FAILED_PAGES, REJECTED_RECORDS}:
-        endpoints = [endpoint for endpoint in endpoints if endpoint.name not in finished]
-    if not endpoints:
+    if not endpoints or finished >= {OUTSTANDING_PAGES, *(each.name for each in endpoints)}:
         return
 
     def write(step: Callable[[], list[Table]]) -> list[Table]:
@@ -79,10 +80,22 @@ def ingest(
         steps[FAILED_PAGES] = load.record_failed_pages
         steps[REJECTED_RECORDS] = partial(load.record_rejects, endpoints)
         pending = [partial(write, step) for name, step in steps.items() if name not in finished]
-        written = [table for tables in side_by_side(dataset.spark, pending) for table in tables]
+        outstanding, *written = side_by_side(dataset.spark, [load.settle_pages, *pending])
     if refresh:
         stale = [name for endpoint in endpoints for name in _child_tables(dataset, endpoint)]
-        dataset.commit(*written, drop=stale, run=run)
+        dataset.commit(*chain(*written), outstanding, drop=stale, run=run)
+    else:
+        dataset.commit(outstanding, run=run)
+
+
+def outstanding_pages(dataset: Dataset) -> DataFrame:
+    """The pages whose records may be missing: they failed in the latest load that read them.
+
+    Only an answer that was loaded settles a failure. One that was merely fetched, beyond the end of
+    its scan or in a load that broke off, does not.
+    """
+    columns = "load_id bigint, endpoint string, page int, http_status int, reason string"
+    return dataset.table(OUTSTANDING_PAGES).read_as(columns)
 
 
 def import_tables(
@@ -170,6 +183,12 @@ class _Load:
         failed = self.decoded.where(all_known("reason")).select(*FAILED_PAGE_COLUMNS)
         return [self.dataset.table(FAILED_PAGES, PAGE_KEY).merge(failed)]
 
+    def settle_pages(self) -> Table:
+        once = self.decoded.where(F.col("pos").isNull() | (F.col("pos") == 0))
+        states = once.select(*PAGE_KEY, "http_status", "reason", F.isnull("reason").alias(DELETED))
+        table = self.dataset.table(OUTSTANDING_PAGES, ["endpoint", "page"], order=["load_id"])
+        return table.merge(states)
+
     def record_rejects(self, endpoints: Sequence[Endpoint]) -> list[Table]:
         quarantine = self.dataset.table(REJECTED_RECORDS, (*PAGE_KEY, "pos"))
         return [quarantine.merge(keyless_records(self.decoded, endpoints))]

@@ -20,6 +20,7 @@ from tillworks.plans.ingest import (
     import_tables,
     ingest,
     load_outcomes,
+    outstanding_pages,
     shop_records,
 )
 from tillworks.reports import stores
@@ -117,6 +118,13 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_outcomes(dataset)
 
 
+def pages_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that a retry would request after these loads, as their records may be missing."""
+    dataset = Dataset.temporary(spark)
+    ingest(dataset, *_pages_and_loads(spark, data_dir))
+    return outstanding_pages(dataset)
+
+
 def ingest_added_endpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The refunds table, loaded from nothing but the endpoint's name and key."""
     dataset = Dataset.temporary(spark)

@@ -59,6 +59,12 @@ SELECT load_id, endpoint, count(*) FILTER (outcome = 'current') AS current_rows,
        count(*) FILTER (outcome = 'rejected') AS rejected_records
 FROM outcomes GROUP BY load_id, endpoint"""
 
+PAGES_TO_RETRY = f"""
+WITH {SCANS}
+SELECT load_id, endpoint, page, http_status, reason
+FROM fetched JOIN scans USING (load_id, endpoint) WHERE page BETWEEN first_page AND end_page
+QUALIFY load_id = max(load_id) OVER (PARTITION BY endpoint, page) AND reason IS NOT NULL"""
+
 _LOADED_AS_SHOP = ", ".join(
     f"shop_{table} AS (SELECT id, {', '.join(fields)} FROM loaded WHERE endpoint = '{table}')"
     for table, fields in _FIELDS.items()

@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 from tillworks.operators.generated import with_each_number
 from tillworks.operators.joins import join_lookup
 from tillworks.sources.endpoints import SHOP_ENDPOINTS, Endpoint
-from tillworks.sources.pages import PAGE_KEY, PageArchive, not_among, record_counts
+from tillworks.sources.pages import PAGE_KEY, PageArchive, failure_causes, not_among, record_counts
 from tillworks.sources.scans import BATCH_PAGES, SCAN_KEY, planned_scans, with_end_page
 from tillworks.sources.schemas import PAGE_SCHEMA
 from tillworks.storage.scratch import materialize_measured, scratch_scope
@@ -59,6 +59,7 @@ def extract(
     Where a scan ends is known only from its answers, so pages are fetched in waves that double in
     size, each wave for the scans still going. A wave may overshoot a scan's end; loading ignores
     the surplus. Archived pages are never requested twice, so a broken extraction is just rerun.
+    The causes of any failures are logged at the end.
     """
     scans = planned_scans(loads, endpoints)
     with scratch_scope():
@@ -70,7 +71,9 @@ def extract(
             going, count = materialize_measured(_going_past(going, archive, offset), F.count("*"))
             logger.info("Fetched up to %d pages per scan; %d scans go on", offset, count)
             if not count:
-                return _pages_of(scans, archive)
+                pages = _pages_of(scans, archive)
+                failure_causes(pages)
+                return pages
 
 
 def fetch_pages(
@@ -79,7 +82,7 @@ def fetch_pages(
     """Request each load_id, endpoint and page of ``wanted``. Every evaluation requests them anew.
 
     A failure concerns its own page only: an error status is returned like any other, and a timeout
-    or a broken connection gives a null status.
+    or a broken connection gives a null status and the error's text as the body.
     """
     requests = wanted.select(*PAGE_KEY).repartitionByRange(service.connections, *PAGE_KEY)
     ordered = requests.sortWithinPartitions(*PAGE_KEY)
@@ -102,7 +105,7 @@ def _going_past(scans: DataFrame, archive: PageArchive, offset: int) -> DataFram
     counts = record_counts(_pages_of(scans, archive))
     ended = with_end_page(scans, counts.where(F.col("record_count") > 0))
     pages_read = F.col("end_page").cast("bigint") - F.col("first_page") + 1
-    return ended.where(pages_read > offset).drop("end_page")
+    return ended.where(pages_read > offset).select(*scans.columns)
 
 
 def _fetcher(
@@ -111,7 +114,7 @@ def _fetcher(
     """The task function. It closes over plain values, so executors do not need this package."""
     base_url = service.base_url.rstrip("/")
     urls = {each.name: base_url + (each.path or f"/{each.name}") for each in endpoints}
-    open_url, headers = service.open_url, dict(service.headers)
+    open_url, headers = service.open_url, {"Accept": "application/json", **service.headers}
     page_size, timeout = service.page_size, service.timeout_seconds
     schema = to_arrow_schema(DataType.fromDDL(PAGE_SCHEMA))
 
@@ -125,14 +128,11 @@ def _fetcher(
 
     def answer(wanted: dict) -> dict:
         query = urlencode({"page": wanted["page"], "per_page": page_size})
-        request = Request(
-            f"{urls[wanted['endpoint']]}?{query}",
-            headers={"Accept": "application/json", "X-Load-Id": str(wanted["load_id"]), **headers},
-        )
+        request = Request(f"{urls[wanted['endpoint']]}?{query}", headers=headers)
         try:
             status, body = send(request)
-        except (OSError, HTTPException):
-            status, body = None, None
+        except (OSError, HTTPException) as error:
+            status, body = None, f"{type(error).__name__}: {error}"
         return wanted | {"fetched_at": datetime.now(UTC), "http_status": status, "body": body}
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

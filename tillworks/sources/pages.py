@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions import json_values
+from tillworks.functions.money import percent
+from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import all_known
 from tillworks.operators.ordered import RowNumber, in_order
 from tillworks.sources.schemas import PAGE_SCHEMA
 from tillworks.storage.dataset import Dataset
 from tillworks.storage.files import Location
+from tillworks.storage.scratch import materialize
+
+logger = logging.getLogger(__name__)
 
 PAGE_KEY = ("load_id", "endpoint", "page")
 FAILED_PAGES = "failed_pages"
 FAILED_PAGE_COLUMNS = (*PAGE_KEY, "http_status", "body", "reason")
 FIRST_ERROR_STATUS = 400
 
+# The most lines in the log's summary of failures, and the characters of error text in each.
+LOGGED_CAUSES, LOGGED_CHARACTERS = 50, 200
+
 # The folder column comes last, as Spark puts it there once the first folder exists.
 _LANDED_SCHEMA = PAGE_SCHEMA.replace("endpoint string, ", "") + ", endpoint string"
 
@@ -137,8 +146,34 @@ def failed_ranges(failed: DataFrame) -> DataFrame:
     )
 
 
-def still_failing(failed: DataFrame, pages: DataFrame) -> DataFrame:
-    """The failed pages that no later load has requested again. No page body is read for this."""
-    last_requests = pages.groupBy("endpoint", "page").agg(F.max("load_id").alias("load_id"))
-    outstanding = failed.join(last_requests, list(PAGE_KEY), "left_semi")
-    return outstanding.select(*PAGE_KEY, "http_status", "reason")
+def failure_causes(pages: DataFrame) -> DataFrame:
+    """Why requests failed: each endpoint's failed pages by reason, status and error ``message``.
+
+    The message is the body, unless that is a list and so holds records instead of an explanation.
+    ``share_pct`` is the cause's part of all the endpoint's pages. A summary is logged as well.
+    """
+    explains = all_known("reason") & ~F.col("body").rlike(r"\A[ \t\n\r]*\[")
+    message, cause = F.when(explains, F.col("body")).alias("message"), ["reason", "http_status"]
+    narrow = distinct_pages(classify(pages).select(*PAGE_KEY, "fetched_at", *cause, message))
+    outcomes = materialize(
+        narrow.groupBy("endpoint", *cause, "message").agg(
+            F.count("*").alias("pages"),
+            F.count_distinct("load_id").alias("loads"),
+            F.min("fetched_at").alias("first_at"),
+            F.max("fetched_at").alias("last_at"),
+        )
+    )
+    failures = outcomes.where(all_known("reason"))
+    _log_causes(failures)
+    requests = outcomes.groupBy("endpoint").agg(F.sum("pages").alias("requests"))
+    share = percent(F.col("pages"), F.col("requests")).alias("share_pct")
+    return join_lookup(failures, requests, ["endpoint"]).select(*failures.columns, share)
+
+
+def _log_causes(failures: DataFrame) -> None:
+    example = F.concat_ws(" ", "http_status", F.left("message", F.lit(LOGGED_CHARACTERS)))
+    summary = failures.groupBy("endpoint", "reason").agg(
+        F.sum("pages").alias("count"), F.max_by(example, "pages")
+    )
+    for endpoint, reason, count, commonest in summary.orderBy(F.desc("count")).head(LOGGED_CAUSES):
+        logger.warning("%d pages of %s failed with %s: %r", count, endpoint, reason, commonest)

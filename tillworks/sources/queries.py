@@ -36,11 +36,9 @@ def page_error_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.failed_ranges(dataset.read(pages.FAILED_PAGES))
 
 
-def pages_to_retry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pages whose most recent request failed, so that their records may still be missing."""
-    dataset, fetched = Dataset.temporary(spark), read_input(spark, data_dir, "api_pages")
-    pages.quarantine_failures(dataset, fetched)
-    return pages.still_failing(dataset.read(pages.FAILED_PAGES), fetched)
+def fetch_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each endpoint's causes of failed requests, with their error text, frequency and period."""
+    return pages.failure_causes(read_input(spark, data_dir, "api_pages"))
 
 
 def listed_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the queries on raw pages return, stated in DuckDB SQL."""
 
+from tillworks.functions.duckdb_sql import ratio
+
 _ISO_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?"
 
 
@@ -118,10 +120,14 @@ stretches AS (
 SELECT load_id, endpoint, min(page) AS first_page, max(page) AS last_page, reason
 FROM stretches GROUP BY load_id, endpoint, reason, run"""
 
-PAGES_TO_RETRY = f"""
-WITH {RECORDS}
-SELECT load_id, endpoint, page, http_status, reason FROM fetched
-QUALIFY load_id = max(load_id) OVER (PARTITION BY endpoint, page) AND reason IS NOT NULL"""
+FETCH_FAILURE_CAUSES = rf"""
+WITH {RECORDS},
+counted AS (SELECT *, count(*) OVER (PARTITION BY endpoint) AS requests FROM fetched)
+SELECT endpoint, reason, http_status,
+       CASE WHEN NOT regexp_matches(body, '^[ \t\n\r]*\[') THEN body END AS message,
+       count(*) AS pages, count(DISTINCT load_id) AS loads, min(fetched_at) AS first_at,
+       max(fetched_at) AS last_at, {ratio("100 * count(*)", "requests")} AS share_pct
+FROM counted WHERE reason IS NOT NULL GROUP BY endpoint, reason, http_status, message, requests"""
 
 JSON_TO_TABLE = f"""
 WITH {RECORDS}

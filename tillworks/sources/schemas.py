@@ -11,7 +11,7 @@ LOAD_SCHEMA = (
     "load_id bigint, started_at timestamp, finished_at timestamp, start_page int, max_pages int"
 )
 
-# One row per answer of the service; the status is null where no answer came.
+# One row per answer of the service; where none came, the status is null and the body says why.
 PAGE_SCHEMA = (
     "load_id bigint, endpoint string, page int, fetched_at timestamp, http_status int, body string"
 )
