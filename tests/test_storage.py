@@ -6,6 +6,8 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.tables import frame, tuples
@@ -162,6 +164,25 @@ def test_sql_sees_the_dataset_and_leaves_other_views_alone(spark, dataset):
     spark.catalog.dropTempView("things")
 
 
+def test_sql_takes_any_statement_as_written_under_the_callers_settings(spark, dataset, configure):
+    merge(dataset, ("a", 1, "x"))
+    configure({"spark.sql.session.timeZone": "Europe/Oslo"})
+    answers = {
+        "SELECT count(*) FROM things; -- it's all": [(1,)],
+        "select count(*) from things; /* end */": [(1,)],
+        'SELECT count(*), "a; --b" FROM things': [(1, "a; --b")],
+        "SELECT current_timezone()": [("Europe/Oslo",)],
+        "SHOW VIEWS": [("", "things", True)],
+    }
+    assert {statement: tuples(dataset.sql(statement)) for statement in answers} == answers
+    assert ("seq", "bigint", None) in tuples(dataset.sql("DESCRIBE things"))
+    assert "FileScan" in dataset.sql("EXPLAIN SELECT * FROM things").first().plan
+    with pytest.raises(AnalysisException):
+        dataset.sql("INSERT OVERWRITE things VALUES ('b', 2, 'y')")
+    assert tuples(dataset.read("things")) == [("a", 1, "x")]
+    assert SparkSession.builder.getOrCreate() is spark
+
+
 def test_an_unknown_or_unsafe_name_is_refused(spark, tmp_path):
     with pytest.raises(LookupError, match="no dataset"):
         Dataset.open(spark, "missing", str(tmp_path))

@@ -35,6 +35,14 @@ def session_builder(app_name: str = "tillworks") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def isolated_session(spark: SparkSession) -> SparkSession:
+    """A session of the same application, with the same settings but temporary views of its own."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs at once, so that small ones need not wait for large ones.
 
