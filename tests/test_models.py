@@ -196,7 +196,7 @@ def test_the_restock_plan_orders_the_cheapest_quantity(spark):
             [max(stock - n, 0) * waste[supply] + max(n - stock, 0) * margin for n in weekly_units]
         )
 
-    plan = restocking.restock_plan(shop, date(2024, 2, 26), history_weeks=len(weekly_units))
+    plan = restocking.restock_plan(shop, date(2024, 2, 26), half_life_weeks=np.inf)
     rows = tuples(plan, "supply_id", "order_units", "expected_left", "expected_short")
     assert [row[:2] for row in rows] == [("box", 8), ("cream", 1), ("glaze", 4)]
     for supply, _, left, short in rows:
@@ -204,6 +204,36 @@ def test_the_restock_plan_orders_the_cheapest_quantity(spark):
         assert left * waste[supply] + short * margin == pytest.approx(least)
 
 
+def test_the_restock_plan_covers_all_history_and_beats_ordering_last_weeks_use(spark, data_dir):
+    start = queries.HELD_OUT_WEEKS
+    weeks = ", ".join(f"count(*) FILTER (week = {n}) AS week{n + 1}" for n in range(-1, 4))
+    uses = table(
+        data_dir,
+        f""", dated AS (
+            SELECT *, floor((order_date - DATE '{start}') / 7) AS week,
+                   amount / count(*) OVER (PARTITION BY order_id) AS price
+            FROM sales),
+        used AS (
+            SELECT store_id, sku, {weeks} FROM dated SEMI JOIN shop_stores ON store_id = id
+            GROUP BY store_id, sku HAVING min(week) < 0),
+        prices AS (SELECT sku, avg(price) AS price FROM dated WHERE week < 0 GROUP BY sku),
+        costs AS (SELECT sku, sum(supply_cost) AS unit_cost FROM costed GROUP BY sku)
+        SELECT used.*, supply_id, greatest(price - unit_cost, 0) AS margin,
+               greatest(supply_cost::DOUBLE, 0) * if(NOT perishable, 0.02, 1) AS waste
+        FROM used JOIN costed USING (sku) JOIN costs USING (sku) JOIN prices USING (sku)""",
+    )
+    plan = restocking.restock_plan(Shop.from_folder(spark, data_dir), start).toArrow().to_pandas()
+    judged = uses.merge(plan, on=["store_id", "supply_id"], validate="one_to_one")
+    assert len(judged) == len(uses) == len(plan)
+
+    def loss(stock, use):
+        return np.maximum((stock - use) * judged.waste, (use - stock) * judged.margin).sum()
+
+    for week in range(1, 5):
+        use, last_use = judged[f"week{week}"], judged[f"week{week - 1}"]
+        assert loss(judged.order_units, use) < loss(last_use, use)
+
+
 def test_weeks_before_a_store_opened_do_not_count_as_idle(spark):
     opened = {"old": at("2020-01-01"), "new": at("2024-02-12"), "not yet": at("2025-01-01")}
     days = ["2024-02-12", "2024-02-25"]

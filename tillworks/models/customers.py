@@ -1,5 +1,6 @@
 """Models of customers: which are alike, and which will come back."""
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
@@ -13,6 +14,8 @@ from tillworks.operators.keys import all_known
 from tillworks.reports.sales import priced
 from tillworks.storage.scratch import materialize_measured
 
+logger = logging.getLogger(__name__)
+
 _TRAITS = ["log_orders", "log_value", "log_recency"]
 _RECENT_DAYS = (30, 90)
 
@@ -61,6 +64,7 @@ def return_probabilities(orders: DataFrame, cutoff: date, horizon_days: int = 90
         )
         predicted = regression.fit(examples).transform(present)
     else:
+        logger.warning("The history lacks returning or lost customers; ranking by absence instead")
         by_absence = horizon_days / (horizon_days + F.col("idle_days"))
         predicted = present.withColumn("probability", by_absence)
     return predicted.select(

@@ -17,19 +17,16 @@ from tillworks.session import side_by_side
 from tillworks.sources.inputs import Shop
 from tillworks.storage.scratch import materialize, materialize_measured
 
-# A customer is a fan of this many products.
-FAVOURITES = 3
-
 # General popularity weighs as much as this many fans.
 PRIOR_FANS = 10
 
 
-def recommend(shop: Shop, cutoff: date, count: int = 5) -> DataFrame:
+def recommend(shop: Shop, cutoff: date, count: int = 5, fan_of: int = 3) -> DataFrame:
     """For each customer with sales before the cut-off, the best ``count`` products new to them.
 
-    A customer's favourites are the products they buy most, relative to how common those are. A
-    product scores by how many fans of the customer's first favourite bought it, plus a little for
-    its popularity. The work is linear in the history, and no two histories are ever paired.
+    A customer's favourites are the ``fan_of`` products they buy most, relative to how common those
+    are. A product scores by how many fans of the customer's first favourite bought it, plus a
+    little for its popularity. Every purchase counts, and no two histories are ever paired.
 
     The choice is exact under that score: a customer who owns n products finds the best new ones
     among the first n + ``count`` of their favourite's list and of the popularity list.
@@ -51,7 +48,7 @@ def recommend(shop: Shop, cutoff: date, count: int = 5) -> DataFrame:
         (-F.col("units") * F.log(popularity)).alias("liking"),
     )
     favourites = materialize(
-        top_per_group(liking, FAVOURITES, ["customer_id"], best_first("liking", ["favourite"]))
+        top_per_group(liking, fan_of, ["customer_id"], best_first("liking", ["favourite"]))
     )
     fans = join_lookup(history, favourites, ["customer_id"]).groupBy("favourite", "sku").count()
     by_favourite = join_lookup(fans, products, ["sku"]).select(

@@ -1,11 +1,12 @@
 """How much of each supply to order, weighing leftovers against lost sales."""
 
-from datetime import date, timedelta
+from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import TOTAL, or_zero
+from tillworks.functions.money import TOTAL
 from tillworks.functions.times import utc_date, utc_midnight
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import all_known
@@ -17,67 +18,101 @@ from tillworks.storage.scratch import materialize
 # The part of its cost that a leftover durable supply loses in a week. A perishable one loses all.
 HOLDING_COST_SHARE = 0.02
 
+# More than the rounding error in a sum of chances.
+_TOLERANCE = 1e-9
 
-def restock_plan(shop: Shop, week_start: date, history_weeks: int = 26) -> DataFrame:
-    """What each store should order for the week from ``week_start``, for the products it sells.
+
+def restock_plan(shop: Shop, week_start: date, half_life_weeks: float = 26) -> DataFrame:
+    """What each store should order of each supply for the week from ``week_start``.
 
     This is the newsvendor rule. A unit too few loses the product's margin, and a unit too many
     loses the supply's cost if it spoils (or may spoil) and a holding cost if not. The
     ``service_level`` is the first loss as a share of both, and the order is that quantile of the
-    store's weekly sales in the weeks before.
+    store's weekly sales. All earlier weeks count, each half as much as one ``half_life_weeks`` later.
+
+    There is a row, zero if need be, for every supply of every product that a store has ever sold.
+    Where there is none, the store has never used that supply, and should order none either.
     """
-    time, end = F.col("ordered_at"), utc_midnight(week_start)
-    in_history = (time >= utc_midnight(week_start - timedelta(weeks=history_weeks))) & (time < end)
-    recent = materialize(order_lines(shop.with_tables(orders=shop.orders.where(in_history))))
+    earlier = shop.orders.where(F.col("ordered_at") < utc_midnight(week_start))
+    lines = materialize(order_lines(shop.with_tables(orders=earlier)))
+    demand = _weekly_demand(lines, shop.stores, week_start, 0.5 ** (1 / half_life_weeks))
+    products = materialize(demand.join(_unit_margins(lines, shop.supplies), "sku", "left"))
 
-    demand = _weekly_demand(recent, shop.stores, week_start, history_weeks)
-    products = demand.join(_unit_margins(recent, shop.supplies), "sku", "left")
+    # Supplies are repeated per store before the join, so that it is split by its true size.
+    sellers = products.groupBy("sku").agg(F.collect_list("store_id").alias("stores"))
+    used = join_lookup(costed_supplies(shop.supplies).drop("supply_name"), sellers, ["sku"])
+    used = used.withColumn("store_id", F.explode("stores")).drop("stores")
 
-    weeks, order, expected_use = F.size("weekly"), F.col("order_units"), F.col("expected_use")
-    # Rounding first keeps a position that is a whole number from being pushed up by float error.
-    position = F.ceil(F.round(F.col("service_level") * weeks, 9)).cast("int")
-    met = F.aggregate("weekly", F.lit(0.0), lambda so_far, units: so_far + F.least(units, order))
+    order, mean, expected_use = F.col("order_units"), F.col("mean_units"), F.col("expected_use")
     return (
-        join_lookup(costed_supplies(shop.supplies), products, ["sku"])
+        used.join(products, ["store_id", "sku"])
         .withColumn("service_level", _service_level())
-        .withColumn("order_units", or_zero(F.get("weekly", position - 1)))
-        .withColumn("expected_use", met / weeks)
+        .withColumn("order_units", _quantile(F.col("service_level")))
+        .withColumn("mean_units", _expected(lambda units: units))
+        .withColumn("expected_use", _expected(lambda units: F.least(units, order)))
         .select(
             "store_id",
             "supply_id",
             "sku",
             "perishable",
-            "mean_units",
+            mean,
             "service_level",
             order,
             (order * F.col("supply_cost")).cast(TOTAL).alias("order_cost"),
             (order - expected_use).alias("expected_left"),
-            (F.col("mean_units") - expected_use).alias("expected_short"),
+            (mean - expected_use).alias("expected_short"),
         )
     )
 
 
-def _weekly_demand(lines: DataFrame, stores: DataFrame, end: date, max_weeks: int) -> DataFrame:
-    """Per store and SKU, the ascending ``weekly`` units of the weeks since the store opened."""
+def _weekly_demand(lines: DataFrame, stores: DataFrame, end: date, decay: float) -> DataFrame:
+    """Per store and SKU, the ``weekly`` units of its weeks with sales, ascending, with a chance each.
+
+    The chance that remains is that of the weeks without any since the store opened or, where that
+    is unknown, since its first order.
+    """
 
     def weeks_back(moment: str) -> Column:
         return F.ceil(F.datediff(F.lit(end), utc_date(moment)) / 7).cast("int")
 
-    ages = stores.select(F.col("id").alias("store_id"), weeks_back("opened_at").alias("age"))
-    sold = (
-        lines.groupBy("store_id", "sku", weeks_back("ordered_at"))
-        .agg(F.sum("units").alias("units"))
-        .groupBy("store_id", "sku")
-        .agg(F.sort_array(F.collect_list("units")).alias("active"), F.sum("units").alias("units"))
+    week, age = F.col("week"), F.col("age")
+    sold = lines.groupBy("store_id", "sku", weeks_back("ordered_at").alias("week"))
+    sold = sold.agg(F.sum("units").alias("units"))
+    first_orders = lines.groupBy("store_id").agg(F.min("ordered_at").alias("first_order"))
+    ages = first_orders.join(stores, F.col("store_id") == F.col("id")).select(
+        "store_id", F.coalesce(weeks_back("opened_at"), weeks_back("first_order")).alias("age")
     )
-    idle = F.array_repeat(F.lit(0), F.least("age", F.lit(max_weeks)) - F.size("active"))
-    return (
-        join_lookup(sold, ages, ["store_id"])
-        .withColumn("weekly", F.concat(idle, "active"))
-        .withColumn("mean_units", F.col("units") / F.size("weekly"))
+
+    weight, open_weeks = F.pow(decay, week - 1), F.greatest(age, F.lit(1))
+    while_open = open_weeks if decay == 1 else (1 - F.pow(decay, open_weeks)) / (1 - decay)
+    all_weeks = while_open + F.sum(F.when(week > open_weeks, weight).otherwise(0))
+    weeks = F.sort_array(F.collect_list(F.struct("units", weight.alias("chance"))))
+    history = join_lookup(sold, ages, ["store_id"]).groupBy("store_id", "sku", age)
+    weekly = F.transform("weeks", lambda w: w.withField("chance", w["chance"] / F.col("all_weeks")))
+    return history.agg(weeks.alias("weeks"), all_weeks.alias("all_weeks")).select(
+        "store_id", "sku", weekly.alias("weekly")
     )
 
 
+def _expected(value: Callable[[Column], Column]) -> Column:
+    """The mean over the weeks of a value that is zero where their units are."""
+    return F.aggregate(
+        "weekly", F.lit(0.0), lambda so_far, week: so_far + week["chance"] * value(week["units"])
+    )
+
+
+def _quantile(level: Column) -> Column:
+    """The fewest units that cover a week's sales with this chance."""
+
+    def cover(covered: Column, week: Column) -> Column:
+        more = week.withField("chance", covered["chance"] + week["chance"])
+        return F.when(covered["chance"] < level - _TOLERANCE, more).otherwise(covered)
+
+    idle = 1 - _expected(lambda _: F.lit(1))
+    nothing = F.struct(F.lit(0).cast("bigint").alias("units"), idle.alias("chance"))
+    return F.aggregate("weekly", nothing, cover)["units"]
+
+
 def _unit_margins(lines: DataFrame, supplies: DataFrame) -> DataFrame:
     """Per SKU, its items' mean share of their orders' totals, less the cost of all its supplies."""
     takings = F.sum(F.col("amount") * F.col("units") / F.col("order_units"))
