@@ -16,9 +16,10 @@ from tillworks.operators.overlap import NARROW_WIDTH_SETTING
 from tillworks.operators.skew import SLICE_ROWS_SETTING
 from tillworks.sources.inputs import Shop
 from tillworks.sources.schemas import INPUT_SCHEMAS, SHOP_PREFIX
+from tillworks.storage.table import BUCKET_BYTES_SETTING
 
-# Settings that make a few rows count as a huge group, so that the code for huge groups runs.
-TINY_LIMITS = {SLICE_ROWS_SETTING: 6, NARROW_WIDTH_SETTING: 3}
+# Settings that make a few rows count as a huge group or table, so that the code for those runs.
+TINY_LIMITS = {SLICE_ROWS_SETTING: 6, NARROW_WIDTH_SETTING: 3, BUCKET_BYTES_SETTING: 1500}
 
 
 def at(text: str) -> datetime:

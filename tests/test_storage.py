@@ -58,6 +58,14 @@ def test_merges_in_any_order_end_alike_through_compactions(dataset, monkeypatch,
     assert tuples(dataset.table("things").compact().read()) == tuples(dataset.read("things"))
 
 
+def test_a_merge_that_outweighs_its_share_compacts_at_once(dataset, configure):
+    configure({tables.BUCKET_BYTES_SETTING: 5000})
+    rows = [(f"k{number}", number, "x") for number in range(10_000)]
+    for part, segments in [(rows[:5000], 1), (rows[:1], 2), (rows[5000:], 1)]:
+        merge(dataset, *part)
+        assert len(dataset.table("things").segments) == segments
+
+
 def test_columns_are_added_and_types_widen(dataset):
     merge(dataset, ("a", 1, 12, 1), schema="id string, seq bigint, code bigint, tip int")
     merge(

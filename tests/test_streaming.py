@@ -2,7 +2,9 @@
 
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +13,9 @@ from tillworks.sources.endpoints import CUSTOMERS, Endpoint
 from tillworks.sources.pages import PageArchive
 from tillworks.sources.schemas import INPUT_SCHEMAS
 from tillworks.storage.dataset import Dataset
+from tillworks.storage.table import BUCKET_BYTES_SETTING
 from tillworks.streaming import loading, views
+from tillworks.streaming.batches import backfill, each_batch
 
 
 @pytest.fixture
@@ -82,6 +86,45 @@ def test_a_late_order_joins_two_visits_and_its_correction_splits_them(dataset, d
         assert tuples(dataset.read(views.CUSTOMER_VISITS), "visit_start", "visit_end") == expected
 
 
+def test_only_the_visits_near_a_changed_order_are_rewritten(dataset, deliver):
+    job = partial(views.track_visits, dataset)
+    times = [FETCHED + timedelta(hours=2 * number) for number in range(500)]
+    deliver(job, order_feed=[order(n, f"o{n}", time) for n, time in enumerate(times)])
+    deliver(job, order_feed=[order(500, "o7", times[300] + timedelta(minutes=30))])
+    table = dataset.table(views.CUSTOMER_VISITS)
+    assert pq.read_table(f"{table.folder.path}/{table.segments[-1].name}").num_rows == 2
+    assert tuples(table.read().groupBy("order_count").count()) == [(1, 498), (2, 1)]
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_state(dataset, deliver, configure):
+    configure({BUCKET_BYTES_SETTING: 10_000})
+    job = partial(views.count_sku_units, dataset)
+    deliver(job, item_feed=[item(number, f"i{number}", "TEA") for number in range(20_000)])
+    state = dataset.table(f"{views.SKU_UNITS}_items")
+    files = list(Path(state.folder.path, state.segments[0].name).rglob("*.parquet"))
+    others = [path for path in files if "i7" not in pq.read_table(path)["id"].to_pylist()]
+    assert len(others) == len(files) - 1 >= 15
+
+    # The other files are corrupted on purpose, so that the batch would fail if it opened any.
+    for path in others:
+        path.write_bytes(b"unreadable")
+    deliver(job, item_feed=[item(20_000, "i7", "PIE")])
+    assert tuples(dataset.read(views.SKU_UNITS)) == [("PIE", 1), ("TEA", 19_999)]
+
+
+def test_a_backfill_reads_files_in_place_in_bounded_batches(spark, tmp_path):
+    rows, folder = [item(n, f"i{n}", "TEA") for n in range(60)], tmp_path / "item_feed.parquet"
+    frame(spark, "item_feed", rows).repartition(6).write.parquet(str(folder))
+    by_file = [sorted(pq.read_table(path)["seq"].to_pylist()) for path in folder.glob("*.parquet")]
+    batches = []
+
+    def job(stream):
+        return each_batch(stream, lambda batch: batches.append([n for (n,) in tuples(batch, "seq")]))
+
+    backfill(job, spark, str(tmp_path), "item_feed", max_batch_bytes=1)
+    assert sorted(batches) == sorted(by_file)
+
+
 def test_an_item_waits_for_its_order_and_follows_its_corrections(spark, dataset, deliver):
     stored = frame(spark, "shop_orders", [("stored", "c", "s", None, "$3.00")])
     job = partial(views.match_items, dataset, stored)

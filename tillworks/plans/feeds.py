@@ -61,6 +61,11 @@ def feed_table(dataset: Dataset, name: str) -> Table:
     return dataset.table(name, [KEY], order=["seq"])
 
 
+def state_table(dataset: Dataset, name: str) -> Table:
+    """A ``feed_table`` in which every merge first looks up the rows that it replaces."""
+    return dataset.table(name, [KEY], order=["seq"], lookup_by=[KEY])
+
+
 def merge_feed(dataset: Dataset, name: str, feed: DataFrame) -> int:
     """Upsert a feed into a table, put keyless records in ``rejected_<name>``, return the version.
 

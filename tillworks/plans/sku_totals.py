@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import total
 from tillworks.operators.joins import join_lookup
-from tillworks.plans.feeds import feed_table, keyed_rows
-from tillworks.reports.sales import join_sales, priced
+from tillworks.plans.feeds import keyed_rows, state_table
+from tillworks.reports.sales import priced
 from tillworks.session import side_by_side
 from tillworks.storage.changes import WEIGHT, add_to_totals, apply_changes, pending_changes
 from tillworks.storage.dataset import Dataset
@@ -16,22 +16,28 @@ from tillworks.storage.scratch import materialize, scratch_scope
 
 TABLE = "sku_totals"
 
+# The units of each order and SKU, so that a changed order finds its items without a scan.
+LINES = "sku_totals_lines"
+
 
 def build_sku_totals(dataset: Dataset) -> None:
     """Write the totals of the dataset's orders and items as they stand."""
-    sales = join_sales(dataset.read("items"), dataset.read("orders"))
-    totals = _weighted_totals(_counted_once(sales))
-    dataset.commit(dataset.new_table(TABLE, ["sku"]).overwrite(totals))
+    lines = dataset.new_table(LINES, ["order_id", "sku"], lookup_by=["order_id"])
+    lines = lines.put(_lines(_counted_once(dataset.read("items"))))
+    sales = _weighted_sales(lines.read(), _counted_once(dataset.read("orders")))
+    totals = dataset.new_table(TABLE, ["sku"], lookup_by=["sku"]).put(_weighted_totals(sales))
+    dataset.commit(lines, totals)
 
 
 def update_sku_totals(dataset: Dataset, order_feed: DataFrame, item_feed: DataFrame) -> None:
     """Merge both feeds, and adjust the totals by the sales that this adds and withdraws.
 
     Two small joins replace the large one: changed orders with the items as they were, and changed
-    items with the orders as they now are. The three tables are committed together.
+    items with the orders as they now are. The tables are committed together.
     """
     spark = dataset.spark
-    orders, items = feed_table(dataset, "orders"), feed_table(dataset, "items")
+    orders, items = state_table(dataset, "orders"), state_table(dataset, "items")
+    lines = dataset.table(LINES)
     with scratch_scope():
         order_changes, item_changes = side_by_side(
             spark,
@@ -40,20 +46,21 @@ def update_sku_totals(dataset: Dataset, order_feed: DataFrame, item_feed: DataFr
                 partial(materialize, pending_changes(items, keyed_rows(item_feed))),
             ],
         )
-        new_orders, new_items = side_by_side(
+        new_orders, new_items, new_lines = side_by_side(
             spark,
             [
                 partial(apply_changes, orders, order_changes),
                 partial(apply_changes, items, item_changes),
+                partial(add_to_totals, lines, _lines(item_changes), count="units"),
             ],
         )
-        their_items = items.lookup(order_changes.select(F.col("id").alias("order_id")))
+        their_lines = lines.lookup(order_changes.select(F.col("id").alias("order_id")))
         their_orders = new_orders.lookup(item_changes.select(F.col("order_id").alias("id")))
-        by_orders = _weighted_sales(_counted_once(their_items), order_changes)
-        by_items = _weighted_sales(item_changes, _counted_once(their_orders))
+        by_orders = _weighted_sales(their_lines, order_changes)
+        by_items = _weighted_sales(_lines(item_changes), _counted_once(their_orders))
         increments = materialize(_weighted_totals(by_orders.unionByName(by_items)))
         totals = add_to_totals(dataset.table(TABLE), increments, count="total_sales")
-    dataset.commit(new_orders, new_items, totals)
+    dataset.commit(new_orders, new_items, new_lines, totals)
 
 
 def read_sku_totals(dataset: Dataset) -> DataFrame:
@@ -66,9 +73,11 @@ def _counted_once(rows: DataFrame) -> DataFrame:
     return rows.withColumn(WEIGHT, F.lit(1))
 
 
-def _weighted_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The sales of weighted items and orders. An order's items are added up before the join."""
-    lines = items.groupBy("order_id", "sku").agg(F.sum(WEIGHT).alias("units"))
+def _lines(items: DataFrame) -> DataFrame:
+    return items.groupBy("order_id", "sku").agg(F.sum(WEIGHT).alias("units"))
+
+
+def _weighted_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     sales = join_lookup(lines, priced(orders).withColumnRenamed("id", "order_id"), ["order_id"])
     return sales.select("sku", "amount", (F.col("units") * F.col(WEIGHT)).alias(WEIGHT))
 

@@ -147,22 +147,21 @@ def sku_repurchase(shop: Shop) -> DataFrame:
     )
 
 
-def visits(orders: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
+def visits(moments: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Each customer's orders grouped into visits; a pause of more than ``gap`` starts a new one.
 
+    ``moments`` gives the number of ``orders`` and the ``spend`` by customer and ``ordered_at``.
     Orders in the same period of that length always share a visit, so they are added up first. The
     window then holds one row per period of the calendar at most, however busy the customer is.
     """
     reach = gap // timedelta(microseconds=1)
     periods = (
-        priced(orders)
-        .where(all_known("customer_id", "ordered_at"))
-        .groupBy("customer_id", period_index("ordered_at", reach).alias("period"))
+        moments.groupBy("customer_id", period_index("ordered_at", reach).alias("period"))
         .agg(
             F.min("ordered_at").alias("first"),
             F.max("ordered_at").alias("last"),
-            F.count("*").alias("orders"),
-            F.sum("amount").alias("spend"),
+            F.sum("orders").alias("orders"),
+            F.sum("spend").alias("spend"),
         )
     )
     in_time = Window.partitionBy("customer_id").orderBy("period")

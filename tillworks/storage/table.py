@@ -2,7 +2,9 @@
 
 Plain Parquet has no ``MERGE``, and rewriting a large table for each small load is not affordable.
 A table here is a list of *segments*: write-once folders with at most one row per key. A merge adds
-a segment with the incoming rows, and reading joins the later segments onto the first.
+a segment with the incoming rows, and reading joins the later segments onto the first. A table that
+is looked up batch after batch keeps its large segments in hash buckets, which are plain Parquet
+partitions, so that a lookup opens only the buckets of its keys.
 
 A ``Table`` is an immutable snapshot. Its write methods return a new one, which nobody else sees
 until it is given to ``Dataset.commit``.
@@ -12,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,21 +26,33 @@ from tillworks.storage.scratch import materialize
 
 SEGMENT_PREFIX = "segment"
 
-# Beyond this many segments a merge combines the later ones. The first, which holds most rows, is
-# rewritten too once they amount to this share of its size.
-MAX_SEGMENTS = 12
+# The first segment, which holds most rows, is rewritten once the later ones amount to this share of
+# its size, and are also too many or too large to be joined on cheaply. Short of that share, too
+# many later segments are combined into one.
 REWRITE_SHARE = 0.25
+MAX_SEGMENTS = 12
+
+# The size of a bucket, which is also the most that counts as cheap to join on or to scan.
+BUCKET_BYTES_SETTING = "spark.tillworks.bucketBytes"
+DEFAULT_BUCKET_BYTES = 32 << 20
+
+# Numbers of buckets are powers of two up to this, which bounds the list that a lookup collects.
+MAX_BUCKETS = 1 << 14
 
 DELETED = "_deleted"
-_SEGMENT = "_segment"
+_SEGMENT, _BUCKET = "_segment", "_bucket"
 
 
 @dataclass(frozen=True)
 class Segment:
-    """A folder of Parquet files inside the table's folder, and the schema it was written with."""
+    """A folder of Parquet files inside the table's folder, and the schema it was written with.
+
+    With more than one of ``buckets``, it has a subfolder for each.
+    """
 
     name: str
     schema: StructType
+    buckets: int = 1
 
 
 @dataclass(frozen=True)
@@ -48,6 +62,8 @@ class Table:
     Among rows with the same ``key`` the greatest ``order`` wins, and then the one merged last. With
     an ``order``, merges can thus be repeated or reordered without changing the outcome.
 
+    ``lookup_by`` is the part of the key by which large segments are bucketed.
+
     ``based_on`` holds the committed segments that this state was derived from. It is None for a
     table that is meant to replace whatever is stored.
     """
@@ -56,6 +72,7 @@ class Table:
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    lookup_by: tuple[str, ...] = ()
     max_records_per_file: int | None = None
     segments: tuple[Segment, ...] = ()
     based_on: tuple[Segment, ...] | None = None
@@ -89,7 +106,7 @@ class Table:
 
     def lookup(self, values: DataFrame) -> DataFrame:
         """The rows that equal a row of ``values`` in its columns. Only their keys are resolved."""
-        stored = union_all(self._segment_rows())
+        stored = union_all(self._segment_rows(self._buckets_of(values)))
         matches = _among(stored, values.distinct())
         if len(self.segments) == 1:
             return _visible(matches)
@@ -115,8 +132,7 @@ class Table:
         """``merge`` for rows whose keys are known to be distinct, which saves a shuffle."""
         if not self.key:
             raise ValueError(f"table {self.name} has no key to merge on")
-        merged = replace(self, segments=(*self.segments, self._write(rows)))
-        return merged._tidied() if len(merged.segments) > MAX_SEGMENTS else merged
+        return replace(self, segments=(*self.segments, self._write(rows)))._tidied()
 
     def replace_groups(self, groups: DataFrame, rows: DataFrame) -> Table:
         """A state in which ``rows``, with distinct keys, take the place of all rows of the groups.
@@ -125,7 +141,11 @@ class Table:
         """
         if not self.segments:
             return self.put(rows)
-        gone = self.lookup(groups).select(*self.key).withColumn("_kept", F.lit(False))
+        return self.replace_keys(self.lookup(groups).select(*self.key), rows)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> Table:
+        """A state without these keys, and then with ``rows``. The table must have no ``order``."""
+        gone = keys.withColumn("_kept", F.lit(False))
         both = union_all([rows.withColumn("_kept", F.lit(True)), gone])
         changes = latest_per_key(both, self.key, ["_kept"])
         return self.put(changes.withColumn(DELETED, ~F.col("_kept")).drop("_kept"))
@@ -134,16 +154,44 @@ class Table:
         """The same rows in a single segment, which reads as plain Parquet with no join."""
         rows = self._resolved()
         # Under an order a deletion must be remembered, or an older row could undo it later.
-        return self.overwrite(rows if self.order else _undeleted(rows))
+        rows = rows if self.order else _undeleted(rows)
+        return replace(self, segments=(self._write(rows, sum(self._sizes())),))
 
     def _tidied(self) -> Table:
-        """Combine the later segments; rewrite the first only once they are a fair share of it."""
-        first, *later = [(self.folder / segment.name).size() for segment in self.segments]
-        if sum(later) >= REWRITE_SHARE * first:
+        """Rewrite segments where that now costs less than reading them as they are."""
+        first, *later = self._sizes()
+        too_many = len(self.segments) > MAX_SEGMENTS
+        costly = too_many or sum(later) > self._bucket_bytes()
+        lacks_buckets = self.segments[0].buckets == 1 < self._bucket_count(first)
+        if lacks_buckets or (costly and sum(later) >= REWRITE_SHARE * first):
             return self.compact()
-        combined = self._write(self._latest(union_all(self._segment_rows()[1:])))
+        if not too_many:
+            return self
+        combined = self._write(self._latest(union_all(self._segment_rows()[1:])), sum(later))
         return replace(self, segments=(self.segments[0], combined))
 
+    def _sizes(self) -> list[int]:
+        return [(self.folder / segment.name).size() for segment in self.segments]
+
+    def _bucket_bytes(self) -> int:
+        return int(self.folder.spark.conf.get(BUCKET_BYTES_SETTING, str(DEFAULT_BUCKET_BYTES)))
+
+    def _bucket_count(self, size: int) -> int:
+        wanted = 1 << (size // self._bucket_bytes()).bit_length()
+        return min(wanted, MAX_BUCKETS) if self.lookup_by else 1
+
+    def _bucket(self, count: int) -> Column:
+        # Hashed as text, a whole number stays in its bucket when its column widens.
+        texts = (F.col(name).cast("string") for name in self.lookup_by)
+        return F.pmod(F.xxhash64(*texts), F.lit(count)).cast("int")
+
+    def _buckets_of(self, values: DataFrame) -> list[int] | None:
+        """The values' buckets in the segment that has most; None if every row must be read."""
+        most = max((segment.buckets for segment in self.segments), default=1)
+        if most == 1 or not set(self.lookup_by) <= set(values.columns):
+            return None
+        return [bucket for (bucket,) in values.select(self._bucket(most)).distinct().head(most)]
+
     def _resolved(self) -> DataFrame:
         """One row per key. While the later keys are few, Spark never shuffles the first segment."""
         first, *later = self._segment_rows()
@@ -166,27 +214,37 @@ class Table:
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, (*self.order, _SEGMENT))
 
-    def _segment_rows(self) -> list[DataFrame]:
+    def _segment_rows(self, buckets: list[int] | None = None) -> list[DataFrame]:
         if not self.segments:
             raise LookupError(f"table {self.name} has not been written")
-        spark, schema = self.folder.spark, self.schema
-        stored = (
-            spark.read.schema(segment.schema).parquet(f"{self.folder.path}/{segment.name}")
-            for segment in self.segments
-        )
+        schema = self.schema
         return [
-            conform(rows, schema).withColumn(_SEGMENT, F.lit(number))
-            for number, rows in enumerate(stored)
+            conform(self._open(segment, buckets), schema).withColumn(_SEGMENT, F.lit(number))
+            for number, segment in enumerate(self.segments)
         ]
 
-    def _write(self, rows: DataFrame) -> Segment:
-        rows = rows.drop(_SEGMENT)
+    def _open(self, segment: Segment, buckets: list[int] | None) -> DataFrame:
+        reader, path = self.folder.spark.read, f"{self.folder.path}/{segment.name}"
+        if segment.buckets == 1:
+            return reader.schema(segment.schema).parquet(path)
+        rows = reader.schema(StructType(list(segment.schema)).add(_BUCKET, "integer")).parquet(path)
+        if buckets is not None:
+            rows = rows.where(F.col(_BUCKET).isin({each % segment.buckets for each in buckets}))
+        return rows.drop(_BUCKET)
+
+    def _write(self, rows: DataFrame, expected_bytes: int = 0) -> Segment:
+        rows, folders = rows.drop(_SEGMENT), self.partition_by
         target = self.folder.new_child(SEGMENT_PREFIX)
-        writer = rows.write.partitionBy(*self.partition_by)
+        segment = Segment(target.name, rows.schema.toNullable(), self._bucket_count(expected_bytes))
+        if segment.buckets > 1:
+            # Rebalancing gives a bucket few files, and splits one that is too large for a task.
+            rows = rows.withColumn(_BUCKET, self._bucket(segment.buckets)).hint("rebalance", _BUCKET)
+            folders = (*folders, _BUCKET)
+        writer = rows.write.partitionBy(*folders)
         if self.max_records_per_file:
             writer = writer.option("maxRecordsPerFile", self.max_records_per_file)
         writer.parquet(target.path)
-        return Segment(target.name, rows.schema.toNullable())
+        return segment
 
 
 def _among(rows: DataFrame, values: DataFrame) -> DataFrame:

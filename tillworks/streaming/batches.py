@@ -1,16 +1,26 @@
 """Feeding streaming jobs: handling micro-batches, and backfilling from existing tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
+from math import ceil
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.session import side_by_side
+from tillworks.sources.inputs import read_input
 from tillworks.storage.files import Location
 from tillworks.storage.scratch import scratch_folder, scratch_scope
 
+MAX_BATCH_BYTES = 16 << 30
+
+# However small the input, a backfill saves its progress about this often.
+MIN_BATCHES = 3
+
+_FILE_BYTES = 128 << 20
+_POLL_SECONDS = 0.05
+
 
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame], object]) -> DataStreamWriter:
     """A writer that hands over every micro-batch and then clears the scratch space that it used."""
@@ -23,56 +33,38 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame], object]) -> Data
 
 
 def backfill(
-    job: Callable[..., DataStreamWriter], *archives: DataFrame, sittings: Sequence[int] = (2, 1)
+    job: Callable[..., DataStreamWriter],
+    spark: SparkSession,
+    data_dir: str,
+    *tables: str,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> None:
-    """Run a streaming job over archived rows as if they were arriving, and wait for it to finish.
+    """Run a streaming job to the end of these input tables, with a file stream for each.
 
-    The job gets one file stream per archive. Rows are dealt into deliveries by a hash of their
-    ``fetched_at``, so deliveries are even and out of order. ``sittings`` gives the number of
-    deliveries in each start of the job: in between it is stopped and resumes from its checkpoint.
+    A batch takes at most ``max_batch_bytes`` of each table, or one file. The job is stopped after
+    its first batch and resumed from its checkpoint, so a job that cannot restart fails early.
     """
-    spark = archives[0].sparkSession
-    folder = scratch_folder(spark, "backfill")
-    inboxes = [_Inbox(folder / f"source-{at}", archive) for at, archive in enumerate(archives)]
-    side_by_side(spark, [partial(inbox.prepare, sum(sittings)) for inbox in inboxes])
-
-    delivered = 0
-    for deliveries in sittings:
-        writer = job(*(inbox.stream() for inbox in inboxes))
-        query = writer.option("checkpointLocation", (folder / "checkpoint").path).start()
+    with scratch_scope():
+        streams = [partial(_stream, spark, data_dir, name, max_batch_bytes) for name in tables]
+        writer = job(*side_by_side(spark, streams))
+        writer = writer.option("checkpointLocation", scratch_folder(spark, "checkpoint").path)
+        first = writer.trigger(processingTime="1 day").start()
         try:
-            for delivery in range(delivered, delivered + deliveries):
-                for inbox in inboxes:
-                    inbox.deliver(delivery)
-                query.processAllAvailable()
+            while first.lastProgress is None:
+                first.awaitTermination(_POLL_SECONDS)
         finally:
-            query.stop()
-        delivered += deliveries
-
-
-class _Inbox:
-    """A folder that a stream watches, and the deliveries that wait to be moved into it."""
-
-    def __init__(self, folder: Location, archive: DataFrame):
-        self.archive = archive
-        self.waiting = folder / "waiting"
-        self.arrived = folder / "arrived"
-
-    def prepare(self, deliveries: int) -> None:
-        dealt = self.archive.withColumn("delivery", F.pmod(F.xxhash64("fetched_at"), deliveries))
-        dealt.write.partitionBy("delivery").parquet(self.waiting.path)
-        self.arrived.make_folder()
-        if not any(self._delivery(number).exists() for number in range(deliveries)):
-            # An empty file still makes one batch, in which the job creates its tables.
-            self.archive.write.mode("append").parquet(self.arrived.path)
-
-    def stream(self) -> DataFrame:
-        reader = self.archive.sparkSession.readStream.schema(self.archive.schema)
-        return reader.option("recursiveFileLookup", True).parquet(self.arrived.path)
-
-    def deliver(self, number: int) -> None:
-        if self._delivery(number).exists():
-            self._delivery(number).move_to(self.arrived / str(number))
-
-    def _delivery(self, number: int) -> Location:
-        return self.waiting / f"delivery={number}"
+            first.stop()
+        writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _stream(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int) -> DataFrame:
+    """An export of several files is read in place; any other table is first split into files."""
+    rows, folder = read_input(spark, data_dir, name), Location(spark, f"{data_dir}/{name}.parquet")
+    if not folder.exists() or len(rows.inputFiles()) < MIN_BATCHES:
+        size = sum(Location(spark, unquote(path)).size() for path in rows.inputFiles())
+        files = max(MIN_BATCHES, ceil(size / min(max_batch_bytes, _FILE_BYTES)))
+        folder = scratch_folder(spark, "files")
+        rows.repartition(files).write.mode("append").parquet(folder.path)
+    limit = min(max_batch_bytes, ceil(folder.size() / MIN_BATCHES))
+    reader = spark.readStream.schema(rows.schema).option("maxBytesPerTrigger", limit)
+    return reader.parquet(folder.path)

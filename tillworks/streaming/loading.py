@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions.times import SECOND, micros_between
-from tillworks.operators.joins import not_stored
+from tillworks.operators.evolution import conform
 from tillworks.operators.keys import all_known
 from tillworks.plans.feeds import KEY, merge_feed
 from tillworks.plans.ingest import ingest
@@ -21,8 +21,7 @@ from tillworks.streaming.batches import each_batch
 FETCH_HEALTH = "fetch_health"
 LATE_ORDERS = "late_orders"
 
-# The most tasks that the copies of one page are spread over.
-COPY_SALTS = 256
+_EARLIEST = 2**63 - 1
 
 
 def merge_records(dataset: Dataset, name: str, feed: DataFrame) -> DataStreamWriter:
@@ -49,12 +48,9 @@ def monitor_fetches(
     fetches = pages.select(*PAGE_KEY, "fetched_at", "http_status")
     if max_delay:
         fetches = fetches.withWatermark("fetched_at", max_delay)
-    status, page = F.col("http_status"), [*PAGE_KEY, "fetched_at"]
-    # A stream's copies are dropped only after the shuffle, so a salted step thins them out first.
+    status = F.col("http_status")
     health = (
-        fetches.withColumn("salt", F.spark_partition_id() % COPY_SALTS)
-        .dropDuplicates([*page, "salt"])
-        .dropDuplicates(page)
+        fetches.dropDuplicates([*PAGE_KEY, "fetched_at"])
         .groupBy("endpoint", F.window("fetched_at", "1 hour", "15 minutes"))
         .agg(
             F.count("*").alias("pages"),
@@ -80,12 +76,13 @@ def watch_late_orders(
 
     An order's first sighting is its smallest ``seq``, whenever that arrives. A sighting in time is
     stored as a deletion, so it clears the order and outranks the later sightings still to come.
+    The ``stored`` orders are read once, at the start, and count as sighted before all others.
     """
     delay = micros_between("ordered_at", "fetched_at")
     is_late = delay > allowed // timedelta(microseconds=1)
 
     def update(batch: DataFrame) -> None:
-        sightings = not_stored(batch.where(all_known(KEY)), stored, [KEY]).select(
+        sightings = batch.where(all_known(KEY)).select(
             KEY,
             "seq",
             "store_id",
@@ -95,7 +92,10 @@ def watch_late_orders(
             F.bitwise_not("seq").alias("earliness"),
             (~is_late.eqNullSafe(True)).alias(DELETED),
         )
-        table = dataset.table(LATE_ORDERS, [KEY], order=["earliness"])
+        table = dataset.table(LATE_ORDERS, [KEY], order=["earliness"], lookup_by=[KEY])
+        if not table.segments:
+            cleared = {"earliness": F.lit(_EARLIEST), DELETED: F.lit(True)}
+            table = table.put(conform(stored.select(KEY).withColumns(cleared), sightings.schema))
         dataset.commit(table.merge(sightings))
 
     return each_batch(feed, update)

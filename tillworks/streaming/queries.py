@@ -18,23 +18,21 @@ def stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored items with the item feed merged in batch by batch."""
     dataset = Dataset.temporary(spark)
     dataset.save("items", read_input(spark, data_dir, "shop_items"))
-    feed = read_input(spark, data_dir, "item_feed")
-    backfill(partial(loading.merge_records, dataset, "items"), feed)
+    backfill(partial(loading.merge_records, dataset, "items"), spark, data_dir, "item_feed")
     return dataset.read("items")
 
 
 def stream_ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five tables as built from nothing by loading pages as they land."""
     dataset = Dataset.temporary(spark, RECORDS_PER_FILE)
-    backfill(partial(loading.ingest_pages, dataset), read_input(spark, data_dir, "api_pages"))
+    backfill(partial(loading.ingest_pages, dataset), spark, data_dir, "api_pages")
     return shop_records(dataset)
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and failures per endpoint in sliding hours, with an alert where most failed."""
     dataset = Dataset.temporary(spark)
-    fetches = read_input(spark, data_dir, "api_pages").drop("body")
-    backfill(partial(loading.monitor_fetches, dataset), fetches)
+    backfill(partial(loading.monitor_fetches, dataset), spark, data_dir, "api_pages")
     return dataset.read(loading.FETCH_HEALTH)
 
 
@@ -42,28 +40,28 @@ def stream_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """New orders that were first extracted more than a day after they were placed."""
     dataset = Dataset.temporary(spark)
     job = partial(loading.watch_late_orders, dataset, read_input(spark, data_dir, "shop_orders"))
-    backfill(job, read_input(spark, data_dir, "order_feed"))
+    backfill(job, spark, data_dir, "order_feed")
     return dataset.read(loading.LATE_ORDERS).drop("earliness")
 
 
 def stream_sku_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per SKU, counting each item once under its latest SKU."""
     dataset = Dataset.temporary(spark)
-    backfill(partial(views.count_sku_units, dataset), read_input(spark, data_dir, "item_feed"))
+    backfill(partial(views.count_sku_units, dataset), spark, data_dir, "item_feed")
     return dataset.read(views.SKU_UNITS)
 
 
 def stream_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue per store and hour, by each order's latest version."""
     dataset = Dataset.temporary(spark)
-    backfill(partial(views.total_store_hours, dataset), read_input(spark, data_dir, "order_feed"))
+    backfill(partial(views.total_store_hours, dataset), spark, data_dir, "order_feed")
     return dataset.read(views.STORE_HOURS)
 
 
 def stream_customer_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders grouped into visits with pauses of at most 30 minutes."""
     dataset = Dataset.temporary(spark)
-    backfill(partial(views.track_visits, dataset), read_input(spark, data_dir, "order_feed"))
+    backfill(partial(views.track_visits, dataset), spark, data_dir, "order_feed")
     return dataset.read(views.CUSTOMER_VISITS)
 
 
@@ -71,5 +69,5 @@ def stream_items_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fed item with its order, or marked as still waiting for one."""
     dataset = Dataset.temporary(spark)
     job = partial(views.match_items, dataset, read_input(spark, data_dir, "shop_orders"))
-    backfill(job, *(read_input(spark, data_dir, feed) for feed in ("item_feed", "order_feed")))
+    backfill(job, spark, data_dir, "item_feed", "order_feed")
     return dataset.read(views.ITEM_MATCHES).drop("seq")

@@ -2,10 +2,11 @@
 
 Spark's streaming aggregates and joins cannot take back a row that a later record corrects. These
 jobs keep each key's current row in a table, work out what a batch changes, and rewrite only the
-derived rows that the changes touch.
+derived rows that the changes touch. Every table is bucketed by what it is looked up by, so a small
+batch reads a small part of it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions.money import total
-from tillworks.functions.times import utc_hour_start
+from tillworks.functions.times import period_index, utc_hour_start
+from tillworks.operators.generated import with_each_number
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import all_known, latest_per_key, union_all
-from tillworks.plans.feeds import KEY, feed_table, keyed_rows
+from tillworks.plans.feeds import KEY, keyed_rows, state_table
 from tillworks.reports.customers import VISIT_GAP, visits
 from tillworks.reports.sales import priced
 from tillworks.session import side_by_side
@@ -36,8 +38,9 @@ ITEM_MATCHES = "item_matches"
 def count_sku_units(dataset: Dataset, item_feed: DataFrame) -> DataStreamWriter:
     """Keep ``sku_units``: items per SKU. A resent item counts once; a corrected one moves."""
 
-    def update(changes: DataFrame, _items: Table) -> Table:
-        return _add(dataset, SKU_UNITS, changes, ["sku"], units=F.sum(WEIGHT))
+    def update(changes: DataFrame) -> list[Table]:
+        totals = dataset.table(SKU_UNITS, ["sku"], lookup_by=["sku"])
+        return [_add(totals, changes, units=F.sum(WEIGHT))]
 
     return _follow(dataset, item_feed, f"{SKU_UNITS}_items", update)
 
@@ -45,16 +48,11 @@ def count_sku_units(dataset: Dataset, item_feed: DataFrame) -> DataStreamWriter:
 def total_store_hours(dataset: Dataset, order_feed: DataFrame) -> DataStreamWriter:
     """Keep ``store_hours``: orders and revenue by store and hour. A corrected order moves."""
 
-    def update(changes: DataFrame, _orders: Table) -> Table:
+    def update(changes: DataFrame) -> list[Table]:
         timed = priced(changes).where(all_known("ordered_at"))
-        return _add(
-            dataset,
-            STORE_HOURS,
-            timed.withColumn("hour_start", utc_hour_start("ordered_at")),
-            ["store_id", "hour_start"],
-            order_count=F.sum(WEIGHT),
-            revenue=total(F.col(WEIGHT) * F.col("amount")),
-        )
+        hourly = timed.withColumn("hour_start", utc_hour_start("ordered_at"))
+        totals = dataset.table(STORE_HOURS, ["store_id", "hour_start"], lookup_by=["store_id"])
+        return [_add(totals, hourly, order_count=F.sum(WEIGHT), revenue=_weighted_amount())]
 
     return _follow(dataset, order_feed, f"{STORE_HOURS}_orders", update)
 
@@ -62,15 +60,30 @@ def total_store_hours(dataset: Dataset, order_feed: DataFrame) -> DataStreamWrit
 def track_visits(
     dataset: Dataset, order_feed: DataFrame, gap: timedelta = VISIT_GAP
 ) -> DataStreamWriter:
-    """Keep ``customer_visits``. A late order can join two visits, a corrected one split them."""
+    """Keep ``customer_visits``. A late order can join two visits, a corrected one split them.
 
-    def update(changes: DataFrame, orders: Table) -> Table:
-        customers = changes.select("customer_id").where(all_known("customer_id"))
-        theirs = changes.where(F.col(WEIGHT) > 0)
-        if orders.segments:
-            theirs = union_all([theirs, orders.lookup(customers).join(changes, KEY, "left_anti")])
-        table = dataset.table(CUSTOMER_VISITS, ["customer_id", "visit_start"])
-        return table.replace_groups(customers, visits(theirs, gap))
+    Time is cut into periods as long as the gap. A change can affect only the visits that reach into
+    its period or one next to it, so only those are worked out again, however busy the customer is.
+    """
+    length, place = gap // timedelta(microseconds=1), ["customer_id", "period"]
+    first, last = period_index("visit_start", length), period_index("visit_end", length)
+
+    def update(changes: DataFrame) -> list[Table]:
+        timed = priced(changes).where(all_known("customer_id", "ordered_at"))
+        timed = timed.withColumn("period", period_index("ordered_at", length))
+        moments = dataset.table(f"{CUSTOMER_VISITS}_times", [*place, "ordered_at"], lookup_by=place)
+        moments = _add(moments, timed, orders=F.sum(WEIGHT), spend=_weighted_amount())
+
+        table = dataset.table(CUSTOMER_VISITS, ["customer_id", "visit_start"], lookup_by=place[:1])
+        if not table.segments:
+            return [moments, table.put(visits(moments.read(), gap))]
+        theirs = table.lookup(timed.select("customer_id")).select(*table.key, "visit_end")
+        reach = with_each_number(theirs, "period", first - 1, last + 1)
+        changed = timed.select(*place).distinct()
+        near = materialize(reach.join(changed, place, "left_semi").drop("period").distinct())
+        periods = changed.union(with_each_number(near, "period", first, last).select(*place))
+        redone = visits(moments.lookup(periods), gap)
+        return [moments, table.replace_keys(near.select(*table.key), redone)]
 
     return _follow(dataset, order_feed, f"{CUSTOMER_VISITS}_orders", update)
 
@@ -80,8 +93,8 @@ def match_items(
 ) -> DataStreamWriter:
     """Keep ``item_matches``: every fed item with its order's columns, or unmatched while it waits.
 
-    Either may come first. An order that the feed has not sent is taken from ``stored_orders``.
-    ``seq`` is that of the item's current record.
+    Either may come first. An order that the feed has not sent is taken from ``stored_orders``,
+    which are read once, at the start. ``seq`` is that of the item's current record.
     """
     new_items = keyed_rows(item_feed).withColumnRenamed(KEY, "item_id")
     new_orders = keyed_rows(order_feed)
@@ -89,53 +102,59 @@ def match_items(
     def update(batch: DataFrame) -> None:
         sent_items = batch.where(all_known("item_id")).select(*new_items.columns)
         sent_orders = batch.where(all_known(KEY)).select(*new_orders.columns)
-        matches = dataset.table(ITEM_MATCHES, ["item_id"])
-        touched, orders = side_by_side(
+        matches = dataset.table(ITEM_MATCHES, ["item_id"], lookup_by=["item_id"])
+        # An item stays listed under an order that it has left, which only has it matched again.
+        index = dataset.table(f"{ITEM_MATCHES}_index", ["order_id", "item_id"], lookup_by=["order_id"])
+        orders = state_table(dataset, f"{ITEM_MATCHES}_orders")
+        orders = orders if orders.segments else orders.put(stored_orders)
+        touched, orders, index = side_by_side(
             dataset.spark,
             [
-                partial(_touched_items, matches, sent_items, sent_orders),
-                partial(feed_table(dataset, f"{ITEM_MATCHES}_orders").merge, sent_orders),
+                partial(_touched_items, matches, index, sent_items, sent_orders),
+                partial(orders.merge, sent_orders),
+                partial(index.merge, sent_items.select(*index.key)),
             ],
         )
-        wanted = touched.select(F.col("order_id").alias(KEY)).distinct()
-        versions = union_all([orders.lookup(wanted), stored_orders.join(wanted, KEY, "left_semi")])
-        rematched = _with_orders(touched, latest_per_key(versions, [KEY], ["seq"]).drop("seq"))
-        dataset.commit(orders, matches.put(rematched))
+        wanted = orders.lookup(touched.select(F.col("order_id").alias(KEY))).drop("seq")
+        dataset.commit(orders, index, matches.put(_with_orders(touched, wanted)))
 
     return each_batch(union_all([new_items, new_orders]), update)
 
 
 def _follow(
-    dataset: Dataset, feed: DataFrame, state: str, update: Callable[[DataFrame, Table], Table]
+    dataset: Dataset, feed: DataFrame, state: str, update: Callable[[DataFrame], list[Table]]
 ) -> DataStreamWriter:
-    """Keep the feed's current rows in ``state``, and commit them together with a derived table.
-
-    ``update`` gets a batch's changes and the current rows before them, and returns that table.
-    """
+    """Keep the feed's current rows in ``state``, together with the tables derived from changes."""
 
     def handle(batch: DataFrame) -> None:
-        current = feed_table(dataset, state)
+        current = state_table(dataset, state)
         changes = materialize(pending_changes(current, keyed_rows(batch)))
-        writes = [partial(apply_changes, current, changes), partial(update, changes, current)]
-        dataset.commit(*side_by_side(dataset.spark, writes))
+        writes = [partial(apply_changes, current, changes), partial(update, changes)]
+        current, derived = side_by_side(dataset.spark, writes)
+        dataset.commit(current, *derived)
 
     return each_batch(feed, handle)
 
 
-def _add(
-    dataset: Dataset, name: str, changes: DataFrame, key: Sequence[str], **sums: Column
-) -> Table:
+def _add(totals: Table, changes: DataFrame, **sums: Column) -> Table:
     """Add the changes' sums to a table of totals. The first sum is the count of rows."""
-    increments = changes.groupBy(*key).agg(*(each.alias(label) for label, each in sums.items()))
-    return add_to_totals(dataset.table(name, key), increments, count=next(iter(sums)))
+    named = (each.alias(label) for label, each in sums.items())
+    return add_to_totals(totals, changes.groupBy(*totals.key).agg(*named), count=next(iter(sums)))
+
+
+def _weighted_amount() -> Column:
+    return total(F.col(WEIGHT) * F.col("amount"))
 
 
-def _touched_items(matches: Table, sent_items: DataFrame, sent_orders: DataFrame) -> DataFrame:
+def _touched_items(
+    matches: Table, index: Table, sent_items: DataFrame, sent_orders: DataFrame
+) -> DataFrame:
     """The latest record of every item that a batch sends, or whose order it sends."""
     versions = [sent_items]
     if matches.segments:
-        mentions = sent_items.select("item_id"), sent_orders.select(F.col(KEY).alias("order_id"))
-        versions += [matches.lookup(each).select(*sent_items.columns) for each in mentions]
+        waiting = index.lookup(sent_orders.select(F.col(KEY).alias("order_id")))
+        mentioned = sent_items.select("item_id").union(waiting.select("item_id"))
+        versions.append(matches.lookup(mentioned).select(*sent_items.columns))
     return materialize(latest_per_key(union_all(versions), ["item_id"], ["seq"]))
 
 
