@@ -15,12 +15,14 @@ from tillworks.operators.overlap import (
     partner_counts,
 )
 from tillworks.operators.skew import SLICE_ROWS_SETTING, GroupSplit
+from tillworks.plans import queries as plans
 from tillworks.quality import queries as quality
 from tillworks.reports import breakdowns
 from tillworks.reports import queries as reports
 from tillworks.reports.sales import join_sales, order_lines, sku_sales, with_saved_sales
 from tillworks.sources import queries as sources
 from tillworks.sources.inputs import Shop
+from tillworks.storage import scratch
 
 ROWS = 120_000
 
@@ -149,6 +151,26 @@ def test_top_reports_sort_nothing_whole_and_read_only_what_they_need(plan_of):
     assert re.findall("ReadSchema: (.*)", plan_of(reports.sku_counts)) == ["struct<sku:string>"]
 
 
+def test_a_run_resolves_each_table_once_and_counts_reach_for_leaders_only(
+    spark, sample_dir, monkeypatch
+):
+    written, write = [], scratch._write
+
+    def noting(rows, *where):
+        folders = {path.split("/")[-3] for path in rows.inputFiles()}
+        written.append((folders, rows._jdf.queryExecution().optimizedPlan().toString()))
+        return write(rows, *where)
+
+    monkeypatch.setattr(scratch, "_write", noting)
+    plans.product_analysis(spark, sample_dir)
+    assert not any("Expand" in plan for _, plan in written)
+    plans.load_and_report(spark, sample_dir)
+    (reach,) = (plan for _, plan in written if "Expand" in plan)
+    assert "GlobalLimit 20" in reach and "GlobalLimit 15" in reach
+    for table in ("orders", "items", "supplies"):
+        assert sum(table in folders for folders, _ in written) == 1
+
+
 def test_pages_are_filtered_at_the_scan_and_parsed_once(plan_of):
     plan = plan_of(sources.json_to_table)
     assert re.search(r"PushedFilters: .*EqualTo\(endpoint,orders\)", plan)

@@ -76,7 +76,7 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product analysis with strict and with lenient money; a failed run gives SKU counts."""
-    analysis = SalesAnalysis(Shop.from_folder(spark, data_dir))
+    analysis = SalesAnalysis(Shop.from_folder(spark, data_dir), reach=False)
     runs = {"strict": analysis.products(strict=True), "lenient": analysis.products(strict=False)}
     dataset = Dataset.temporary(spark)
     failures = {mode: findings.failure for mode, findings in runs.items() if findings.failure}

@@ -1,4 +1,4 @@
-"""The analyses that a run delivers, each a set of reports. They share one pass over the sales."""
+"""The analyses that a run delivers, each a set of reports. They share the totals per SKU."""
 
 import logging
 from dataclasses import dataclass
@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import is_unreadable
+from tillworks.operators.joins import join_lookup
+from tillworks.operators.ranking import best_first
 from tillworks.reports import customers, products, stores, supplies
-from tillworks.reports.sales import sku_sales
+from tillworks.reports.sales import REACH_COLUMNS, sku_sales
 from tillworks.session import side_by_side
 from tillworks.sources.inputs import Shop
 from tillworks.storage.scratch import materialize
@@ -35,10 +37,16 @@ def describe(error: Exception) -> str:
 
 
 class SalesAnalysis:
-    """Runs the analyses of one shop. Items and orders are joined once, however many are run."""
+    """Runs the analyses of one shop.
 
-    def __init__(self, shop: Shop):
+    All items are joined to their orders once, for plain totals. Counting distinct customers and
+    stores costs several times that, so it is done only for the SKUs that a report lists; without
+    ``reach`` it is not done at all, and those columns are null.
+    """
+
+    def __init__(self, shop: Shop, reach: bool = True):
         self.shop = shop
+        self.reach = reach
 
     def products(self, strict: bool = False) -> Findings:
         """Top products, best seller and category sales; if they fail, plain SKU counts instead.
@@ -55,7 +63,7 @@ class SalesAnalysis:
 
     def supplies(self) -> Findings:
         """The supply chain report."""
-        report = supplies.supply_performance(self._totals, self.shop.supplies)
+        report = supplies.supply_performance(self._leaders, self.shop.supplies)
         return Findings({"supply_performance": report})
 
     def overview(self) -> Findings:
@@ -73,7 +81,22 @@ class SalesAnalysis:
 
     @cached_property
     def _totals(self) -> DataFrame:
-        return materialize(sku_sales(self.shop))
+        unknown = dict.fromkeys(REACH_COLUMNS, F.lit(None).cast("bigint"))
+        return materialize(sku_sales(self.shop).drop(*REACH_COLUMNS)).withColumns(unknown)
+
+    @cached_property
+    def _leaders(self) -> DataFrame:
+        """The totals of at least those SKUs that the product and supply reports can list."""
+        if not self.reach:
+            return self._totals
+        order = best_first("total_sales", ["sku"])
+        supplied = self._totals.join(self.shop.supplies.select("sku").distinct(), "sku", "left_semi")
+        listed = self._totals.orderBy(*order).limit(products.TOP_PRODUCTS)
+        listed = listed.union(supplied.orderBy(*order).limit(supplies.TOP_SUPPLIES)).select("sku")
+        items = join_lookup(
+            self.shop.items, F.broadcast(listed), ["sku"], "left_semi", nulls_match=True
+        )
+        return materialize(sku_sales(self.shop.with_tables(items=items)))
 
     @cached_property
     def _product_reports(self) -> dict[str, DataFrame]:
@@ -83,7 +106,7 @@ class SalesAnalysis:
         ranked, categories = side_by_side(
             self._totals.sparkSession,
             [
-                partial(materialize, products.top_products(self._totals, self.shop.supplies)),
+                lambda: materialize(products.top_products(self._leaders, self.shop.supplies)),
                 partial(products.category_sales, self._totals),
             ],
         )

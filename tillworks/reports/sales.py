@@ -22,6 +22,8 @@ from tillworks.storage.scratch import materialize, materialize_measured
 # How many SKUs beyond a top list's length are examined, in case some leaders' orders are unknown.
 SPARE_CONTENDERS = 3
 
+REACH_COLUMNS = ("unique_customers", "stores_sold_in")
+
 
 def priced(orders: DataFrame) -> DataFrame:
     """The orders with their total as an exact ``amount``."""
