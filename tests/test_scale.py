@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table
+from tillworks.operators import overlap
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.ordered import RowNumber, in_order
 from tillworks.operators.overlap import (
@@ -17,7 +18,7 @@ from tillworks.operators.overlap import (
 from tillworks.operators.skew import SLICE_ROWS_SETTING, GroupSplit
 from tillworks.plans import queries as plans
 from tillworks.quality import queries as quality
-from tillworks.reports import breakdowns
+from tillworks.reports import baskets, breakdowns
 from tillworks.reports import queries as reports
 from tillworks.reports.sales import join_sales, order_lines, sku_sales, with_saved_sales
 from tillworks.sources import queries as sources
@@ -120,6 +121,31 @@ def test_a_giant_basket_is_never_paired_up(spark):
     assert partners.groupBy("partners").count().collect() == [(49_999, 50_000)]
 
 
+def test_centrality_bears_three_overlapping_giant_baskets_and_keeps_one_scratch_table(spark):
+    order = F.floor(F.col("id") / 20_000)
+    items = spark.range(60_000).select(order, F.col("id") - 12_000 * order).toDF("order_id", "sku")
+    before = len(scratch.shared_folder(spark).children())
+    central = baskets.product_centrality(items)
+    assert len(scratch.shared_folder(spark).children()) == before + 1
+    partners = dict(central.groupBy("partners").count().collect())
+    assert partners == {19_999: 16_000, 27_999: 16_000, 35_999: 4_000}
+    assert central.agg(F.sum("score")).first()[0] == pytest.approx(1)
+
+
+def test_similar_products_meet_a_small_part_of_their_customers_pairs(
+    spark, large_sample_dir, monkeypatch
+):
+    met, meetings = [], overlap._narrow_meetings
+
+    def counted(*arguments):
+        met.append(meetings(*arguments).count())
+        return meetings(*arguments)
+
+    monkeypatch.setattr(overlap, "_narrow_meetings", counted)
+    reports.similar_products(spark, large_sample_dir)
+    assert 0 < sum(met) < 200_000
+
+
 @pytest.mark.usefixtures("cluster")
 @pytest.mark.parametrize(
     "query",

@@ -4,7 +4,8 @@ Pairing up a group's members costs the square of its width. That is harmless for
 where it is at most a constant times the input, but one wide group could outweigh all the others. So
 a member is kept out of the pairing in its widest groups, as far as that cannot lose a result, and
 those groups are only probed for the pairs found elsewhere. This is prefix filtering (Chaudhuri,
-Ganti and Kaushik, 2006). Nothing is capped or sampled.
+Ganti and Kaushik, 2006). Under a least similarity it applies to narrow groups as well. Nothing is
+capped or sampled.
 """
 
 from __future__ import annotations
@@ -20,11 +21,13 @@ from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import all_known, union_all
 from tillworks.operators.ordered import RowNumber, in_order
 from tillworks.operators.skew import GroupSplit
-from tillworks.storage.scratch import materialize, materialize_measured
+from tillworks.storage.scratch import materialize, materialize_measured, scratch_job
 
 NARROW_WIDTH_SETTING = "spark.tillworks.narrowGroupWidth"
 DEFAULT_NARROW_WIDTH = 100
 
+_MEETING = ("a", "size_a", "b", "size_b")
+
 
 @dataclass(frozen=True)
 class Memberships:
@@ -89,94 +92,129 @@ def overlapping_pairs(
         """One less than the groups that a member of this size must share with any partner."""
         return F.greatest(F.lit(min_shared), F.ceil(size * top / bottom)) - 1
 
-    def count_shared(meetings: DataFrame) -> DataFrame:
-        possible = meetings.where((F.col("a") < F.col("b")) & enough(F.least(size_a, size_b)))
+    def count_shared(rows: DataFrame) -> DataFrame:
+        is_narrow = F.col("width") <= memberships.narrow_width
+        meetings = _narrow_meetings(rows.where(is_narrow), min_similarity)
+        if memberships.wide is not None:
+            wide = rows.where(~is_narrow)
+            meetings = meetings.union(_wide_meetings(wide, wide, memberships.narrow_width, once=True))
+        possible = meetings.where(enough(F.least(size_a, size_b)))
         return possible.groupBy("a", "b", size_a, size_b).agg(F.count("*").alias("shared"))
 
-    meetings = _narrow_meetings(join_lookup(memberships.narrow, sizes, ["member"]))
-    if memberships.wide is None:
-        return count_shared(meetings).where(enough(F.col("shared")))
-
-    # All members rank groups alike, and a pair shares more groups than either sets aside. The last
-    # group it shares is therefore set aside by neither, and the pair meets there.
-    ranked = in_order(memberships.wide, ["member"], [-F.col("width"), "group"], nth=RowNumber())
-    sized = join_lookup(ranked, sizes, ["member"])
-    wide = materialize(sized.withColumn("aside", F.col("nth") <= slack(F.col("size"))))
-    paired = wide.where(~F.col("aside"))
-    meetings = meetings.unionByName(_wide_meetings(paired, paired, memberships.narrow_width))
-
-    at_best = F.col("shared") + slack(F.greatest(size_a, size_b))
-    candidates = materialize(count_shared(meetings).where(enough(at_best)))
-    return (
-        candidates.join(_shared_aside(candidates, wide), ["a", "b"], "left")
-        .withColumn("shared", F.col("shared") + or_zero("shared_aside"))
-        .where(enough(F.col("shared")))
-        .drop("shared_aside")
-    )
+    def sized(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows.where(F.col("width") > 1), sizes, ["member"])
+
+    optional = memberships.rows if min_similarity else memberships.wide
+    if optional is None:
+        return count_shared(sized(memberships.narrow)).where(enough(F.col("shared")))
+
+    with scratch_job(sizes.sparkSession) as finish:
+        # All members rank groups alike, and a pair shares more groups than either sets aside. The
+        # last group it shares is therefore set aside by neither, and the pair meets there.
+        ranked = in_order(optional, ["member"], [-F.col("width"), "group"], nth=RowNumber())
+        marked = materialize(sized(ranked).withColumn("aside", F.col("nth") <= slack(F.col("size"))))
+        paired = marked.where(~F.col("aside"))
+        if not min_similarity:
+            paired = union_all([paired, sized(memberships.narrow)])
+
+        at_best = F.col("shared") + slack(F.greatest(size_a, size_b))
+        candidates = materialize(count_shared(paired).where(enough(at_best)))
+        return finish(
+            candidates.join(_shared_aside(candidates, marked), ["a", "b"], "left")
+            .withColumn("shared", F.col("shared") + or_zero("shared_aside"))
+            .where(enough(F.col("shared")))
+            .drop("shared_aside")
+        )
 
 
 def narrow_links(memberships: Memberships) -> DataFrame:
     """For members ``a`` and ``b``, in both orders, the ``weight``: the narrow groups they share."""
-    meetings = _narrow_meetings(_unsized(memberships.narrow))
-    links = meetings.where(F.col("a") != F.col("b")).groupBy("a", "b")
-    return links.agg(F.count("*").alias("weight"))
+    meetings = _narrow_meetings(memberships.narrow.withColumn("size", F.lit(1)))
+    links = meetings.groupBy("a", "b").agg(F.count("*").alias("weight"))
+    return links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("a", "b"), "weight")
 
 
 def partner_counts(memberships: Memberships, links: DataFrame) -> DataFrame:
     """Per ``member``, the exact number of ``partners`` in its groups, given ``narrow_links``.
 
-    Everyone in a member's widest group is a partner, so that group is counted and not listed.
+    Members of the same wide groups have the same partners there, so they are counted as one class.
+    Everyone in a class's widest group is a partner, so that group is counted and not listed.
     """
     if memberships.wide is None:
         return links.groupBy(F.col("a").alias("member")).agg(F.count("*").alias("partners"))
 
-    wide = _unsized(memberships.wide)
-    widest = wide.groupBy("member").agg(F.max(F.struct("width", "group")).alias("widest"))
-    widest = materialize(widest.select("member", "widest.*"))
-    lesser = wide.join(widest, ["member", "group"], "left_anti")
-    met = union_all([links, _wide_meetings(lesser, wide, memberships.narrow_width)])
-    met = met.select(F.col("a").alias("member"), "b").distinct()
-
-    inside = wide.select("group", F.col("member").alias("b"))
-    outside = join_lookup(met, widest, ["member"], "left").join(inside, inside.columns, "left_anti")
-    counts = [
-        outside.select("member", F.lit(1).alias("partners")),
-        widest.select("member", (F.col("width") - 1).alias("partners")),
-    ]
-    return union_all(counts).groupBy("member").agg(F.sum("partners").alias("partners"))
-
-
-def _unsized(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("size", F.lit(None).cast("bigint"))
-
-
-def _narrow_meetings(rows: DataFrame) -> DataFrame:
-    """A row for each two members of a narrow group, whose width bounds the list that is built."""
-    lists = rows.groupBy("group").agg(F.collect_list(F.struct("member", "size")).alias("members"))
-    firsts = lists.select(F.inline("members").alias("a", "size_a"), "members")
-    return firsts.select("a", "size_a", F.inline("members").alias("b", "size_b"))
-
+    with scratch_job(links.sparkSession) as finish:
+        digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in (0, 1)))
+        classes = materialize(memberships.wide.groupBy("member").agg(digest.alias("class")))
+        by_class = join_lookup(memberships.wide, classes, ["member"]).groupBy("group", "width", "class")
+        places = materialize(by_class.count().toDF("group", "width", "member", "size"))
+        widest = places.groupBy("member").agg(F.max(F.struct("width", "group")).alias("widest"))
+        widest = materialize(widest.select("member", "widest.*"))
+
+        def outside_widest(pairs: DataFrame) -> DataFrame:
+            placed = join_lookup(pairs, widest.withColumnRenamed("member", "a"), ["a"], "left")
+            inside = places.select("group", F.col("member").alias("b"))
+            return join_lookup(placed, inside, inside.columns, "left_anti").select(*pairs.columns)
+
+        lesser = places.join(widest, ["member", "group"], "left_anti")
+        met = _wide_meetings(lesser, places, memberships.narrow_width).distinct()
+        met = materialize(outside_widest(met))
+        shares = met.select("a", "size_b").union(widest.select("member", F.col("width") - 1))
+        of_class = shares.groupBy(F.col("a").alias("class")).agg(F.sum("size_b").alias("partners"))
+
+        linked = links.select("a", "b").toDF("member", "other")
+        linked = join_lookup(linked, classes.toDF("member", "a"), ["member"], "left")
+        linked = join_lookup(linked, classes.toDF("other", "b"), ["other"], "left")
+        only_narrow = join_lookup(outside_widest(linked), met, ["a", "b"], "left_anti")
+        counts = [join_lookup(classes, of_class, ["class"]), only_narrow.withColumn("partners", F.lit(1))]
+        return finish(union_all(counts).groupBy("member").agg(F.sum("partners").alias("partners")))
+
+
+def _narrow_meetings(rows: DataFrame, min_similarity: Fraction = Fraction(0)) -> DataFrame:
+    """One row for each two members ``a < b`` of a narrow group whose sizes allow the similarity.
+
+    The group's width bounds the list that is built. It is sorted by size, so the members that one
+    can be similar to follow it directly.
+    """
+    listed = F.sort_array(F.collect_list(F.struct("size", "member"))).alias("members")
+    firsts = rows.groupBy("group").agg(listed).select("members", F.posexplode("members"))
+    first, second = F.col("col"), F.col("second")
+    later = F.slice("members", F.col("pos") + 2, F.size("members"))
+    if min_similarity:
+        top, bottom = min_similarity.as_integer_ratio()
+        later = F.filter(later, lambda other: other["size"] * top <= first["size"] * bottom)
+    ascending = first["member"] < second["member"]
+    a, b = F.when(ascending, first).otherwise(second), F.when(ascending, second).otherwise(first)
+    pairs = firsts.select(first, F.explode(later).alias("second"))
+    return pairs.select(a["member"], a["size"], b["member"], b["size"]).toDF(*_MEETING)
+
+
+def _wide_meetings(
+    left: DataFrame, right: DataFrame, tile_width: int, once: bool = False
+) -> DataFrame:
+    """A row for each left and right member of a wide group, or with ``once`` where ``a < b``.
 
-def _wide_meetings(left: DataFrame, right: DataFrame, tile_width: int) -> DataFrame:
-    """A row for each left and right member of a wide group, salted to spread over many tasks."""
+    The join is salted to spread over many tasks.
+    """
     tiles = F.ceil(F.col("width") / tile_width)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     own_tile = F.pmod(F.xxhash64("member"), tiles)
     firsts = left.select("group", every_tile, "member", "size").toDF("group", "tile", "a", "size_a")
     seconds = right.select("group", own_tile, "member", "size").toDF("group", "tile", "b", "size_b")
-    return firsts.join(seconds, ["group", "tile"]).drop("group", "tile")
+    meetings = firsts.join(seconds, ["group", "tile"]).select(*_MEETING)
+    return meetings.where(F.col("a") < F.col("b")) if once else meetings
 
 
-def _shared_aside(candidates: DataFrame, wide: DataFrame) -> DataFrame:
+def _shared_aside(candidates: DataFrame, marked: DataFrame) -> DataFrame:
     """Per candidate pair, the shared groups that either member set aside.
 
     Both set aside a prefix of the same ranking, so the larger count includes the smaller.
     """
     both_ways = F.stack(F.lit(2), "a", "b", "b", "a")
     probes = candidates.select("a", "b", both_ways.alias("member", "other")).join(
-        wide.where("aside").select("member", "group"), "member"
+        marked.where("aside").select("member", "group"), "member"
     )
-    present = wide.select("group", F.col("member").alias("other"))
+    present = marked.select("group", F.col("member").alias("other"))
     found = probes.join(present, present.columns, "left_semi").groupBy("a", "b")
     by_side = (F.count_if(F.col("member") == F.col(side)) for side in "ab")
     return found.agg(F.greatest(*by_side).alias("shared_aside"))

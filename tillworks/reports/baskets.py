@@ -5,6 +5,7 @@ stored. Baskets of every size count in full; ``operators.overlap`` keeps the lar
 """
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,9 @@ from tillworks.operators.overlap import (
     partner_counts,
 )
 from tillworks.reports.sales import sales
+from tillworks.session import side_by_side
 from tillworks.sources.inputs import Shop
-from tillworks.storage.scratch import materialize
+from tillworks.storage.scratch import materialize, scratch_job
 
 
 def basket_pairs(items: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -77,10 +79,17 @@ def product_centrality(
     items: DataFrame, damping: float = 0.85, tolerance: float = 0.001
 ) -> DataFrame:
     """Each product's number of partners and its PageRank over joint purchases."""
-    baskets = _baskets(items)
-    links = materialize(narrow_links(baskets))
-    scores = page_rank(baskets, links, damping, tolerance)
-    return partner_counts(baskets, links).join(scores, "member").withColumnRenamed("member", "sku")
+    with scratch_job(items.sparkSession) as finish:
+        baskets = _baskets(items)
+        links = materialize(narrow_links(baskets))
+        partners, scores = side_by_side(
+            items.sparkSession,
+            [
+                partial(partner_counts, baskets, links),
+                partial(page_rank, baskets, links, damping, tolerance),
+            ],
+        )
+        return finish(partners.join(scores, "member").withColumnRenamed("member", "sku"))
 
 
 def similar_products(
@@ -88,7 +97,8 @@ def similar_products(
 ) -> DataFrame:
     """Pairs of products whose shared buyers are ``min_similarity`` of the buyers of either.
 
-    Size and prefix filters rule out most pairs unseen, and unlike hashing they miss none.
+    Two products meet only if their numbers of buyers are close enough, and only through buyers that
+    neither sets aside as among its widest-ranging. Unlike hashing, that misses no pair.
     """
     purchases = materialize(sales(shop).select("customer_id", "sku").distinct())
     buyers = Memberships.of(purchases, group="customer_id", member="sku")
