@@ -27,6 +27,9 @@ SPELLING_PREFIX = "_spelling_"
 # Nor can text tell true from "true". A column of flags keeps them under its name with this prefix.
 FLAG_PREFIX = "_flag_"
 
+# In a table of a list's elements, this hidden flag tells an object without values from a null.
+IS_OBJECT = FLAG_PREFIX + "_object"
+
 ORIGINALS = {StringType(): SPELLING_PREFIX, BooleanType(): FLAG_PREFIX}
 
 

@@ -20,6 +20,7 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Tim
 from tillworks.functions import json_values
 from tillworks.operators.evolution import (
     FLAG_PREFIX,
+    IS_OBJECT,
     SPELLING_PREFIX,
     checksum,
     second_name,
@@ -199,10 +200,11 @@ def _normalize(
     places = defaultdict(list)
     for path, inner, value in _walk(shape, F.col(FIELDS)):
         places[SEPARATOR.join(path)].append((inner, value))
-    if element is not None:
-        places["value"].append((shape, element))
 
     columns, taken = [], [*kept, *stored_columns(table.name)]
+    if element is not None:
+        places["value"].append((shape, element))
+        columns.append(F.col(FIELDS).isNotNull().alias(IS_OBJECT))
     for name, found in places.items():
         if kinds := set().union(*(inner.kinds for inner, _ in found)) & SCALAR_TYPES.keys():
             taken.append(_free_name(name, taken, reserved=name in kept or name.startswith("_")))

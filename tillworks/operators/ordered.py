@@ -70,6 +70,19 @@ class Next(Measure):
         return F.when(inside, F.lead(self.value).over(rows)).otherwise(carried)
 
 
+class GreatestBefore(Measure):
+    """The greatest value in the rows before; null where there is none."""
+
+    def summary(self, place: Column) -> Column:
+        return F.max(self.value)
+
+    def carry(self, summary: Column, slices: WindowSpec) -> Column:
+        return F.max(summary).over(slices.rowsBetween(_START, -1))
+
+    def result(self, rows: WindowSpec, carried: Column) -> Column:
+        return F.greatest(F.max(self.value).over(rows.rowsBetween(_START, -1)), carried)
+
+
 class RunningSum(Measure):
     """The sum of a non-null value over this row and those before it."""
 

@@ -4,6 +4,7 @@ Each takes a session and the folder that holds the input tables. A job that writ
 the rows as read back from it.
 """
 
+import logging
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
@@ -13,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.times import utc_midnight
+from tillworks.operators.evolution import IS_OBJECT
 from tillworks.operators.keys import all_known, union_all
-from tillworks.plans import feeds, full_run, history, sku_totals
+from tillworks.plans import feeds, full_run, history, sku_totals, supply_costs
 from tillworks.plans.ingest import (
     RECORDS_PER_FILE,
     import_tables,
@@ -23,14 +25,16 @@ from tillworks.plans.ingest import (
     outstanding_pages,
     shop_records,
 )
+from tillworks.quality.tables import described_columns
 from tillworks.reports import stores
 from tillworks.reports.analysis import SalesAnalysis
-from tillworks.reports.sales import sales_table
+from tillworks.reports.sales import sales, sales_table
 from tillworks.sources.endpoints import (
     ITEMS,
     ORDERS,
     ORIGIN,
     SHOP_ENDPOINTS,
+    SHOP_TABLES,
     SUPPLIES,
     Discovery,
     Endpoint,
@@ -39,6 +43,8 @@ from tillworks.sources.inputs import Shop, read_input
 from tillworks.storage.dataset import Dataset
 from tillworks.storage.table import Table
 
+logger = logging.getLogger(__name__)
+
 REFUNDS = Endpoint("refunds", primary_key=("refund_no",))
 
 # What readers of the refunds table rely on. The load declares none of it.
@@ -154,6 +160,25 @@ def split_child_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return discounts.read_as("parent_id string, list_index int, code string, amount string")
 
 
+def daily_takings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each store's daily takings by payment method, with tips and discounts."""
+    dataset = _normalized_orders(spark, data_dir)
+    orders, discounts = dataset.table(ORDERS.name), dataset.table("orders__discounts")
+    elements = discounts.read_as(f"parent_id string, amount string, {IS_OBJECT} boolean")
+    return stores.daily_takings(
+        orders.read_as(f"{ORDERS.schema.toDDL()}, payment__method string, tip string"),
+        elements.where(IS_OBJECT),
+    )
+
+
+def historic_supply_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's monthly supply cost as it was known at each sale, and as it is known now."""
+    dataset = _stored_shop(spark, data_dir, [ORDERS, ITEMS])
+    pages, supplies = (read_input(spark, data_dir, name) for name in ("api_pages", "shop_supplies"))
+    ingest(dataset, pages, endpoints=[ORDERS, ITEMS])
+    return supply_costs.historic_costs(sales(Shop.from_dataset(dataset)), supplies, pages)
+
+
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders after merging the earlier and then the later loads, new fields included."""
     endpoints = [replace(ORDERS, discovery=Discovery.TOP_LEVEL)]
@@ -254,6 +279,13 @@ def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return Dataset.open(spark, _stored_shop(spark, data_dir).name).sql(PERISHABLE_UNITS_BY_STORE)
 
 
+def inspect_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns, types and row counts of a dataset reopened by name, as its SQL reports them."""
+    dataset = Dataset.open(spark, _stored_shop(spark, data_dir).name)
+    logger.info("Orders are read as %s", dataset.sql("EXPLAIN SELECT * FROM orders;").first().plan)
+    return described_columns(dataset, SHOP_TABLES)
+
+
 def _stored_shop(
     spark: SparkSession,
     data_dir: str,

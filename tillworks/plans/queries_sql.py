@@ -132,6 +132,58 @@ SELECT id AS parent_id, CAST(nth AS INT) AS list_index, {text_field("code", "ele
        {text_field("amount", "element")} AS amount
 FROM elements"""
 
+DAILY_TAKINGS = f"""
+WITH {RECORDS},
+orders AS (
+    SELECT id, record, {typed_fields(*_FIELDS["orders"], "tip")},
+           {text_field("payment.method")} AS payment_method
+    FROM ({_LATEST_ORDERS})),
+granted AS (
+    SELECT id, {total(money(text_field("amount", "element")))} AS discount
+    FROM (SELECT id, unnest(json_extract(record, '$.discounts[*]')) AS element FROM orders)
+    WHERE json_type(element) = 'OBJECT' GROUP BY id)
+SELECT store_id, order_date, payment_method, count(*) AS order_count, {total("amount")} AS revenue,
+       {total(money("tip"))} AS tips, {total("discount")} AS discounts,
+       count(discount) AS discounted_orders
+FROM ({priced("orders")}) LEFT JOIN granted USING (id) GROUP BY ALL"""
+
+HISTORIC_SUPPLY_COSTS = f"""
+WITH {RECORDS}, {loaded("records", onto_stored=True)},
+sold AS (
+    SELECT i.sku, o.ordered_at, o.order_month, count(*) AS units
+    FROM loaded i JOIN ({priced("loaded")}) o ON i.order_id = o.id
+    WHERE i.endpoint = 'items' AND o.endpoint = 'orders'
+      AND i.sku IS NOT NULL AND o.ordered_at IS NOT NULL
+    GROUP BY ALL),
+versions AS (
+    SELECT id, sku, {money("cost")} AS cost, fetched_at AS known_at,
+           row_number() OVER (ORDER BY load_id NULLS FIRST, page, pos) AS nth
+    FROM (
+        SELECT load_id, page, pos, fetched_at, {typed_fields("id", "sku", "cost")}
+        FROM records JOIN fetched USING (load_id, endpoint, page) WHERE endpoint = 'supplies'
+        UNION ALL BY NAME SELECT *, TIMESTAMPTZ '-infinity' AS fetched_at FROM shop_supplies)
+    WHERE id IS NOT NULL),
+periods AS (
+    SELECT *, (SELECT min(known_at) FROM versions w WHERE w.id = v.id AND w.nth > v.nth) AS ended_at
+    FROM versions v),
+costed AS (
+    SELECT sku, ordered_at, order_month, units, sum(cost) FILTER (ended_at IS NULL) AS unit_now,
+           sum(cost) FILTER (known_at <= ordered_at AND (ended_at > ordered_at) IS NOT FALSE)
+               AS unit_then
+    FROM sold LEFT JOIN periods USING (sku) GROUP BY ALL)
+SELECT sku, order_month, CAST(sum(units) AS BIGINT) AS units,
+       {total("units * unit_then")} AS cost_then, {total("units * unit_now")} AS cost_now,
+       CAST(cost_now - cost_then AS DECIMAL(20, 2)) AS cost_change
+FROM costed GROUP BY sku, order_month"""
+
+INSPECT_DATASET = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, name AS column_name, cid + 1 AS position,
+               lower(replace(split_part(type, ' ', 1), 'VARCHAR', 'string')) AS data_type,
+               (SELECT count(*) FROM shop_{table}) AS row_count
+        FROM pragma_table_info('shop_{table}')"""
+    for table in _FIELDS
+)
+
 EVOLVE_SCHEMA = f"""
 WITH {RECORDS},
 incoming AS (

@@ -1,6 +1,8 @@
 """The state of the stored tables: their columns, their references and their money."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, TimestampType
 
@@ -8,7 +10,7 @@ from tillworks.functions.money import or_zero, parse_money
 from tillworks.operators.generated import literal_rows
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import exact_column, union_all
-from tillworks.sources.endpoints import SHOP_TABLES
+from tillworks.sources.endpoints import ORIGIN, SHOP_TABLES
 from tillworks.sources.inputs import Shop
 from tillworks.storage.dataset import Dataset
 from tillworks.storage.scratch import materialize
@@ -105,6 +107,28 @@ def profile(shop: Shop, tables: tuple[str, ...] = SHOP_TABLES) -> DataFrame:
     )
 
 
+def described_columns(dataset: Dataset, tables: Sequence[str]) -> DataFrame:
+    """Each table's columns in order, with their types and its row count, as ``Dataset.sql`` answers.
+
+    The columns that record where a row was read are left out.
+    """
+
+    def describe(table: str) -> DataFrame:
+        described = dataset.sql(f"DESCRIBE `{table}`").where(~F.col("col_name").isin(*ORIGIN))
+        # One row per column, which arrive in the table's order.
+        position = F.row_number().over(Window.orderBy(F.monotonically_increasing_id()))
+        count = dataset.sql(f"SELECT count(*) FROM `{table}`").first()[0]
+        return described.select(
+            F.lit(table).alias("table_name"),
+            F.col("col_name").alias("column_name"),
+            position.alias("position"),
+            "data_type",
+            F.lit(count).cast("bigint").alias("row_count"),
+        )
+
+    return union_all(map(describe, tables))
+
+
 def clean_money(shop: Shop, dataset: Dataset) -> DataFrame:
     """Every money value with its ``amount`` and a ``status`` of ok, missing or unreadable.
 

@@ -108,6 +108,29 @@ def same_store_growth(shop: Shop) -> DataFrame:
     )
 
 
+def daily_takings(orders: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Per store, day and payment method: orders, revenue, tips and discounts, each order once.
+
+    The orders also have a ``payment__method`` and a ``tip``; each discount has its order's id as
+    ``parent_id``, and an ``amount``. All money is text.
+    """
+    by_order = discounts.groupBy(F.col("parent_id").alias("id"))
+    granted = by_order.agg(total(parse_money("amount")).alias("discount"))
+    day, method = utc_date("ordered_at"), F.col("payment__method")
+    return (
+        priced(orders)
+        .join(granted, "id", "left")
+        .groupBy("store_id", day.alias("order_date"), method.alias("payment_method"))
+        .agg(
+            F.count("*").alias("order_count"),
+            total("amount").alias("revenue"),
+            total(parse_money("tip")).alias("tips"),
+            total("discount").alias("discounts"),
+            F.count("discount").alias("discounted_orders"),
+        )
+    )
+
+
 def refund_rates(orders: DataFrame, refunds: DataFrame) -> DataFrame:
     """Per store id of the orders: revenue, what was ``refunded`` of it and what is ``pending``.
 
