@@ -1,11 +1,13 @@
 """Every query that SQL can state returns exactly what its DuckDB statement does."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_same_table, run_sql, stated_queries
 from tests.tables import TINY_LIMITS
+from tillworks.cli import named_queries
 from tillworks.plans import queries as plans
 from tillworks.plans import queries_sql as plans_sql
 from tillworks.quality import queries as quality
@@ -33,6 +35,27 @@ CASES = [
     for query, statement in stated_queries(queries, statements)
 ]
 
+# The queries that SQL cannot state, by the file that judges them in another way.
+UNSTATED = {
+    "test_estimates.py": [
+        "approx_best_sellers",
+        "approx_order_quantiles",
+        "approx_rolling_reach",
+        "approx_sku_reach",
+        "approx_store_overlap",
+        "product_centrality",
+    ],
+    "test_ingest.py": ["bounded_file_sink"],
+    "test_models.py": [
+        "customer_clusters",
+        "customer_return_model",
+        "demand_forecast",
+        "product_recommendations",
+        "sku_price_model",
+        "supply_restock_plan",
+    ],
+}
+
 # The inputs and the settings for each. On the awkward rows, every group is treated as huge.
 INPUTS = {"awkward_dir": TINY_LIMITS, "sample_dir": {}, "empty_dir": {}}
 
@@ -61,3 +84,11 @@ def started(request, spark):
 def test_result_equals_its_statement(started, query, statement):
     data_dir, results = started
     assert_same_table(results[query].result(), run_sql(data_dir, statement))
+
+
+def test_no_query_goes_untested():
+    judged = [case.id for case in CASES]
+    for file, names in UNSTATED.items():
+        source = Path(__file__).with_name(file).read_text()
+        judged += [name for name in names if f"queries.{name}" in source]
+    assert sorted(judged) == sorted(named_queries())
