@@ -25,7 +25,7 @@ def stated_queries(queries: ModuleType, statements: ModuleType) -> Iterator[tupl
     """Each query of a module that has a statement of the same name, in capitals, in the other."""
     for name, query in vars(queries).items():
         defined_here = isfunction(query) and query.__module__ == queries.__name__
-        if defined_here and hasattr(statements, name.upper()):
+        if defined_here and not name.startswith("_") and hasattr(statements, name.upper()):
             yield query, getattr(statements, name.upper())
 
 

@@ -232,7 +232,7 @@ class _Load:
 
 def _outranking(table: Table, records: DataFrame) -> DataFrame:
     """Each key's latest record, unless the table holds the same or a later one."""
-    if not set(table.order) <= set(table.schema.names):
+    if not set(table.order) <= set(table.schema.names) or not table.has_held_rows():
         return latest_per_key(records, table.key, table.order)
     stored = table.lookup(records.select(*table.key)).select(*table.key, *table.order)
     contenders = union_all([records, stored.withColumn("_stored", F.lit(True))])
