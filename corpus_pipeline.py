@@ -16,7 +16,7 @@ from tillworks.storage.scratch import Passes
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier of the folder's ``labels`` scores below the threshold."""
+    """Drop the documents that a classifier of the folder's ``labels`` rejects."""
     classifier = queries.quality_classifier(docs, queries.read_table(spark, sf_dir, "labels"))
     scored = classifier.score(boxed(docs, text=F.col("text")))
     return unboxed(scored.where(F.col("score") >= queries.THRESHOLD))
@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing no more than two results at a time."""
+    """Apply all stages to the folder's ``documents``, storing at most two results at a time."""
     docs, results = queries.read_table(spark, sf_dir, "documents"), Passes()
     for _, stage in STAGES:
         with results.job(spark) as finish:

@@ -40,7 +40,8 @@ def conversations(rows):
 def test_hostile_content_parses_back_to_its_source(spark, template):
     rows, text = hostile_turns(), F.col("text")
     formatted = format_chats(table(spark, TURNS, rows), template, turns_per_part=None)
-    read = formatted.select("conv_id", template.parse(text), learned_text(text, F.col("loss_spans")))
+    under_mask = learned_text(text, F.col("loss_spans"))
+    read = formatted.select("conv_id", template.parse(text), under_mask)
     expected = conversations(rows)
     assert read.count() == len(expected)
     for conv_id, turns, learned in read.collect():
@@ -74,7 +75,8 @@ def test_digests_are_those_of_the_source_and_need_one_shuffle_and_no_python(spar
     result = chat_digests(table(spark, TURNS, rows)).drop("formatted_chars")
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Python" not in plan
-    assert in_any_order(result) == in_any_order(digests(*each) for each in conversations(rows).items())
+    expected = [digests(*each) for each in conversations(rows).items()]
+    assert in_any_order(result) == in_any_order(expected)
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -33,7 +33,9 @@ def fitted(spark, fit, examples, labelled):
     return fit(documents, table(spark, LABELS, labels)), documents
 
 
-@pytest.mark.parametrize("fit, example", [(fit_quality, good_or_junk), (fit_toxicity, clean_or_toxic)])
+@pytest.mark.parametrize(
+    "fit, example", [(fit_quality, good_or_junk), (fit_toxicity, clean_or_toxic)]
+)
 def test_unseen_documents_are_classified_and_odd_ones_scored(spark, fit, example):
     draw = random.Random(1)
     examples = [example(draw) for _ in range(900)]

@@ -11,7 +11,8 @@ from tillworks.llm.credentials import KINDS, SECRET, Scanner, find_secrets, reda
 
 ACCESS = "AKIA" + "TEST0000" * 2
 KEY = "madeUp0Key/" * 4
-FRAGMENTS = [*" =:\"'\n😀éſK", "\n\n", "password", "ToKen", "api_key", "APIKEY", "ecret", "abc", "AKIA"]
+FRAGMENTS = [*" =:\"'\n😀é\u017f\u212a", "\n\n"]
+FRAGMENTS += ["password", "ToKen", "api_key", "APIKEY", "ecret", "abc", "AKIA"]
 FRAGMENTS += [ACCESS, KEY, "0123456789ab", "user=bob", " pwd:", "host=db", " ftp://", "@", "." * 15]
 
 
@@ -27,9 +28,11 @@ def reported(text):
 
 def test_strong_spans_are_those_of_the_plain_patterns(spark):
     def plain(text):
-        assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+        names = "password|passwd|secret|token|api_?key"
+        assign = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
         found = [("assign", *m.span()) for m in re.finditer(assign, text) if len(m[2]) >= 6]
-        found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
+        keys = re.finditer("AKIA[A-Z0-9]+", text)
+        found += [("access", *m.span()) for m in keys if len(m[0]) >= 20]
         found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
         return sorted(found, key=lambda span: span[1])
 

@@ -28,7 +28,7 @@ def reshared(sizes, weights, epochs, max_epochs):
 @pytest.mark.parametrize("epochs", [0.3, 1.5, 5])
 def test_targets_reshare_the_excess_by_weight(spark, tiny_limits, epochs):
     draw = random.Random(1)
-    sizes = {f"s{number}": draw.randint(1, 10) ** 4 for number in range(30)} | {None: 900, "bare": 0}
+    sizes = {f"s{n}": draw.randint(1, 10) ** 4 for n in range(30)} | {None: 900, "bare": 0}
     weights = {source: float(draw.choice([0, 1, 2, 5])) for source in sizes if source != "s3"}
     sources = table(spark, "source string, source_size long", list(sizes.items()))
     targets = source_targets(sources, table(spark, WEIGHTS, list(weights.items())), epochs, 2)
@@ -45,14 +45,17 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
 def test_words_and_documents_are_balanced_over_several_levels_of_blocks(spark):
     draw = random.Random(2)
     sources = ["hot", "hot", "hot", "a", "b", None]
-    rows = [(n, prose(draw, int(draw.lognormvariate(3, 1))), draw.choice(sources)) for n in range(3000)]
+    rows = [
+        (n, prose(draw, int(draw.lognormvariate(3, 1))), draw.choice(sources)) for n in range(3000)
+    ]
     weights = table(spark, WEIGHTS, [("hot", 1.0), ("a", 5.0), ("b", 1.2), (None, 0.5)])
     plans = [
         plan_mix(table(spark, DOCUMENTS, stored, partitions), weights, block_units=64).collect()
         for stored, partitions in [(rows, 2), (rows[::-1], 7)]
     ]
     assert in_any_order(plans[0]) == in_any_order(plans[1])
-    assert {row.doc_id: row.size for row in plans[0]} == {n: len(text.split()) for n, text, _ in rows}
+    sizes = {doc_id: len(text.split()) for doc_id, text, _ in rows}
+    assert {row.doc_id: row.size for row in plans[0]} == sizes
     for source in set(sources):
         own = [row for row in plans[0] if row.source == source]
         rate = own[0].target / own[0].source_size

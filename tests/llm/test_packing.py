@@ -27,7 +27,9 @@ def vocabulary(name, by_word):
     return Vocabulary.from_file(Path(os.environ["TOKENIZER_DIR"], name), 0, by_word)
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_pieces_hold_exactly_the_ids_of_the_whole_text(spark, name, by_word):
     draw, words = random.Random(1), vocabulary(name, by_word)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randint(1, 40))) for _ in range(2000)]

@@ -26,7 +26,7 @@ LABELS = "doc_id long, quality int, toxic int"
     "query, statement",
     [
         pytest.param(queries.url_verdicts, queries_sql.URL_VERDICTS, id="url_verdicts"),
-        pytest.param(queries.vector_duplicates, queries_sql.VECTOR_DUPLICATES, id="vector_duplicates"),
+        pytest.param(queries.vector_duplicates, queries_sql.VECTOR_DUPLICATES, id="vector_links"),
         pytest.param(queries.nearest_vectors, queries_sql.NEAREST_VECTORS, id="nearest_vectors"),
         pytest.param(queries.text_duplicates, queries_sql.TEXT_DUPLICATES, id="text_duplicates"),
     ],
@@ -84,7 +84,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir):
     assert all(each.dtypes == raw.dtypes for each in tables[:-1])
 
     labels = queries.read_table(spark, sample_dir, "labels")
-    before, after = (Counter(r.quality for r in t.join(labels, "doc_id").collect()) for t in tables[:2])
+    labelled = (each.join(labels, "doc_id").groupBy("quality").count() for each in (raw, good))
+    before, after = (Counter(dict(counts.collect())) for counts in labelled)
     assert after[1] >= 0.98 * before[1] and after[0] <= 0.1 * before[0]
     firsts = near_duplicate_groups(good).select("component_id").distinct()
     assert in_any_order(single.select("doc_id")) == in_any_order(firsts)
@@ -99,7 +100,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir):
 @pytest.mark.parametrize("empty", [False, True])
 def test_the_pipeline_runs_on_odd_rows_and_on_none(spark, tmp_path, empty):
     # The password is made up for the test.
-    rows = [(1, "a password=madeup99 b", "en", "s", 21)] * 2 + [(2, "long text " * 50_000, None, "s", None)]
+    rows = [(1, "a password=madeup99 b", "en", "s", 21)] * 2
+    rows += [(2, "long text " * 50_000, None, "s", None)]
     rows += [(None,) * 5, (3, "", "en", None, 0)]
     clashing = {name: F.lit("x") for name in ("score", "row", "spans", "size", "root", "offset")}
     documents = table(spark, DOCUMENTS, [] if empty else rows).withColumns(clashing)

@@ -45,11 +45,14 @@ def hard_corpus(seed):
         texts += [text, edited(draw, text, 1)]
     long = prose(draw, 30_000)
     texts += [long, edited(draw, long, 300), long[:60_000] + prose(draw, 20_000)]
-    texts += [None, None, "", " \t\n", "One two", "oNE\x0btwo ", "one two three", "É a", "é a", "a\xa0b"]
+    texts += [None, None, "", " \t\n"]
+    texts += ["One two", "oNE\x0btwo ", "one two three", "É a", "é a", "a\xa0b"]
     return list(zip(draw.sample(range(-200, 1000), len(texts)), texts))
 
 
-@pytest.mark.parametrize("seed, tile_weight", [(1, text_duplicates.TILE_WEIGHT), (2, 6000), (3, 2500)])
+@pytest.mark.parametrize(
+    "seed, tile_weight", [(1, text_duplicates.TILE_WEIGHT), (2, 6000), (3, 2500)]
+)
 def test_groups_equal_those_of_all_pairs(spark, seed, tile_weight):
     rows = hard_corpus(seed)
     groups = near_duplicate_groups(table(spark, TEXTS, rows), tile_weight=tile_weight)
@@ -94,7 +97,8 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
 def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):
     draw = random.Random(6)
     one, two, three = (prose(draw, 100) for _ in range(3))
-    kept = [(1, one, "a", 1), (1, two, "b", 2), (None, three, "c", 3), (7, None, "d", 4), (8, "", "e", 5)]
+    kept = [(1, one, "a", 1), (1, two, "b", 2), (None, three, "c", 3)]
+    kept += [(7, None, "d", 4), (8, "", "e", 5)]
     dropped = [kept[0], (2, edited(draw, one, 1), "f", 6), (None, two, "g", 7), kept[2]]
     documents = table(spark, f"{TEXTS}, row string, text_hash int", kept + dropped)
     result = drop_near_duplicates(documents)

@@ -35,16 +35,18 @@ def test_nested_rules_are_carried_across_slices(spark, configure):
     rules += [("a", "", "block")]
     urls = [f"http://{host(4)}{path(6)}{draw.choice(['', '?a/', '#a'])}" for _ in range(3000)]
     urls += [urls[0]] * 1500
-    judged = judge_urls(table(spark, "url string", [(u,) for u in urls]), table(spark, RULES, rules))
+    pages = table(spark, "url string", [(url,) for url in urls])
+    judged = judge_urls(pages, table(spark, RULES, rules))
     assert in_any_order(judged) == in_any_order(by_brute_force(url, rules) for url in urls)
 
 
 def test_odd_urls_and_rules_worked_by_hand(spark):
-    rules = [("net", "/", "block"), ("Example.net", "/en/", "allow"), ("net", "/a/very/long/way", "allow")]
-    rules += [("org", None, "allow"), ("org", "", "block"), (None, "/", "allow"), ("com", "/", None)]
+    rules = [("net", "/", "block"), ("Example.net", "/en/", "allow"), ("net", "/a/long", "allow")]
+    rules += [("org", None, "allow"), ("org", "", "block")]
+    rules += [(None, "/", "allow"), ("com", "/", None)]
     long = "a." * 20_000
     expected = {
-        "https://WWW.Example.NET/en/x?y#z": ("www.example.net", "/en/x", "example.net/en/", "allow"),
+        "https://M.Example.NET/en/x?y#z": ("m.example.net", "/en/x", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net": ("example.net", "", None, "review"),
@@ -62,6 +64,7 @@ def test_odd_urls_and_rules_worked_by_hand(spark):
 
 
 def test_either_table_may_be_empty(spark):
-    pages, rules = table(spark, "url string", [("x://a/",)]), table(spark, RULES, [("a", "/", "block")])
+    pages = table(spark, "url string", [("x://a/",)])
+    rules = table(spark, RULES, [("a", "/", "block")])
     assert judge_urls(pages.limit(0), rules).collect() == []
     assert in_any_order(judge_urls(pages, rules.limit(0))) == [("x://a/", "a", "/", None, "allow")]

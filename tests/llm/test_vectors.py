@@ -34,7 +34,7 @@ def test_odd_vectors_link_with_nothing(spark):
     rows = [(10 + n, vector, 1) for n, vector in enumerate(odd + odd)]
     rows += [(30, [1.0, 1.0], None), (31, [1.0, 1.0], None), (32, [1.0, 1.0, 0.0], 1)]
     alone = [(vec_id, 0, vec_id) for vec_id, *_ in rows]
-    rows += [(1, [1.0, 1.0], 1), (1, [1.0, 1.0], 1), (2, [1e300, 1e300], 1), (3, [1e-300, 1e-300], 1)]
+    rows += [(1, [1.0, 1.0], 1)] * 2 + [(2, [1e300, 1e300], 1), (3, [1e-300, 1e-300], 1)]
     rows += [(None, [1.0, 1.0], 1)]
     embeddings = table(spark, EMBEDDINGS, rows).withColumns({"node": F.lit(0), "root": F.lit(0)})
     expected = [*alone, (1, 2, 1), (2, 2, 1), (3, 2, 1)]
@@ -88,5 +88,6 @@ def test_bounds_prune_clustered_vectors_and_a_shared_score_prunes_more():
 
 def test_empty_tables_give_empty_results(spark):
     some, none = table(spark, VECTORS, [(1, [1])]), table(spark, VECTORS, [])
-    assert top_inner_products(some, none, 5).count() == top_inner_products(none, some, 5).count() == 0
+    assert top_inner_products(some, none, 5).count() == 0
+    assert top_inner_products(none, some, 5).count() == 0
     assert near_duplicate_vectors(table(spark, EMBEDDINGS, []), 0.98).count() == 0

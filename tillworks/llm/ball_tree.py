@@ -22,7 +22,7 @@ _SLACK = 1e-9
 
 @dataclass(frozen=True)
 class Ball:
-    """Some ``rows`` of a matrix, all within ``radius`` of ``centre``, and the two halves of them."""
+    """Some ``rows`` of a matrix, all within ``radius`` of ``centre``, and their two halves."""
 
     rows: np.ndarray
     centre: np.ndarray

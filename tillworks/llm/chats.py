@@ -29,7 +29,8 @@ class Template:
     ending: str = "\n"
 
     def __post_init__(self) -> None:
-        if any(len(each) < 2 or "\\" in each for each in (self.opening, self.separator, self.closing)):
+        controls = (self.opening, self.separator, self.closing)
+        if any(len(each) < 2 or "\\" in each for each in controls):
             raise ValueError("a control string needs two characters or more, and no backslash")
 
     def header(self, turn: Column) -> Column:
@@ -41,7 +42,7 @@ class Template:
         return F.concat(self.header(turn), turn["text"], F.lit(self.closing + self.ending))
 
     def parse(self, rendered: Column) -> Column:
-        """The ``role`` and ``text`` of each turn, unescaped; a turn that breaks the grammar is null."""
+        """The unescaped ``role`` and ``text`` of each turn; one that breaks the grammar is null."""
 
         def fields(parts: Column) -> Column:
             return F.when(F.size(parts) == 2, _turn(unescape(parts[0]), unescape(parts[1])))
@@ -51,7 +52,8 @@ class Template:
             return F.when(F.get(parts, 1) == self.ending, inside)
 
         pieces = F.filter(F.split(rendered, re.escape(self.opening)), lambda _, place: place > 0)
-        return F.transform(pieces, lambda each: _let(F.split(each, re.escape(self.closing), 2), closed))
+        closing = re.escape(self.closing)
+        return F.transform(pieces, lambda piece: _let(F.split(piece, closing, 2), closed))
 
     def escaped(self, turn: Column) -> Column:
         """The turn with the least escaping under which it survives a round trip.
@@ -66,7 +68,7 @@ class Template:
             _turn(_escape_all(role), _escape_all(text)),
         ]
         survivors = (
-            F.when(self.parse(self.render(attempt)) == F.array(turn), attempt) for attempt in attempts
+            F.when(self.parse(self.render(each)) == F.array(turn), each) for each in attempts
         )
         return F.coalesce(*survivors, F.raise_error(f"{self} is ambiguous"))
 

@@ -78,7 +78,7 @@ def plan_mix(
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of the documents, with all its columns unchanged, as often as their plan takes it."""
+    """Each row of the documents, with all its columns, as often as their plan takes it."""
     key = ["doc_id", "fingerprint"]
     taken = decisions_table(plan.where(F.col("copies") > 0).select(*key, "copies").distinct())
     rows = boxed(documents, doc_id=F.col("doc_id"), fingerprint=_fingerprint())
@@ -129,7 +129,7 @@ def _repeated(rows: DataFrame, times: Column) -> DataFrame:
 
 
 def _drawn(units: DataFrame, fan_in: int) -> DataFrame:
-    """The units with every ``chance`` settled at 0 or 1. Each pass has ``fan_in`` times fewer blocks."""
+    """The units with every ``chance`` at 0 or 1. Each pass has ``fan_in`` times fewer blocks."""
     is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
     settled, remaining = [units.where(~is_open)], True
     while remaining:

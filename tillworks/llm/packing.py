@@ -67,7 +67,8 @@ def sequences(packed: DataFrame) -> DataFrame:
     grouped = packed.groupBy("sequence_id").agg(
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY `offset`)").alias("ids"), parts.alias("parts")
     )
-    lengths, doc_ids = F.col("parts.length").alias("lengths"), F.col("parts.doc_id").alias("doc_ids")
+    lengths = F.col("parts.length").alias("lengths")
+    doc_ids = F.col("parts.doc_id").alias("doc_ids")
     return grouped.select("sequence_id", "ids", lengths, doc_ids)
 
 

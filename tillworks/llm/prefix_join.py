@@ -42,8 +42,9 @@ def with_rule_stack(points: DataFrame, rules: DataFrame) -> DataFrame:
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     height = F.sum(step).over(so_far).cast("int").alias("height")
     deepest = events.where(step != LOOK).select(height).agg(F.max("height")).first()[0] or 1
+    pushed_to = F.when(step == PUSH, F.col("height"))
     levels = (
-        F.last(F.when((step == PUSH) & (F.col("height") == level), F.col("rule")), True).over(so_far)
+        F.last(F.when(pushed_to == level, F.col("rule")), ignorenulls=True).over(so_far)
         for level in range(1, deepest + 1)
     )
     swept = events.select("*", height).withColumn("stack", F.slice(F.array(*levels), 1, "height"))

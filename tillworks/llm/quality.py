@@ -36,7 +36,7 @@ class Network:
 
     @classmethod
     def fit(cls, inputs: np.ndarray, labels: np.ndarray, seed: int) -> Network:
-        """Learn from examples in random order. Without both labels, it gives their smoothed rate."""
+        """Learn from examples in random order. Without both labels, give their smoothed rate."""
         random, width = np.random.default_rng(seed), inputs.shape[1]
         positives = labels.sum()
         network = cls(
@@ -52,7 +52,8 @@ class Network:
         network = replace(network, centre=inputs.mean(axis=0), spread=inputs.std(axis=0) + 1e-2)
         aside = np.zeros(len(labels), bool)
         for label in (0, 1):
-            aside[np.flatnonzero(labels == label)[CALIBRATION_EVERY - 1 :: CALIBRATION_EVERY]] = True
+            own = np.flatnonzero(labels == label)
+            aside[own[CALIBRATION_EVERY - 1 :: CALIBRATION_EVERY]] = True
         network._train(inputs[~aside], labels[~aside], random)
         return network._calibrated(inputs[aside], labels[aside]) if aside.any() else network
 

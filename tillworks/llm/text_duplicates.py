@@ -30,7 +30,7 @@ from tillworks.operators.joins import join_lookup
 from tillworks.operators.skew import GroupSplit
 from tillworks.storage.scratch import materialize, scratch_job
 
-# One side of a tile holds about this many shingles, each document counting for DOCUMENT_WEIGHT more.
+# One side of a tile holds about so many shingles, each document counting for DOCUMENT_WEIGHT more.
 TILE_WEIGHT = 1 << 19
 DOCUMENT_WEIGHT = 256
 
@@ -184,7 +184,7 @@ def _unmet(candidates: DataFrame, scouted: DataFrame, tile_weight: int) -> DataF
     hosts = housed.select("node", "root", F.col("home").alias("cell"))
     hosts = join_lookup(hosts, guests.select("cell").distinct(), ["cell"], "left_semi")
 
-    sides = hosts.withColumn("hosting", F.lit(True)).union(guests.withColumn("hosting", F.lit(False)))
+    sides = hosts.withColumn("hosting", F.lit(True)).union(guests.select("*", F.lit(False)))
     members = sides.groupBy("node", "root", "cell").agg(
         F.bool_or("hosting").alias("host"), F.bool_or(~F.col("hosting")).alias("guest")
     )

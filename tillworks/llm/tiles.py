@@ -1,4 +1,4 @@
-"""Joining the rows of a cell in pieces of bounded size, and reporting links without listing them."""
+"""Joining the rows of a cell in pieces of bounded size, without ever listing their links."""
 
 from collections.abc import Sequence
 

@@ -28,7 +28,7 @@ MIN_EVIDENCE = 8.0
 # Imagined documents, split at the overall rate, that temper the odds of a rare n-gram.
 PRIOR_DOCUMENTS = 4
 
-# A telling n-gram is one in some hundreds of its text, so its embedding must be long to move the mean.
+# A telling n-gram is one in hundreds of its text, so its embedding must be long to move the mean.
 EMBEDDING_SCALE = 300.0
 
 # A softmax over two classes depends only on the difference of their logits.
@@ -156,7 +156,7 @@ def _bag(text: Column, buckets: np.ndarray) -> Column:
 
 
 def _train(examples: pa.Table, scales: np.ndarray, seed: int) -> tuple[np.ndarray, ...]:
-    """Embeddings, weights and bias with the least cross-entropy, by descent on all three at once."""
+    """Embeddings, weights and bias with the least cross-entropy, by descent on all at once."""
     labels, random = examples["label"].to_numpy(), np.random.default_rng(seed)
     count, ones = len(labels), labels.sum()
     embeddings = random.normal(0, 0.01, (len(scales), DIMENSIONS))

@@ -16,7 +16,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Every row with the ``host`` and ``path`` of its ``url``, the deciding ``rule`` and a ``verdict``.
+    """Every row with its ``url``'s ``host`` and ``path``, the deciding ``rule`` and a ``verdict``.
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z lower-cased, and
     the path from there to a ``?`` or ``#``. Both are empty for a null URL or one without ``://``.

@@ -66,7 +66,8 @@ def near_duplicate_vectors(
         roots = component_roots(found.select("node", "root"))
         linked = nodes.join(links.join(roots, "node", "left"), "node", "left")
         n_links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
-        results = [n_links.alias("n_links"), F.coalesce("root", "node", "vec_id").alias("component_id")]
+        component_id = F.coalesce("root", "node", "vec_id")
+        results = [n_links.alias("n_links"), component_id.alias("component_id")]
         return finish(join_lookup(vectors, linked, same, "left").select("vec_id", *results))
 
 
@@ -121,7 +122,7 @@ def _cells(pivots: Pivots, radius: float) -> Column:
 
 
 def _joined_cells(nodes: DataFrame, pivots: Pivots, min_cosine: float, cell_rows: int) -> DataFrame:
-    """Per tile and linked ``node``, the vectors it ``links`` to there and the ``root`` it reaches."""
+    """Per tile and linked ``node``, its number of ``links`` there and the ``root`` it reaches."""
     placed = materialize(nodes.withColumn("cells", _cells(pivots, sqrt(2 - 2 * min_cosine))))
     width = F.size("embedding").alias("width")
     members = placed.select(*nodes.columns, width, F.posexplode("cells").alias("visit", "cell"))
