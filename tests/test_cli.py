@@ -59,7 +59,8 @@ def test_an_added_endpoint_is_loaded_whole_and_as_the_query_does(spark, run, mon
     settings = ("--path", "refunds=v2/returns", "--last-page", "orders=1", "--load-id", 1)
     run("run", BASE_URL, "--root", tmp_path, "--add-endpoint", "refunds:refund_no", *settings)
 
-    dataset, columns = Dataset.open(spark, "shop", str(tmp_path)), ("refund_no", "load_id", "amount")
+    dataset = Dataset.open(spark, "shop", str(tmp_path))
+    columns = ("refund_no", "load_id", "amount")
     pages = [page(1, "refunds", number, records) for number, records in refunds.items()]
     by_query = ingest_added_endpoint(spark, write_inputs(tmp_path, {"api_pages": pages}))
     expected = [(number, 1, "$1") for number in refunds]

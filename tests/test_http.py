@@ -118,7 +118,8 @@ def test_an_answer_beyond_the_end_of_a_scan_settles_no_failure(spark, dataset, t
 
     log, expected = tmp_path / "log", [*range(1, 61), 90]
     retry_failed_pages(dataset, fake_service({("orders", 90): [{"id": 90}]}, log), [ORDERS])
-    assert set(requests_in(log)) == {f"{BASE_URL}/orders?page={n}&per_page=100 10" for n in expected}
+    urls = [f"{BASE_URL}/orders?page={number}&per_page=100 10" for number in expected]
+    assert requests_in(log) == sorted(urls)
     assert tuples(dataset.read("orders"), "id") == [("1",), ("50",), ("90",)]
     listed = pages_to_retry(spark, write_inputs(tmp_path, tables))
     assert tuples(listed, "page") == [(number,) for number in expected]

@@ -119,7 +119,7 @@ def test_a_backfill_reads_files_in_place_in_bounded_batches(spark, tmp_path):
     batches = []
 
     def job(stream):
-        return each_batch(stream, lambda batch: batches.append([n for (n,) in tuples(batch, "seq")]))
+        return each_batch(stream, lambda rows: batches.append([n for (n,) in tuples(rows, "seq")]))
 
     backfill(job, spark, str(tmp_path), "item_feed", max_batch_bytes=1)
     assert sorted(batches) == sorted(by_file)

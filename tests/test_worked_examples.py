@@ -116,7 +116,8 @@ EXAMPLES = {
         ],
     ),
     "supply_weekly_usage": (
-        "supply_id, units, active_weeks, round(stddev_units, 6), peak_units, peak_week FROM {result}",
+        "supply_id, units, active_weeks, round(stddev_units, 6), peak_units, peak_week "
+        "FROM {result}",
         [
             f"cup 5 3 {round(sqrt(9 / 52 - (5 / 52) ** 2), 6)} 2 2024-01-01",
             f"dough 3 2 {round(sqrt(5 / 52 - (3 / 52) ** 2), 6)} 2 2024-01-29",
@@ -212,7 +213,8 @@ EXAMPLES = {
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a query on the shop, with some of its tables replaced."""
-    return lambda name, **tables: named_queries()[name](spark, write_inputs(tmp_path, SHOP | tables))
+    queries = named_queries()
+    return lambda name, **tables: queries[name](spark, write_inputs(tmp_path, SHOP | tables))
 
 
 @pytest.fixture
@@ -246,7 +248,7 @@ def test_an_amount_is_an_outlier_only_beyond_its_limit(run):
 
 
 def test_takings_count_an_order_once_and_only_objects_as_discounts(run):
-    paid = {"store_id": "S", "ordered_at": "2025-01-01T23:30:00-01:00", "payment": {"method": "card"}}
+    paid = {"store_id": "S", "ordered_at": "2025-01-01T23:30-01:00", "payment": {"method": "card"}}
     records = [
         {"id": 1, **paid, "order_total": "$9", "tip": 1.005, "discounts": [{"amount": "$1"}] * 2},
         {"id": 2, **paid, "order_total": "n/a", "tip": 2, "discounts": [{}]},

@@ -28,7 +28,7 @@ def restock_plan(shop: Shop, week_start: date, half_life_weeks: float = 26) -> D
     This is the newsvendor rule. A unit too few loses the product's margin, and a unit too many
     loses the supply's cost if it spoils (or may spoil) and a holding cost if not. The
     ``service_level`` is the first loss as a share of both, and the order is that quantile of the
-    store's weekly sales. All earlier weeks count, each half as much as one ``half_life_weeks`` later.
+    store's weekly sales. All earlier weeks count; their weight halves every ``half_life_weeks``.
 
     There is a row, zero if need be, for every supply of every product that a store has ever sold.
     Where there is none, the store has never used that supply, and should order none either.
@@ -66,7 +66,7 @@ def restock_plan(shop: Shop, week_start: date, half_life_weeks: float = 26) -> D
 
 
 def _weekly_demand(lines: DataFrame, stores: DataFrame, end: date, decay: float) -> DataFrame:
-    """Per store and SKU, the ``weekly`` units of its weeks with sales, ascending, with a chance each.
+    """Per store and SKU, the ascending ``weekly`` units of its weeks with sales, and their chances.
 
     The chance that remains is that of the weeks without any since the store opened or, where that
     is unknown, since its first order.

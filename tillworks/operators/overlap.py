@@ -97,7 +97,8 @@ def overlapping_pairs(
         meetings = _narrow_meetings(rows.where(is_narrow), min_similarity)
         if memberships.wide is not None:
             wide = rows.where(~is_narrow)
-            meetings = meetings.union(_wide_meetings(wide, wide, memberships.narrow_width, once=True))
+            both_ways = _wide_meetings(wide, wide, memberships.narrow_width)
+            meetings = meetings.union(both_ways.where(F.col("a") < F.col("b")))
         possible = meetings.where(enough(F.least(size_a, size_b)))
         return possible.groupBy("a", "b", size_a, size_b).agg(F.count("*").alias("shared"))
 
@@ -112,7 +113,8 @@ def overlapping_pairs(
         # All members rank groups alike, and a pair shares more groups than either sets aside. The
         # last group it shares is therefore set aside by neither, and the pair meets there.
         ranked = in_order(optional, ["member"], [-F.col("width"), "group"], nth=RowNumber())
-        marked = materialize(sized(ranked).withColumn("aside", F.col("nth") <= slack(F.col("size"))))
+        is_aside = F.col("nth") <= slack(F.col("size"))
+        marked = materialize(sized(ranked).withColumn("aside", is_aside))
         paired = marked.where(~F.col("aside"))
         if not min_similarity:
             paired = union_all([paired, sized(memberships.narrow)])
@@ -146,7 +148,8 @@ def partner_counts(memberships: Memberships, links: DataFrame) -> DataFrame:
     with scratch_job(links.sparkSession) as finish:
         digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in (0, 1)))
         classes = materialize(memberships.wide.groupBy("member").agg(digest.alias("class")))
-        by_class = join_lookup(memberships.wide, classes, ["member"]).groupBy("group", "width", "class")
+        classed = join_lookup(memberships.wide, classes, ["member"])
+        by_class = classed.groupBy("group", "width", "class")
         places = materialize(by_class.count().toDF("group", "width", "member", "size"))
         widest = places.groupBy("member").agg(F.max(F.struct("width", "group")).alias("widest"))
         widest = materialize(widest.select("member", "widest.*"))
@@ -166,7 +169,8 @@ def partner_counts(memberships: Memberships, links: DataFrame) -> DataFrame:
         linked = join_lookup(linked, classes.toDF("member", "a"), ["member"], "left")
         linked = join_lookup(linked, classes.toDF("other", "b"), ["other"], "left")
         only_narrow = join_lookup(outside_widest(linked), met, ["a", "b"], "left_anti")
-        counts = [join_lookup(classes, of_class, ["class"]), only_narrow.withColumn("partners", F.lit(1))]
+        only_narrow = only_narrow.withColumn("partners", F.lit(1))
+        counts = [join_lookup(classes, of_class, ["class"]), only_narrow]
         return finish(union_all(counts).groupBy("member").agg(F.sum("partners").alias("partners")))
 
 
@@ -189,20 +193,14 @@ def _narrow_meetings(rows: DataFrame, min_similarity: Fraction = Fraction(0)) ->
     return pairs.select(a["member"], a["size"], b["member"], b["size"]).toDF(*_MEETING)
 
 
-def _wide_meetings(
-    left: DataFrame, right: DataFrame, tile_width: int, once: bool = False
-) -> DataFrame:
-    """A row for each left and right member of a wide group, or with ``once`` where ``a < b``.
-
-    The join is salted to spread over many tasks.
-    """
+def _wide_meetings(left: DataFrame, right: DataFrame, tile_width: int) -> DataFrame:
+    """A row for each left and right member of a wide group, salted to spread over many tasks."""
     tiles = F.ceil(F.col("width") / tile_width)
     every_tile = F.explode(F.sequence(F.lit(0), tiles - 1))
     own_tile = F.pmod(F.xxhash64("member"), tiles)
     firsts = left.select("group", every_tile, "member", "size").toDF("group", "tile", "a", "size_a")
     seconds = right.select("group", own_tile, "member", "size").toDF("group", "tile", "b", "size_b")
-    meetings = firsts.join(seconds, ["group", "tile"]).select(*_MEETING)
-    return meetings.where(F.col("a") < F.col("b")) if once else meetings
+    return firsts.join(seconds, ["group", "tile"]).select(*_MEETING)
 
 
 def _shared_aside(candidates: DataFrame, marked: DataFrame) -> DataFrame:

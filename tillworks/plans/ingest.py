@@ -169,7 +169,7 @@ class _Load:
         self.target = dataset.new_table if refresh else dataset.table
 
     def with_key_types(self, endpoint: Endpoint) -> Endpoint:
-        """The endpoint with its whole key typed: as its stored rows have it, or else its records."""
+        """The endpoint with its key typed as its stored rows have it, or else as its records do."""
         if not endpoint.untyped_key:
             return endpoint
         table = self.target(endpoint.name, endpoint.primary_key)

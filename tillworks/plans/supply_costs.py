@@ -19,7 +19,8 @@ def historic_costs(sales: DataFrame, stored_supplies: DataFrame, pages: DataFram
     Sales are never paired with versions of supplies: both go on one time line per SKU, where the
     running sum of the changes in cost is the cost at each sale.
     """
-    sold = sales.where(all_known("sku", "ordered_at")).groupBy("sku", F.col("ordered_at").alias("at"))
+    dated = sales.where(all_known("sku", "ordered_at"))
+    sold = dated.groupBy("sku", F.col("ordered_at").alias("at"))
     events = [sold.agg(F.count("*").alias("units")), _cost_changes(stored_supplies, pages)]
     change, units = or_zero("change"), F.col("units")
     priced = in_order(
@@ -29,7 +30,7 @@ def historic_costs(sales: DataFrame, stored_supplies: DataFrame, pages: DataFram
         then=RunningSum(change),
         now=GroupSum(change),
     )
-    costs = (total(units * F.col(when).cast(TOTAL)).alias(f"cost_{when}") for when in ("then", "now"))
+    costs = (total(units * F.col(at).cast(TOTAL)).alias(f"cost_{at}") for at in ("then", "now"))
     monthly = priced.where(units.isNotNull()).groupBy("sku", utc_month("at").alias("order_month"))
     return monthly.agg(F.sum(units).alias("units"), *costs).withColumn(
         "cost_change", (F.col("cost_now") - F.col("cost_then")).cast(TOTAL)
@@ -50,6 +51,7 @@ def _cost_changes(stored: DataFrame, pages: DataFrame) -> DataFrame:
 
     new, old = F.col("version"), F.col("old")
     ranked = in_order(versions, ["id"], ["at"], old=GreatestBefore(new))
-    both = F.stack(F.lit(2), new["sku"], new["cost"], old["sku"], -old["cost"]).alias("sku", "change")
+    added, taken_back = (new["sku"], new["cost"]), (old["sku"], -old["cost"])
+    both = F.stack(F.lit(2), *added, *taken_back).alias("sku", "change")
     changes = ranked.where(old.isNull() | (new > old)).select("at", both).where(all_known("sku"))
     return changes.groupBy("sku", "at").agg(total("change").alias("change"))

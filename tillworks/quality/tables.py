@@ -108,7 +108,7 @@ def profile(shop: Shop, tables: tuple[str, ...] = SHOP_TABLES) -> DataFrame:
 
 
 def described_columns(dataset: Dataset, tables: Sequence[str]) -> DataFrame:
-    """Each table's columns in order, with their types and its row count, as ``Dataset.sql`` answers.
+    """Each table's columns in order, their types and its row count, as ``Dataset.sql`` answers.
 
     The columns that record where a row was read are left out.
     """

@@ -90,7 +90,7 @@ class SalesAnalysis:
         if not self.reach:
             return self._totals
         order = best_first("total_sales", ["sku"])
-        supplied = self._totals.join(self.shop.supplies.select("sku").distinct(), "sku", "left_semi")
+        supplied = self._totals.join(self.shop.supplies.select("sku").distinct(), "sku", "semi")
         listed = self._totals.orderBy(*order).limit(products.TOP_PRODUCTS)
         listed = listed.union(supplied.orderBy(*order).limit(supplies.TOP_SUPPLIES)).select("sku")
         items = join_lookup(

@@ -89,7 +89,7 @@ class Passes:
 
     @contextmanager
     def job(self, spark: SparkSession) -> Iterator[Writer]:
-        """A ``scratch_scope`` that hands out a function to write the next state, which outlasts it."""
+        """A ``scratch_scope`` with a function to write the next state, which outlasts it."""
         folder = scratch_folder(spark, "rows")
         with scratch_scope():
             yield lambda rows: _write(rows, folder)

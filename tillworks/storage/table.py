@@ -238,7 +238,8 @@ class Table:
         segment = Segment(target.name, rows.schema.toNullable(), self._bucket_count(expected_bytes))
         if segment.buckets > 1:
             # Rebalancing gives a bucket few files, and splits one that is too large for a task.
-            rows = rows.withColumn(_BUCKET, self._bucket(segment.buckets)).hint("rebalance", _BUCKET)
+            rows = rows.withColumn(_BUCKET, self._bucket(segment.buckets))
+            rows = rows.hint("rebalance", _BUCKET)
             folders = (*folders, _BUCKET)
         writer = rows.write.partitionBy(*folders)
         if self.max_records_per_file:

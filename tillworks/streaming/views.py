@@ -33,6 +33,7 @@ SKU_UNITS = "sku_units"
 STORE_HOURS = "store_hours"
 CUSTOMER_VISITS = "customer_visits"
 ITEM_MATCHES = "item_matches"
+_ORDER_ITEMS = f"{ITEM_MATCHES}_index"
 
 
 def count_sku_units(dataset: Dataset, item_feed: DataFrame) -> DataStreamWriter:
@@ -104,7 +105,7 @@ def match_items(
         sent_orders = batch.where(all_known(KEY)).select(*new_orders.columns)
         matches = dataset.table(ITEM_MATCHES, ["item_id"], lookup_by=["item_id"])
         # An item stays listed under an order that it has left, which only has it matched again.
-        index = dataset.table(f"{ITEM_MATCHES}_index", ["order_id", "item_id"], lookup_by=["order_id"])
+        index = dataset.table(_ORDER_ITEMS, ["order_id", "item_id"], lookup_by=["order_id"])
         orders = state_table(dataset, f"{ITEM_MATCHES}_orders")
         orders = orders if orders.segments else orders.put(stored_orders)
         touched, orders, index = side_by_side(
