@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, run_sql
-from tests.tables import at, shop_of, tuples
+from tests.tables import at, frame, shop_of, tuples
 from tillworks.functions.duckdb_sql import SALES
 from tillworks.functions.times import utc_midnight
 from tillworks.models import customers, demand, prices, queries, recommendations, restocking
+from tillworks.operators.overlap import NARROW_WIDTH_SETTING
+from tillworks.reports import queries as report_queries
 from tillworks.sources.inputs import Shop
 
 CUTOFF = queries.HELD_OUT_QUARTER
@@ -204,6 +206,46 @@ def test_the_restock_plan_orders_the_cheapest_quantity(spark):
         assert left * waste[supply] + short * margin == pytest.approx(least)
 
 
+def test_the_outlook_nets_the_plan_against_the_stock(spark):
+    planned = [("S", "cream", 9, 7.0), ("S", "box", 5, 3.5)]
+    columns = "store_id string, supply_id string, order_units long, mean_units double"
+    counts = [(1, "S", "cream", 4), (2, "S", "cream", 2), (3, "S", "cream", -5)]
+    lives = [(1, "cream", 9), (2, "cream", 2), (3, "cream", 0), (4, "box", None)]
+    outlook = restocking.stock_outlook(
+        frame(spark, columns, planned),
+        frame(spark, "stock_counts", [*counts, (4, None, "box", 1), (5, "T", "cream", 3)]),
+        frame(spark, "shelf_lives", lives),
+    )
+    assert tuples(outlook) == [
+        ("S", "box", 0, 5, 0.5, None, 5, 0.0, None),
+        ("S", "cream", 6, 9, 1.0, 2, 3, 6.0, 4.0),
+        ("T", "cream", 3, 0, 0.0, 2, 0, None, 3.0),
+    ]
+
+
+def test_the_outlook_accounts_for_all_counted_stock(spark, sample_dir):
+    counted = "FROM stock_counts WHERE units > 0 AND store_id || supply_id IS NOT NULL"
+    outlook = result(queries.stock_outlook, spark, sample_dir)
+    assert outlook.on_hand.sum() == table(sample_dir, counted).units.sum()
+
+
+@pytest.mark.parametrize("folder, narrow_width", [("sample_dir", 4), ("awkward_dir", 100)])
+def test_centrality_equals_the_solved_equations(spark, request, configure, folder, narrow_width):
+    configure({NARROW_WIDTH_SETTING: narrow_width})
+    data_dir = request.getfixturevalue(folder)
+    weights = table(
+        data_dir,
+        """SELECT a.sku, b.sku AS other, count(DISTINCT order_id) AS weight
+           FROM shop_items a JOIN shop_items b USING (order_id)
+           WHERE a.sku <> b.sku GROUP BY ALL""",
+    ).pivot_table("weight", "sku", "other", fill_value=0)
+    found = result(report_queries.product_centrality, spark, data_dir).set_index("sku").sort_index()
+    assert found.partners.to_dict() == (weights > 0).sum().to_dict()
+    equations = np.eye(len(weights)) - 0.85 * (weights / weights.sum()).to_numpy()
+    exact = np.linalg.solve(equations, np.full(len(weights), 0.15 / len(weights)))
+    assert found.score.to_numpy() == pytest.approx(exact, rel=0.001)
+
+
 def test_the_restock_plan_covers_all_history_and_beats_ordering_last_weeks_use(spark, data_dir):
     start = queries.HELD_OUT_WEEKS
     weeks = ", ".join(f"count(*) FILTER (week = {n}) AS week{n + 1}" for n in range(-1, 4))

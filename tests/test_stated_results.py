@@ -43,15 +43,16 @@ UNSTATED = {
         "approx_rolling_reach",
         "approx_sku_reach",
         "approx_store_overlap",
-        "product_centrality",
     ],
     "test_ingest.py": ["bounded_file_sink"],
     "test_models.py": [
         "customer_clusters",
         "customer_return_model",
         "demand_forecast",
+        "product_centrality",
         "product_recommendations",
         "sku_price_model",
+        "stock_outlook",
         "supply_restock_plan",
     ],
 }

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.models import customers, demand, prices, recommendations, restocking
-from tillworks.sources.inputs import Shop
+from tillworks.sources.inputs import Shop, read_input
 
 # The stored history ends with 2024. Its last quarter, or last four weeks, are held out for judging.
 HISTORY_END = date(2025, 1, 1)
 HELD_OUT_QUARTER = date(2024, 10, 1)
 HELD_OUT_WEEKS = date(2024, 12, 4)
 PLANNED_WEEK = date(2024, 12, 30)
+STOCKTAKE = date(2024, 12, 4)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,13 @@ def supply_restock_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return restocking.restock_plan(Shop.from_folder(spark, data_dir), PLANNED_WEEK)
 
 
+def stock_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After the stocktake, what each store must still order and what will spoil on its shelves."""
+    plan = restocking.restock_plan(Shop.from_folder(spark, data_dir), STOCKTAKE)
+    counts, lives = (read_input(spark, data_dir, name) for name in ("stock_counts", "shelf_lives"))
+    return restocking.stock_outlook(plan, counts, lives)
+
+
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five products for each customer that they have not bought yet."""
     return recommendations.recommend(Shop.from_folder(spark, data_dir), HELD_OUT_QUARTER)

@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import TOTAL
+from tillworks.functions.money import TOTAL, or_zero
 from tillworks.functions.times import utc_date, utc_midnight
 from tillworks.operators.joins import join_lookup
-from tillworks.operators.keys import all_known
+from tillworks.operators.keys import all_known, union_all
 from tillworks.reports.sales import order_lines
 from tillworks.reports.supplies import costed_supplies, unit_costs
 from tillworks.sources.inputs import Shop
@@ -65,6 +65,32 @@ def restock_plan(shop: Shop, week_start: date, half_life_weeks: float = 26) -> D
     )
 
 
+def stock_outlook(plan: DataFrame, stock_counts: DataFrame, shelf_lives: DataFrame) -> DataFrame:
+    """A ``restock_plan`` set against a stocktake: what is left ``to_order``, and what will spoil.
+
+    There is a row for each store and supply that is planned or counted. ``on_hand`` adds up its
+    shelves, ignoring counts that are not positive, and ``days_of_cover`` is how long that lasts at
+    the mean use. ``expected_spoiled`` is what remains when the shortest positive shelf life stated
+    has passed, supposing that the stock is fresh; it is null where none is stated.
+    """
+    counted = stock_counts.where(all_known("store_id", "supply_id") & (F.col("units") > 0))
+    stock = union_all([plan, counted]).groupBy("store_id", "supply_id").agg(
+        or_zero(F.sum("units")).alias("on_hand"),
+        or_zero(F.sum("order_units")).alias("needed"),
+        or_zero(F.sum("mean_units") / 7).alias("daily_use"),
+    )
+    on_hand, daily_use, life = F.col("on_hand"), F.col("daily_use"), F.col("shelf_life_days")
+    stated = shelf_lives.where(life > 0).groupBy("supply_id")
+    lives = stated.agg(F.min(life).alias("shelf_life_days"))
+    return join_lookup(stock, lives, ["supply_id"], "left").withColumns(
+        {
+            "to_order": F.greatest(F.col("needed") - on_hand, F.lit(0)),
+            "days_of_cover": F.try_divide(on_hand, daily_use),
+            "expected_spoiled": F.when(life > 0, F.greatest(on_hand - daily_use * life, F.lit(0))),
+        }
+    )
+
+
 def _weekly_demand(lines: DataFrame, stores: DataFrame, end: date, decay: float) -> DataFrame:
     """Per store and SKU, the ascending ``weekly`` units of its weeks with sales, and their chances.
 

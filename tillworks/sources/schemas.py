@@ -26,5 +26,7 @@ INPUT_SCHEMAS = {
     "order_feed": (
         f"{_FEED}, customer_id string, store_id string, ordered_at timestamp, order_total string"
     ),
+    "shelf_lives": "spec_id bigint, supply_id string, shelf_life_days int",
+    "stock_counts": "count_id bigint, store_id string, supply_id string, units int",
     **{SHOP_PREFIX + endpoint.name: endpoint.schema for endpoint in SHOP_ENDPOINTS},
 }
