@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, run_sql
+from tillworks.functions.duckdb_sql import SALES
 from tillworks.operators import overlap
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.ordered import RowNumber, in_order
@@ -24,6 +25,7 @@ from tillworks.reports.sales import join_sales, order_lines, sku_sales, with_sav
 from tillworks.sources import queries as sources
 from tillworks.sources.inputs import Shop
 from tillworks.storage import scratch
+from tillworks.storage.files import Location
 
 ROWS = 120_000
 
@@ -121,12 +123,14 @@ def test_a_giant_basket_is_never_paired_up(spark):
     assert partners.groupBy("partners").count().collect() == [(49_999, 50_000)]
 
 
-def test_centrality_bears_three_overlapping_giant_baskets_and_keeps_one_scratch_table(spark):
+def test_centrality_bears_three_overlapping_giant_baskets_and_keeps_one_scratch_table(
+    spark, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: Location(spark, str(tmp_path)))
     order = F.floor(F.col("id") / 20_000)
     items = spark.range(60_000).select(order, F.col("id") - 12_000 * order).toDF("order_id", "sku")
-    before = len(scratch.shared_folder(spark).children())
     central = baskets.product_centrality(items)
-    assert len(scratch.shared_folder(spark).children()) == before + 1
+    assert len(list(tmp_path.iterdir())) == 1
     partners = dict(central.groupBy("partners").count().collect())
     assert partners == {19_999: 16_000, 27_999: 16_000, 35_999: 4_000}
     assert central.agg(F.sum("score")).first()[0] == pytest.approx(1)
@@ -143,7 +147,9 @@ def test_similar_products_meet_a_small_part_of_their_customers_pairs(
 
     monkeypatch.setattr(overlap, "_narrow_meetings", counted)
     reports.similar_products(spark, large_sample_dir)
-    assert 0 < sum(met) < 200_000
+    widths = "SELECT count(DISTINCT sku) AS width FROM sales GROUP BY customer_id"
+    pairs = f"WITH {SALES} SELECT sum(width * width) FROM ({widths}) WHERE width <= 100"
+    assert 0 < sum(met) < run_sql(large_sample_dir, pairs)[0][0].as_py() / 10
 
 
 @pytest.mark.usefixtures("cluster")
