@@ -2,8 +2,14 @@
 
 Each stage takes the session, what the stage before it kept, and the folder of input tables. Its
 result is written as Parquet and read again, so a lost executor never repeats an earlier stage.
+
+Every stage takes texts whole and gives no rows for no rows. All but the last return the columns
+that they were given, whatever those are called.
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,23 +18,39 @@ from tillworks.llm.credentials import redact_secrets
 from tillworks.llm.mixing import apply_mix
 from tillworks.llm.rows import boxed, unboxed
 from tillworks.llm.text_duplicates import drop_near_duplicates
+from tillworks.session import session_builder
 from tillworks.storage.scratch import Passes
 
+logger = logging.getLogger(__name__)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier of the folder's ``labels`` rejects."""
+    """Drop the documents that a classifier of the folder's ``labels`` rejects.
+
+    A null text is judged like an empty one, and repeated rows alike. Unless the documents include
+    examples of both labels, there is no ground to reject any, and all stay.
+    """
     classifier = queries.quality_classifier(docs, queries.read_table(spark, sf_dir, "labels"))
+    if not classifier.is_informed:
+        logger.warning("The labels hold no good or no bad example; all documents are kept")
+        return docs
     scored = classifier.score(boxed(docs, text=F.col("text")))
     return unboxed(scored.where(F.col("score") >= queries.THRESHOLD))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id.
+
+    Of repeated rows one stays. Null and blank texts are copies of nothing, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets redacted and its ``n_chars`` changed by as much."""
+    """Keep every document, with its secrets redacted and its ``n_chars`` changed by as much.
+
+    Rows without a secret, including those with a null or empty text, are unchanged.
+    """
     redacted = redact_secrets(boxed(docs, text=F.col("text")))
     changes = {"text": F.col("text")}
     if "n_chars" in docs.columns:
@@ -38,12 +60,18 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document never, once or twice, so that the sources meet their weights."""
+    """Take each document never, once or twice, so that the sources meet their weights.
+
+    A copy keeps its id. Null is a source, a null text has no words, and equal rows go together.
+    """
     return apply_mix(docs, queries.standard_mix(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document taken, repeats included, in a sequence."""
+    """Place every piece of every document taken, repeats included, in a sequence.
+
+    A null or empty text is one piece that holds only the end id.
+    """
     return queries.packing_layout(docs)
 
 
@@ -63,3 +91,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with results.job(spark) as finish:
             docs = finish(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=run.__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(session_builder("corpus").getOrCreate(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -97,6 +97,12 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir):
     assert Counter(row.doc_id for row in packed.where("piece = 0").collect()) == copies
 
 
+def test_without_labels_to_learn_from_no_document_is_rejected(spark, sample_dir):
+    documents = table(spark, DOCUMENTS, [(-1, "unlabelled", "en", "s", 10), (None,) * 5])
+    kept = corpus_pipeline.keep_good_quality(spark, documents, sample_dir)
+    assert in_any_order(kept) == in_any_order(documents)
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_the_pipeline_runs_on_odd_rows_and_on_none(spark, tmp_path, empty):
     # The password is made up for the test.

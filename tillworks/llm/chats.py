@@ -88,6 +88,7 @@ def format_chats(
 
     Rows go by ``turn``, nulls last, and then by role and text, so repeated rows all stay. A null
     role or text is empty, null is a conversation like any other, and other columns are ignored.
+    Texts are never cut, and no rows give no rows.
     """
     role, text = (F.coalesce(F.make_valid_utf8(name), F.lit("")) for name in ("role", "text"))
     source, key = turns.select("conv_id", "turn", _turn(role, text).alias("source")), ["conv_id"]

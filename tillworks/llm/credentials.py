@@ -147,8 +147,9 @@ def find_secrets(documents: DataFrame, scanner: Scanner = Scanner()) -> DataFram
     """Every row with its ``spans``: the ``kind``, ``start`` and ``end`` of each reported part.
 
     Places are code points from 0, the end excluded, and spans of different kinds may overlap. The
-    whole ``text`` is scanned in linear time; a null one has no spans. Rows are independent, so
-    nothing is shuffled and repeats stay. A column already named ``spans`` is replaced.
+    whole ``text`` is scanned in linear time; a null or empty one has no spans. Rows are
+    independent, so nothing is shuffled, repeats stay and no rows give no rows. A column already
+    named ``spans`` is replaced.
     """
     span_type = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 

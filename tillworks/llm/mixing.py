@@ -49,8 +49,9 @@ def plan_mix(
     is taken its source's number of epochs, rounded down or up.
 
     The plan depends on the rows and the seed, not on how they are stored. Null is a source like
-    any other, a null text has no words, and other columns are ignored. Rows with the same id (or
-    none), source and text are drawn together, and each has its result.
+    any other, a null or empty text has no words, a long one is taken whole or not at all, and other
+    columns are ignored. Rows with the same id (or none), source and text are drawn together, and
+    each has its result. No rows give an empty plan.
     """
     if block_units < 2 * cube.LANDING_UNITS:
         raise ValueError(f"a block must hold at least {2 * cube.LANDING_UNITS} units")

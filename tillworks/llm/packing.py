@@ -28,7 +28,7 @@ def pack(
     Each ``length`` must be from 1 to ``capacity``. The pieces are hashed by ``key`` into shards,
     and a task sees only the lengths of one shard. Ties go by that hash too, so reruns agree. Keys
     may be null or repeated: every row is placed once. Other columns are kept unless they have a
-    result's name.
+    result's name, and no pieces give no sequences.
     """
     length = F.col("length")
     numbered = boxed(

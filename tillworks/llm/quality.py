@@ -99,6 +99,11 @@ class QualityClassifier:
     vectors: WordVectors
     network: Network
 
+    @property
+    def is_informed(self) -> bool:
+        """Whether it saw examples of both labels; if not, it scores all texts alike."""
+        return bool(self.network.output_weights.any())
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The chance of label 1 for each text."""
         return self.network.probabilities(self.vectors.pool(texts))
@@ -107,7 +112,7 @@ class QualityClassifier:
         """Every row with a ``score`` from 0 to 1, which replaces any column of that name.
 
         It depends on the whole ``text`` alone, however long, so repeated texts score alike. Null,
-        empty and blank texts all get the score of a text without words.
+        empty and blank texts all get the score of a text without words. No rows give no rows.
         """
         return with_scores(documents, self.probabilities)
 

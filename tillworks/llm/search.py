@@ -48,7 +48,8 @@ def top_inner_products(
     Both tables have a whole-numbered ``vec_id`` and a ``quantized`` ``vector``. A query never finds
     its own id, ties go to the smaller id, and with fewer candidates it gets them all. A row with a
     null id or vector takes no part, a repeated id counts once (see ``one_per_id``), the shorter of
-    two vectors is padded with zeros, and other columns are ignored.
+    two vectors is padded with zeros, and other columns are ignored. If either table is empty, so
+    is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -45,7 +45,8 @@ def near_duplicate_groups(
 
     Only ``doc_id`` and ``text`` are read, twice, and texts are taken whole. A null or blank text
     has no shingles and links with nothing. Every row is a document of its own, even if its id is
-    repeated or null; a null id names a component only if no other id is in it.
+    repeated or null; a null id names a component only if no other id is in it. No rows give no
+    rows.
     """
     return _groups(documents, minhash, tile_weight).drop("text_hash", "root")
 

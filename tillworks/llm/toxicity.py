@@ -64,7 +64,7 @@ class ToxicityClassifier:
         """Every row with a ``score`` from 0 to 1, which replaces any column of that name.
 
         It depends on the whole ``text`` alone, however long, so repeated texts score alike. Null,
-        empty and blank texts all get the score of the bias alone.
+        empty and blank texts all get the score of the bias alone. No rows give no rows.
         """
         return with_scores(documents, self.probabilities)
 

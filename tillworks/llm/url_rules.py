@@ -27,7 +27,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     rule is listed with both verdicts. A null rule path fits every path, and a rule without a host
     or a known verdict is ignored. Where none fits, ``rule`` is null and the verdict is ``default``.
 
-    Repeated rows stay, and other columns are kept unless they have a result's name.
+    URLs may be of any length and either table may be empty. Repeated rows stay, and other columns
+    are kept unless they have a result's name.
     """
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))

@@ -44,7 +44,8 @@ def near_duplicate_vectors(
     Two vectors link if they have the same ``label`` and length and their ``embedding`` has at least
     that cosine, in double precision; equal vectors always do. A null label, or a vector that is
     null, zero or not all finite, links with nothing. Ids are whole numbers; a row without one is
-    left out and a repeated one counts once (see ``one_per_id``). Other columns are ignored.
+    left out and a repeated one counts once (see ``one_per_id``). Other columns are ignored, and
+    no rows give no rows.
 
     Equal vectors are joined as one. A tile returns a count and a label per vector, never pairs.
     """
