@@ -55,6 +55,7 @@ UNSTATED = {
         "stock_outlook",
         "supply_restock_plan",
     ],
+    "test_sources.py": ["listed_records"],
 }
 
 # The inputs and the settings for each. On the awkward rows, every group is treated as huge.
@@ -74,7 +75,8 @@ def started(request, spark):
     def run(query):
         return query(session, data_dir).toArrow()
 
-    tests = [test.callspec.params for test in request.session.items if test.path == request.path]
+    items = request.session.items
+    tests = [test.callspec.params for test in items if "started" in test.fixturenames]
     selected = [test["query"] for test in tests if test["started"] == request.param]
     pool = ThreadPoolExecutor(max_workers=5)
     yield data_dir, {query: pool.submit(run, query) for query in selected}
