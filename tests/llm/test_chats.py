@@ -49,6 +49,12 @@ def test_hostile_content_parses_back_to_its_source(spark, template):
         assert learned == "".join(text for role, text in turns if role == "assistant")
 
 
+@pytest.mark.parametrize("parts", [("#",), ("||>", ": ", "<|", ""), ("a<|b", ": ", "<|", "")])
+def test_a_template_whose_turns_could_run_together_is_refused(parts):
+    with pytest.raises(ValueError):
+        Template(*parts)
+
+
 def test_only_conflicting_content_is_escaped(spark):
     rows = [(1, 1, "assistant", r"\### x </turn>", 0), (1, 0, "user", "é: ## <b>", 0)]
     (chat,) = format_chats(table(spark, f"{TURNS}, part int", rows)).collect()

@@ -32,6 +32,10 @@ class Template:
         controls = (self.opening, self.separator, self.closing)
         if any(len(each) < 2 or "\\" in each for each in controls):
             raise ValueError("a control string needs two characters or more, and no backslash")
+        # With this, turns that each parse on their own also parse one after another.
+        end = self.closing + self.ending
+        if end in self.opening or (end + self.opening).index(self.opening) < len(end):
+            raise ValueError("the end of a turn must not be mistakable for a part of the opening")
 
     def header(self, turn: Column) -> Column:
         """What precedes the text of an escaped turn."""
