@@ -49,7 +49,7 @@ def test_hostile_content_parses_back_to_its_source(spark, template):
         assert learned == "".join(text for role, text in turns if role == "assistant")
 
 
-@pytest.mark.parametrize("parts", [("#",), ("||>", ": ", "<|", ""), ("a<|b", ": ", "<|", "")])
+@pytest.mark.parametrize("parts", [("#",), ("||", ": ", "<|", ""), ("a<|b", ": ", "<|", "")])
 def test_a_template_whose_turns_could_run_together_is_refused(parts):
     with pytest.raises(ValueError):
         Template(*parts)
