@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import in_any_order, least_reachable, table
+from tillworks.llm import vector_duplicates
 from tillworks.llm.ball_tree import NO_SCORE, TopProducts
 from tillworks.llm.search import quantized, top_inner_products
 from tillworks.llm.vector_duplicates import near_duplicate_vectors
@@ -29,6 +30,22 @@ def test_links_and_components_equal_those_of_all_pairs(spark, cell_rows):
     assert in_any_order(near_duplicate_vectors(rows, 0.98, cell_rows)) == in_any_order(expected)
 
 
+def test_a_tight_crowd_is_counted_without_being_compared(spark, monkeypatch):
+    sent, tiled = [], vector_duplicates.tiled
+
+    def counted(*arguments):
+        rows = tiled(*arguments)
+        sent.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(vector_duplicates, "tiled", counted)
+    crowd = np.random.default_rng(4).normal(1, 0.03, (3000, 16)).tolist()
+    rows = table(spark, EMBEDDINGS, [(number, vector, 1) for number, vector in enumerate(crowd)])
+    groups = near_duplicate_vectors(rows, 0.98, cell_rows=100)
+    assert in_any_order(groups.groupBy("n_links", "component_id").count()) == [(2999, 0, 3000)]
+    assert sent == [0]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0]]
     rows = [(10 + n, vector, 1) for n, vector in enumerate(odd + odd)]

@@ -4,6 +4,9 @@ On the unit sphere, a cosine of at least *t* is a distance of at most *r* = sqrt
 vector lives in the cell of its nearest pivot. By the triangle inequality, a vector can have a link
 into another cell only if that cell's pivot is at most 2 *r* further from it than its own, so it is
 copied to just those cells. The cells then join independently, in tiles of bounded size.
+
+The same inequality says that all vectors within *r* / 2 of a pivot, its *core*, link with each
+other. They are counted instead of compared, so a tight crowd of near copies costs linear work.
 """
 
 from collections import defaultdict
@@ -24,8 +27,8 @@ from tillworks.storage.scratch import materialize, materialize_measured, scratch
 # The vectors per pivot, and on either side of a tile.
 CELL_ROWS = 2048
 
-# The components of all pivots together. Every task gets them, as 32 MB at most.
-MAX_PIVOT_VALUES = 1 << 22
+# The components of all pivots together. Every task gets them, as 8 MB at most.
+MAX_PIVOT_VALUES = 1 << 20
 
 # The vectors whose products with a tile's hosts, or with the pivots, are held at a time.
 _RUN = 256
@@ -60,8 +63,10 @@ def near_duplicate_vectors(
         nodes, (count, widest) = materialize_measured(
             nodes, F.struct(F.count("*"), F.max(F.size(vector)))
         )
-        pivots = _pivots(nodes, min(count // cell_rows, MAX_PIVOT_VALUES // (widest or 1)))
-        found = materialize(_joined_cells(nodes, pivots, min_cosine, cell_rows))
+        radius = sqrt(2 - 2 * min_cosine)
+        pivots = _pivots(nodes, min(count // cell_rows, MAX_PIVOT_VALUES // (widest or 1)), radius)
+        placed = materialize(nodes.withColumn("place", _place(pivots, radius)))
+        found = materialize(_joined_cells(placed, min_cosine, cell_rows))
 
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
         roots = component_roots(found.select("node", "root"))
@@ -72,19 +77,30 @@ def near_duplicate_vectors(
         return finish(join_lookup(vectors, linked, same, "left").select("vec_id", *results))
 
 
-def _pivots(nodes: DataFrame, count: int) -> Pivots:
-    """So many vectors picked by hash, by their label's hash and their length.
+def _pivots(nodes: DataFrame, count: int, radius: float) -> Pivots:
+    """Up to so many vectors picked by hash, by their label's hash and their length.
 
     A label gets pivots in proportion to its size, and one that gets none is a single cell.
     """
     picked = nodes.orderBy(F.hash("node"), "node").limit(count)
     table = picked.select(F.xxhash64("label").alias("label"), "embedding").toArrow()
     return {
-        space: _unit(as_matrix(table["embedding"].take(rows)))
+        space: _merged(_unit(as_matrix(table["embedding"].take(rows))), radius)
         for space, rows in _by_space(table["label"], table["embedding"]).items()
     }
 
 
+def _merged(vectors: np.ndarray, radius: float) -> np.ndarray:
+    """The unit vectors with each crowd of them replaced by its centre."""
+    centres = []
+    while len(vectors):
+        # A crowd spans no more than 60 degrees from its first vector, so its sum is never zero.
+        crowd = vectors @ vectors[0] >= 1 - min(radius, 1) ** 2 / 2 - _SLACK
+        centres.append(vectors[crowd].sum(axis=0))
+        vectors = vectors[~crowd] if crowd[1:].any() else vectors[1:]
+    return _unit(np.array(centres))
+
+
 def _by_space(labels: pa.Array, vectors: pa.Array) -> dict[tuple[int, int], list[int]]:
     rows = defaultdict(list)
     for row, space in enumerate(zip(labels.to_pylist(), pc.list_value_length(vectors).to_pylist())):
@@ -103,12 +119,15 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _cells(pivots: Pivots, radius: float) -> Column:
-    """A vector's own cell, then the later cells it may have links in; earlier ones come to it."""
+def _place(pivots: Pivots, radius: float) -> Column:
+    """A vector's ``cells``, and whether it is in the ``core`` of the first, which is its own.
 
-    @F.arrow_udf("array<long>")
-    def cells(labels: pa.Array, vectors: pa.Array) -> pa.Array:
-        found = [np.zeros(1, np.int64)] * len(vectors)
+    The others are the later cells that it may have links in; earlier ones come to it.
+    """
+
+    @F.arrow_udf("cells array<long>, core boolean")
+    def place(labels: pa.Array, vectors: pa.Array) -> pa.Array:
+        cells, core = [np.zeros(1, np.int64)] * len(vectors), np.zeros(len(vectors), bool)
         for space, rows in _by_space(labels, vectors).items():
             for start in range(0, len(rows) if space in pivots else 0, _RUN):
                 run = rows[start : start + _RUN]
@@ -116,29 +135,35 @@ def _cells(pivots: Pivots, radius: float) -> Column:
                 for row, distances in zip(run, np.sqrt(np.maximum(2 - 2 * cosines, 0))):
                     home = distances.argmin()
                     near = distances[home:] <= distances[home] + 2 * radius + _SLACK
-                    found[row] = home + np.flatnonzero(near)
-        return pa.array(found, pa.list_(pa.int64()))
+                    cells[row] = home + np.flatnonzero(near)
+                    core[row] = distances[home] <= radius / 2 - _SLACK
+        fields = [pa.array(cells, pa.list_(pa.int64())), pa.array(core)]
+        return pa.StructArray.from_arrays(fields, ["cells", "core"])
+
+    return place(F.xxhash64("label"), "embedding")
 
-    return cells(F.xxhash64("label"), "embedding")
 
+def _joined_cells(placed: DataFrame, min_cosine: float, cell_rows: int) -> DataFrame:
+    """Per core or tile, each ``node``'s number of ``links`` there and the ``root`` it reaches."""
+    cell, host, core = ["label", "width", "cell"], F.col("visit") == 0, F.col("core")
+    visits = F.posexplode("place.cells").alias("visit", "cell")
+    members = placed.select("*", F.size("embedding").alias("width"), "place.core", visits)
+    members = members.withColumns({"host": host, "guest": ~(host & core)}).drop("place")
 
-def _joined_cells(nodes: DataFrame, pivots: Pivots, min_cosine: float, cell_rows: int) -> DataFrame:
-    """Per tile and linked ``node``, its number of ``links`` there and the ``root`` it reaches."""
-    placed = materialize(nodes.withColumn("cells", _cells(pivots, sqrt(2 - 2 * min_cosine))))
-    width = F.size("embedding").alias("width")
-    members = placed.select(*nodes.columns, width, F.posexplode("cells").alias("visit", "cell"))
-    members = members.withColumns({"host": F.col("visit") == 0, "guest": F.lit(True)})
-    cell = ["label", "width", "cell"]
+    inner = members.where(host & core)
+    cores = inner.groupBy(*cell).agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    links = (F.col("size") - F.col("copies")).alias("links")
+    counted = join_lookup(inner, cores, cell).select("node", links, "root")
 
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, min_cosine)
 
     tiles = tiled(members, cell, F.lit(1), cell_rows).groupBy(*cell, "tile")
-    return tiles.applyInArrow(join_tile, "node long, links long, root long")
+    return counted.union(tiles.applyInArrow(join_tile, "node long, links long, root long"))
 
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    nodes, copies, visit = (tile[name].to_numpy() for name in ("node", "copies", "visit"))
+    nodes, copies, visit, core = (tile[c].to_numpy() for c in ("node", "copies", "visit", "core"))
     hosts, guests = (np.flatnonzero(tile[side].to_numpy()) for side in ("host", "guest"))
     vectors = _scaled(as_matrix(tile["embedding"]))
     norms, hosted = np.linalg.norm(vectors, axis=1), vectors[hosts].T
@@ -146,8 +171,8 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     for start in range(0, len(guests), _RUN):
         run = guests[start : start + _RUN]
         close = vectors[run] @ hosted / np.outer(norms[run], norms[hosts]) >= min_cosine
-        # Two vectors of the same cell meet both ways round, and count the one way.
-        close &= (visit[run, None] > 0) | (nodes[run, None] < nodes[hosts])
+        # Outside its core, two vectors of a cell meet both ways round, and count the one way.
+        close &= (visit[run, None] > 0) | core[hosts] | (nodes[run, None] < nodes[hosts])
         for row in np.flatnonzero(close.any(axis=1)):
             guest, partners = run[row], hosts[close[row]]
             links[guest] += copies[partners].sum()
