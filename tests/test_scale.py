@@ -9,6 +9,7 @@ from tests.comparison import assert_same_table, run_sql
 from tillworks.functions.duckdb_sql import SALES
 from tillworks.operators import overlap
 from tillworks.operators.joins import join_lookup
+from tillworks.operators.keys import latest_per_key
 from tillworks.operators.ordered import RowNumber, in_order
 from tillworks.operators.overlap import (
     Memberships,
@@ -112,6 +113,11 @@ def test_order_lines_reuse_the_partitioning_of_their_join(plan_of):
     assert plan.count("hashpartitioning") == 2
 
 
+def test_a_resent_key_is_reduced_before_the_shuffle(skewed_items, capsys):
+    latest_per_key(skewed_items, ["order_id"], ["id"]).explain()
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", capsys.readouterr().out)
+
+
 def test_a_giant_basket_is_never_paired_up(spark):
     # Pairing its members would take over a billion rows.
     giant = spark.range(50_000).select(F.lit(-1).alias("basket"), F.col("id").alias("sku"))

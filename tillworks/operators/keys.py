@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -27,9 +27,9 @@ def all_known(*columns: Column | str) -> Column:
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``order`` for each key; nulls order first.
 
-    It is an aggregate rather than a window, so every task reduces its own rows before the shuffle
-    and a key that was sent a billion times costs one row per task.
+    Spark cuts each task's rows to the first of every key before the shuffle, so a key that was sent
+    a billion times costs one row per task.
     """
-    others = F.struct(*(exact_column(name) for name in rows.columns if name not in key))
-    winners = rows.groupBy(*key).agg(F.max_by(others, F.struct(*order)).alias("_winner"))
-    return winners.select(*key, "_winner.*")
+    latest_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
+    winners = rows.withColumn("_place", F.row_number().over(latest_first)).where("_place = 1")
+    return winners.select(*key, *(exact_column(name) for name in rows.columns if name not in key))
