@@ -33,6 +33,8 @@ def vocabulary(name, by_word):
 def test_pieces_hold_exactly_the_ids_of_the_whole_text(spark, name, by_word):
     draw, words = random.Random(1), vocabulary(name, by_word)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randint(1, 40))) for _ in range(2000)]
+    latin = [*map(chr, range(256)), *" " * 60]
+    texts += ["".join(draw.choices(latin, k=200)) for _ in range(1000)]
     texts += [None, "", "  ", "a " * 63, "a " * 64, prose(draw, 20_000), "z" * 5000]
     rows = [*enumerate(texts), (0, texts[0]), (None, "no id")]
     tokenizer, expected = Tokenizer.from_str(words.definition), []

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +21,13 @@ from tillworks.llm.words import Words, bounds_of, owners, slices
 # Token ids are stored as little-endian unsigned 32-bit numbers, one after another.
 ID_TYPE = np.dtype("<u4")
 
-# The words whose ids a task remembers, in some 100 MB, and those it encodes in one call.
+# The words whose ids a task remembers, in some 100 MB.
 REMEMBERED_WORDS = 500_000
-WORDS_PER_CALL = 200
+
+# A plain word is letters of Latin-1, and then perhaps signs.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_SIGNS = '!"#$%&()*+,-./:;=?@'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]*)([{re.escape(_SIGNS)}]*)")
 
 _PIECE_FIELDS = "piece int, start long, length long, ids binary"
 
@@ -90,38 +95,68 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end = np.array(vocabulary.end_id, ID_TYPE).tobytes()
-        self._by_word = vocabulary.by_word
-        self._known: dict[str, bytes] = {}
+        self._end = _as_bytes([vocabulary.end_id])
+        self._word_ids = _WordIds(self._tokenizer) if vocabulary.by_word else None
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text and the end id."""
-        encoded = self._word_by_word(texts) if self._by_word else self._whole(texts)
-        return [ids + self._end for ids in encoded]
-
-    def _whole(self, texts: pa.Array) -> Iterator[bytes]:
-        for text in texts.to_pylist():
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-            yield np.array(ids, ID_TYPE).tobytes()
-
-    def _word_by_word(self, texts: pa.Array) -> list[bytes]:
+        if self._word_ids is None:
+            return [_encoded(self._tokenizer, text) + self._end for text in texts.to_pylist()]
         words = Words.of(texts)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        unknown = np.flatnonzero(np.equal(ids, None))
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            places = unknown[start : start + WORDS_PER_CALL]
-            ids[places] = np.fromiter(self._each_word(distinct[places]), object, len(places))
-            if len(self._known) < REMEMBERED_WORDS:
-                self._known.update(zip(distinct[places], ids[places]))
+        ids = [self._word_ids[word] for word in words.vocabulary.to_numpy(zero_copy_only=False)]
         in_order = pa.array(ids, pa.large_binary()).take(words.codes)
         by_text = pa.LargeListArray.from_arrays(words.bounds, in_order)
-        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _each_word(self, words: np.ndarray) -> Iterator[bytes]:
-        """Encode the words as one text, and tell their ids apart by where the tokens start."""
-        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        word_starts = bounds_of([len(word) + 1 for word in words])
-        firsts = np.searchsorted([start for start, _ in encoding.offsets], word_starts)
-        return (ids[start:end] for start, end in pairwise((firsts * ID_TYPE.itemsize).tolist()))
+        joined = pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
+        return [each + self._end for each in joined.to_pylist()]
+
+
+class _WordIds(dict):
+    """The ids of each word, found when it is first asked for.
+
+    A tokenizer spends most of its time normalizing and splitting, which for a plain word only
+    respells each letter and parts the signs from them. Such a word goes straight to its model,
+    provided that a trial shows the tokenizer to work that way.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._spelling = _spelling_of_letters(tokenizer)
+        trials = [_LETTERS, _LETTERS + _SIGNS, *(f"Word{sign}" for sign in _SIGNS)]
+        if any(self[word] != _encoded(tokenizer, word) for word in trials):
+            self._spelling = None
+            self.clear()
+
+    def __missing__(self, word: str) -> bytes:
+        plain = self._spelling and _PLAIN_WORD.fullmatch(word)
+        if not plain or not plain[1]:
+            ids = _encoded(self._tokenizer, word)
+        elif plain[2]:
+            ids = self[plain[1]] + self[plain[2]]
+        else:
+            tokens = self._model.tokenize(word.translate(self._spelling))
+            ids = _as_bytes([token.id for token in tokens])
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = ids
+        return ids
+
+
+def _spelling_of_letters(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How each letter reaches the model; None if a plain word could hold an added token."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if normalizer is None or splitter is None or any(map(_PLAIN_WORD.fullmatch, added)):
+        return None
+
+    def spelled(letter: str) -> str:
+        parts = splitter.pre_tokenize_str(normalizer.normalize_str(letter))
+        return "".join(part for part, _ in parts)
+
+    return {ord(letter): spelled(letter) for letter in _LETTERS}
+
+
+def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
+    return _as_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
