@@ -18,7 +18,8 @@ from tillworks.llm.vectors import as_matrix, one_per_id
 from tillworks.operators.generated import with_each_number
 from tillworks.storage.scratch import Passes, materialize_measured, scratch_job
 
-SHARD_ROWS, BLOCK_ROWS = 16_384, 8192
+# What one task holds. A vector counts as a row for every ROW_WIDTH components, and as one at least.
+SHARD_ROWS, BLOCK_ROWS, ROW_WIDTH = 16_384, 8192, 64
 WAVE_GROWTH = 8
 
 # Vectors with a smaller squared length cannot have an inner product that overflows 64 bits.
@@ -82,8 +83,9 @@ def _dealt(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
     """The usable rows, hashed into groups of about that size, and the number of groups."""
     usable = rows.select(F.col("vec_id").cast("long"), "vector")
     usable = one_per_id(usable, "vector").where(F.col("vector").isNotNull())
-    usable, count = materialize_measured(usable, F.count("*"))
-    groups = max(ceil(count / size), 1)
+    weight = F.greatest(F.size("vector") / ROW_WIDTH, F.lit(1))
+    usable, total = materialize_measured(usable, F.sum(weight))
+    groups = ceil((total or 1) / size)
     return usable.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(groups))), groups
 
 
