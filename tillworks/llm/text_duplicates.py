@@ -4,7 +4,7 @@
 2. Each node is posted under all its terms, the coordinate-value pairs of its signature. With terms
    ordered from the rarest, two nodes that collide often enough must share a term of their
    *prefixes*. Most prefixes hold only unique terms, and those nodes are done with.
-3. The rest go with their texts into families, named after the least node on a prefix's lists.
+3. The rest go with their texts into families, named after the first node on a prefix's lists.
    Every member meets its family's *scouts*: all members of a small family, and one tile's worth
    of a large one. That joins up a group of near copies of any size in linear work.
 4. Any two nodes that share a prefix term, and have neither met nor been joined, then meet too.
@@ -85,8 +85,10 @@ def _groups(documents: DataFrame, minhash: MinHash, tile_weight: int) -> DataFra
         families = candidates.withColumnsRenamed({"family": "cell", "scout": "guest"})
         families = families.withColumns({"root": F.col("node"), "host": F.lit(True)})
         scouted = component_roots(_links(families, minhash, tile_weight))
-        rest = _links(_unmet(candidates, scouted, tile_weight), minhash, tile_weight)
-        roots = component_roots(copies.union(scouted).union(rest))
+        unmet = _unmet(candidates, scouted, tile_weight)
+        merged = component_roots(_links(unmet, minhash, tile_weight))
+        roots = copies.union(families.select("node", "root"))
+        roots = _rerooted(_rerooted(roots, scouted), merged)
 
         rooted = sketches.join(roots, "node", "left").select(
             *_ROW_KEY, "n_shingles", F.coalesce("root", "node").alias("root")
@@ -95,6 +97,12 @@ def _groups(documents: DataFrame, minhash: MinHash, tile_weight: int) -> DataFra
         return finish(join_lookup(rooted, names, ["root"]))
 
 
+def _rerooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows with each ``root`` replaced by its own root, if it has been given one."""
+    moved = join_lookup(rows, roots.toDF("root", "next_root"), ["root"], "left")
+    return moved.withColumn("root", F.coalesce("next_root", "root")).drop("next_root")
+
+
 def _keyed(documents: DataFrame) -> DataFrame:
     return boxed(documents, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
 
@@ -128,7 +136,8 @@ def _prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
     """The ``family`` and the shared terms in the ``prefix`` of each node that has any."""
     postings = nodes.select("node", F.explode("terms").alias("term"))
     lists = GroupSplit.of(postings, ["term"])
-    counted = lists.with_totals(postings, length=F.count("*"), least=F.min("node"))
+    # In hash order, the longer a list is, the more of its nodes it draws into one family.
+    counted = lists.with_totals(postings, length=F.count("*"), least=F.min(F.xxhash64("node")))
     rarest_first = F.sort_array(F.collect_list(F.struct("length", "term", "least")))
     shared = counted.where(F.col("length") > 1).groupBy("node").agg(rarest_first.alias("lists"))
     # Unique terms are rarer still, and fill the start of the prefix.
@@ -159,8 +168,9 @@ def _unmet(candidates: DataFrame, scouted: DataFrame, tile_weight: int) -> DataF
     """Cells in which all pairs meet that share a prefix term and were not settled by the scouts.
 
     A node is the host of one cell: its component if that outweighs a tile, else its family. It is
-    the guest of each heavier cell that holds a term of its prefix. Within a component there is
-    nothing left to find, and within a family only between nodes that are not scouts.
+    the guest of each greater cell that holds a term of its prefix; components are greater than
+    families, and then weight decides. Within a component there is nothing left to find, and within
+    a family only between nodes that are not scouts.
     """
     rooted = candidates.drop("text").join(scouted, "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
@@ -171,7 +181,7 @@ def _unmet(candidates: DataFrame, scouted: DataFrame, tile_weight: int) -> DataF
 
     def cell_of(group: str) -> Column:
         weight, joined = F.col(f"{group}_weight"), F.lit(group == "root")
-        return F.struct(weight.alias("weight"), F.col(group).alias("id"), joined.alias("joined"))
+        return F.struct(joined.alias("joined"), weight.alias("weight"), F.col(group).alias("id"))
 
     home = F.when(F.col("root_weight") > tile_weight, cell_of("root")).otherwise(cell_of("family"))
     housed = materialize(weighed.select("node", "root", "scout", "prefix", home.alias("home")))
