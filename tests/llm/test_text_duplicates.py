@@ -51,11 +51,11 @@ def hard_corpus(seed):
 
 
 @pytest.mark.parametrize(
-    "seed, tile_weight", [(1, text_duplicates.TILE_WEIGHT), (2, 6000), (3, 2500)]
+    "seed, tile_bytes", [(1, text_duplicates.TILE_BYTES), (2, 40_000), (3, 16_000)]
 )
-def test_groups_equal_those_of_all_pairs(spark, seed, tile_weight):
+def test_groups_equal_those_of_all_pairs(spark, seed, tile_bytes):
     rows = hard_corpus(seed)
-    groups = near_duplicate_groups(table(spark, TEXTS, rows), tile_weight=tile_weight)
+    groups = near_duplicate_groups(table(spark, TEXTS, rows), tile_bytes=tile_bytes)
     assert in_any_order(groups) == in_any_order(by_brute_force(rows))
 
 
@@ -89,7 +89,7 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     monkeypatch.setattr(text_duplicates, "tiled", counted)
     base = prose(draw, 200)
     rows = [(number, edited(draw, base, 1)) for number in range(3000)]
-    groups = near_duplicate_groups(table(spark, TEXTS, rows), tile_weight=40_000)
+    groups = near_duplicate_groups(table(spark, TEXTS, rows), tile_bytes=280_000)
     assert {row.component_id for row in groups.collect()} == {0}
     assert sum(sent) < 3 * len(rows)
 

@@ -30,16 +30,16 @@ from tillworks.operators.joins import join_lookup
 from tillworks.operators.skew import GroupSplit
 from tillworks.storage.scratch import materialize, scratch_job
 
-# One side of a tile holds about so many shingles, each document counting for DOCUMENT_WEIGHT more.
-TILE_WEIGHT = 1 << 19
-DOCUMENT_WEIGHT = 256
+# One side of a tile holds about so much text, each document counting for DOCUMENT_BYTES more.
+TILE_BYTES = 4 << 20
+DOCUMENT_BYTES = 2048
 
 # What finds a document's row again, even if its id is null or repeated.
 _ROW_KEY = ["doc_id", "text_hash"]
 
 
 def near_duplicate_groups(
-    documents: DataFrame, minhash: MinHash = MinHash(), tile_weight: int = TILE_WEIGHT
+    documents: DataFrame, minhash: MinHash = MinHash(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles`` and ``component_id``: the least id its links reach.
 
@@ -48,18 +48,18 @@ def near_duplicate_groups(
     repeated or null; a null id names a component only if no other id is in it. No rows give no
     rows.
     """
-    return _groups(documents, minhash, tile_weight).drop("text_hash", "root")
+    return _groups(documents, minhash, tile_bytes).drop("text_hash", "root")
 
 
 def drop_near_duplicates(
-    documents: DataFrame, minhash: MinHash = MinHash(), tile_weight: int = TILE_WEIGHT
+    documents: DataFrame, minhash: MinHash = MinHash(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns unchanged.
 
     It is the row with the least id, and any one of them where that id is repeated. Texts without
     words all stay.
     """
-    groups = _groups(documents, minhash, tile_weight).where(F.col("n_shingles") > 0)
+    groups = _groups(documents, minhash, tile_bytes).where(F.col("n_shingles") > 0)
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), *_ROW_KEY)
     winners = groups.groupBy("root").agg(F.min(key).alias("winner"))
     judged = join_lookup(groups, winners, ["root"]).withColumn("wins", key == F.col("winner"))
@@ -72,7 +72,7 @@ def drop_near_duplicates(
     return unboxed(single.unionByName(repeated.dropDuplicates(_ROW_KEY)))
 
 
-def _groups(documents: DataFrame, minhash: MinHash, tile_weight: int) -> DataFrame:
+def _groups(documents: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
     with scratch_job(documents.sparkSession) as finish:
         sketches = _sketches(documents, minhash)
         worded = sketches.where(F.col("n_shingles") > 0)
@@ -81,12 +81,12 @@ def _groups(documents: DataFrame, minhash: MinHash, tile_weight: int) -> DataFra
         copies = decisions_table(copies.select("node", "root").where("node != root"))
 
         nodes = worded.join(copies, "node", "left_anti")
-        candidates = _candidates(documents, nodes, minhash, tile_weight)
+        candidates = _candidates(documents, nodes, minhash, tile_bytes)
         families = candidates.withColumnsRenamed({"family": "cell", "scout": "guest"})
         families = families.withColumns({"root": F.col("node"), "host": F.lit(True)})
-        scouted = component_roots(_links(families, minhash, tile_weight))
-        unmet = _unmet(candidates, scouted, tile_weight)
-        merged = component_roots(_links(unmet, minhash, tile_weight))
+        scouted = component_roots(_links(families, minhash, tile_bytes))
+        unmet = _unmet(candidates, scouted, tile_bytes)
+        merged = component_roots(_links(unmet, minhash, tile_bytes))
         roots = copies.union(families.select("node", "root"))
         roots = _rerooted(_rerooted(roots, scouted), merged)
 
@@ -107,12 +107,8 @@ def _keyed(documents: DataFrame) -> DataFrame:
     return boxed(documents, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
 
 
-def _weight() -> Column:
-    return F.col("n_shingles") + DOCUMENT_WEIGHT
-
-
 def _sketches(documents: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each row's key, a ``node`` number, and the size, ``digest`` and ``terms`` of its set."""
+    """Each row's key, ``weight`` and ``node`` number, and its set's size, digest and terms."""
 
     @F.arrow_udf("n_shingles long, digest binary, terms array<long>")
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -127,9 +123,10 @@ def _sketches(documents: DataFrame, minhash: MinHash) -> DataFrame:
                 yield pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     key = ["doc_id", F.xxhash64("text").alias("text_hash")]
-    sketched = documents.select(*key, sketch(whole_text()).alias("sketch"))
+    weight = (F.octet_length("text").cast("long") + DOCUMENT_BYTES).alias("weight")
+    sketched = documents.select(*key, weight, sketch(whole_text()).alias("sketch"))
     number = F.monotonically_increasing_id().alias("node")
-    return materialize(sketched.select(*_ROW_KEY, number, "sketch.*"))
+    return materialize(sketched.select(*_ROW_KEY, "weight", number, "sketch.*"))
 
 
 def _prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
@@ -149,11 +146,11 @@ def _prefixes(nodes: DataFrame, minhash: MinHash) -> DataFrame:
 
 
 def _candidates(
-    documents: DataFrame, nodes: DataFrame, minhash: MinHash, tile_weight: int
+    documents: DataFrame, nodes: DataFrame, minhash: MinHash, tile_bytes: int
 ) -> DataFrame:
     """The nodes that may have a link, with their ``text`` and whether each is a ``scout``."""
     found = materialize(_prefixes(nodes, minhash).join(nodes.drop("terms", "digest"), "node"))
-    chunks = found.groupBy("family").agg(F.ceil(F.sum(_weight()) / tile_weight).alias("chunks"))
+    chunks = found.groupBy("family").agg(F.ceil(F.sum("weight") / tile_bytes).alias("chunks"))
     scout = F.pmod(F.hash("node"), F.col("chunks")) == 0
     marked = join_lookup(found, chunks, ["family"]).withColumn("scout", scout).drop("chunks")
 
@@ -164,7 +161,7 @@ def _candidates(
     return materialize(marked.join(texts, "node").drop(*_ROW_KEY))
 
 
-def _unmet(candidates: DataFrame, scouted: DataFrame, tile_weight: int) -> DataFrame:
+def _unmet(candidates: DataFrame, scouted: DataFrame, tile_bytes: int) -> DataFrame:
     """Cells in which all pairs meet that share a prefix term and were not settled by the scouts.
 
     A node is the host of one cell: its component if that outweighs a tile, else its family. It is
@@ -176,14 +173,14 @@ def _unmet(candidates: DataFrame, scouted: DataFrame, tile_weight: int) -> DataF
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
     weighed = rooted
     for group in ("root", "family"):
-        totals = rooted.groupBy(group).agg(F.sum(_weight()).alias(f"{group}_weight"))
+        totals = rooted.groupBy(group).agg(F.sum("weight").alias(f"{group}_weight"))
         weighed = join_lookup(weighed, totals, [group])
 
     def cell_of(group: str) -> Column:
         weight, joined = F.col(f"{group}_weight"), F.lit(group == "root")
         return F.struct(joined.alias("joined"), weight.alias("weight"), F.col(group).alias("id"))
 
-    home = F.when(F.col("root_weight") > tile_weight, cell_of("root")).otherwise(cell_of("family"))
+    home = F.when(F.col("root_weight") > tile_bytes, cell_of("root")).otherwise(cell_of("family"))
     housed = materialize(weighed.select("node", "root", "scout", "prefix", home.alias("home")))
 
     postings = housed.select("node", "root", "home", F.explode("prefix").alias("term"))
@@ -199,10 +196,10 @@ def _unmet(candidates: DataFrame, scouted: DataFrame, tile_weight: int) -> DataF
     members = sides.groupBy("node", "root", "cell").agg(
         F.bool_or("hosting").alias("host"), F.bool_or(~F.col("hosting")).alias("guest")
     )
-    return join_lookup(members, candidates.select("node", "n_shingles", "text"), ["node"])
+    return join_lookup(members, candidates.select("node", "weight", "text"), ["node"])
 
 
-def _links(members: DataFrame, minhash: MinHash, tile_weight: int) -> DataFrame:
+def _links(members: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
     """Links between roots that join up whatever the guests and hosts of each cell confirm."""
 
     def join_tile(tile: pa.Table) -> pa.Table:
@@ -214,6 +211,6 @@ def _links(members: DataFrame, minhash: MinHash, tile_weight: int) -> DataFrame:
         moved = components.labels != roots
         return pa.table({"node": roots[moved], "root": components.labels[moved]})
 
-    tiles = tiled(members, ["cell"], _weight(), tile_weight)
+    tiles = tiled(members, ["cell"], F.col("weight"), tile_bytes)
     tiles = tiles.select("cell", "tile", "root", "host", "guest", "text")
     return tiles.groupBy("cell", "tile").applyInArrow(join_tile, "node long, root long")
