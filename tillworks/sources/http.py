@@ -18,7 +18,14 @@ from pyspark.sql.types import DataType
 from tillworks.operators.generated import with_each_number
 from tillworks.operators.joins import join_lookup
 from tillworks.sources.endpoints import SHOP_ENDPOINTS, Endpoint
-from tillworks.sources.pages import PAGE_KEY, PageArchive, failure_causes, not_among, record_counts
+from tillworks.sources.pages import (
+    PAGE_KEY,
+    PageArchive,
+    failure_causes,
+    log_causes,
+    not_among,
+    record_counts,
+)
 from tillworks.sources.scans import BATCH_PAGES, SCAN_KEY, planned_scans, with_end_page
 from tillworks.sources.schemas import PAGE_SCHEMA
 from tillworks.storage.scratch import materialize_measured, scratch_scope
@@ -72,7 +79,7 @@ def extract(
             logger.info("Fetched up to %d pages per scan; %d scans go on", offset, count)
             if not count:
                 pages = _pages_of(scans, archive)
-                failure_causes(pages)
+                log_causes(failure_causes(pages))
                 return pages
 
 

@@ -150,7 +150,7 @@ def failure_causes(pages: DataFrame) -> DataFrame:
     """Why requests failed: each endpoint's failed pages by reason, status and error ``message``.
 
     The message is the body, unless that is a list and so holds records instead of an explanation.
-    ``share_pct`` is the cause's part of all the endpoint's pages. A summary is logged as well.
+    ``share_pct`` is the cause's part of all the endpoint's pages.
     """
     explains = all_known("reason") & ~F.col("body").rlike(r"\A[ \t\n\r]*\[")
     message, cause = F.when(explains, F.col("body")).alias("message"), ["reason", "http_status"]
@@ -164,15 +164,15 @@ def failure_causes(pages: DataFrame) -> DataFrame:
         )
     )
     failures = outcomes.where(all_known("reason"))
-    _log_causes(failures)
     requests = outcomes.groupBy("endpoint").agg(F.sum("pages").alias("requests"))
     share = percent(F.col("pages"), F.col("requests")).alias("share_pct")
     return join_lookup(failures, requests, ["endpoint"]).select(*failures.columns, share)
 
 
-def _log_causes(failures: DataFrame) -> None:
+def log_causes(causes: DataFrame) -> None:
+    """Log the ``failure_causes`` by endpoint and reason, each with its commonest error text."""
     example = F.concat_ws(" ", "http_status", F.left("message", F.lit(LOGGED_CHARACTERS)))
-    summary = failures.groupBy("endpoint", "reason").agg(
+    summary = causes.groupBy("endpoint", "reason").agg(
         F.sum("pages").alias("count"), F.max_by(example, "pages")
     )
     for endpoint, reason, count, commonest in summary.orderBy(F.desc("count")).head(LOGGED_CAUSES):

@@ -38,7 +38,9 @@ def page_error_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's causes of failed requests, with their error text, frequency and period."""
-    return pages.failure_causes(read_input(spark, data_dir, "api_pages"))
+    causes = pages.failure_causes(read_input(spark, data_dir, "api_pages"))
+    pages.log_causes(causes)
+    return causes
 
 
 def listed_records(spark: SparkSession, data_dir: str) -> DataFrame:
