@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.rows import whole_text
+from tillworks.llm.rows import text_for_tasks
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 
@@ -160,7 +160,7 @@ def find_secrets(documents: DataFrame, scanner: Scanner = Scanner()) -> DataFram
             found[place] = [(kind.name, start, end) for kind, start, end in parts]
         return pa.array(found, pa.list_(span_type))
 
-    return documents.withColumn("spans", spans(whole_text()))
+    return documents.withColumn("spans", spans(text_for_tasks(documents)))
 
 
 def redact_secrets(
@@ -178,7 +178,7 @@ def redact_secrets(
             changed[place] = placeholder.join(_between(parts, text))
         return pa.array(changed, pa.string())
 
-    return documents.withColumn("text", F.coalesce(redacted(whole_text()), "text"))
+    return documents.withColumn("text", F.coalesce(redacted(text_for_tasks(documents)), "text"))
 
 
 def _between(parts: list[Part], text: str) -> Iterator[str]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.rows import decisions_table, whole_text
+from tillworks.llm.rows import decisions_table, text_for_tasks
 from tillworks.llm.words import slices
 
 
@@ -22,8 +22,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
     present = known.join(documents.select("doc_id"), "doc_id", "left_semi")
     once = present.groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     chosen = decisions_table(once.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
-    texts = documents.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
-    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    texts = documents.select("doc_id", text_for_tasks(documents).alias("text"))
+    return texts.join(chosen, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
 def with_scores(documents: DataFrame, probabilities: Callable[[pa.Array], np.ndarray]) -> DataFrame:
@@ -33,7 +33,7 @@ def with_scores(documents: DataFrame, probabilities: Callable[[pa.Array], np.nda
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([probabilities(texts[part]) for part in slices(texts)]))
 
-    return documents.withColumn("score", score(whole_text()))
+    return documents.withColumn("score", score(text_for_tasks(documents)))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.rows import whole_text
+from tillworks.llm.rows import text_for_tasks
 from tillworks.llm.words import Words, hashes, owners, scrambled, slices
 
 ROWS = 1 << 15
@@ -66,7 +66,7 @@ class WordVectors:
 def learn_word_vectors(documents: DataFrame) -> WordVectors:
     """Gather contexts from every word of every ``text``. A task shuffles ``ROWS`` rows at most."""
     schema = ", ".join(f"{name} long" for name in ["slot", *_COORDINATES])
-    partial = documents.select(whole_text()).mapInArrow(_context_sums, schema)
+    partial = documents.select(text_for_tasks(documents)).mapInArrow(_context_sums, schema)
     sums = partial.groupBy("slot").agg(*(F.sum(name).alias(name) for name in _COORDINATES))
     table = sums.toArrow()
     contexts = np.zeros((ROWS, DIMENSIONS), np.float32)

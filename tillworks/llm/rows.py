@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.llm.words import SLICE_BYTES
 from tillworks.storage.scratch import materialize_measured
 
 # Rows of a few numbers each; this many make a hash table of some 200 MB.
@@ -31,8 +32,13 @@ def decisions_table(rows: DataFrame) -> DataFrame:
     return F.broadcast(table) if count <= MAX_BROADCAST_ROWS else table
 
 
-def whole_text() -> Column:
-    """The ``text`` column as tasks may decode it: empty for null, and U+FFFD for broken bytes."""
+def text_for_tasks(rows: DataFrame) -> Column:
+    """The whole ``text`` as tasks may decode it: empty for null, and U+FFFD for broken bytes.
+
+    This also lowers the session's limit on Arrow batches, which changes no result. By default a
+    batch of texts is tens of megabytes, and a task holds several copies of it outside the heap.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
     return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 

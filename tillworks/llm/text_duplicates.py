@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.minhash import MinHash
-from tillworks.llm.rows import boxed, decisions_table, unboxed, whole_text
+from tillworks.llm.rows import boxed, decisions_table, text_for_tasks, unboxed
 from tillworks.llm.tiles import Components, tiled
 from tillworks.llm.words import slices
 from tillworks.operators.graph import component_roots
@@ -124,7 +124,7 @@ def _sketches(documents: DataFrame, minhash: MinHash) -> DataFrame:
 
     key = ["doc_id", F.xxhash64("text").alias("text_hash")]
     weight = (F.octet_length("text").cast("long") + DOCUMENT_BYTES).alias("weight")
-    sketched = documents.select(*key, weight, sketch(whole_text()).alias("sketch"))
+    sketched = documents.select(*key, weight, sketch(text_for_tasks(documents)).alias("sketch"))
     number = F.monotonically_increasing_id().alias("node")
     return materialize(sketched.select(*_ROW_KEY, "weight", number, "sketch.*"))
 
@@ -157,7 +157,7 @@ def _candidates(
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     wanted = decisions_table(found.select(*_ROW_KEY, "node"))
     texts = join_lookup(texts, wanted, _ROW_KEY, nulls_match=True)
-    texts = texts.select("node", whole_text().alias("text")).dropDuplicates(["node"])
+    texts = texts.select("node", text_for_tasks(documents).alias("text")).dropDuplicates(["node"])
     return materialize(marked.join(texts, "node").drop(*_ROW_KEY))
 
 

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 from tokenizers import Tokenizer
 
-from tillworks.llm.rows import whole_text
+from tillworks.llm.rows import text_for_tasks
 from tillworks.llm.words import Words, bounds_of, owners, slices
 
 # Token ids are stored as little-endian unsigned 32-bit numbers, one after another.
 ID_TYPE = np.dtype("<u4")
 
-# The words whose ids a task remembers, in some 100 MB.
-REMEMBERED_WORDS = 500_000
+# The words whose ids a task remembers, in some 50 MB.
+REMEMBERED_WORDS = 250_000
 
 # A plain word is letters of Latin-1, and then perhaps signs.
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
@@ -69,7 +69,7 @@ def token_pieces(documents: DataFrame, vocabulary: Vocabulary, max_length: int)
 
     id_field = StructField("doc_id", documents.select("doc_id").schema[0].dataType)
     schema = StructType([id_field, *StructType.fromDDL(_PIECE_FIELDS)])
-    return documents.select("doc_id", whole_text()).mapInArrow(cut, schema)
+    return documents.select("doc_id", text_for_tasks(documents)).mapInArrow(cut, schema)
 
 
 def _pieces(doc_ids: pa.Array, encoded: list[bytes], max_length: int) -> pa.RecordBatch:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # The text that a task works on at a time. Working memory is a few tens of times this.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
