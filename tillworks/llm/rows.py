@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillworks.llm.words import SLICE_BYTES
 from tillworks.storage.scratch import materialize_measured
 
-# Rows of a few numbers each; this many make a hash table of some 200 MB.
-MAX_BROADCAST_ROWS = 2_000_000
+# Rows of a few numbers each; this many make a hash table of some 75 MB.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
