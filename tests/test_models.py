@@ -277,7 +277,7 @@ def test_the_restock_plan_covers_all_history_and_beats_ordering_last_weeks_use(s
 
 
 def test_weeks_before_a_store_opened_do_not_count_as_idle(spark):
-    opened = {"old": at("2020-01-01"), "new": at("2024-02-12"), "not yet": at("2025-01-01")}
+    opened = {"old": at("2024-01-01"), "new": at("2024-02-12"), "not yet": at("2025-01-01")}
     days = ["2024-02-12", "2024-02-25"]
     shop = shop_of(
         spark,
@@ -286,7 +286,7 @@ def test_weeks_before_a_store_opened_do_not_count_as_idle(spark):
         items=[(store + day, store + day, "PIE") for store in opened for day in days],
         supplies=[("cream", None, "PIE", "$2", True)],
     )
-    plan = restocking.restock_plan(shop, date(2024, 2, 26), history_weeks=8)
+    plan = restocking.restock_plan(shop, date(2024, 2, 26), half_life_weeks=np.inf)
     planned = tuples(plan, "store_id", "mean_units", "order_units")
     assert planned == [("new", 1.0, 1), ("not yet", 1.0, 1), ("old", 0.25, 0)]
 
