@@ -78,7 +78,10 @@ def test_exactly_three_quarters_links_and_less_does_not(spark):
     assert in_any_order(groups) == [(1, 100, 1), (2, 75, 1), (3, 100, 3), (4, 74, 4)]
 
 
-def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
+@pytest.mark.parametrize("own_words, components", [(2, 1), (25, 3000)])
+def test_near_copies_and_pages_of_one_template_cost_linear_work(
+    spark, monkeypatch, own_words, components
+):
     draw, sent, tiled = random.Random(5), [], text_duplicates.tiled
 
     def counted(*arguments):
@@ -87,11 +90,11 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
         return rows
 
     monkeypatch.setattr(text_duplicates, "tiled", counted)
-    base = prose(draw, 200)
-    rows = [(number, edited(draw, base, 1)) for number in range(3000)]
+    template = prose(draw, 100)
+    rows = [(number, f"{template} x{number} {prose(draw, own_words)}") for number in range(3000)]
     groups = near_duplicate_groups(table(spark, TEXTS, rows), tile_bytes=280_000)
-    assert {row.component_id for row in groups.collect()} == {0}
-    assert sum(sent) < 3 * len(rows)
+    assert groups.select("component_id").distinct().count() == components
+    assert sent[0] < 3.5 * len(rows) and sent[1] == 0
 
 
 def test_one_row_of_each_group_stays_whatever_its_id_and_columns(spark):

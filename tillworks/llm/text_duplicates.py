@@ -7,7 +7,8 @@
 3. The rest go with their texts into families, named after the first node on a prefix's lists.
    Every member meets its family's *scouts*: all members of a small family, and one tile's worth
    of a large one. That joins up a group of near copies of any size in linear work.
-4. Any two nodes that share a prefix term, and have neither met nor been joined, then meet too.
+4. Any two nodes that share a prefix term, and have neither met nor been joined, then meet too,
+   unless both have too many shingles of their own, as the pages of one template do.
 
 Nodes meet in tiles of bounded size, where collisions are counted and links are confirmed on the
 full sets. No pair is ever a row, and no list, family or number of partners is capped.
@@ -85,7 +86,7 @@ def _groups(documents: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFram
         families = candidates.withColumnsRenamed({"family": "cell", "scout": "guest"})
         families = families.withColumns({"root": F.col("node"), "host": F.lit(True)})
         scouted = component_roots(_links(families, minhash, tile_bytes))
-        unmet = _unmet(candidates, scouted, tile_bytes)
+        unmet = _possible(_unmet(candidates, scouted, tile_bytes), candidates, minhash, tile_bytes)
         merged = component_roots(_links(unmet, minhash, tile_bytes))
         roots = copies.union(families.select("node", "root"))
         roots = _rerooted(_rerooted(roots, scouted), merged)
@@ -181,22 +182,62 @@ def _unmet(candidates: DataFrame, scouted: DataFrame, tile_bytes: int) -> DataFr
         return F.struct(joined.alias("joined"), weight.alias("weight"), F.col(group).alias("id"))
 
     home = F.when(F.col("root_weight") > tile_bytes, cell_of("root")).otherwise(cell_of("family"))
-    housed = materialize(weighed.select("node", "root", "scout", "prefix", home.alias("home")))
+    member = ["node", "root", "weight"]
+    housed = materialize(weighed.select(*member, "scout", "prefix", home.alias("home")))
 
-    postings = housed.select("node", "root", "home", F.explode("prefix").alias("term"))
+    postings = housed.select(*member, "home", F.explode("prefix").alias("term"))
     holders = postings.select("term", F.col("home").alias("cell")).distinct()
     visits = join_lookup(postings, holders, ["term"], where=F.col("home") < F.col("cell"))
     unsettled = housed.where(~F.col("scout") & ~F.col("home.joined"))
-    guests = visits.select("node", "root", "cell").union(unsettled.select("node", "root", "home"))
+    guests = visits.select(*member, "cell").union(unsettled.select(*member, "home"))
     guests = materialize(guests.distinct())
-    hosts = housed.select("node", "root", F.col("home").alias("cell"))
-    hosts = join_lookup(hosts, guests.select("cell").distinct(), ["cell"], "left_semi")
+    hosts = housed.select(*member, F.col("home").alias("cell"))
 
     sides = hosts.withColumn("hosting", F.lit(True)).union(guests.select("*", F.lit(False)))
-    members = sides.groupBy("node", "root", "cell").agg(
+    members = sides.groupBy(*member, "cell").agg(
         F.bool_or("hosting").alias("host"), F.bool_or(~F.col("hosting")).alias("guest")
     )
-    return join_lookup(members, candidates.select("node", "weight", "text"), ["node"])
+    visited = guests.groupBy("cell").agg(F.sum("weight").alias("guests_weight"))
+    return materialize(join_lookup(members, visited, ["cell"]))
+
+
+def _possible(
+    members: DataFrame, candidates: DataFrame, minhash: MinHash, tile_bytes: int
+) -> DataFrame:
+    """The members with their texts, in cells split so that no two *loose* nodes meet.
+
+    Two sets of similarity t cannot both have more than (1 - t) / (1 + t) of their elements to
+    themselves. A node is loose if more than that share of its shingles is in no other member.
+    That is worked out only where a cell's guests outweigh a tile, as its work is linear otherwise.
+    """
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                sets = minhash.shingle_sets(batch["text"][part])
+                holder = np.repeat(batch["node"][part].to_numpy(), [len(each) for each in sets])
+                found = np.unique_all(np.concatenate(sets).view(np.int64))
+                columns = [found.values, holder[found.indices], found.counts]
+                yield pa.record_batch(columns, names=["shingle", "node", "n"])
+
+    crowded = F.col("guests_weight") > tile_bytes
+    nodes = candidates.join(decisions_table(members.where(crowded).select("node")), "node", "semi")
+    listed = nodes.select("node", "text").mapInArrow(tally, "shingle long, node long, n long")
+    holders = listed.groupBy("shingle").agg(F.min("node").alias("node"), F.sum("n").alias("n"))
+    own = holders.where(F.col("n") == 1).groupBy("node").count()
+
+    top, bottom = minhash.similarity.as_integer_ratio()
+    too_many = F.col("count") * (bottom + top) > F.col("n_shingles") * (bottom - top)
+    judged = decisions_table(nodes.join(own, "node").select("node", too_many.alias("loose")))
+
+    host, guest, loose = F.col("host"), F.col("guest"), crowded & F.col("loose").eqNullSafe(True)
+    halves = F.array(
+        F.struct(host, (guest & ~loose).alias("guest")),
+        F.struct((host & ~loose).alias("host"), (guest & loose).alias("guest")),
+    )
+    split = join_lookup(members, judged, ["node"], "left").select("*", F.posexplode(halves))
+    split = split.select("node", "root", "weight", F.struct("cell", "pos").alias("cell"), "col.*")
+    return join_lookup(split.where(host | guest), candidates.select("node", "text"), ["node"])
 
 
 def _links(members: DataFrame, minhash: MinHash, tile_bytes: int) -> DataFrame:
