@@ -1,5 +1,7 @@
 """Near-duplicate embeddings and top-k search, against all pairs."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -15,19 +17,44 @@ VECTORS = "vec_id long, vector array<long>"
 NAN, INF = float("nan"), float("inf")
 
 
-@pytest.mark.parametrize("cell_rows", [2048, 25])
-def test_links_and_components_equal_those_of_all_pairs(spark, cell_rows):
-    draws = np.random.default_rng(1)
-    crowd = [1, 2, 3, 4] + draws.normal(0, 0.4, (300, 4))
-    vectors = np.vstack([draws.normal(size=(700, 4)), crowd, np.repeat(crowd[:3], 40, axis=0)])
-    labels, ids = draws.integers(2, size=len(vectors)), draws.permutation(len(vectors)) - 100
+def assert_as_all_pairs(spark, ids, vectors, labels, min_cosine, cell_rows):
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels) & (ids[:, None] != ids)
+    linked = (unit @ unit.T >= min_cosine) & (labels[:, None] == labels) & (ids[:, None] != ids)
+    assert linked.any()
     least = least_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
     expected = zip(ids.tolist(), linked.sum(axis=1).tolist(), least.values())
 
     rows = table(spark, EMBEDDINGS, list(zip(ids.tolist(), vectors.tolist(), labels.tolist())))
-    assert in_any_order(near_duplicate_vectors(rows, 0.98, cell_rows)) == in_any_order(expected)
+    found = near_duplicate_vectors(rows, min_cosine, cell_rows)
+    assert in_any_order(found) == in_any_order(expected)
+
+
+@pytest.mark.parametrize("cell_rows", [2048, 25, 5])
+def test_links_and_components_equal_those_of_all_pairs(spark, cell_rows):
+    draws = np.random.default_rng(1)
+    crowd = [1, 2, 3, 4] + draws.normal(0, 0.4, (300, 4))
+    vectors = np.vstack([draws.normal(size=(700, 4)), crowd, np.repeat(crowd[:3], 40, axis=0)])
+    labels, ids = draws.integers(2, size=len(vectors)), draws.permutation(len(vectors)) - 100
+    assert_as_all_pairs(spark, ids, vectors, labels, 0.98, cell_rows)
+
+
+@pytest.mark.parametrize("min_cosine", [0.97, -0.31])
+def test_vectors_right_on_the_boundaries_of_cells_count_each_link_once(spark, min_cosine):
+    lattice = np.array([point for point in product(range(-3, 4), repeat=3) if any(point)], float)
+    ids = np.arange(len(lattice))
+    assert_as_all_pairs(spark, ids, lattice, 0 * ids, min_cosine, cell_rows=8)
+
+
+def test_evenly_spread_vectors_visit_few_cells_and_every_link_still_meets():
+    draws = np.random.default_rng(5)
+    pivots, ones, turns = (vector_duplicates._unit(draws.normal(size=(2000, 64))) for _ in range(3))
+    aside = vector_duplicates._unit(turns - ones * (turns * ones).sum(axis=1, keepdims=True))
+    others = 0.98 * ones + (1 - 0.98**2) ** 0.5 * aside
+    homes, _, visited = vector_duplicates._cells(ones, pivots, 0.2)
+    other_homes, _, other_visited = vector_duplicates._cells(others, pivots, 0.2)
+    parted = np.flatnonzero(homes != other_homes)
+    assert len(parted) > 100 and visited.mean() < 0.03
+    assert (visited[parted, other_homes[parted]] | other_visited[parted, homes[parted]]).all()
 
 
 def test_a_tight_crowd_is_counted_without_being_compared(spark, monkeypatch):

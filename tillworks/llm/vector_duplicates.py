@@ -1,15 +1,17 @@
 """Near-duplicate embeddings, by an exact range join over the cells of pivots.
 
 On the unit sphere, a cosine of at least *t* is a distance of at most *r* = sqrt(2 - 2 *t*). Each
-vector lives in the cell of its nearest pivot. By the triangle inequality, a vector can have a link
-into another cell only if that cell's pivot is at most 2 *r* further from it than its own, so it is
-copied to just those cells. The cells then join independently, in tiles of bounded size.
+vector lives in the cell of its nearest pivot. If a link joins two cells, then by the triangle
+inequality one of its ends is at most *r* further from the other's pivot than from its own. A vector
+is copied only to such cells, and of those only to the ones whose boundary is within *r* / 2, as one
+end of a link that crosses it must be. The cells then join independently, in tiles of bounded size.
 
-The same inequality says that all vectors within *r* / 2 of a pivot, its *core*, link with each
+By the triangle inequality too, all vectors within *r* / 2 of a pivot, its *core*, link with each
 other. They are counted instead of compared, so a tight crowd of near copies costs linear work.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from math import sqrt
 
 import numpy as np
@@ -18,20 +20,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.llm.rows import decisions_table
 from tillworks.llm.tiles import Components, tiled
 from tillworks.llm.vectors import as_matrix, is_finite, one_per_id
 from tillworks.operators.graph import component_roots
 from tillworks.operators.joins import join_lookup
-from tillworks.storage.scratch import materialize, materialize_measured, scratch_job
+from tillworks.storage.scratch import Passes, materialize, materialize_measured, scratch_job
 
-# The vectors per pivot, and on either side of a tile.
+# The vectors per pivot.
 CELL_ROWS = 2048
 
+# Either side of a tile holds so many cells' worth of rows, so that an ordinary cell is not split.
+# A vector counts as a row for every ROW_WIDTH components, and as one at least.
+TILE_CELLS, ROW_WIDTH = 4, 256
+
 # The components of all pivots together. Every task gets them, as 8 MB at most.
 MAX_PIVOT_VALUES = 1 << 20
 
-# The vectors whose products with a tile's hosts, or with the pivots, are held at a time.
-_RUN = 256
+# The products with a tile's hosts, or with the pivots, that are held at a time.
+_PRODUCTS = 1 << 19
 
 # More than the rounding error of any distance, so that none costs a copy that is needed.
 _SLACK = 1e-6
@@ -54,27 +61,43 @@ def near_duplicate_vectors(
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("a cosine lies between -1 and 1")
-    vector, same = F.col("embedding"), ["label", "embedding"]
-    usable = F.col("label").isNotNull() & is_finite(vector) & F.exists(vector, lambda x: x != 0)
     with scratch_job(embeddings.sparkSession) as finish:
-        vectors = materialize(one_per_id(embeddings, *same))
-        nodes = vectors.where(usable).groupBy(*same)
-        nodes = nodes.agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies"))
+        vectors, passes = _with_nodes(embeddings), Passes()
+        nodes = vectors.where(F.col("digest").isNotNull() & (F.col("node") == F.col("vec_id")))
         nodes, (count, widest) = materialize_measured(
-            nodes, F.struct(F.count("*"), F.max(F.size(vector)))
+            nodes.select("node", "copies", "label", "embedding"),
+            F.struct(F.count("*"), F.max(F.size("embedding"))),
+            passes.write,
         )
         radius = sqrt(2 - 2 * min_cosine)
         pivots = _pivots(nodes, min(count // cell_rows, MAX_PIVOT_VALUES // (widest or 1)), radius)
-        placed = materialize(nodes.withColumn("place", _place(pivots, radius)))
-        found = materialize(_joined_cells(placed, min_cosine, cell_rows))
+        placed = passes.write(nodes.withColumn("place", _place(pivots, radius)))
+        found = passes.write(_joined_cells(placed, min_cosine, TILE_CELLS * cell_rows))
 
         links = found.groupBy("node").agg(F.sum("links").alias("links"))
-        roots = component_roots(found.select("node", "root"))
-        linked = nodes.join(links.join(roots, "node", "left"), "node", "left")
-        n_links = F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
-        component_id = F.coalesce("root", "node", "vec_id")
-        results = [n_links.alias("n_links"), component_id.alias("component_id")]
-        return finish(join_lookup(vectors, linked, same, "left").select("vec_id", *results))
+        linked = links.join(component_roots(found.select("node", "root")), "node", "left")
+        n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+        results = [n_links.alias("n_links"), F.coalesce("root", "node").alias("component_id")]
+        return finish(join_lookup(vectors, linked, ["node"], "left").select("vec_id", *results))
+
+
+def _with_nodes(embeddings: DataFrame) -> DataFrame:
+    """Each vector with the number of its equal ``copies``, and the least id of them as ``node``.
+
+    Equal vectors are found by a 128-bit ``digest``, so they need not be shuffled to meet. It is
+    null for those that cannot link, each of which is a node of its own.
+    """
+    vector, same = F.col("embedding"), ["label", "embedding"]
+    usable = F.col("label").isNotNull() & is_finite(vector) & F.exists(vector, lambda x: x != 0)
+    digest = F.when(usable, F.array(*(F.xxhash64(F.lit(half), *same) for half in (0, 1))))
+    vectors = materialize(one_per_id(embeddings, *same).withColumn("digest", digest))
+
+    own_id = F.col("vec_id").cast("long")
+    equal = vectors.groupBy("digest").agg(F.min(own_id).alias("node"), F.count("*").alias("copies"))
+    repeated = decisions_table(equal.where(F.col("copies") > 1))
+    return join_lookup(vectors, repeated, ["digest"], "left").withColumns(
+        {"node": F.coalesce("node", own_id), "copies": F.coalesce("copies", F.lit(1))}
+    )
 
 
 def _pivots(nodes: DataFrame, count: int, radius: float) -> Pivots:
@@ -119,36 +142,56 @@ def _unit(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def _place(pivots: Pivots, radius: float) -> Column:
-    """A vector's ``cells``, and whether it is in the ``core`` of the first, which is its own.
+def _distances(cosines: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * cosines, 0))
+
+
+def _runs(rows: Sequence[int], others: int) -> Iterator[Sequence[int]]:
+    """The rows in runs that have about ``_PRODUCTS`` products with so many other vectors."""
+    length = max(_PRODUCTS // max(others, 1), 1)
+    return (rows[start : start + length] for start in range(0, len(rows), length))
 
-    The others are the later cells that it may have links in; earlier ones come to it.
-    """
 
-    @F.arrow_udf("cells array<long>, core boolean")
+def _place(pivots: Pivots, radius: float) -> Column:
+    """A vector's ``home`` cell, whether it is in its ``core``, and the others it ``visits``."""
+
+    @F.arrow_udf("home int, core boolean, visits array<int>")
     def place(labels: pa.Array, vectors: pa.Array) -> pa.Array:
-        cells, core = [np.zeros(1, np.int64)] * len(vectors), np.zeros(len(vectors), bool)
+        homes, core = np.zeros(len(vectors), np.int32), np.zeros(len(vectors), bool)
+        visits = [()] * len(vectors)
         for space, rows in _by_space(labels, vectors).items():
-            for start in range(0, len(rows) if space in pivots else 0, _RUN):
-                run = rows[start : start + _RUN]
-                cosines = _unit(as_matrix(vectors.take(run))) @ pivots[space].T
-                for row, distances in zip(run, np.sqrt(np.maximum(2 - 2 * cosines, 0))):
-                    home = distances.argmin()
-                    near = distances[home:] <= distances[home] + 2 * radius + _SLACK
-                    cells[row] = home + np.flatnonzero(near)
-                    core[row] = distances[home] <= radius / 2 - _SLACK
-        fields = [pa.array(cells, pa.list_(pa.int64())), pa.array(core)]
-        return pa.StructArray.from_arrays(fields, ["cells", "core"])
+            for run in _runs(rows, len(pivots[space])) if space in pivots else ():
+                unit = _unit(as_matrix(vectors.take(run)))
+                homes[run], core[run], visited = _cells(unit, pivots[space], radius)
+                for row, cells in zip(run, visited):
+                    visits[row] = np.flatnonzero(cells).tolist()
+        fields = [pa.array(homes), pa.array(core), pa.array(visits, pa.list_(pa.int32()))]
+        return pa.StructArray.from_arrays(fields, ["home", "core", "visits"])
 
     return place(F.xxhash64("label"), "embedding")
 
 
-def _joined_cells(placed: DataFrame, min_cosine: float, cell_rows: int) -> DataFrame:
+def _cells(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, ...]:
+    """Each unit vector's home, whether it is in that core, and a mask of the cells it visits."""
+    cosines = vectors @ pivots.T
+    homes, best = cosines.argmax(axis=1), cosines.max(axis=1)
+    visited = _distances(cosines) <= _distances(best)[:, None] + radius + _SLACK
+    visited[np.arange(len(vectors)), homes] = False
+    # The boundary of two cells is as far away as the cosines differ, over their pivots' distance.
+    row, cell = np.nonzero(visited)
+    apart = _distances((pivots[homes] @ pivots.T)[row, cell])
+    visited[row, cell] = best[row] - cosines[row, cell] <= apart * radius / 2 + _SLACK
+    return homes, _distances(best) <= radius / 2 - _SLACK, visited
+
+
+def _joined_cells(placed: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
     """Per core or tile, each ``node``'s number of ``links`` there and the ``root`` it reaches."""
-    cell, host, core = ["label", "width", "cell"], F.col("visit") == 0, F.col("core")
-    visits = F.posexplode("place.cells").alias("visit", "cell")
-    members = placed.select("*", F.size("embedding").alias("width"), "place.core", visits)
-    members = members.withColumns({"host": host, "guest": ~(host & core)}).drop("place")
+    cell, home, core = ["label", "width", "cell"], F.col("home"), F.col("core")
+    members = placed.select("*", F.size("embedding").alias("width"), "place.*").drop("place")
+    members = members.withColumn("cell", F.explode(F.array_append("visits", home)))
+    host = F.col("cell") == home
+    later = F.when(host, F.filter("visits", lambda visited: visited > home))
+    members = members.withColumns({"host": host, "guest": ~(host & core), "visits": later})
 
     inner = members.where(host & core)
     cores = inner.groupBy(*cell).agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
@@ -158,24 +201,41 @@ def _joined_cells(placed: DataFrame, min_cosine: float, cell_rows: int) -> DataF
     def join_tile(tile: pa.Table) -> pa.Table:
         return _join_tile(tile, min_cosine)
 
-    tiles = tiled(members, cell, F.lit(1), cell_rows).groupBy(*cell, "tile")
+    weight = F.greatest(F.col("width") / ROW_WIDTH, F.lit(1))
+    tiles = tiled(members, cell, weight, tile_rows).groupBy(*cell, "tile")
     return counted.union(tiles.applyInArrow(join_tile, "node long, links long, root long"))
 
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
-    nodes, copies, visit, core = (tile[c].to_numpy() for c in ("node", "copies", "visit", "core"))
+    """Count each link once, though its ends may meet twice.
+
+    Two vectors of one cell meet both ways round unless one is in the core; the smaller counts as
+    the guest. Two that visit each other's cells count in the later one, so a host lists its
+    ``visits`` to later cells.
+    """
+    nodes, copies, homes, core = (tile[c].to_numpy() for c in ("node", "copies", "home", "core"))
     hosts, guests = (np.flatnonzero(tile[side].to_numpy()) for side in ("host", "guest"))
+    visiting, visitors = homes != tile["cell"].to_numpy(), _by_cell(tile["visits"].take(hosts))
     vectors = _scaled(as_matrix(tile["embedding"]))
     norms, hosted = np.linalg.norm(vectors, axis=1), vectors[hosts].T
     links, components = np.zeros(len(nodes), np.int64), Components(nodes)
-    for start in range(0, len(guests), _RUN):
-        run = guests[start : start + _RUN]
+    for run in _runs(guests, len(hosts)):
         close = vectors[run] @ hosted / np.outer(norms[run], norms[hosts]) >= min_cosine
-        # Outside its core, two vectors of a cell meet both ways round, and count the one way.
-        close &= (visit[run, None] > 0) | core[hosts] | (nodes[run, None] < nodes[hosts])
+        close &= visiting[run, None] | core[hosts] | (nodes[run, None] < nodes[hosts])
         for row in np.flatnonzero(close.any(axis=1)):
-            guest, partners = run[row], hosts[close[row]]
+            guest = run[row]
+            close[row, visitors.get(homes[guest], [])] = False
+            partners = hosts[close[row]]
             links[guest] += copies[partners].sum()
             links[partners] += copies[guest]
             components.link(guest, partners)
     return pa.table({"node": nodes, "links": links, "root": components.labels}).filter(links > 0)
+
+
+def _by_cell(visits: pa.ChunkedArray) -> dict[int, np.ndarray]:
+    """For each cell, the places of the lists that hold it."""
+    visits = visits.combine_chunks()
+    cells, places = visits.flatten().to_numpy(), visits.value_parent_indices().to_numpy()
+    order = np.argsort(cells)
+    distinct, starts = np.unique(cells[order], return_index=True)
+    return dict(zip(distinct.tolist(), np.split(places[order], starts[1:])))
