@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import in_any_order, least_reachable, table
 from tillworks.llm import vector_duplicates
-from tillworks.llm.ball_tree import NO_SCORE, TopProducts
+from tillworks.llm.ball_tree import NO_SCORE, SCORE_RANGE, TopProducts
 from tillworks.llm.search import quantized, top_inner_products
 from tillworks.llm.vector_duplicates import near_duplicate_vectors
 
@@ -86,9 +86,10 @@ def test_odd_vectors_link_with_nothing(spark):
 
 
 def best_by_brute_force(queries, candidates, k):
+    least, greatest = SCORE_RANGE
     for query_id, query in queries:
         scored = [
-            (-sum(a * b for a, b in zip(query, vector)), vec_id)
+            (-min(max(sum(a * b for a, b in zip(query, vector)), least), greatest), vec_id)
             for vec_id, vector in candidates
             if vec_id != query_id
         ]
@@ -108,7 +109,7 @@ def test_the_search_equals_all_pairs_with_ties_and_with_huge_scores(spark, sprea
 
 def test_odd_vectors_take_no_part_in_the_search(spark):
     rows = [(1, [0.5, -0.001]), (1, [0.5, -0.001]), (2, [1.0]), (3, []), (4, [-1.0, 1.0, 9.0])]
-    rows += [(5, None), (6, [NAN]), (7, [-INF]), (8, [None]), (9, [1e30]), (None, [1.0])]
+    rows += [(5, None), (6, [NAN]), (7, [-INF]), (8, [None]), (None, [1.0])]
     embeddings = table(spark, "vec_id long, floor array<double>", rows)
     vectors = embeddings.withColumn("vector", quantized(F.col("floor"), 256))
     usable = [(1, [128, -1]), (2, [256]), (3, []), (4, [-256, 256, 2304])]
@@ -116,6 +117,17 @@ def test_odd_vectors_take_no_part_in_the_search(spark):
     assert in_any_order(top_inner_products(vectors, vectors, 5)) == in_any_order(expected)
 
 
+@pytest.mark.parametrize("k, shard_rows", [(2, 3), (9, 100)])
+def test_finite_vectors_take_part_however_long_they_are(spark, k, shard_rows):
+    rows = [[1.0, 2.0], [-3.0, 1.0], [1e9, 1e9], [1e9, 1 - 1e9], [-1e9, -1e9], [1e30], [-1e308]]
+    embeddings = table(spark, "vec_id long, embedding array<double>", list(enumerate(rows)))
+    vectors = embeddings.withColumn("vector", quantized(F.col("embedding"), 256))
+    whole = [[min(max(256 * int(x), -(2**63)), 2**63 - 1) for x in row] for row in rows]
+    expected = best_by_brute_force(list(enumerate(whole)), list(enumerate(whole)), k)
+    found = top_inner_products(vectors, vectors, k, shard_rows)
+    assert in_any_order(found) == in_any_order(expected)
+
+
 def test_bounds_prune_clustered_vectors_and_a_shared_score_prunes_more():
     draws = np.random.default_rng(3)
     centres = draws.integers(-200, 200, (32, 8))

@@ -11,11 +11,17 @@ import numpy as np
 # Below every score.
 NO_SCORE = -np.iinfo(np.int64).max
 
+# The least and the greatest score. Inner products beyond them are clamped.
+SCORE_RANGE = (NO_SCORE + 1, np.iinfo(np.int64).max)
+
 LEAF_ROWS = 256
 
 # Doubles hold every whole number up to this, so their fast matrix product is exact below it.
 _EXACT_IN_DOUBLES = 2.0**52
 
+# Two vectors whose lengths multiply to less than this have an inner product that fits 64 bits.
+_EXACT_IN_LONGS = 2.0**62
+
 # More than the relative rounding error of a bound.
 _SLACK = 1e-9
 
@@ -56,9 +62,9 @@ class TopProducts:
 
     def __init__(self, vectors: np.ndarray, queries: np.ndarray, own_rows: np.ndarray, k: int):
         """``own_rows`` is the row that each query may not find, or -1."""
-        self._norms = np.linalg.norm(queries, axis=1)
-        exact = self._norms.max() * np.linalg.norm(vectors, axis=1).max() < _EXACT_IN_DOUBLES
-        number_type = np.float64 if exact else np.int64
+        self._norms, self._vector_norms = (np.linalg.norm(m, axis=1) for m in (queries, vectors))
+        self._greatest = self._norms.max() * self._vector_norms.max()
+        number_type = np.float64 if self._greatest < _EXACT_IN_DOUBLES else np.int64
         self._vectors, self._queries = vectors.astype(number_type), queries.astype(number_type)
         self._own_rows, self._k = own_rows, k
         self.scores = np.full((len(queries), k), NO_SCORE)
@@ -84,10 +90,22 @@ class TopProducts:
                 heapq.heappush(waiting, (-bounds.max(), next(serial), half, asking, bounds))
 
     def _bounds(self, ball: Ball, asking: np.ndarray) -> np.ndarray:
-        return self._queries[asking] @ ball.centre + self._norms[asking] * ball.radius
+        bounds = self._queries[asking] @ ball.centre + self._norms[asking] * ball.radius
+        return np.maximum(bounds, SCORE_RANGE[0])
+
+    def _products(self, rows: np.ndarray, asking: np.ndarray) -> np.ndarray:
+        """The exact inner products. Those that may overflow are redone in unbounded integers."""
+        queries, vectors = self._queries[asking], self._vectors[rows]
+        products = (queries @ vectors.T).astype(np.int64)
+        if self._greatest >= _EXACT_IN_LONGS:
+            doubtful = np.outer(self._norms[asking], self._vector_norms[rows]) >= _EXACT_IN_LONGS
+            for query in np.flatnonzero(doubtful.any(axis=1)):
+                exact = vectors[doubtful[query]].astype(object) @ queries[query].astype(object)
+                products[query, doubtful[query]] = np.clip(exact, *SCORE_RANGE)
+        return products
 
     def _scan(self, rows: np.ndarray, asking: np.ndarray, floors: np.ndarray) -> None:
-        products = (self._queries[asking] @ self._vectors[rows].T).astype(np.int64)
+        products = self._products(rows, asking)
         self.products_computed += products.size
         products[self._own_rows[asking, None] == rows] = NO_SCORE
         hopeful = products.max(axis=1) >= np.maximum(self.scores[asking, -1], floors[asking])

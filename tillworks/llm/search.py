@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.ball_tree import NO_SCORE, TopProducts
-from tillworks.llm.vectors import as_matrix, one_per_id
+from tillworks.llm.vectors import as_matrix, is_finite, one_per_id
 from tillworks.operators.generated import with_each_number
 from tillworks.storage.scratch import Passes, materialize_measured, scratch_job
 
@@ -22,19 +22,14 @@ from tillworks.storage.scratch import Passes, materialize_measured, scratch_job
 SHARD_ROWS, BLOCK_ROWS, ROW_WIDTH = 16_384, 8192, 64
 WAVE_GROWTH = 8
 
-# Vectors with a smaller squared length cannot have an inner product that overflows 64 bits.
-MAX_SQUARED_LENGTH = 2.0**62
-
 
 def quantized(vector: Column, scale: int) -> Column:
-    """Each component as floor(scale * x).
+    """Each component as floor(scale * x), or as the nearest 64-bit number if that is beyond them.
 
-    The result is null if the vector or a component is null or not finite, or if it is so long
-    (2 ** 31) that its inner products could overflow.
+    The result is null if the vector or a component is null or not finite.
     """
-    scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    return F.when(squared_length < MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
+    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
+    return F.when(is_finite(vector), whole)
 
 
 def top_inner_products(
@@ -49,8 +44,9 @@ def top_inner_products(
     Both tables have a whole-numbered ``vec_id`` and a ``quantized`` ``vector``. A query never finds
     its own id, ties go to the smaller id, and with fewer candidates it gets them all. A row with a
     null id or vector takes no part, a repeated id counts once (see ``one_per_id``), the shorter of
-    two vectors is padded with zeros, and other columns are ignored. If either table is empty, so
-    is the result.
+    two vectors is padded with zeros, and other columns are ignored. A score that 64 bits cannot
+    hold counts as the nearer end of ``ball_tree.SCORE_RANGE``. If either table is empty, so is the
+    result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
