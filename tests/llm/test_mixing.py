@@ -87,6 +87,22 @@ def test_the_mix_repeats_odd_rows_as_planned_and_keeps_their_columns(spark):
     assert Counter(map(tuple, mixed.collect())) == Counter(2 * expected)
 
 
+@pytest.mark.parametrize("broadcast_rows", [10_000, 0])
+def test_rows_taken_more_or_less_than_usual_follow_the_plan(
+    spark, configure, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr("tillworks.llm.rows.MAX_BROADCAST_ROWS", broadcast_rows)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    weights = [("a", 0.2), ("b", 0.7), ("", 1.3), (None, 1.8), ("unwanted", 0.0)]
+    rows = [(n, "w " * (1 + n % 7), weights[n % 5][0]) for n in range(700)]
+    documents = table(spark, DOCUMENTS, rows)
+    plan = plan_mix(documents, table(spark, WEIGHTS, weights), epochs=0.8)
+    planned = plan.collect()
+    assert len({(row.source, row.copies) for row in planned}) == 9
+    taken = Counter(row.doc_id for row in apply_mix(documents, plan).collect())
+    assert taken == Counter({row.doc_id: row.copies for row in planned})
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     documents = table(spark, DOCUMENTS, [])
     assert apply_mix(documents, plan_mix(documents, cycled_weights(documents, [1]))).count() == 0

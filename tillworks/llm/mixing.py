@@ -64,7 +64,7 @@ def plan_mix(
         F.ceil(F.count("*") / block_units).alias("blocks"),
     )
     targets = source_targets(sources, weights, epochs, max_epochs)
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    rate = _source_epochs()
     units = join_lookup(units, targets, ["source"], nulls_match=True).withColumns(
         {
             "copies": F.floor(rate),
@@ -79,11 +79,20 @@ def plan_mix(
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of the documents, with all its columns, as often as their plan takes it."""
-    key = ["doc_id", "fingerprint"]
-    taken = decisions_table(plan.where(F.col("copies") > 0).select(*key, "copies").distinct())
-    rows = boxed(documents, doc_id=F.col("doc_id"), fingerprint=_fingerprint())
-    return unboxed(_repeated(join_lookup(rows, taken, key, nulls_match=True), F.col("copies")))
+    """Each row of the documents, with all its columns, as often as the plan made of them takes it.
+
+    Most rows of a source are taken its number of epochs, rounded to the nearest. So only that
+    number and the exceptions to it are joined to the texts, and not a decision for every row.
+    """
+    key, origin = ["doc_id", "fingerprint"], F.xxhash64(F.col("source").isNull(), "source")
+    plan = plan.withColumns({"origin": origin, "usual": F.round(_source_epochs()).cast("long")})
+    usual = decisions_table(plan.select("origin", "usual").distinct())
+    exceptions = decisions_table(plan.where("copies != usual").select(*key, "copies").distinct())
+
+    rows = boxed(documents, doc_id=F.col("doc_id"), fingerprint=_fingerprint(), origin=origin)
+    rows = join_lookup(rows, usual, ["origin"], nulls_match=True)
+    rows = join_lookup(rows, exceptions, key, "left", nulls_match=True)
+    return unboxed(_repeated(rows, F.coalesce("copies", "usual")))
 
 
 def source_targets(
@@ -121,6 +130,10 @@ def source_targets(
     return ordered.select(*sources.columns, target.alias("target"))
 
 
+def _source_epochs() -> Column:
+    return F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+
+
 def _fingerprint() -> Column:
     return F.xxhash64(F.col("source").isNull(), "source", "text")
 
