@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tests.tables import frame, tuples
+from tillworks.operators import sieve
 from tillworks.storage import table as tables
 from tillworks.storage.changes import pending_changes
 from tillworks.storage.dataset import ConcurrentWriteError, Dataset
@@ -94,6 +95,46 @@ def test_a_lookup_by_value_sees_only_current_rows(spark, dataset):
     assert tuples(found) == [("came", 4, "x"), ("stayed", 9, "x")]
 
 
+def things(spark, *bounds, seq=1):
+    key = F.when(F.col("id") > 0, F.md5(F.hex("id"))).alias("id")
+    return spark.range(*bounds).select(key, F.lit(seq).alias("seq"))
+
+
+def test_a_lookup_of_many_keys_joins_little_more_than_it_finds(
+    spark, dataset, configure, monkeypatch
+):
+    configure({tables.BUCKET_BYTES_SETTING: 100_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    table = dataset.new_table("things", ["id"]).overwrite(things(spark, 20_000))
+    joined, among = [], tables._among
+
+    def counted(rows, values):
+        joined.append(rows.count())
+        return among(rows, values)
+
+    monkeypatch.setattr(tables, "_among", counted)
+    wanted = things(spark, 0, 20_000, 10)
+    assert tuples(table.lookup(wanted.select("id"))) == tuples(wanted)
+    assert sum(joined) < 3_000
+
+
+def test_a_sieve_loses_no_match_when_overfull_or_given_another_type(spark, monkeypatch):
+    monkeypatch.setattr(sieve, "MAX_BLOCKS", 3)
+    for kind in ("bigint", "int", "double"):
+        values = spark.range(500).select(F.col("id").cast(kind))
+        assert sieve.possibly_among(spark.range(2_000), values).where("id < 500").count() == 500
+
+
+def test_a_table_is_rewritten_into_buckets_only_for_batches_that_gain(spark, dataset, configure):
+    configure({tables.BUCKET_BYTES_SETTING: 30_000})
+    table = dataset.new_table("things", ["id"], ["seq"], lookup_by=["id"])
+    imported = table.overwrite(things(spark, 5_000))
+    after_bulk = imported.put(things(spark, 2_000, seq=2))
+    assert after_bulk.segments[0] == imported.segments[0]
+    after_trickle = after_bulk.put(things(spark, 1, seq=3))
+    assert [segment.buckets > 1 for segment in after_trickle.segments] == [True]
+    assert tuples(after_trickle.read().groupBy("seq").count()) == [(1, 3_000), (2, 1_999), (3, 1)]
+
+
 def test_changes_leave_out_stale_and_repeated_rows(spark, dataset):
     merge(dataset, ("a", 5, "x"), ("b", 5, "x"), ("c", 5, "x"))
     incoming = frame(spark, ROW, [("a", 4, "stale"), ("b", 5, "x"), ("c", 6, "y"), ("d", 1, "z")])

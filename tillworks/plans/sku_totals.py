@@ -23,7 +23,7 @@ LINES = "sku_totals_lines"
 def build_sku_totals(dataset: Dataset) -> None:
     """Write the totals of the dataset's orders and items as they stand."""
     lines = dataset.new_table(LINES, ["order_id", "sku"], lookup_by=["order_id"])
-    lines = lines.put(_lines(_counted_once(dataset.read("items"))))
+    lines = lines.overwrite(_lines(_counted_once(dataset.read("items"))))
     sales = _weighted_sales(lines.read(), _counted_once(dataset.read("orders")))
     totals = dataset.new_table(TABLE, ["sku"], lookup_by=["sku"]).put(_weighted_totals(sales))
     dataset.commit(lines, totals)
