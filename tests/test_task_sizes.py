@@ -1,11 +1,13 @@
 """Steps that hold their rows in memory get more tasks as the rows grow, not larger ones."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import at, frame, tuples
+from tillworks.models.recommendations import recommend
 from tillworks.operators.tasks import TASK_ROWS_SETTING
 from tillworks.reports.sales import sales_cube
 from tillworks.sources.inputs import Shop
@@ -63,3 +65,9 @@ def shuffles_of(configure, monkeypatch):
 def test_the_cube_sizes_its_tasks_by_the_copies_for_subtotals(shop, shuffles_of, tasks):
     shuffles = shuffles_of(lambda: sales_cube(shop))
     assert shuffles == {"order_id": tasks, "customer_id, category": 4 * tasks}
+
+
+def test_recommendations_size_their_tasks_by_fans_and_candidates(shop, shuffles_of, tasks):
+    shuffles = shuffles_of(lambda: recommend(shop, date(2024, 2, 1)))
+    assert shuffles["favourite, sku"] == 3 * tasks
+    assert shuffles["customer_id, sku"] > 3 * tasks

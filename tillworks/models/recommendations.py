@@ -12,6 +12,7 @@ from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import all_known
 from tillworks.operators.ordered import RowNumber, in_order
 from tillworks.operators.ranking import best_first, top_per_group
+from tillworks.operators.tasks import spread
 from tillworks.reports.sales import sales
 from tillworks.session import side_by_side
 from tillworks.sources.inputs import Shop
@@ -32,8 +33,11 @@ def recommend(shop: Shop, cutoff: date, count: int = 5, fan_of: int = 3) -> Data
     among the first n + ``count`` of their favourite's list and of the popularity list.
     """
     before = sales(shop).where(F.col("ordered_at") < utc_midnight(cutoff))
-    by_purchase = before.where(all_known("customer_id", "sku")).groupBy("customer_id", "sku")
-    history = materialize(by_purchase.agg(F.count("*").alias("units")))
+    purchase, pair = ["customer_id", "sku"], ["favourite", "sku"]
+    bought = spread(before.where(all_known(*purchase)), purchase, shop.items.count())
+    history, purchases = materialize_measured(
+        bought.groupBy(*purchase).agg(F.count("*").alias("units")), F.count("*")
+    )
     owned = history.groupBy("customer_id").agg(F.count("*").alias("owned"))
     products = history.groupBy("sku").agg(F.count("*").alias("buyers"))
     (owned, customers), products = side_by_side(
@@ -50,7 +54,8 @@ def recommend(shop: Shop, cutoff: date, count: int = 5, fan_of: int = 3) -> Data
     favourites = materialize(
         top_per_group(liking, fan_of, ["customer_id"], best_first("liking", ["favourite"]))
     )
-    fans = join_lookup(history, favourites, ["customer_id"]).groupBy("favourite", "sku").count()
+    by_fans = join_lookup(history, favourites, ["customer_id"])
+    fans = spread(by_fans, pair, fan_of * purchases).groupBy(*pair).count()
     by_favourite = join_lookup(fans, products, ["sku"]).select(
         "favourite", "sku", (F.col("count") + PRIOR_FANS * popularity).alias("score")
     )
@@ -58,12 +63,14 @@ def recommend(shop: Shop, cutoff: date, count: int = 5, fan_of: int = 3) -> Data
 
     first_favourites = favourites.where(F.col("rank") == 1).join(owned, "customer_id")
     wanted = with_each_number(first_favourites, "place", F.lit(1), F.col("owned") + count)
+    listed = _entries(wanted, materialize(by_favourite), ["favourite"])
+    candidates = listed.unionByName(_entries(wanted, by_popularity, []))
+    # A candidate is on two lists at most, so combining before the shuffle would only fill memory.
     scored = (
-        _entries(wanted, materialize(by_favourite), ["favourite"])
-        .unionByName(_entries(wanted, by_popularity, []))
-        .groupBy("customer_id", "sku")
+        spread(candidates, purchase, 2 * (purchases + count * customers))
+        .groupBy(*purchase)
         .agg(F.max("score").alias("score"))
-        .join(history, ["customer_id", "sku"], "left_anti")
+        .join(history, purchase, "left_anti")
     )
     best = top_per_group(scored, count, ["customer_id"], best_first("score", ["sku"]))
     return best.select("customer_id", "rank", "sku")
