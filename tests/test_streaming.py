@@ -138,6 +138,21 @@ def test_an_item_waits_for_its_order_and_follows_its_corrections(spark, dataset,
     assert matches() == [("a", True, "$1.00"), ("b", True, None)]
 
 
+def test_large_batches_are_matched_without_rewriting_the_stored_orders(
+    spark, dataset, deliver, configure
+):
+    configure({BUCKET_BYTES_SETTING: 10_000})
+    stored = frame(spark, "shop_orders", [(f"o{n}", "c", "s", None, "$3.00") for n in range(5_000)])
+    job = partial(views.match_items, dataset, stored)
+    deliver(job, item_feed=[item(n, f"i{n}", "TEA", f"o{n}") for n in range(900)], order_feed=[])
+    deliver(job, item_feed=[], order_feed=[order(n, f"o{n}", None) for n in range(300)])
+    orders = dataset.table(f"{views.ITEM_MATCHES}_orders")
+    written = Path(orders.folder.path).rglob("*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 5_300
+    by_total = dataset.read(views.ITEM_MATCHES).groupBy("order_total").count()
+    assert tuples(by_total) == [("$1.00", 300), ("$3.00", 600)]
+
+
 def test_an_earlier_sighting_that_arrives_late_clears_an_order(spark, dataset, deliver):
     job = partial(loading.watch_late_orders, dataset, frame(spark, "shop_orders", []))
     in_time, late = FETCHED - timedelta(days=1), FETCHED - timedelta(days=1, seconds=1.5)

@@ -107,7 +107,7 @@ def match_items(
         # An item stays listed under an order that it has left, which only has it matched again.
         index = dataset.table(_ORDER_ITEMS, ["order_id", "item_id"], lookup_by=["order_id"])
         orders = state_table(dataset, f"{ITEM_MATCHES}_orders")
-        orders = orders if orders.segments else orders.put(stored_orders)
+        orders = orders if orders.segments else orders.overwrite(stored_orders)
         touched, orders, index = side_by_side(
             dataset.spark,
             [
@@ -154,7 +154,7 @@ def _touched_items(
     versions = [sent_items]
     if matches.segments:
         waiting = index.lookup(sent_orders.select(F.col(KEY).alias("order_id")))
-        mentioned = sent_items.select("item_id").union(waiting.select("item_id"))
+        mentioned = sent_items.select("item_id").union(materialize(waiting.select("item_id")))
         versions.append(matches.lookup(mentioned).select(*sent_items.columns))
     return materialize(latest_per_key(union_all(versions), ["item_id"], ["seq"]))
 
