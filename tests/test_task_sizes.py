@@ -6,10 +6,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.tables import at, frame, tuples
+from tests.tables import at, frame, page, tuples
 from tillworks.models.recommendations import recommend
+from tillworks.operators.ordered import RowNumber, in_order
 from tillworks.operators.tasks import TASK_ROWS_SETTING
+from tillworks.plans.ingest import ingest
 from tillworks.reports.sales import sales_cube
+from tillworks.sources.endpoints import ITEMS, ORDERS
 from tillworks.sources.inputs import Shop
 from tillworks.storage import scratch
 
@@ -71,3 +74,25 @@ def test_recommendations_size_their_tasks_by_fans_and_candidates(shop, shuffles_
     shuffles = shuffles_of(lambda: recommend(shop, date(2024, 2, 1)))
     assert shuffles["favourite, sku"] == 3 * tasks
     assert shuffles["customer_id, sku"] > 3 * tasks
+
+
+@pytest.mark.parametrize(("group", "key"), [("order_id", "order_id"), ("sku", "sku, _slice")])
+def test_windows_size_their_tasks_by_their_rows(shop, shuffles_of, configure, tasks, group, key):
+    configure({"spark.tillworks.sliceRows": 100})
+    shuffles = shuffles_of(lambda: in_order(shop.items, [group], ["id"], nth=RowNumber()))
+    assert shuffles[key] == pytest.approx(tasks, rel=0.2)
+
+
+def test_a_load_writes_parsed_records_without_sorting_them(spark, dataset, monkeypatch):
+    sorted_by, write = [], scratch._write
+
+    def noting(rows, folder, partition_by=()):
+        sorted_by.extend(partition_by)
+        return write(rows, folder, partition_by)
+
+    monkeypatch.setattr(scratch, "_write", noting)
+    pages = [page(1, name, 1, [{"id": name}]) for name in ("orders", "items", "stores")]
+    ingest(dataset, frame(spark, "api_pages", pages), endpoints=[ORDERS, ITEMS])
+    assert sorted_by == []
+    for name in ("orders", "items"):
+        assert tuples(dataset.read(name), "id") == [(name,)]
