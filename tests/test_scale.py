@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_table, run_sql
 from tillworks.functions.duckdb_sql import SALES
 from tillworks.operators import overlap
+from tillworks.operators.graph import page_rank
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import latest_per_key
 from tillworks.operators.ordered import RowNumber, in_order
@@ -142,6 +143,24 @@ def test_centrality_bears_three_overlapping_giant_baskets_and_keeps_one_scratch_
     assert central.agg(F.sum("score")).first()[0] == pytest.approx(1)
 
 
+@pytest.mark.usefixtures("cluster")
+def test_a_page_rank_pass_shuffles_the_scores_and_not_the_links(spark, monkeypatch):
+    star = spark.range(12).select(F.floor(F.col("id") / 2), F.col("id") % 2 * F.col("id"))
+    memberships = Memberships.of(star.toDF("basket", "sku"), "basket", "sku")
+    links, passes, write = scratch.materialize(narrow_links(memberships)), [], scratch._write
+
+    def noting(rows, *where):
+        if "next" in rows.columns:
+            passes.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, *where)
+
+    monkeypatch.setattr(scratch, "_write", noting)
+    scores = page_rank(memberships, links, damping=0.5, tolerance=0.1)
+    assert scores.agg(F.sum("score")).first()[0] == pytest.approx(1)
+    # One shuffle takes the scores to the links, and the other adds up what flows along them.
+    assert {plan.count("ENSURE_REQUIREMENTS") for plan in passes} == {2}
+
+
 def test_similar_products_meet_a_small_part_of_their_customers_pairs(
     spark, large_sample_dir, monkeypatch
 ):

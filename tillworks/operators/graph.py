@@ -1,15 +1,22 @@
 """Connected components and PageRank. Every pass is written to shared storage before the next."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 from math import inf, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import union_all
 from tillworks.operators.overlap import Memberships
+from tillworks.operators.tasks import task_count
 from tillworks.storage.scratch import Passes, materialize_measured
 
+# Links only stream through a task, which keeps one small sum for each member that they lead to.
+_LINKS_PER_HELD_ROW = 8
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """For each ``node`` that is linked to a smaller one, the ``root``: the least of its component.
@@ -45,7 +52,8 @@ def page_rank(
     """The ``score`` of every ``member`` with a partner; the weight of a link is the groups shared.
 
     ``links`` is ``overlap.narrow_links``. Wide groups are never turned into links: each adds up
-    what its members give and hands every member that sum less its own part.
+    what its members give and hands every member that sum less its own part. Passes work on numbers
+    in place of the members, and move the scores to the links, which are shuffled only once.
 
     A pass that moves no score by more than ``tolerance`` times the teleport share leaves each score
     within ``tolerance`` of its exact value, as the exact scores are the response to that share.
@@ -56,17 +64,58 @@ def page_rank(
     if wide is not None:
         weights = weights.unionByName(wide.select("member", (F.col("width") - 1).alias("weight")))
 
-    passes = Passes()
+    sums = F.sum("total").alias("weight"), F.sum("links").alias("links")
     members, totals = materialize_measured(
-        weights.groupBy("member").agg(F.sum("weight").alias("total")),
-        F.struct(F.count("*").alias("members"), F.sum("total").alias("weight")),
-        passes.write,
+        weights.groupBy("member").agg(F.sum("weight").alias("total"), F.count("*").alias("links")),
+        F.struct(F.count("*").alias("members"), *sums),
     )
     if not totals.members:
         return members.select("member", F.lit(0.0).alias("score"))
 
     teleport = (1 - damping) / totals.members
-    scores = members.withColumn("score", teleport + damping * F.col("total") / totals.weight)
+    number = _numbering(members, totals.members)
+    scores = members.select(number("member").alias("member"), "total")
+    scores = scores.withColumn("score", teleport + damping * F.col("total") / totals.weight)
+    numbered = links.select(number("a").alias("member"), number("b").alias("b"), "weight")
+    if wide is not None:
+        wide = wide.withColumn("member", number("member"))
+    with _kept_by_member(numbered, totals.links) as kept:
+        scores = _settled(scores, kept, wide, damping, teleport, tolerance).toDF("number", "score")
+    return members.join(scores, number("member") == F.col("number")).select("member", "score")
+
+
+def _numbering(members: DataFrame, count: int) -> Callable[[str], Column]:
+    """A hash function that is checked to give each of the ``count`` members its own number."""
+    seed = 0
+    while members.select(F.xxhash64(F.lit(seed), "member")).distinct().count() < count:
+        seed += 1
+    return partial(F.xxhash64, F.lit(seed))
+
+
+@contextmanager
+def _kept_by_member(links: DataFrame, count: int) -> Iterator[DataFrame]:
+    """The links cached by ``member``. Unlike a scratch table, a cache keeps its partitioning."""
+    spark = links.sparkSession
+    tasks = task_count(spark, count / _LINKS_PER_HELD_ROW)
+    kept = links.repartition(max(tasks, spark.sparkContext.defaultParallelism), "member").persist()
+    try:
+        # Spark relies on the partitioning only once the cache is filled.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def _settled(
+    scores: DataFrame,
+    links: DataFrame,
+    wide: DataFrame | None,
+    damping: float,
+    teleport: float,
+    tolerance: float,
+) -> DataFrame:
+    """Each ``member`` and its ``score`` after as many passes as the tolerance calls for."""
+    passes = Passes()
     scores = scores.withColumn("previous", F.col("score"))
     # Plain passes are fastest on well-mixed graphs but slow on nearly bipartite or barely connected
     # parts. Once they lag behind the rate that Chebyshev momentum guarantees, it takes over.
@@ -98,7 +147,7 @@ def _downward(links: DataFrame) -> DataFrame:
 
 def _inflows(scores: DataFrame, links: DataFrame, wide: DataFrame | None) -> DataFrame:
     shares = scores.select("member", (F.col("score") / F.col("total")).alias("share"))
-    linked = join_lookup(links.withColumnRenamed("a", "member"), shares, ["member"])
+    linked = links.join(shares.hint("shuffle_hash"), "member")
     inflows = linked.select(
         F.col("b").alias("member"), (F.col("share") * F.col("weight")).alias("inflow")
     )
