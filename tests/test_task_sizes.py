@@ -3,14 +3,17 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.tables import at, frame, page, tuples
 from tillworks.models.recommendations import recommend
 from tillworks.operators.ordered import RowNumber, in_order
+from tillworks.operators.overlap import Memberships
 from tillworks.operators.tasks import TASK_ROWS_SETTING
 from tillworks.plans.ingest import ingest
+from tillworks.reports import baskets
 from tillworks.reports.sales import sales_cube
 from tillworks.sources.endpoints import ITEMS, ORDERS
 from tillworks.sources.inputs import Shop
@@ -96,3 +99,13 @@ def test_a_load_writes_parsed_records_without_sorting_them(spark, dataset, monke
     assert sorted_by == []
     for name in ("orders", "items"):
         assert tuples(dataset.read(name), "id") == [(name,)]
+
+
+def test_no_task_builds_more_than_its_share_of_the_baskets(shop, configure):
+    configure({TASK_ROWS_SETTING: TASK_ROWS})
+    files = Memberships.of(shop.items, "order_id", "sku").rows.inputFiles()
+    assert max(pq.read_table(path).num_rows for path in files) < 2 * TASK_ROWS
+
+
+def test_pairing_sizes_its_tasks_by_the_pairs_made(shop, shuffles_of, tasks):
+    assert shuffles_of(lambda: baskets.basket_pairs(shop.items))["group"] == 2 * tasks
