@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from fractions import Fraction
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import at, frame, page, tuples
 from tillworks.models.recommendations import recommend
+from tillworks.operators.itemsets import frequent_sets
 from tillworks.operators.ordered import RowNumber, in_order
 from tillworks.operators.overlap import Memberships
 from tillworks.operators.tasks import TASK_ROWS_SETTING
@@ -109,3 +111,8 @@ def test_no_task_builds_more_than_its_share_of_the_baskets(shop, configure):
 
 def test_pairing_sizes_its_tasks_by_the_pairs_made(shop, shuffles_of, tasks):
     assert shuffles_of(lambda: baskets.basket_pairs(shop.items))["group"] == 2 * tasks
+
+
+def test_frequent_sets_list_their_groups_in_tasks_of_bounded_size(shop, shuffles_of, tasks):
+    memberships = Memberships.of(shop.items, "order_id", "sku")
+    assert shuffles_of(lambda: frequent_sets(memberships, 5, Fraction(1, 4))) == {"group": tasks}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import union_all
 from tillworks.operators.overlap import Memberships
+from tillworks.operators.tasks import spread
 from tillworks.storage.scratch import Passes, materialize_measured
 
 
@@ -24,8 +25,9 @@ def frequent_sets(memberships: Memberships, min_groups: int, min_share: Fraction
     singles = memberships.sizes.where(F.col("size") >= needed)
     found = [singles.select(F.array("member").alias("members"), F.col("size").alias("groups"))]
 
+    of_singles = join_lookup(memberships.rows, singles, ["member"], "left_semi")
     reduced = (
-        join_lookup(memberships.rows, singles, ["member"], "left_semi")
+        spread(of_singles, ["group"], memberships.row_count)
         .groupBy("group")
         .agg(F.sort_array(F.collect_list("member")).alias("rest"))
         .groupBy("rest")
