@@ -116,3 +116,12 @@ def test_pairing_sizes_its_tasks_by_the_pairs_made(shop, shuffles_of, tasks):
 def test_frequent_sets_list_their_groups_in_tasks_of_bounded_size(shop, shuffles_of, tasks):
     memberships = Memberships.of(shop.items, "order_id", "sku")
     assert shuffles_of(lambda: frequent_sets(memberships, 5, Fraction(1, 4))) == {"group": tasks}
+
+
+def test_product_groups_rank_and_pair_baskets_in_tasks_of_bounded_size(
+    shop, shuffles_of, configure, tasks
+):
+    configure({"spark.tillworks.sliceRows": 100})
+    shuffles = shuffles_of(lambda: baskets.product_groups(shop.items))
+    assert shuffles["member, _slice"] == pytest.approx(tasks, rel=0.2)
+    assert shuffles["group"] == 2 * tasks
