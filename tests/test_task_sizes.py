@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import at, frame, page, tuples
 from tillworks.models.recommendations import recommend
+from tillworks.models.restocking import restock_plan
 from tillworks.operators.itemsets import frequent_sets
 from tillworks.operators.ordered import RowNumber, in_order
 from tillworks.operators.overlap import Memberships
@@ -125,3 +126,8 @@ def test_product_groups_rank_and_pair_baskets_in_tasks_of_bounded_size(
     shuffles = shuffles_of(lambda: baskets.product_groups(shop.items))
     assert shuffles["member, _slice"] == pytest.approx(tasks, rel=0.2)
     assert shuffles["group"] == 2 * tasks
+
+
+def test_a_restock_plan_sizes_its_tasks_by_the_order_lines(shop, shuffles_of, tasks):
+    shuffles = shuffles_of(lambda: restock_plan(shop, date(2024, 1, 8)))
+    assert shuffles == dict.fromkeys(["order_id", "store_id, sku, week", "store_id, sku"], tasks)

@@ -10,10 +10,11 @@ from tillworks.functions.money import TOTAL, or_zero
 from tillworks.functions.times import utc_date, utc_midnight
 from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import all_known, union_all
+from tillworks.operators.tasks import spread
 from tillworks.reports.sales import order_lines
 from tillworks.reports.supplies import costed_supplies, unit_costs
 from tillworks.sources.inputs import Shop
-from tillworks.storage.scratch import materialize
+from tillworks.storage.scratch import materialize, materialize_measured
 
 # The part of its cost that a leftover durable supply loses in a week. A perishable one loses all.
 HOLDING_COST_SHARE = 0.02
@@ -34,8 +35,8 @@ def restock_plan(shop: Shop, week_start: date, half_life_weeks: float = 26) -> D
     Where there is none, the store has never used that supply, and should order none either.
     """
     earlier = shop.orders.where(F.col("ordered_at") < utc_midnight(week_start))
-    lines = materialize(order_lines(shop.with_tables(orders=earlier)))
-    demand = _weekly_demand(lines, shop.stores, week_start, 0.5 ** (1 / half_life_weeks))
+    lines, count = materialize_measured(order_lines(shop.with_tables(orders=earlier)), F.count("*"))
+    demand = _weekly_demand(lines, count, shop.stores, week_start, 0.5 ** (1 / half_life_weeks))
     products = materialize(demand.join(_unit_margins(lines, shop.supplies), "sku", "left"))
 
     # Supplies are repeated per store before the join, so that it is split by its true size.
@@ -45,7 +46,8 @@ def restock_plan(shop: Shop, week_start: date, half_life_weeks: float = 26) -> D
 
     order, mean, expected_use = F.col("order_units"), F.col("mean_units"), F.col("expected_use")
     return (
-        used.join(products, ["store_id", "sku"])
+        spread(used, ["store_id", "sku"], count)
+        .join(products, ["store_id", "sku"])
         .withColumn("service_level", _service_level())
         .withColumn("order_units", _quantile(F.col("service_level")))
         .withColumn("mean_units", _expected(lambda units: units))
@@ -91,7 +93,9 @@ def stock_outlook(plan: DataFrame, stock_counts: DataFrame, shelf_lives: DataFra
     )
 
 
-def _weekly_demand(lines: DataFrame, stores: DataFrame, end: date, decay: float) -> DataFrame:
+def _weekly_demand(
+    lines: DataFrame, line_count: int, stores: DataFrame, end: date, decay: float
+) -> DataFrame:
     """Per store and SKU, the ascending ``weekly`` units of its weeks with sales, and their chances.
 
     The chance that remains is that of the weeks without any since the store opened or, where that
@@ -102,8 +106,8 @@ def _weekly_demand(lines: DataFrame, stores: DataFrame, end: date, decay: float)
         return F.ceil(F.datediff(F.lit(end), utc_date(moment)) / 7).cast("int")
 
     week, age = F.col("week"), F.col("age")
-    sold = lines.groupBy("store_id", "sku", weeks_back("ordered_at").alias("week"))
-    sold = sold.agg(F.sum("units").alias("units"))
+    dated, by_week = lines.withColumn("week", weeks_back("ordered_at")), ["store_id", "sku", "week"]
+    sold = spread(dated, by_week, line_count).groupBy(*by_week).agg(F.sum("units").alias("units"))
     first_orders = lines.groupBy("store_id").agg(F.min("ordered_at").alias("first_order"))
     ages = first_orders.join(stores, F.col("store_id") == F.col("id")).select(
         "store_id", F.coalesce(weeks_back("opened_at"), weeks_back("first_order")).alias("age")
@@ -113,7 +117,8 @@ def _weekly_demand(lines: DataFrame, stores: DataFrame, end: date, decay: float)
     while_open = open_weeks if decay == 1 else (1 - F.pow(decay, open_weeks)) / (1 - decay)
     all_weeks = while_open + F.sum(F.when(week > open_weeks, weight).otherwise(0))
     weeks = F.sort_array(F.collect_list(F.struct("units", weight.alias("chance"))))
-    history = join_lookup(sold, ages, ["store_id"]).groupBy("store_id", "sku", age)
+    aged = spread(join_lookup(sold, ages, ["store_id"]), ["store_id", "sku"], line_count)
+    history = aged.groupBy("store_id", "sku", age)
     weekly = F.transform("weeks", lambda w: w.withField("chance", w["chance"] / F.col("all_weeks")))
     return history.agg(weeks.alias("weeks"), all_weeks.alias("all_weeks")).select(
         "store_id", "sku", weekly.alias("weekly")
