@@ -130,6 +130,31 @@ def test_a_giant_basket_is_never_paired_up(spark):
     assert partners.groupBy("partners").count().collect() == [(49_999, 50_000)]
 
 
+@pytest.mark.usefixtures("cluster")
+def test_ranked_baskets_are_not_joined_on_their_skewed_products(spark, monkeypatch):
+    rankings, write = [], scratch._write
+
+    def noting(rows, *where):
+        if "aside" in rows.columns:
+            rankings.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, *where)
+
+    monkeypatch.setattr(scratch, "_write", noting)
+    items = spark.range(8).select(F.floor(F.col("id") / 2), F.col("id") % 2).toDF("order_id", "sku")
+    assert sorted(baskets.product_groups(items).collect()) == [(0, 0, 2), (1, 0, 2)]
+    (ranking,) = rankings
+    assert "Join" not in ranking
+
+
+@pytest.mark.usefixtures("cluster")
+def test_the_probes_of_a_best_seller_are_made_in_many_tasks(spark):
+    best_seller = {"member": F.lit(0), "size": F.lit(ROWS), "aside": F.lit(True)}
+    marked = spark.range(ROWS // 10).toDF("group").withColumns(best_seller)
+    sizes = {"a": F.lit(0), "size_a": F.lit(ROWS), "size_b": F.lit(ROWS // 2)}
+    candidates = spark.range(1, 11).select(F.col("id").cast("int").alias("b")).withColumns(sizes)
+    assert_evenly_spread(overlap._probes(candidates, marked, lambda size: size / 10, 100, ROWS))
+
+
 def test_centrality_bears_three_overlapping_giant_baskets_and_keeps_one_scratch_table(
     spark, monkeypatch, tmp_path
 ):

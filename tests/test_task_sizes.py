@@ -128,6 +128,13 @@ def test_product_groups_rank_and_pair_baskets_in_tasks_of_bounded_size(
     assert shuffles["group"] == 2 * tasks
 
 
+def test_product_groups_check_candidates_in_tasks_sized_by_their_probes(shop, shuffles_of, tasks):
+    shuffles = shuffles_of(lambda: baskets.product_groups(shop.items))
+    # Each product probes a tenth of its baskets for each of its four partners.
+    assert shuffles["group, other"] == pytest.approx(1.4 * tasks, abs=1)
+    assert shuffles["member, tile"] == shuffles["group, other"]
+
+
 def test_a_restock_plan_sizes_its_tasks_by_the_order_lines(shop, shuffles_of, tasks):
     shuffles = shuffles_of(lambda: restock_plan(shop, date(2024, 1, 8)))
     assert shuffles == dict.fromkeys(["order_id", "store_id, sku, week", "store_id, sku"], tasks)
