@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.tables import frame, load, page, shop_of, tuples
+from tests.tables import FETCHED, frame, load, page, shop_of, tuples
 from tillworks import deliver_reports, import_tables
+from tillworks.plans import sku_totals
 from tillworks.plans.ingest import REJECTED_RECORDS, ingest, outstanding_pages
 from tillworks.sources.endpoints import ITEMS, ORDERS, Endpoint
 from tillworks.sources.pages import FAILED_PAGES
+from tillworks.storage.table import BUCKET_BYTES_SETTING, DEFAULT_BUCKET_BYTES
 
 
 @pytest.fixture
@@ -86,3 +88,53 @@ def test_statistics_count_merged_tables_without_reading_them_again(spark, datase
     assert counts == dict(orders=2, customers=0, items=99, supplies=0, stores=0, total=101)
     # Once for the totals of all SKUs, and once for the reach of the best sellers.
     assert sizes.count(99) == 2
+
+
+def updated_totals(dataset, orders, items):
+    def feed(name, rows):
+        return frame(dataset.spark, name, [(seq, 1, FETCHED, *row) for seq, *row in rows])
+
+    sku_totals.update_sku_totals(dataset, feed("order_feed", orders), feed("item_feed", items))
+    return tuples(sku_totals.read_sku_totals(dataset))
+
+
+def order(key, total):
+    return key, "c", "s", None, total
+
+
+def test_an_update_of_the_totals_reads_each_stored_table_once(spark, dataset, noting_reads):
+    orders = [order(f"o{number}", "$1") for number in range(60)]
+    items = [(f"i{number}", f"o{number % 50}", "TEA") for number in range(100)]
+    import_tables(dataset, shop_of(spark, orders=orders, items=items), [ORDERS, ITEMS])
+    sku_totals.build_sku_totals(dataset)
+    with noting_reads() as sizes:
+        totals = updated_totals(dataset, [(1, *order("o0", "$3"))], [(1, "i1", "o2", "PIE")])
+    assert totals == [("PIE", 1, 1), ("TEA", 99, 103)]
+    # The 100 items make 50 lines.
+    assert sorted(size for size in sizes if size >= 50) == [50, 60, 100]
+
+
+@pytest.mark.parametrize("bucket_bytes", [DEFAULT_BUCKET_BYTES, 1500])
+def test_totals_bear_null_keys_repeated_ids_and_empty_feeds(
+    spark, dataset, configure, bucket_bytes
+):
+    configure({BUCKET_BYTES_SETTING: bucket_bytes})
+    orders = [order("a", "$1"), order("b", None), order(None, "$9"), *[order("twice", "$5")] * 2]
+    items = [("1", "a", "TEA"), ("2", "a", None), ("3", None, "TEA"), ("4", "b", "PIE")]
+    items += [("5", "twice", "JAM"), ("6", "late", "BUN"), (None, "b", "PIE")]
+    import_tables(dataset, shop_of(spark, orders=orders, items=items), [ORDERS, ITEMS])
+    sku_totals.build_sku_totals(dataset)
+
+    orders = [(1, *order("late", "$7")), (2, *order(None, "$8")), (3, *order("a", "$2"))]
+    items = [(1, "1", "a", "TEA"), (2, "3", "a", "TEA"), (3, "4", None, None), (4, None, "a", "X")]
+    expected = [(None, 1, 2), ("BUN", 1, 7), ("JAM", 2, 10), ("PIE", 1, None), ("TEA", 2, 4)]
+    assert updated_totals(dataset, orders * 2, items * 2) == expected
+    assert updated_totals(dataset, [], []) == expected
+    repriced = updated_totals(dataset, [(5, *order("a", "$3"))], [])
+    assert repriced == [(None, 1, 3), *expected[1:-1], ("TEA", 2, 6)]
+
+
+def test_a_new_item_counts_once_although_its_order_is_stored_twice(spark, dataset):
+    import_tables(dataset, shop_of(spark, orders=[order("o", "$5")] * 2), [ORDERS, ITEMS])
+    sku_totals.build_sku_totals(dataset)
+    assert updated_totals(dataset, [], [(1, "i", "o", "TEA")]) == [("TEA", 1, 5)]

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import total
 from tillworks.operators.joins import join_lookup
+from tillworks.operators.keys import latest_per_key, union_all
 from tillworks.plans.feeds import keyed_rows, state_table
 from tillworks.reports.sales import priced
 from tillworks.session import side_by_side
 from tillworks.storage.changes import WEIGHT, add_to_totals, apply_changes, pending_changes
 from tillworks.storage.dataset import Dataset
-from tillworks.storage.scratch import materialize, scratch_scope
+from tillworks.storage.scratch import materialize, materialize_measured, scratch_scope
 
 TABLE = "sku_totals"
 
@@ -33,31 +34,37 @@ def update_sku_totals(dataset: Dataset, order_feed: DataFrame, item_feed: DataFr
     """Merge both feeds, and adjust the totals by the sales that this adds and withdraws.
 
     Two small joins replace the large one: changed orders with the items as they were, and changed
-    items with the orders as they now are. The tables are committed together.
+    items with the orders as they now are. The stored orders and lines are each read once, for the
+    orders that either feed touches. The tables are committed together.
     """
     spark = dataset.spark
     orders, items = state_table(dataset, "orders"), state_table(dataset, "items")
-    lines = dataset.table(LINES)
+    lines, sent_orders = dataset.table(LINES), keyed_rows(order_feed)
     with scratch_scope():
-        order_changes, item_changes = side_by_side(
+        item_changes = materialize(pending_changes(items, keyed_rows(item_feed)))
+        line_changes = materialize(_lines(item_changes).where(F.col("units") != 0))
+        order_ids = line_changes.select("order_id").union(sent_orders.select("id"))
+        touched, count = materialize_measured(order_ids.distinct(), F.count("*"))
+        their_orders, their_lines = side_by_side(
             spark,
             [
-                partial(materialize, pending_changes(orders, keyed_rows(order_feed))),
-                partial(materialize, pending_changes(items, keyed_rows(item_feed))),
+                lambda: materialize(orders.lookup(touched.toDF("id"), count)),
+                lambda: materialize(lines.lookup(touched, count)),
             ],
         )
+        order_changes = materialize(pending_changes(orders, sent_orders, found=their_orders))
         new_orders, new_items, new_lines = side_by_side(
             spark,
             [
                 partial(apply_changes, orders, order_changes),
                 partial(apply_changes, items, item_changes),
-                partial(add_to_totals, lines, _lines(item_changes), count="units"),
+                partial(add_to_totals, lines, line_changes, count="units", found=their_lines),
             ],
         )
-        their_lines = lines.lookup(order_changes.select(F.col("id").alias("order_id")))
-        their_orders = new_orders.lookup(item_changes.select(F.col("order_id").alias("id")))
+        versions = union_all([their_orders, order_changes.where(F.col(WEIGHT) > 0).drop(WEIGHT)])
+        orders_now = latest_per_key(versions, orders.key, orders.order)
         by_orders = _weighted_sales(their_lines, order_changes)
-        by_items = _weighted_sales(_lines(item_changes), _counted_once(their_orders))
+        by_items = _weighted_sales(line_changes, _counted_once(orders_now))
         increments = materialize(_weighted_totals(by_orders.unionByName(by_items)))
         totals = add_to_totals(dataset.table(TABLE), increments, count="total_sales")
     dataset.commit(new_orders, new_items, new_lines, totals)

@@ -15,12 +15,16 @@ from tillworks.storage.table import DELETED, Table
 WEIGHT = "weight"
 
 
-def pending_changes(table: Table, rows: DataFrame) -> DataFrame:
-    """The changes that merging the rows into the table would make, with the rows' columns."""
+def pending_changes(table: Table, rows: DataFrame, found: DataFrame | None = None) -> DataFrame:
+    """The changes that merging the rows into the table would make, with the rows' columns.
+
+    ``found`` is an earlier lookup of at least their keys, which saves reading the table again.
+    """
     contenders = rows.withColumn("_stored", F.lit(False))
     if table.segments:
-        stored = table.lookup(rows.select(*table.key)).withColumn("_stored", F.lit(True))
-        contenders = union_all([contenders, stored])
+        if found is None:
+            found = table.lookup(rows.select(*table.key), exact=False)
+        contenders = union_all([contenders, found.withColumn("_stored", F.lit(True))])
     row, is_stored = F.struct(*rows.columns), F.col("_stored")
     outcome = contenders.groupBy(*table.key).agg(
         F.first(F.when(is_stored, row), ignorenulls=True).alias("old"),
@@ -36,15 +40,22 @@ def apply_changes(table: Table, changes: DataFrame) -> Table:
     return table.put(changes.where(F.col(WEIGHT) > 0).drop(WEIGHT))
 
 
-def add_to_totals(totals: Table, increments: DataFrame, count: str) -> Table:
+def add_to_totals(
+    totals: Table, increments: DataFrame, count: str, found: DataFrame | None = None
+) -> Table:
     """Add the increments to the totals of their keys; a key whose ``count`` falls to 0 is removed.
 
-    Every column of ``increments`` outside the key is added up and keeps its type.
+    Every column of ``increments`` outside the key is added up and keeps its type. ``found`` is an
+    earlier lookup of at least their keys, which saves reading the table again.
     """
     measures = [field for field in increments.schema if field.name not in totals.key]
+    terms = increments.withColumn("_moved", F.lit(True))
     if totals.segments:
-        increments = increments.unionByName(totals.lookup(increments.select(*totals.key)))
-    sums = increments.groupBy(*totals.key).agg(
-        *(F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures)
+        if found is None:
+            found = totals.lookup(increments.select(*totals.key))
+        terms = terms.unionByName(found.withColumn("_moved", F.lit(False)))
+    sums = terms.groupBy(*totals.key).agg(
+        *(F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures),
+        F.bool_or("_moved").alias("_moved"),
     )
-    return totals.put(sums.withColumn(DELETED, F.col(count) == 0))
+    return totals.put(sums.where("_moved").drop("_moved").withColumn(DELETED, F.col(count) == 0))
