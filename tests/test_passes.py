@@ -2,16 +2,18 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from datetime import date, timedelta
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.tables import FETCHED, frame, load, page, shop_of, tuples
+from tests.tables import FETCHED, at, frame, load, page, shop_of, tuples
 from tillworks import deliver_reports, import_tables
 from tillworks.plans import sku_totals
 from tillworks.plans.ingest import REJECTED_RECORDS, ingest, outstanding_pages
+from tillworks.plans.supply_costs import historic_costs
 from tillworks.sources.endpoints import ITEMS, ORDERS, Endpoint
 from tillworks.sources.pages import FAILED_PAGES
 from tillworks.storage.table import BUCKET_BYTES_SETTING, DEFAULT_BUCKET_BYTES
@@ -138,3 +140,44 @@ def test_a_new_item_counts_once_although_its_order_is_stored_twice(spark, datase
     import_tables(dataset, shop_of(spark, orders=[order("o", "$5")] * 2), [ORDERS, ITEMS])
     sku_totals.build_sku_totals(dataset)
     assert updated_totals(dataset, [], [(1, "i", "o", "TEA")]) == [("TEA", 1, 5)]
+
+
+def costs_of(spark, sales, stored, sent):
+    """The historic costs, where each record sent comes at its own time in a load of its own."""
+    pages = []
+    for load_id, (time, key, sku, cost) in enumerate(sent):
+        record = {"id": key, "sku": sku, "cost": cost}
+        *place, _, status, body = page(load_id, "supplies", 1, [record])
+        pages.append((*place, at(time), status, body))
+    supplies = [(key, None, sku, cost, None) for key, sku, cost in stored]
+    sold = frame(spark, "sku string, ordered_at timestamp", sales)
+    inputs = frame(spark, "shop_supplies", supplies), frame(spark, "api_pages", pages * 2)
+    return tuples(historic_costs(sold, *inputs))
+
+
+def test_sales_of_equal_cost_are_added_up_before_they_are_stored(spark, noting_reads):
+    sales = [("TEA", at("2024-01-01") + timedelta(hours=hour)) for hour in range(30 * 24)]
+    prices = {"2024-01-02": "$1", "2024-01-11": "$2", "2024-01-29": "$2"}
+    sent = [(day, "leaf", "TEA", cost) for day, cost in prices.items()]
+    with noting_reads() as sizes:
+        costs = costs_of(spark, sales, [("leaf", "TEA", "$1")], sent)
+    assert costs == [("TEA", date(2024, 1, 1), 720, 1200, 1440, 240)]
+    assert max(sizes) < 10
+
+
+def test_sales_are_costed_exactly_around_changes_and_month_ends(spark):
+    prices = {"2024-02-01": "$10", "2024-02-10": "$100", "2024-02-20": "$1,000"}
+    sent = [(day, "leaf", "TEA", cost) for day, cost in prices.items()]
+    sent += [("2024-02-05", None, "TEA", "$7"), ("2024-02-05", "lid", None, "$7")]
+    stored = [*[("leaf", "TEA", "$1")] * 2, ("lid", "JAM", "$2"), ("cup", "JAM", None)]
+    moments = [at(day) + timedelta(microseconds=step) for day in prices for step in (-1, 0, 0, 1)]
+    sales = [("TEA", moment) for moment in [*moments, at("2024-03-01"), None]]
+    sales += [(sku, at(day)) for sku in ("JAM", "", None) for day in ("2024-02-04", "2024-02-05")]
+    assert costs_of(spark, sales, stored, sent) == [
+        ("", date(2024, 2, 1), 2, 0, 0, 0),
+        ("JAM", date(2024, 2, 1), 2, 2, 0, -2),
+        ("TEA", date(2024, 1, 1), 1, 1, 1000, 999),
+        ("TEA", date(2024, 2, 1), 11, 3440, 11000, 7560),
+        ("TEA", date(2024, 3, 1), 1, 1000, 1000, 0),
+    ]
+    assert costs_of(spark, [], [], []) == []

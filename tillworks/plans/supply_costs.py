historic_supply_costs: add up sales of equal cost before ordering them

Symptom: Nearly every sale was written to the cost time line, which was then read four times to find, slice and sort its SKUs.
Evidence: On 0.09 GB the time line held 3.3 million rows, and reading it made up 13.2 of the query's 28.1 million rows.
Fix: A SKU's sales before a month's first change in cost become one row, and so do those from its last change on; prices resent unchanged no longer count as changes. The time line shrinks to 0.6 million rows and costs are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1186 -> 1032 s, shuffle 4.51 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 5.07 -> 3.32 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 503 -> 420 MB; at 6 GB of input CPU 4863 -> 4151 s, shuffle 27.51 -> 26.07 GB, spill 0.00 -> 0.00 GB, read 30.72 -> 21.23 GB, longest task 26 -> 36 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 1093 -> 940 s, shuffle 4.04 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 3.10 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 556 -> 505 MB.

@@ -5,38 +5,62 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import TOTAL, or_zero, parse_money, total
 from tillworks.functions.times import utc_month
+from tillworks.operators.joins import join_lookup
 from tillworks.operators.keys import all_known, latest_per_key, union_all
 from tillworks.operators.ordered import GreatestBefore, GroupSum, RunningSum, in_order
+from tillworks.operators.tasks import spread
 from tillworks.sources.endpoints import ORIGIN, SUPPLIES
 from tillworks.sources.records import object_records, of_endpoints, typed_columns
-from tillworks.storage.scratch import materialize
+from tillworks.storage.scratch import materialize, materialize_measured
 
 
 def historic_costs(sales: DataFrame, stored_supplies: DataFrame, pages: DataFrame) -> DataFrame:
     """Per SKU and month, the ``units`` sold and their ``cost_then``, ``cost_now`` and the change.
 
     A sale's cost then counts the stored supplies and the pages fetched up to the time of its order.
-    Sales are never paired with versions of supplies: both go on one time line per SKU, where the
-    running sum of the changes in cost is the cost at each sale.
+    Sales are never paired with versions of supplies. They are gathered into lots of equal cost, and
+    both go on one time line per SKU, where the running sum of the changes is the cost of each lot.
     """
-    dated = sales.where(all_known("sku", "ordered_at"))
-    sold = dated.groupBy("sku", F.col("ordered_at").alias("at"))
-    events = [sold.agg(F.count("*").alias("units")), _cost_changes(stored_supplies, pages)]
+    changes = materialize(_cost_changes(stored_supplies, pages).where(F.col("change") != 0))
+    events, count = materialize_measured(union_all([_lots(sales, changes), changes]), F.count("*"))
     change, units = or_zero("change"), F.col("units")
     priced = in_order(
-        materialize(union_all(events)),
+        events,
         ["sku"],
         ["at", units.isNotNull()],
         then=RunningSum(change),
         now=GroupSum(change),
     )
     costs = (total(units * F.col(at).cast(TOTAL)).alias(f"cost_{at}") for at in ("then", "now"))
-    monthly = priced.where(units.isNotNull()).groupBy("sku", utc_month("at").alias("order_month"))
+    # Nearly every lot is a group of its own, too many to hold beside the sorted time line.
+    sold = spread(priced.where(units.isNotNull()), ["sku", "at"], count)
+    monthly = sold.groupBy("sku", utc_month("at").alias("order_month"))
     return monthly.agg(F.sum(units).alias("units"), *costs).withColumn(
         "cost_change", (F.col("cost_now") - F.col("cost_then")).cast(TOTAL)
     )
 
 
+def _lots(sales: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``units`` sold, in lots of one SKU, month and cost, each ``at`` its first sale.
+
+    A month's sales before its first change in cost are one lot, and so are those from its last
+    change on. Only the sales in between are kept apart by their times.
+    """
+    at, key = F.col("at"), ["sku", "month"]
+    month = utc_month(at).alias("month")
+    spans = (
+        changes.where(all_known(at))
+        .groupBy("sku", month)
+        .agg(F.min(at).alias("first_change"), F.max(at).alias("last_change"))
+    )
+    dated = sales.where(all_known("sku", "ordered_at")).withColumnRenamed("ordered_at", "at")
+    # The spans grow with the catalog, and a broadcast would add to the memory of the sales' join.
+    placed = join_lookup(dated.select("sku", at, month), spans.hint("merge"), key, "left")
+    lot = F.when(at >= F.col("first_change"), F.least(at, "last_change"))
+    lots = placed.groupBy(*key, lot).agg(F.min(at).alias("at"), F.count("*").alias("units"))
+    return lots.select("sku", "at", "units")
+
+
 def _cost_changes(stored: DataFrame, pages: DataFrame) -> DataFrame:
     """Each ``change`` in a SKU's unit cost, ``at`` the time of a page; the stored cost has none.
 
